@@ -13,7 +13,7 @@ from waymark.functions.predicates import IS_ITEM, IS_PAGE, IS_REVISION, IS_VISIB
 from waymark.functions.times import sql_date
 from waymark.models.fitting import save_model
 from waymark.sources.export import read_table
-from waymark.storage.scratch import materialize_counting, output_folder
+from waymark.storage.scratch import materialize, output_folder
 
 _LOGGED = ("n_items", "revision_ratio", "idle_days")
 
@@ -28,12 +28,13 @@ def segment_sites(
     """Group the sites by k-means, so that each `segment` can get its own rebuild schedule.
 
     The scaling and the centres are saved under `output/site_segments` as one model, which places new
-    sites given their `site_profiles`.
+    sites given their `site_profiles`. If no two sites differ there is nothing to learn or save.
     """
     profiles = site_profiles(read_table(spark, source, "posts"), as_of)
     known = profiles.join(read_table(spark, source, "sites"), "site_id", "left_semi")
-    profiles, n_sites = materialize_counting(known, "profiles", "true")
-    if not n_sites:
+    profiles = materialize(known, "profiles")
+    n_segments = profiles.drop("site_id").distinct().limit(n_segments).count()
+    if n_segments < 2:
         return profiles.withColumn("segment", F.lit(0))
 
     logs = ", ".join(f"log1p({name}) AS log_{name}" for name in _LOGGED)
@@ -46,8 +47,8 @@ def segment_sites(
             KMeans(k=n_segments, predictionCol="segment", seed=1, tol=1e-2),
         ]
     ).fit(profiles)
-    spread = F.lit(model.stages[-1].summary.trainingCost / n_sites).alias("loss")
-    quality = profiles.agg(F.expr("count(*) AS n_rows"), spread)
+    spread = model.stages[-1].summary.trainingCost / F.count("*")
+    quality = profiles.agg(F.expr("count(*) AS n_rows"), spread.alias("loss"))
     save_model(model, quality, f"{output_folder(spark, output)}/site_segments")
     return model.transform(profiles).select(*profiles.columns, "segment")
 

@@ -18,7 +18,7 @@ from waymark.functions.frequency import label_if_numeric
 from waymark.operators.joins import union_all
 from waymark.operators.listings import LISTING_SECTIONS, listed_listings
 from waymark.operators.pages import page_paths, page_priority
-from waymark.operators.pagination import page_count, paginate
+from waymark.operators.pagination import paginate, with_page_count
 from waymark.operators.permalinks import with_permalinks
 from waymark.operators.revisions import revision_cadence
 from waymark.operators.visibility import ITEM_KEY, ITEM_SECTIONS, listed_items, public_content
@@ -69,11 +69,15 @@ def build_entries(
     as_of: date,
     rewrite: Rewrite | None = None,
     exclude_types: Sequence[str] = (),
+    page_sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Every entry of every open site. Nothing is de-duplicated: equal URLs all stay."""
+    """Every entry of every open site. Nothing is de-duplicated: equal URLs all stay.
+
+    The optional arguments are those of `rewrite_locs`, `listed_items` and `with_page_count`.
+    """
     paths = page_paths(content.posts)
     items = item_entries(content, as_of, ITEM_SECTIONS, paths, exclude_types)
-    listings = listing_entries(content, as_of, LISTING_SECTIONS, paths)
+    listings = listing_entries(content, as_of, LISTING_SECTIONS, paths, page_sizes)
     if rewrite is not None:
         items, listings = rewrite_locs(items, rewrite), rewrite_locs(listings, rewrite)
     extras = extra_entries(content.extra_entries, content.settings)
@@ -132,13 +136,14 @@ def listing_entries(
     as_of: date,
     sections: Sequence[str] = LISTING_SECTIONS,
     paths: DataFrame | None = None,
+    page_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The first page of each listing, with `n_pages` for `paginate`."""
     if paths is None and "blog" in sections:
         paths = page_paths(content.posts)
     listings = listed_listings(content, as_of, sections, paths)
     return _as_entries(
-        listings.withColumn("n_pages", page_count()),
+        with_page_count(listings, page_sizes),
         sort_name="coalesce(name, '')",
         is_permalink="section = 'blog' AND blog_page_id <> 0",
     )

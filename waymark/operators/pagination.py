@@ -1,28 +1,35 @@
 """The second and later pages of long listings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.operators.joins import join_lookup
+
+PAGE_SIZE_COLUMNS = ["site_id", "section", "entity_key", "posts_per_page"]
 LATER_BLOG_PAGE_PRIORITY = 0.4
 
 # One listing can have millions of pages; no task generates more of them at a time than this.
 PAGES_PER_RUN = 10_000
 
 
-def page_count() -> Column:
-    """How many pages of a listing the sitemap names, given the listing and its site's settings.
+def with_page_count(listings: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """Add `n_pages`, the number of a listing's pages that the sitemap names.
 
-    The page size is the listing's own, else its section's, else the site's. Among several for the
-    same target the last one counts, and a size of 0 or less means that everything fits one page.
+    The page size is the listing's own, else its section's, else the site's; 0 or less means that
+    everything fits one page. Of a site's stored sizes for one target the last counts, and
+    `overrides` (`PAGE_SIZE_COLUMNS` and `precedence`) go before those for the same target.
     """
 
-    def last_size(target: str) -> str:
+    def stored(target: str) -> str:
         applies = f"s.section = section AND {target} AND s.posts_per_page IS NOT NULL"
         return f"try_element_at(filter(page_sizes, s -> {applies}), -1).posts_per_page"
 
-    own, section_wide = last_size("s.entity_key = entity_key"), last_size("s.entity_key IS NULL")
-    size = f"coalesce({own}, {section_wide}, posts_per_page)"
-    return F.expr(f"if(paged, CAST(greatest(ceil(try_divide(num_posts, {size})), 1) AS INT), 1)")
+    own, section_wide = stored("s.entity_key = entity_key"), stored("s.entity_key IS NULL")
+    if overrides is not None:
+        listings = _with_overrides(listings, overrides)
+        own, section_wide = f"own_size, {own}", f"section_size, {section_wide}"
+    pages = f"ceil(try_divide(num_posts, coalesce({own}, {section_wide}, posts_per_page)))"
+    return listings.selectExpr("*", f"if(paged, CAST(greatest({pages}, 1) AS INT), 1) AS n_pages")
 
 
 def paginate(listings: DataFrame) -> DataFrame:
@@ -41,3 +48,16 @@ def paginate(listings: DataFrame) -> DataFrame:
         )
         .drop("run_start")
     )
+
+
+def _with_overrides(listings: DataFrame, overrides: DataFrame) -> DataFrame:
+    section, listing = PAGE_SIZE_COLUMNS[:2], PAGE_SIZE_COLUMNS[:3]
+    sizes = (
+        overrides.where("posts_per_page IS NOT NULL")
+        .groupBy(listing)
+        .agg(F.expr("max((precedence, posts_per_page)).posts_per_page AS size"))
+    )
+    section_sizes = sizes.where("entity_key IS NULL").selectExpr(*section, "size AS section_size")
+    return join_lookup(listings, section_sizes, section, ["entity_key"], "left").join(
+        sizes.selectExpr(*listing, "size AS own_size"), listing, "left"
+    )

@@ -1,11 +1,14 @@
 """Jobs that build whole sitemaps: as entries, as XML elements and as documents."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.defaults import AS_OF
+from waymark.extensions.bundled import BUNDLED
+from waymark.extensions.hooks import Extension, build_with_extensions
 from waymark.operators import documents
 from waymark.operators.documents import Layout
 from waymark.operators.entries import ENTRY_COLUMNS, ENTRY_KEY, Rewrite, build_entries
@@ -30,6 +33,24 @@ def build_sitemap(
     return entries_table(spark, output_folder(spark, output)).replace(entries)
 
 
+def run_extension_hooks(
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    output: str | None = None,
+    extensions: Sequence[Extension] = BUNDLED,
+) -> DataFrame:
+    """Build the sitemaps with the URLs, page sizes and rewrites that extensions' own code supplies.
+
+    The result replaces `output/entries`. The sites for which an extension failed are built without
+    it, and listed in `output/extension_failures`.
+    """
+    output = output_folder(spark, output)
+    entries, failures = build_with_extensions(read_content(spark, source), as_of, extensions)
+    Table(spark, f"{output}/extension_failures").replace(failures)
+    return entries_table(spark, output).replace(entries.selectExpr(*ENTRY_COLUMNS))
+
+
 def lite_version(loc: Column) -> Column:
     """The URL of a page's lightweight version, one folder below it."""
     return F.concat(loc, F.when(loc.endswith("/"), "lite/").otherwise("/lite/"))

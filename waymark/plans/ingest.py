@@ -7,6 +7,7 @@ from waymark.operators.entries import HAS_LOC
 from waymark.operators.joins import join_sites, union_all
 from waymark.operators.saves import FORM_SETTINGS, FORM_SWITCHES, accepted_forms, apply_forms
 from waymark.sources.content import CONTENT_TABLES, SPREAD_COLUMN, read_settings
+from waymark.sources.databases import Databases, copy_sites
 from waymark.sources.export import check_schema, read_table
 from waymark.sources.schemas import COLUMNS
 from waymark.sources.settings import CURRENT_VERSION
@@ -52,6 +53,26 @@ def load_content(spark: SparkSession, source: str, output: str | None = None) ->
     )
 
 
+def snapshot_live_databases(
+    spark: SparkSession, source: str, databases: Databases, output: str | None = None
+) -> DataFrame:
+    """Copy every site's tables and settings from its live database, and report on each site.
+
+    `source` needs only the table `site_databases`, which says where each site's database is.
+    `output` can then serve other jobs as their `source`. A site that could not be copied keeps the
+    rows of its last good snapshot. `output/snapshot_report` is written last, when all tables agree.
+    """
+    output = output_folder(spark, output)
+    content, report = copy_sites(read_table(spark, source, "site_databases"), databases)
+    missed = report.where("status <> 'copied'").select("site_id")
+    for name in CONTENT_TABLES:
+        table = Table(spark, f"{output}/{name}")
+        earlier = table.read(if_absent=COLUMNS[name])
+        kept = join_sites(earlier, missed, SPREAD_COLUMN.get(name, "site_id"), how="left_semi")
+        table.replace(getattr(content, name).unionByName(kept))
+    return Table(spark, f"{output}/snapshot_report").replace(report)
+
+
 def resolve_site_settings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge each site's stored settings over the defaults, and upgrade those of older releases.
 

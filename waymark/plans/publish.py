@@ -1,20 +1,23 @@
-"""Jobs that put sitemap files where a web server can serve them.
+"""Jobs that put sitemap files where a web server can serve them, and announce them.
 
 They share one layout of `output`: `www` is the document root, and tables lie beside it, where no
 site's folder can collide with them and no crawler can fetch them.
 """
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.defaults import AS_OF
+from waymark.defaults import AS_OF, PING_ENDPOINT, REBUILD_DELAY_SECONDS
 from waymark.functions.urls import GZIPPED_SITEMAP_FILE
+from waymark.operators.batching import rebuild_batches
 from waymark.operators.documents import Layout
 from waymark.operators.entries import build_entries
+from waymark.operators.joins import join_sites
 from waymark.operators.requests import sitemap_fetches
-from waymark.operators.saves import invalidations
+from waymark.operators.saves import content_changes, invalidations
 from waymark.operators.timeline import latest_before
+from waymark.sinks.notifications import LEDGER_KEY, Send, deliver, http_get, with_ping_urls
 from waymark.sinks.publishing import (
     Publication,
     publishable_sites,
@@ -22,7 +25,7 @@ from waymark.sinks.publishing import (
     with_folders,
     write_sitemaps,
 )
-from waymark.sources.content import Content, read_content
+from waymark.sources.content import Content, read_content, read_settings
 from waymark.sources.export import read_table
 from waymark.sources.published import read_published
 from waymark.storage.files import FileStore
@@ -140,6 +143,34 @@ def rebuild_on_request(
     return outcomes
 
 
+def deliver_notifications(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    outbox: str | None = None,
+    now: datetime | None = None,
+    send: Send = http_get,
+    endpoint: str = PING_ENDPOINT,
+    delay_seconds: int = REBUILD_DELAY_SECONDS,
+) -> DataFrame:
+    """Tell the search engine about the sitemaps that are due, and return all answers so far.
+
+    `outbox` is the path of the table that `refresh_on_save` keeps. Without one, as suits sites that
+    rebuild on request, every rebuild batch in the log of saves is a notification to `endpoint`. A
+    site gets at most one request per `delay_seconds`, which `output/deliveries` keeps track of.
+    """
+    if outbox:
+        notifications = Table(spark, outbox).read()
+    else:
+        changes = content_changes(read_table(spark, source, "save_events"))
+        sites = publishable_sites(read_settings(spark, source)).where("blog_public")
+        batches = rebuild_batches(changes, delay_seconds)
+        notifications = join_sites(batches, with_ping_urls(sites, endpoint), "due_at")
+    ledger = Table(spark, f"{output_folder(spark, output)}/deliveries", LEDGER_KEY)
+    deliver(notifications, ledger, now or datetime.now(timezone.utc), send, delay_seconds)
+    return ledger.read()
+
+
 def _fetch_outcomes(fetches: DataFrame, saves: DataFrame) -> DataFrame:
     """On a site's timeline of saves and fetches, a fetch is cached if it directly follows another.
 

@@ -109,6 +109,7 @@ COLUMNS = {
         "file_name": "string",
         "body": "string",
     },
+    "site_databases": {"site_id": "bigint", "dsn": "string"},
 }
 
 # Tables that may come with only some of their columns; the rest then read as null.
