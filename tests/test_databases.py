@@ -5,8 +5,6 @@ import sqlite3
 from contextlib import closing
 from datetime import date
 
-import pytest
-
 from tests.support import assert_same_rows, post, read_export, site, write_export
 from waymark.plans.ingest import snapshot_live_databases
 from waymark.sources.content import CONTENT_TABLES

@@ -13,7 +13,7 @@ from waymark.operators.joins import join_lookup
 from waymark.operators.numbering import number_rows
 from waymark.operators.overlap import overlapping_pairs
 from waymark.operators.timeline import latest_before, next_event
-from waymark.operators.walks import follow_links, reachable
+from waymark.operators.walks import cycles, follow_links, reachable
 
 LINKS = "site_id long, id long, next_id long"
 TERM_POSTS = "site_id long, taxonomy string, term_id long, post_id long"
@@ -96,14 +96,14 @@ def test_timers_are_carried_from_block_to_block(spark, dice, delay):
 
 
 def walk_by_loop(links, start):
+    """How the walk from `start` ends, the nodes that it meets, and the cycle that it runs into."""
     met = [start]
     while links[met[-1]] in links and links[met[-1]] not in met:
         met.append(links[met[-1]])
     after = links[met[-1]]
-    if after not in met:
-        return ("root" if after is None else "orphan", len(met), met[-1], None, None, met)
-    cycle = met[met.index(after) :]
-    return ("cycle", None, None, min(cycle), len(cycle) if start == min(cycle) else None, met)
+    if after in met:
+        return "cycle", met, met[met.index(after) :]
+    return "root" if after is None else "orphan", met, None
 
 
 def test_walks_of_any_length_and_shape(spark, dice):
@@ -116,10 +116,23 @@ def test_walks_of_any_length_and_shape(spark, dice):
     sites += [chain(90, lambda ids: ids[50]), chain(90, lambda ids: ids[-1])]
     sites += [{n: dice.choice([None, *range(45)]) for n in range(40)} for _ in range(10)]
     rows = [(site_id, *link) for site_id, links in enumerate(sites) for link in links.items()]
+    expected = {(site_id, n): walk_by_loop(sites[site_id], n) for site_id, n, _ in rows}
 
-    nodes = spark.createDataFrame(rows, LINKS).selectExpr("*", "id AS met")
-    walks = follow_links(nodes, trails=["met"]).selectExpr("* EXCEPT (met)", "array_distinct(met)")
-    assert_same_rows(walks, [(s, n, *walk_by_loop(sites[s], n)) for s, n, _ in rows])
+    nodes = spark.createDataFrame(rows, LINKS)
+    walks = follow_links(nodes.selectExpr("*", "array(id) AS met"), {"met": "met || ahead_met"})
+    met = "if(ending = 'cycle', array_distinct(met), met) AS met"
+    assert_same_rows(
+        walks.selectExpr("site_id", "id", "ending", met),
+        [(*node, ending, met) for node, (ending, met, _) in expected.items()],
+    )
+    assert_same_rows(
+        cycles(nodes),
+        [
+            (site_id, n, min(cycle), len(cycle) if n == min(cycle) else None)
+            for (site_id, n), (_, _, cycle) in expected.items()
+            if cycle
+        ],
+    )
 
 
 def test_reachability_with_several_links_per_node(spark, dice):

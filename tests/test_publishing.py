@@ -5,8 +5,11 @@ from xml.etree import ElementTree
 import pytest
 
 from tests.support import add_file, assert_same_rows, at, files_in, post, site, write_export
+from waymark.extensions.bundled import BUNDLED
 from waymark.operators.documents import Layout
 from waymark.plans import publish
+from waymark.plans.build import build_sitemap
+from waymark.plans.rebuilds import rebuild_changed_sites
 from waymark.sources.published import VerificationError, read_published
 from waymark.storage.tables import Table
 
@@ -145,6 +148,27 @@ def test_only_requested_sites_are_built(spark, tmp_path, output):
     assert sorted(files_in(f"{output}/www")) == ["s2.example/sitemap.xml", "s2.example/sitemap.xml.gz"]
 
 
+def test_a_nightly_rebuild_is_published_from_its_table(spark, tmp_path, output):
+    gone_mobile = {"save_id": 1, "site_id": 2, "ts": at(29 * 86_400), "ticked": ["mobile_sitemap"]}
+    source = write_export(
+        tmp_path / "source",
+        sites=[site(1), site(2)],
+        posts=[post(1, 1), post(2, 1)],
+        settings_saves=[gone_mobile | {"can_manage": True, "token_ok": True}],
+    )
+    build_sitemap(spark, source, output=output)
+    rebuild_changed_sites(spark, source, output=output, extensions=BUNDLED)
+
+    manifest = publish.write_sitemaps(spark, source, output=output)
+
+    found = read_published(manifest, publish.document_root(spark, output))
+    assert found.where("site_id = 1 AND priority IS NOT NULL").count() == 5
+    assert_same_rows(
+        found.where("site_id = 2").select("loc", "priority"),
+        [(f"https://s2.example/{path}", None) for path in ("", "p1/", "feed/")],
+    )
+
+
 def test_a_file_cannot_hold_more_urls_than_the_protocol_allows():
     with pytest.raises(ValueError, match="50000"):
         Layout(urls_per_file=50_001)

@@ -159,3 +159,8 @@ def test_nothing_is_announced_that_was_not_published(spark, tmp_path, output):
 def test_a_live_refresh_cannot_outpace_the_rebuild_delay(spark, odd_export):
     with pytest.raises(ValueError, match="rebuild delay"):
         rebuilds.refresh_on_save(spark, odd_export, pace=Pace(every_seconds=60))
+
+
+def test_a_mistyped_source_is_not_taken_for_a_quiet_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="save_events"):
+        rebuilds.stream_rebuild_batches(spark, str(tmp_path))

@@ -17,7 +17,7 @@ HEADLINES_PER_POST = 3
 def attachment_pages(content: Content, _as_of: date) -> Contribution:
     """List the pages of files that are attached to a listed item. The core build lists none."""
     parents = listed_items(content).selectExpr(
-        "site_id", "post_id AS post_parent", "base", "permalink_structure"
+        "site_id", "post_id AS post_parent", "base", "link_shape"
     )
     attachments = content.posts.where(
         "post_type = 'attachment' AND post_status IN ('inherit', 'publish') AND post_password = ''"

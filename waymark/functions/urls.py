@@ -11,10 +11,7 @@ GZIPPED_SITEMAP_FILE = "sitemap.xml.gz"
 
 def fold_host(host: str) -> Column:
     """Lower-case A to Z only, which is how host names compare."""
-    return F.expr(
-        f"""CASE WHEN octet_length({host}) = length({host}) THEN lower({host})
-                 ELSE translate({host}, '{ascii_uppercase}', '{ascii_lowercase}') END"""
-    )
+    return F.expr(f"translate({host}, '{ascii_uppercase}', '{ascii_lowercase}')")
 
 
 def url_host(url: str) -> Column:

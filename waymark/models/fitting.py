@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,6 @@ RIDGE = 1e-3
 # Predictions are rounded, so that the order in which tasks add up doesn't show in them.
 DECIMALS = 6
 
-# The area under the ROC curve is measured over this many score steps, whatever the number of rows.
-AUC_STEPS = 10_000
-
 
 @dataclass(frozen=True)
 class Regression:
@@ -79,15 +77,10 @@ class Regression:
                 "2 * avg(if(y > 0, y * ln(y / p), 0) - y + p) AS loss",
                 "2 * (avg(if(y > 0, y * ln(y), 0)) - avg(y) * ln(avg(y))) AS baseline_loss",
             )
-        steps = pairs.groupBy(F.expr(f"floor(p * {AUC_STEPS}) AS step")).agg(
-            F.expr("sum(y) AS yes"), F.expr("sum(1 - y) AS no"), F.expr("sum(pow(y - p, 2)) AS error")
-        )
-        return steps.selectExpr("*", "sum(no) OVER (ORDER BY step) - no / 2 AS beaten").selectExpr(
-            "BIGINT(coalesce(sum(yes + no), 0)) AS n_rows",
-            "sum(error) / sum(yes + no) AS loss",
-            "sum(yes) * sum(no) / pow(sum(yes + no), 2) AS baseline_loss",
-            "try_divide(sum(yes * beaten), sum(yes) * sum(no)) AS auc",
-        )
+        ranking = BinaryClassificationEvaluator(labelCol="y", rawPredictionCol="p")
+        return pairs.selectExpr(
+            "count(*) AS n_rows", "avg(pow(y - p, 2)) AS loss", "var_pop(y) AS baseline_loss"
+        ).withColumn("auc", F.lit(ranking.evaluate(pairs)))
 
 
 def save_model(model: PipelineModel, quality: DataFrame, folder: str) -> None:

@@ -41,9 +41,12 @@ def order_entries(entries: DataFrame, *columns: str) -> DataFrame:
     `group_size` is the site's number of entries.
     """
     ranks = " ".join(f"WHEN '{section}' THEN {rank}" for rank, section in enumerate(SECTIONS))
-    needed = dict.fromkeys(["site_id", *columns, *_ORDER_IN_SECTION])
-    ranked = entries.selectExpr(*needed, f"CASE section {ranks} END AS section_no")
-    numbered = number_rows(ranked, ["site_id"], ["section_no", *_ORDER_IN_SECTION], "url_no")
+    order = ["section_no", *_ORDER_IN_SECTION]
+    only_for_sorting = [name for name in order if name not in columns]
+    ranked = entries.withColumn("section_no", F.expr(f"CASE section {ranks} END")).selectExpr(
+        "site_id", *columns, *only_for_sorting
+    )
+    numbered = number_rows(ranked, ["site_id"], order, "url_no", drop=only_for_sorting)
     return numbered.selectExpr("site_id", "url_no", *columns, "group_size")
 
 
@@ -66,19 +69,17 @@ def sitemap_documents(entries: DataFrame, sites: DataFrame, layout: Layout) -> D
     elements = render(ordered).selectExpr(
         "site_id", f"{shard_of('url_no')} AS shard", "url_no", "element", "loc", "lastmod"
     )
-    shard_counts = ordered.where("url_no = 1").selectExpr(
-        "site_id", f"{shard_of('group_size')} AS n_shards"
+    filled = ordered.where("url_no = 1").selectExpr(
+        "site_id", f"{shard_of('group_size')} AS n_shards", "mobile_sitemap AS built_mobile"
     )
     passed_on = ", ".join(name for name in sites.columns if name != "site_id")
     # Each shard's head travels as its element number 0, which saves joining sites to documents.
+    # It follows the format that the entries were built for, should the setting have moved since.
     heads = (
-        sites.join(shard_counts, "site_id", "left")
-        .withColumns(
-            {
-                "n_shards": F.expr("coalesce(n_shards, 1)"),
-                "element": markup.document_head(layout.generator, layout.stylesheet),
-            }
-        )
+        sites.join(filled, "site_id", "left")
+        .fillna({"n_shards": 1})
+        .withColumn("mobile_sitemap", F.expr("coalesce(built_mobile, mobile_sitemap)"))
+        .withColumn("element", markup.document_head(layout.generator, layout.stylesheet))
         .selectExpr(
             "site_id",
             "explode(sequence(1, n_shards)) AS shard",

@@ -45,6 +45,7 @@ SECTIONS = (
 ENTRY_KEY = ["site_id", "section", "entity_key", "page_no"]
 URL_FIELDS = ["loc", "lastmod", "changefreq", "priority"]
 ENTRY_COLUMNS = ENTRY_KEY + URL_FIELDS
+PUBLISHABLE_COLUMNS = [*ENTRY_COLUMNS, "entity_id", "sort_name", "sort_parent", "mobile_sitemap"]
 HAS_LOC = "(loc IS NOT NULL AND loc <> '')"
 
 HOME_PRIORITY = 0.8
@@ -179,5 +180,5 @@ def _as_entries(rows: DataFrame, **values: str) -> DataFrame:
     """Project onto the entry columns: from `values` (SQL), else from `rows`, else the default."""
     present = rows.columns
     values = {name: sql for name, sql in _OPTIONAL.items() if name not in present} | values
-    names = dict.fromkeys([*ENTRY_COLUMNS, "mobile_sitemap", *_OPTIONAL])
+    names = dict.fromkeys([*PUBLISHABLE_COLUMNS, *_OPTIONAL])
     return rows.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in names))

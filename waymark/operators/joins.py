@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 32
+SALTS = 8
 
 
 def join_lookup(

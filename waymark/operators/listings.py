@@ -200,7 +200,7 @@ def _blog_locs(content: Content, paths: DataFrame) -> DataFrame:
     at_home = settings.where("blog_page_id = 0 AND front_page_id = 0")
     on_a_page = (
         settings.where("blog_page_id <> 0")
-        .selectExpr("site_id", "blog_page_id AS post_id", "base", "permalink_structure")
+        .selectExpr("site_id", "blog_page_id AS post_id", "base", "link_shape")
         .transform(exclude_ids, settings)
         .join(content.posts.where(IS_ITEM), ITEM_KEY)
         .transform(with_permalinks, paths)

@@ -2,27 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.storage.scratch import materialize
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Number each group's rows from 1 in `order`, as column `name`, and add `group_size`.
 
     A window would sort a whole group in one task. Here the rows are sorted in ranges of equal size,
     so a large group spans many of them, and each range adds the count of the ranges before it.
+    `drop` names columns that are needed only for sorting.
     """
-    # Written once before, because choosing the ranges reads the input an extra time, and once
-    # after, because the counts and the rows must see the same ranges.
+    kept = [column for column in rows.columns if column not in drop]
+    # Written before the sort, because choosing the ranges reads the input an extra time. The row id
+    # lets a range end in the middle of a long run of equal rows.
+    unsorted = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"), "unsorted")
+    # Written again, because the counts and the rows must see the same ranges.
     ranged = materialize(
-        materialize(rows, "unsorted")
-        .repartitionByRange(*keys, *order)
+        unsorted.repartitionByRange(*keys, *order, "_row")
         .sortWithinPartitions(*keys, *order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _at"),
+        .selectExpr(*kept, "spark_partition_id() AS _range", "monotonically_increasing_id() AS _at"),
         "sorted",
     )
     group = f"PARTITION BY {', '.join(keys)}"
@@ -37,5 +44,5 @@ def number_rows(
         )
     )
     return ranged.join(offsets, [*keys, "_range"]).selectExpr(
-        *rows.columns, f"_at + _offset AS {name}", "group_size"
+        *kept, f"_at + _offset AS {name}", "group_size"
     )

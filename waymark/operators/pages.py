@@ -12,33 +12,31 @@ HUB_PRIORITY = 0.4
 LEAF_PRIORITY = 0.8
 
 
+def page_nodes(posts: DataFrame, *columns: str) -> DataFrame:
+    """The pages of any status as nodes that link to their parent, with `columns` (SQL) added."""
+    return posts.where(IS_PAGE).selectExpr(
+        "site_id", "post_id AS id", "nullif(post_parent, 0) AS next_id", *columns
+    )
+
+
 def page_paths(posts: DataFrame) -> DataFrame:
     """Every page's `path` through its ancestors of any status, even in a broken tree.
 
-    `lineage` holds the ids met on the way up, the page's own first and none twice. `depth` is its
-    length, `top_id` its last id, and `ending` is 'root', 'orphan' or 'cycle'.
+    `depth` counts the pages met on the way up, none twice, and `top_id` is the last of them.
+    `ending` is 'root', 'orphan' or 'cycle'.
     """
-    pages = posts.where(IS_PAGE).selectExpr(
-        "site_id",
-        "post_id AS id",
-        "nullif(post_parent, 0) AS next_id",
-        "post_id AS ids",
-        "post_name AS slugs",
-    )
-    walks = follow_links(pages, trails=["ids", "slugs"]).selectExpr(
-        "*", "if(ending = 'cycle', array_distinct(ids), ids) AS lineage"
+    walks = follow_links(
+        page_nodes(posts, "array(post_id) AS ids", "array(post_name) AS slugs"),
+        {"ids": "ids || ahead_ids", "slugs": "slugs || ahead_slugs"},
     )
-    slugs = "array_remove(reverse(slice(slugs, 1, size(lineage))), '')"
-    return walks.selectExpr(
+    depth = "size(if(ending = 'cycle', array_distinct(ids), ids))"
+    return walks.selectExpr("*", f"{depth} AS depth").selectExpr(
         "site_id",
         "id AS post_id",
-        f"concat_ws('/', '', {slugs}, '') AS path",
-        "size(lineage) AS depth",
-        "element_at(lineage, -1) AS top_id",
+        "concat_ws('/', '', array_remove(reverse(slice(slugs, 1, depth)), ''), '') AS path",
+        "depth",
+        "element_at(ids, depth) AS top_id",
         "ending",
-        "lineage",
-        "cycle_id",
-        "cycle_length",
     )
 
 

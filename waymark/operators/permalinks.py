@@ -1,38 +1,14 @@
 """The absolute URL of an item under its site's link structure."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions.links import post_loc
 from waymark.functions.predicates import IS_ITEM
 from waymark.operators.joins import join_sites
 from waymark.operators.pages import page_paths
 from waymark.operators.visibility import ITEM_KEY
 
-# The tokens of a link structure, and the SQL for what each stands for.
-TOKENS = {
-    "%year%": "lpad(year(post_date), 4, '0')",
-    "%monthnum%": "lpad(month(post_date), 2, '0')",
-    "%day%": "lpad(day(post_date), 2, '0')",
-    "%postname%": "post_name",
-    "%post_id%": "CAST(post_id AS STRING)",
-}
-TOKEN_PATTERN = "|".join(TOKENS)
-
-
-def post_loc(structure: str = "permalink_structure") -> Column:
-    """A post's URL under the link structure in the named column.
-
-    The structure is cut into tokens and plain text first, so a slug that looks like a token stays
-    as it is. A post that cannot fill the structure gets a plain link.
-    """
-    pieces = f"regexp_extract_all({structure}, '{TOKEN_PATTERN}|[^%]+|%', 0)"
-    fills = " ".join(f"WHEN '{token}' THEN {value}" for token, value in TOKENS.items())
-    return F.expr(
-        f"""base || CASE
-            WHEN {structure} = '' OR post_name = '' OR post_date IS NULL THEN '/?p=' || post_id
-            ELSE array_join(transform({pieces}, piece -> CASE piece {fills} ELSE piece END), '') END"""
-    )
-
 
 def with_permalinks(items: DataFrame, paths: DataFrame | None) -> DataFrame:
     """Add `loc` to items that carry their site's settings.

@@ -1,102 +1,87 @@
 """Following links of any length, loops included: page parents, category parents and redirects.
 
-Both operators multiply the distance covered in every pass, so the number of shuffles grows with the
+The operators multiply the distance covered in every pass, so the number of shuffles grows with the
 logarithm of the longest chain. Their joins have plain shuffles on both sides, which lets adaptive
 execution split a node that very many others link to.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.joins import union_all
-from waymark.storage.scratch import materialize_counting
+from waymark.storage.scratch import materialize, materialize_counting
 
 # With 5 hops, one pass covers chains of 6 nodes, two cover 36 and three 216.
 HOPS_PER_PASS = 5
 
 
-def follow_links(nodes: DataFrame, trails: Sequence[str] = ()) -> DataFrame:
+def follow_links(nodes: DataFrame, combine: Mapping[str, str]) -> DataFrame:
     """Walk from every node along `next_id` until the walk ends or meets itself.
 
-    `nodes` has `site_id`, a unique `id`, `next_id` (null for none) and the columns named in
-    `trails`. The result has one row per node:
+    `nodes` has `site_id`, a unique `id`, `next_id` (null for none) and any other columns. When a
+    walk is extended by the walk that starts where it stopped, `combine` gives the SQL for a column's
+    new value, with the other walk's columns named `ahead_*`: `{"hops": "hops + ahead_hops"}`. Columns
+    that it doesn't name stay as they are. Around a cycle, nodes may be combined more than once.
 
-    - `ending`: 'root' at a node without a link, 'orphan' at one whose link leads to no node, or
-      'cycle';
-    - `n_nodes` and `last_id`: how many nodes were met, and the last of them (null for a cycle);
-    - `cycle_id`: the smallest id in the cycle that the walk runs into;
-    - `cycle_length`: the number of nodes in that cycle, on the row of `cycle_id` itself;
-    - each trail, as the array of its values along the walk. Around a cycle values may repeat.
+    Adds `ending`: 'root' at a node without a link, 'orphan' at one whose link leads to no node, or
+    'cycle'. `low_id` is then the smallest id in that cycle, and until then the smallest id met.
     """
-    walks = nodes.selectExpr(
-        "site_id",
-        "id",
-        "next_id",
-        "if(next_id IS NULL, 'root', NULL) AS ending",
-        "1L AS n_nodes",
-        "id AS last_id",
-        "id AS low_id",
-        "0L AS low_at",
-        *(f"array({trail}) AS {trail}" for trail in trails),
+    walks = materialize(nodes, "nodes").selectExpr(
+        "*", "if(next_id IS NULL, 'root', NULL) AS ending", "id AS low_id"
     )
-    finished = []
-    while True:
+    shared = [f"{name} AS ahead_{name}" for name in ["next_id", "ending", "low_id", *combine]]
+    finished, n_open = [], None
+    while n_open != 0:
         ahead = union_all([*finished, walks]).selectExpr(
-            "site_id", "id AS hop_id", f"struct({', '.join(walks.columns[2:])}) AS ahead"
+            "site_id", "id AS hop_id", "true AS is_open", *shared
         )
-        for _ in range(HOPS_PER_PASS):
-            walks = _hop(walks, ahead, trails)
-        walks, n_open = materialize_counting(walks, "walks", "ending IS NULL")
         finished.append(walks.where("ending IS NOT NULL"))
-        if not n_open:
-            break
         walks = walks.where("ending IS NULL")
-    return union_all(finished).selectExpr(
-        "site_id",
-        "id",
-        "ending",
-        "if(ending <> 'cycle', n_nodes, NULL) AS n_nodes",
-        "if(ending <> 'cycle', last_id, NULL) AS last_id",
-        "if(ending = 'cycle', low_id, NULL) AS cycle_id",
-        "if(ending = 'cycle' AND id = low_id, low_at, NULL) AS cycle_length",
-        *trails,
-    )
+        for _ in range(HOPS_PER_PASS):
+            walks = _hop(walks, ahead, combine)
+        walks, n_open = materialize_counting(walks, "walks", "ending IS NULL")
+    return union_all([*finished, walks]).drop("next_id")
 
 
-def _hop(walks: DataFrame, ahead: DataFrame, trails: Sequence[str]) -> DataFrame:
+def _hop(walks: DataFrame, ahead: DataFrame, combine: Mapping[str, str]) -> DataFrame:
     """Extend each open walk by the walk that starts where it stopped.
 
-    A walk remembers its smallest id and where it met it. If the walk ahead has the same smallest
-    id, that node has come up twice: it names a cycle, found without keeping the nodes met.
+    If both have the same smallest id, that node has come up twice. So a cycle is found, and named,
+    without keeping the nodes met.
     """
-    takes_low = "ahead.low_id <= low_id OR ahead.ending <=> 'cycle'"
-    extended = {
-        "next_id": "ahead.next_id",
-        "n_nodes": "n_nodes + ahead.n_nodes",
-        "last_id": "ahead.last_id",
-        "low_id": f"if({takes_low}, ahead.low_id, low_id)",
-        "low_at": f"if({takes_low}, n_nodes + ahead.low_at, low_at)",
-    } | {trail: f"concat({trail}, ahead.{trail})" for trail in trails}
-    ending = """CASE
-        WHEN ending IS NOT NULL THEN ending
-        WHEN ahead IS NULL THEN 'orphan'
-        WHEN ahead.low_id = low_id THEN 'cycle'
-        ELSE ahead.ending END"""
-    # Finished walks ride along under their own id; a null key would pile them up in one partition.
+    changed = {
+        "next_id": "ahead_next_id",
+        "low_id": "if(ahead_ending = 'cycle', ahead_low_id, least(low_id, ahead_low_id))",
+        "ending": """CASE WHEN ahead_low_id IS NULL THEN coalesce(ending, 'orphan')
+                          WHEN ahead_low_id = low_id THEN 'cycle'
+                          ELSE ahead_ending END""",
+    } | {name: f"if(ahead_low_id IS NULL, {name}, {sql})" for name, sql in combine.items()}
+    # A finished walk matches nothing. Under a null key, all of them would meet in one partition.
     return (
-        walks.selectExpr("*", "if(ending IS NULL, next_id, id) AS hop_id")
-        .join(ahead, ["site_id", "hop_id"], "left")
-        .selectExpr(
-            "site_id",
-            "id",
-            f"{ending} AS ending",
-            *(
-                f"if(ending IS NULL AND ahead IS NOT NULL, {value}, {name}) AS {name}"
-                for name, value in extended.items()
-            ),
-        )
+        walks.selectExpr("*", "coalesce(next_id, id) AS hop_id", "ending IS NULL AS is_open")
+        .join(ahead, ["site_id", "hop_id", "is_open"], "left")
+        .selectExpr(*(f"{changed.get(name, name)} AS {name}" for name in walks.columns))
+    )
+
+
+def cycles(nodes: DataFrame) -> DataFrame:
+    """The nodes, as for `follow_links`, whose walk runs into a cycle, with its `cycle_id`.
+
+    That is the cycle's smallest id. The row of that node also has the `cycle_length`.
+    """
+    walks = follow_links(
+        nodes.selectExpr("*", "1L AS n_met", "0L AS low_at"),
+        {
+            "n_met": "n_met + ahead_n_met",
+            "low_at": "if(ahead_low_id <= low_id, n_met + ahead_low_at, low_at)",
+        },
+    )
+    return walks.where("ending = 'cycle'").selectExpr(
+        *nodes.drop("next_id").columns,
+        "low_id AS cycle_id",
+        "if(id = low_id, low_at, NULL) AS cycle_length",
     )
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from waymark.defaults import AS_OF
 from waymark.functions.frequency import PROTOCOL_LABELS
-from waymark.functions.predicates import IS_ITEM, IS_PAGE, IS_REVISION, IS_VISIBLE, names_that_apply
+from waymark.functions.links import HAS_UNKNOWN_TOKEN, link_shape, post_loc
+from waymark.functions.predicates import IS_ITEM, IS_PAGE, IS_REVISION, names_that_apply
 from waymark.functions.times import sql_date
 from waymark.operators.entries import ENTRY_COLUMNS, build_entries, listing_entries
 from waymark.operators.joins import join_sites, union_all
 from waymark.operators.listings import IS_LISTED_TAXONOMY, LISTING_KEY, listing_posts
 from waymark.operators.pages import page_paths
-from waymark.operators.permalinks import TOKEN_PATTERN, post_loc, with_permalinks
+from waymark.operators.permalinks import with_permalinks
 from waymark.operators.visibility import ITEM_KEY, excluded_ids, listed_items, visible_items
 from waymark.sources.content import read_content
 from waymark.storage.scratch import materialize, output_folder
@@ -111,9 +112,9 @@ def permalink_migration_map(
     """
     content = read_content(spark, source)
     items = with_permalinks(listed_items(content), page_paths(content.posts))
-    new_loc = F.when(F.col("section") == "post", post_loc("new_structure")).otherwise(F.col("loc"))
+    new_loc = F.when(F.col("section") == "post", post_loc("new_shape")).otherwise(F.col("loc"))
     moves = materialize(
-        items.withColumn("new_structure", F.lit(structure)).select(
+        items.withColumn("new_shape", link_shape(F.lit(structure))).select(
             *ITEM_KEY, F.col("loc").alias("old_loc"), new_loc.alias("new_loc")
         ),
         "moves",
@@ -135,7 +136,7 @@ def site_config_audit(spark: SparkSession, source: str) -> DataFrame:
         private="NOT blog_public",
         no_host="host IS NULL",
         plain_permalinks="permalink_structure = ''",
-        unknown_token=f"contains(regexp_replace(permalink_structure, '{TOKEN_PATTERN}', ''), '%')",
+        unknown_token=HAS_UNKNOWN_TOKEN,
     )
     own = settings.selectExpr("site_id", f"explode({findings}) AS finding")
     special_pages = settings.selectExpr(

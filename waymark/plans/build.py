@@ -11,8 +11,14 @@ from waymark.extensions.bundled import BUNDLED
 from waymark.extensions.hooks import Extension, build_with_extensions
 from waymark.operators import documents
 from waymark.operators.documents import Layout
-from waymark.operators.entries import ENTRY_COLUMNS, ENTRY_KEY, Rewrite, build_entries
-from waymark.sources.content import read_content
+from waymark.operators.entries import (
+    ENTRY_COLUMNS,
+    ENTRY_KEY,
+    PUBLISHABLE_COLUMNS,
+    Rewrite,
+    build_entries,
+)
+from waymark.sources.content import Content, read_content
 from waymark.storage.scratch import output_folder
 from waymark.storage.tables import Table
 
@@ -22,15 +28,28 @@ def entries_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/entries", key=["site_id"])
 
 
+def extended_entries(
+    content: Content, as_of: date, extensions: Sequence[Extension], output: str
+) -> DataFrame:
+    """Build with the extensions, and update these sites' rows in `output/extension_failures`."""
+    if not extensions:
+        return build_entries(content, as_of)
+    entries, failures = build_with_extensions(content, as_of, extensions)
+    table = Table(entries.sparkSession, f"{output}/extension_failures", key=["site_id"])
+    table.upsert(failures, clear=content.sites)
+    return entries
+
+
 def build_sitemap(
     spark: SparkSession, source: str, as_of: date = AS_OF, output: str | None = None
 ) -> DataFrame:
     """Build every open site's sitemap: each URL, its last change, change frequency and weight.
 
-    Each site's own settings apply. The result replaces the table `output/entries`.
+    Each site's own settings apply. The result replaces the table `output/entries`, which also keeps
+    each entry's place and format, so that `write_sitemaps` can publish from it.
     """
-    entries = build_entries(read_content(spark, source), as_of).selectExpr(*ENTRY_COLUMNS)
-    return entries_table(spark, output_folder(spark, output)).replace(entries)
+    entries = build_entries(read_content(spark, source), as_of)
+    return _save(entries, output_folder(spark, output))
 
 
 def run_extension_hooks(
@@ -46,9 +65,7 @@ def run_extension_hooks(
     it, and listed in `output/extension_failures`.
     """
     output = output_folder(spark, output)
-    entries, failures = build_with_extensions(read_content(spark, source), as_of, extensions)
-    Table(spark, f"{output}/extension_failures").replace(failures)
-    return entries_table(spark, output).replace(entries.selectExpr(*ENTRY_COLUMNS))
+    return _save(extended_entries(read_content(spark, source), as_of, extensions, output), output)
 
 
 def lite_version(loc: Column) -> Column:
@@ -95,3 +112,8 @@ def sitemap_documents(
     sites = content.settings.select("site_id", "debug", "mobile_sitemap")
     folded = documents.sitemap_documents(build_entries(content, as_of), sites, layout)
     return folded.select("site_id", "shard", "n_urls", "document")
+
+
+def _save(entries: DataFrame, output: str) -> DataFrame:
+    table = entries_table(entries.sparkSession, output)
+    return table.replace(entries.selectExpr(*PUBLISHABLE_COLUMNS)).selectExpr(*ENTRY_COLUMNS)

@@ -65,15 +65,11 @@ def approx_revision_gaps(spark: SparkSession, source: str) -> DataFrame:
     posts = read_table(spark, source, "posts")
     # Site time has no zone; reading it as UTC keeps daylight saving out of the gaps.
     as_utc = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', revised_at))"
-    edits = (
-        revisions(posts)
-        .join(visible_items(posts), ITEM_KEY)
-        .selectExpr(*ITEM_KEY, "post_type", f"{as_utc} AS ts")
-        .distinct()
-    )
+    edits = revisions(posts).selectExpr(*ITEM_KEY, f"{as_utc} AS ts").distinct()
     gaps = (
         latest_before(edits, ITEM_KEY, {"previous": "ts"})
         .where("previous IS NOT NULL")
+        .join(visible_items(posts), ITEM_KEY)
         .selectExpr("post_type", "(unix_micros(ts) - unix_micros(previous)) / 86400e6 AS gap")
     )
     fractions = [percent / 100 for percent in _PERCENTS]

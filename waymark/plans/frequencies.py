@@ -1,4 +1,4 @@
-"""Jobs that look at the change-frequency labels over time: ahead, back, and against the facts."""
+"""Jobs that look at the change-frequency labels: now, ahead, back, and against the facts."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.defaults import AS_OF, QUARTER_CUTOFF
+from waymark.functions import frequency
 from waymark.functions.times import month_ends, year_before
+from waymark.operators.entries import item_entries, listing_entries
 from waymark.operators.joins import union_all
 from waymark.operators.listings import LISTING_SECTIONS, listed_listings, with_posting_rate
 from waymark.operators.pages import page_paths
@@ -25,6 +27,16 @@ from waymark.storage.scratch import materialize, output_folder
 from waymark.storage.tables import Table
 
 
+def change_frequency(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """Show the days per change behind the label of every listed item and listing."""
+    content = read_content(spark, source)
+    paths = page_paths(content.posts)
+    measured = union_all(
+        [item_entries(content, as_of, paths=paths), listing_entries(content, as_of, paths=paths)]
+    )
+    return measured.select("site_id", "section", "entity_key", "loc", "interval_days", "changefreq")
+
+
 def frequency_aging(
     spark: SparkSession, source: str, as_of: date = AS_OF, days_ahead: int = 30
 ) -> DataFrame:
@@ -40,18 +52,24 @@ def frequency_aging(
     items = (
         revision_cadence(listed_items(content), content.posts, as_of)
         .transform(with_permalinks, paths)
-        .selectExpr("*", "CAST(post_id AS STRING) AS entity_key", "changefreq AS changefreq_now")
+        .selectExpr("*", "CAST(post_id AS STRING) AS entity_key", "interval_days AS interval_now")
         .transform(with_cadence, later)
     )
     listings = (
         listed_listings(content, as_of, LISTING_SECTIONS, paths)
-        .selectExpr("*", "changefreq AS changefreq_now")
+        .selectExpr("*", "interval_days AS interval_now")
         .transform(with_posting_rate, later)
     )
     entry = ["site_id", "section", "entity_key", "loc"]
-    return union_all(
-        part.selectExpr(*entry, "changefreq_now", "changefreq AS changefreq_later")
-        for part in (items, listings)
+    both = union_all(
+        part.select(*entry, "interval_now", "interval_days") for part in (items, listings)
+    )
+    # Most entries stay at an interval of 0, and only the others need labelling.
+    moving = materialize(both.where("NOT interval_now <=> interval_days"), "moving")
+    return moving.select(
+        *entry,
+        frequency.change_frequency(F.col("interval_now")).alias("changefreq_now"),
+        frequency.change_frequency(F.col("interval_days")).alias("changefreq_later"),
     ).where("NOT changefreq_now <=> changefreq_later")
 
 

@@ -40,6 +40,9 @@ def load_content(spark: SparkSession, source: str, output: str | None = None) ->
             .drop("known")
         )
         good, bad = rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL")
+        if table == "posts":
+            # Most scans want one type, and can then skip the stretches that hold the others.
+            good = good.sortWithinPartitions("post_type", "site_id", "post_id")
         landed = Table(spark, f"{output}/{table}").replace(good)
         quarantined = Table(spark, f"{output}/quarantine/{table}").replace(bad)
         outcomes += [

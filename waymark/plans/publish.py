@@ -4,27 +4,23 @@ They share one layout of `output`: `www` is the document root, and tables lie be
 site's folder can collide with them and no crawler can fetch them.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.defaults import AS_OF, PING_ENDPOINT, REBUILD_DELAY_SECONDS
+from waymark.extensions.hooks import Extension
 from waymark.functions.urls import GZIPPED_SITEMAP_FILE
 from waymark.operators.batching import rebuild_batches
 from waymark.operators.documents import Layout
-from waymark.operators.entries import build_entries
 from waymark.operators.joins import join_sites
-from waymark.operators.requests import sitemap_fetches
+from waymark.operators.requests import fetch_outcomes, sitemap_fetches
 from waymark.operators.saves import content_changes, invalidations
-from waymark.operators.timeline import latest_before
+from waymark.plans.build import build_sitemap, entries_table, extended_entries
+from waymark.sinks import publishing
 from waymark.sinks.notifications import LEDGER_KEY, Send, deliver, http_get, with_ping_urls
-from waymark.sinks.publishing import (
-    Publication,
-    publishable_sites,
-    with_advertised_file,
-    with_folders,
-    write_sitemaps,
-)
+from waymark.sinks.publishing import publishable_sites, site_totals
 from waymark.sources.content import Content, read_content, read_settings
 from waymark.sources.export import read_table
 from waymark.sources.published import read_published
@@ -33,32 +29,24 @@ from waymark.storage.scratch import materialize, output_folder
 from waymark.storage.tables import Table
 
 
-def document_root(spark: SparkSession, output: str) -> FileStore:
-    """The folder of `output` that holds the sites' folders."""
-    return FileStore.at(spark, f"{output}/www")
-
-
-def publish_sites(
-    content: Content, sites: DataFrame, as_of: date, store: FileStore, layout: Layout
-) -> Publication:
-    """Build and publish only `sites`, a selection of `publishable_sites`."""
-    return write_sitemaps(build_entries(content.for_sites(sites), as_of), sites, store, layout)
-
-
 def publish_sitemaps(
     spark: SparkSession,
     source: str,
     as_of: date = AS_OF,
     output: str | None = None,
     layout: Layout = Layout(),
+    extensions: Sequence[Extension] = (),
 ) -> DataFrame:
-    """Publish every site's sitemap, plain and gzipped, and return the manifest: a row per site.
+    """Build and publish every site's sitemap, plain and gzipped; return the manifest by site.
 
-    A site whose address gives no safe folder, or the same one as another site's, gets no files, and
-    the manifest's `status` says why. A closed site publishes an empty sitemap. The tables
+    A site whose address gives no safe folder, or the same one as another site's, gets no files,
+    and the manifest's `status` says why. A closed site publishes an empty sitemap. The tables
     `output/manifest` and `output/file_manifest` are replaced once all files are written.
     """
-    return _publish_all(spark, source, as_of, output_folder(spark, output), layout)[0]
+    output = output_folder(spark, output)
+    content = read_content(spark, source)
+    entries = extended_entries(content, as_of, extensions, output)
+    return _publish_all(entries, content.settings, output, layout)
 
 
 def publish_split_sitemaps(
@@ -67,12 +55,34 @@ def publish_split_sitemaps(
     as_of: date = AS_OF,
     output: str | None = None,
     layout: Layout = Layout(urls_per_file=200),
+    extensions: Sequence[Extension] = (),
 ) -> DataFrame:
-    """Publish large sites as several small files with an index, and return a row per file.
+    """Publish large sites as several small files with an index; return the manifest by file.
 
     A crawler can then skip the files whose `lastmod` in the index hasn't moved.
     """
-    return _publish_all(spark, source, as_of, output_folder(spark, output), layout)[1]
+    output = output_folder(spark, output)
+    publish_sitemaps(spark, source, as_of, output, layout, extensions)
+    return Table(spark, f"{output}/file_manifest").read()
+
+
+def write_sitemaps(
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    output: str | None = None,
+    layout: Layout = Layout(),
+) -> DataFrame:
+    """Publish the table `output/entries` as it stands, without reading the content again.
+
+    This is the step after `rebuild_changed_sites` or `run_extension_hooks`. Only if there is no
+    such table yet is it built first, as of `as_of`. Returns the manifest by site.
+    """
+    output = output_folder(spark, output)
+    entries = entries_table(spark, output)
+    if not entries.exists():
+        build_sitemap(spark, source, as_of, output)
+    return _publish_all(entries.read(), read_settings(spark, source), output, layout)
 
 
 def verify_published_sitemaps(
@@ -81,13 +91,14 @@ def verify_published_sitemaps(
     as_of: date = AS_OF,
     output: str | None = None,
     layout: Layout = Layout(),
+    extensions: Sequence[Extension] = (),
 ) -> DataFrame:
     """Publish all sitemaps, read them back as a crawler would, and return what it would see.
 
     Fails if a file is malformed, differs from its gzip twin or disagrees with the manifest.
     """
     output = output_folder(spark, output)
-    manifest = publish_sitemaps(spark, source, as_of, output, layout)
+    manifest = publish_sitemaps(spark, source, as_of, output, layout, extensions)
     return read_published(manifest, document_root(spark, output))
 
 
@@ -97,6 +108,7 @@ def robots_sitemap_lines(
     as_of: date = AS_OF,
     output: str | None = None,
     layout: Layout = Layout(),
+    extensions: Sequence[Extension] = (),
 ) -> DataFrame:
     """Give each public site the robots.txt line for its sitemap, publishing missing ones first.
 
@@ -104,12 +116,12 @@ def robots_sitemap_lines(
     """
     output = output_folder(spark, output)
     content = read_content(spark, source)
-    store = document_root(spark, output)
-    sites = with_advertised_file(publishable_sites(content.settings).where("blog_public"), store)
+    public = publishable_sites(content.settings).where("blog_public")
+    sites = publishing.with_advertised_file(public, document_root(spark, output))
 
     missing = sites.where("file_name IS NULL").drop("file_name")
     if not missing.isEmpty():
-        publish_sites(content, missing, as_of, store, layout)
+        publish_sites(content, missing, as_of, output, layout, extensions)
 
     line = f"concat('Sitemap: ', base, '/', coalesce(file_name, '{GZIPPED_SITEMAP_FILE}'))"
     lines = sites.selectExpr("site_id", f"{line} AS robots_line")
@@ -122,12 +134,12 @@ def rebuild_on_request(
     as_of: date = AS_OF,
     output: str | None = None,
     layout: Layout = Layout(),
+    extensions: Sequence[Extension] = (),
 ) -> DataFrame:
     """Route crawlers' sitemap requests to their sites, and say which found a valid cached file.
 
-    A request needs a build if it is its site's first, if the site is in debug mode, or if a change
-    or a settings form came since the request before it. The current sitemap of every requested site
-    is published, and nothing is built for the others. The result replaces `output/fetch_outcomes`.
+    The current sitemap of every requested site is published, and nothing is built for the others.
+    The result replaces `output/fetch_outcomes`.
     """
     output = output_folder(spark, output)
     content = read_content(spark, source)
@@ -135,11 +147,11 @@ def rebuild_on_request(
     saves = invalidations(
         read_table(spark, source, "save_events"), read_table(spark, source, "settings_saves")
     )
-    outcomes = Table(spark, f"{output}/fetch_outcomes").replace(_fetch_outcomes(fetches, saves))
+    outcomes = Table(spark, f"{output}/fetch_outcomes").replace(fetch_outcomes(fetches, saves))
 
     fetched = outcomes.where("outcome = 'first_build'")
     sites = publishable_sites(content.settings).join(fetched, "site_id", "left_semi")
-    publish_sites(content, materialize(sites, "sites"), as_of, document_root(spark, output), layout)
+    publish_sites(content, materialize(sites, "sites"), as_of, output, layout, extensions)
     return outcomes
 
 
@@ -171,45 +183,32 @@ def deliver_notifications(
     return ledger.read()
 
 
-def _fetch_outcomes(fetches: DataFrame, saves: DataFrame) -> DataFrame:
-    """On a site's timeline of saves and fetches, a fetch is cached if it directly follows another.
+def document_root(spark: SparkSession, output: str) -> FileStore:
+    """The folder of `output` that holds the sites' folders."""
+    return FileStore.at(spark, f"{output}/www")
 
-    A save has no `request_id`, so it sorts before the fetches of the same instant.
-    """
-    timeline = fetches.unionByName(saves.select("site_id", "ts"), allowMissingColumns=True)
-    timeline = latest_before(
-        timeline.distinct(),
-        ["site_id"],
-        {"previous": "struct(ts, request_id)", "earlier_fetch": "request_id"},
-        ties=["request_id"],
-    )
-    outcome = """CASE WHEN earlier_fetch IS NULL THEN 'first_build'
-                      WHEN debug THEN 'debug_rebuild'
-                      WHEN previous.request_id IS NULL THEN 'rebuild'
-                      ELSE 'cached' END"""
-    return timeline.where("request_id IS NOT NULL").selectExpr(
-        "request_id",
-        "site_id",
-        "ts",
-        "if(gzipped, 'application/x-gzip', 'text/xml; charset=utf-8') AS content_type",
-        f"{outcome} AS outcome",
-    )
 
+def publish_sites(
+    content: Content,
+    sites: DataFrame,
+    as_of: date,
+    output: str,
+    layout: Layout,
+    extensions: Sequence[Extension],
+) -> DataFrame:
+    """Build and publish only `sites`, a selection of `publishable_sites`; return their shards."""
+    entries = extended_entries(content.for_sites(sites), as_of, extensions, output)
+    store = document_root(sites.sparkSession, output)
+    return publishing.write_sitemaps(entries, sites, store, layout)
 
-def _publish_all(
-    spark: SparkSession, source: str, as_of: date, output: str, layout: Layout
-) -> tuple[DataFrame, DataFrame]:
-    """Publish every site, and return the manifests by site and by file."""
-    content = read_content(spark, source)
-    entries = build_entries(content, as_of)
-    sites = publishable_sites(content.settings)
-    written = write_sitemaps(entries, sites, document_root(spark, output), layout)
 
-    by_site = with_folders(content.settings).select("site_id", "folder", "status")
-    by_file = written.shards.selectExpr(
-        "site_id", "shard", "file_name", "n_urls", "first_loc", "last_loc", "lastmod"
-    )
-    return (
-        Table(spark, f"{output}/manifest").replace(by_site.join(written.totals, "site_id", "left")),
-        Table(spark, f"{output}/file_manifest").replace(by_file),
-    )
+def _publish_all(entries: DataFrame, settings: DataFrame, output: str, layout: Layout) -> DataFrame:
+    spark = entries.sparkSession
+    store = document_root(spark, output)
+    shards = publishing.write_sitemaps(entries, publishable_sites(settings), store, layout)
+
+    by_file = ["site_id", "shard", "file_name", "n_urls", "first_loc", "last_loc", "lastmod"]
+    Table(spark, f"{output}/file_manifest").replace(shards.select(by_file))
+    sites = publishing.with_folders(settings).select("site_id", "folder", "status")
+    by_site = sites.join(site_totals(shards), "site_id", "left")
+    return Table(spark, f"{output}/manifest").replace(by_site)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.defaults import AS_OF
-from waymark.functions.predicates import IS_PAGE, IS_VISIBLE
+from waymark.functions.predicates import IS_VISIBLE
 from waymark.operators import pages
 from waymark.operators.centrality import BASE_SCORE, post_scores
 from waymark.operators.joins import join_sites
@@ -14,7 +14,7 @@ from waymark.operators.listings import LISTING_KEY, listing_stats, term_posts, w
 from waymark.operators.overlap import overlapping_pairs
 from waymark.operators.permalinks import item_permalinks
 from waymark.operators.visibility import ITEM_KEY, REDIRECT_KEY, listed_items, visible_items
-from waymark.operators.walks import follow_links, reachable
+from waymark.operators.walks import cycles, follow_links, reachable
 from waymark.sources.content import read_content
 from waymark.sources.export import read_table
 from waymark.storage.scratch import materialize
@@ -22,26 +22,14 @@ from waymark.storage.scratch import materialize
 
 def page_paths(spark: SparkSession, source: str) -> DataFrame:
     """Resolve every page's path through its ancestors, and say how the way up ends."""
-    paths = pages.page_paths(read_table(spark, source, "posts"))
-    return paths.select(*ITEM_KEY, "path", "depth", "top_id", "ending")
+    return pages.page_paths(read_table(spark, source, "posts"))
 
 
 def page_tree_cycles(spark: SparkSession, source: str) -> DataFrame:
     """Report each loop in the page trees, and how many pages it cuts off from a root."""
-    nodes = (
-        read_table(spark, source, "posts")
-        .where(IS_PAGE)
-        .selectExpr(
-            "site_id",
-            "post_id AS id",
-            "nullif(post_parent, 0) AS next_id",
-            f"{IS_VISIBLE} AS visible",
-        )
-    )
+    nodes = pages.page_nodes(read_table(spark, source, "posts"), f"{IS_VISIBLE} AS visible")
     return (
-        follow_links(nodes)
-        .where("ending = 'cycle'")
-        .join(nodes, ["site_id", "id"])
+        cycles(nodes)
         .groupBy("site_id", "cycle_id")
         .agg(
             F.expr("max(cycle_length) AS cycle_length"),
@@ -53,41 +41,53 @@ def page_tree_cycles(spark: SparkSession, source: str) -> DataFrame:
 
 def page_subtree_stats(spark: SparkSession, source: str) -> DataFrame:
     """Roll size and last change up the page trees, so that a hub reflects everything below it."""
-    posts = read_table(spark, source, "posts")
-    visible = visible_items(posts, "page").selectExpr(*ITEM_KEY, "true AS visible", "modified_on")
+    nodes = pages.page_nodes(
+        read_table(spark, source, "posts"),
+        "array(post_id) AS ids",
+        f"{IS_VISIBLE} AS visible",
+        "CAST(post_modified AS DATE) AS modified_on",
+    )
     return (
-        pages.page_paths(posts)
-        .join(visible, ITEM_KEY, "left")
-        .selectExpr("site_id", "posexplode(lineage) AS (steps, post_id)", "visible", "modified_on")
+        follow_links(nodes, {"ids": "ids || ahead_ids"})
+        .selectExpr("*", "posexplode(array_distinct(ids)) AS (steps, post_id)")
         .groupBy(ITEM_KEY)
         .agg(
             F.expr("count(*) AS n_pages"),
-            F.expr("count(visible) AS n_visible"),
+            F.expr("count_if(visible) AS n_visible"),
             F.expr("max(steps) AS height"),
-            F.expr("max(modified_on) AS lastmod"),
+            F.expr("max(modified_on) FILTER (WHERE visible) AS lastmod"),
         )
     )
 
 
 def pages_under_hidden_ancestors(spark: SparkSession, source: str) -> DataFrame:
-    """Find listed pages below a draft, trashed or protected page, whose slug their URL gives away."""
+    """Find listed pages whose URL gives away the slug of a draft, trashed or protected ancestor."""
     content = read_content(spark, source)
-    hidden = content.posts.where(f"{IS_PAGE} AND NOT {IS_VISIBLE}").selectExpr(
-        "site_id", "post_id AS ancestor_id", "post_status AS ancestor_status"
+    nodes = pages.page_nodes(
+        content.posts,
+        "1 AS n_met",
+        f"if({IS_VISIBLE}, array(), array(post_id)) AS hidden",
+        f"if({IS_VISIBLE}, NULL, post_status) AS status",
+        f"if({IS_VISIBLE}, NULL, 0) AS steps_up",
     )
+    combine = {
+        "n_met": "n_met + ahead_n_met",
+        "hidden": "hidden || ahead_hidden",
+        "status": "coalesce(status, ahead_status)",
+        "steps_up": "coalesce(steps_up, n_met + ahead_steps_up)",
+    }
     return (
-        pages.page_paths(content.posts)
-        .join(listed_items(content, ["page"]), ITEM_KEY, "left_semi")
-        .selectExpr(*ITEM_KEY, "posexplode(lineage) AS (steps_up, ancestor_id)")
+        follow_links(nodes, combine)
         .where("steps_up > 0")
-        .join(hidden, ["site_id", "ancestor_id"])
-        .groupBy(ITEM_KEY)
-        .agg(
-            F.expr("min_by(ancestor_id, steps_up) AS ancestor_id"),
-            F.expr("min_by(ancestor_status, steps_up) AS ancestor_status"),
-            F.expr("min(steps_up) AS steps_up"),
-            F.expr("CAST(count(*) AS INT) AS n_hidden"),
+        .selectExpr(
+            "site_id",
+            "id AS post_id",
+            "hidden[0] AS ancestor_id",
+            "status AS ancestor_status",
+            "steps_up",
+            "size(array_distinct(hidden)) AS n_hidden",
         )
+        .join(listed_items(content, ["page"]), ITEM_KEY, "left_semi")
     )
 
 
@@ -140,28 +140,18 @@ def redirect_chains(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.expr("min(meta_value) AS target"))
         .join(items, ITEM_KEY, "left_semi")
     )
-    links = materialize(
-        targets.join(materialize(owners, "url-owners"), ["site_id", "target"], "left").selectExpr(
-            "site_id", "post_id AS id", "next_id", "target"
-        ),
-        "redirects",
-    )
-    last_links = links.selectExpr(
-        "site_id", "id AS last_id", "target AS final_url", "next_id AS final_post_id"
+    links = targets.join(materialize(owners, "owners"), ["site_id", "target"], "left").selectExpr(
+        "site_id", "post_id AS id", "next_id", "1 AS hops", "target", "next_id AS reached"
     )
+    combine = {"hops": "hops + ahead_hops", "target": "ahead_target", "reached": "ahead_reached"}
     # Only redirected items are nodes, so a link that leads to no node leads to a real item.
-    outcome = "decode(ending, 'cycle', 'loop', 'orphan', 'item', 'root', 'outside')"
-    return (
-        follow_links(links)
-        .join(last_links, ["site_id", "last_id"], "left")
-        .selectExpr(
-            "site_id",
-            "id AS post_id",
-            f"{outcome} AS outcome",
-            "CAST(n_nodes AS INT) AS hops",
-            "final_url",
-            "final_post_id",
-        )
+    return follow_links(links, combine).selectExpr(
+        "site_id",
+        "id AS post_id",
+        "decode(ending, 'cycle', 'loop', 'orphan', 'item', 'root', 'outside') AS outcome",
+        "if(ending = 'cycle', NULL, hops) AS hops",
+        "if(ending = 'cycle', NULL, target) AS final_url",
+        "if(ending = 'cycle', NULL, reached) AS final_post_id",
     )
 
 

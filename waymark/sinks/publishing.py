@@ -7,7 +7,6 @@ index never names a shard that isn't complete. Every step may be repeated and gi
 import gzip
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -29,20 +28,6 @@ _SHARD_NAME = re.compile(r"sitemap-([1-9][0-9]*)\.xml")
 _ESCAPES_ITS_PLACE = r"//|/[.][.]?(/|\z)"
 
 
-@dataclass(frozen=True)
-class Publication:
-    """What `write_sitemaps` wrote. `shards` has one row per plain file of url elements."""
-
-    shards: DataFrame
-
-    @property
-    def totals(self) -> DataFrame:
-        """`n_urls` and `n_bytes` per published site, its index not counted."""
-        return self.shards.groupBy("site_id").agg(
-            F.expr("sum(n_urls) AS n_urls"), F.expr("sum(n_bytes) AS n_bytes")
-        )
-
-
 def with_folders(settings: DataFrame) -> DataFrame:
     """Add each site's `folder` below the document root, and a `status` that says if it may use it.
 
@@ -78,17 +63,25 @@ def publishable_sites(settings: DataFrame) -> DataFrame:
 
 def write_sitemaps(
     entries: DataFrame, sites: DataFrame, store: FileStore, layout: Layout
-) -> Publication:
+) -> DataFrame:
     """Write the sitemap of each of `sites`, rows of `publishable_sites`, plain and gzipped.
 
     A site that fits one file gets `sitemap.xml`. A larger one gets `sitemap-N.xml` files, with
-    `sitemap.xml` as their index. Other sites' files are not touched.
+    `sitemap.xml` as their index. Other sites' files are not touched. Returns a row per shard, like
+    `sitemap_documents` but with `n_bytes` in place of the document.
     """
     documents = sitemap_documents(entries, sites, layout)
     shards, n_split = materialize_counting(_write(documents, store), "shards", "n_shards > 1")
     if n_split:
         _write(index_documents(shards), store).write.format("noop").mode("append").save()
-    return Publication(shards)
+    return shards
+
+
+def site_totals(shards: DataFrame) -> DataFrame:
+    """`n_urls` and `n_bytes` per published site, its index not counted."""
+    return shards.groupBy("site_id").agg(
+        F.expr("sum(n_urls) AS n_urls"), F.expr("sum(n_bytes) AS n_bytes")
+    )
 
 
 def with_advertised_file(sites: DataFrame, store: FileStore) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.operators.joins import join_sites
 from waymark.sources.export import read_table
 from waymark.sources.settings import resolve_settings
+from waymark.storage.scratch import materialize
 
 # For each table, a column that tells the rows of one site apart well enough to spread them.
 SPREAD_COLUMN = {
@@ -40,15 +41,17 @@ class Content:
         return resolve_settings(self.sites)
 
     def for_sites(self, chosen: DataFrame) -> "Content":
-        """The content of the sites whose `site_id` is in `chosen`, for a partial rebuild."""
+        """The content of the sites whose `site_id` is in `chosen`, for a partial rebuild.
+
+        A build reads the posts several times, so the chosen ones are copied out in a single scan.
+        """
         ids = chosen.select("site_id")
-        return Content(
-            sites=self.sites.join(ids, "site_id", "left_semi"),
-            **{
-                table: join_sites(getattr(self, table), ids, column, how="left_semi")
-                for table, column in SPREAD_COLUMN.items()
-            },
-        )
+        tables = {
+            table: join_sites(getattr(self, table), ids, column, how="left_semi")
+            for table, column in SPREAD_COLUMN.items()
+        }
+        tables["posts"] = materialize(tables["posts"], "posts")
+        return Content(sites=self.sites.join(ids, "site_id", "left_semi"), **tables)
 
 
 CONTENT_TABLES = tuple(field.name for field in fields(Content))

@@ -19,13 +19,18 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     path = f"{source}/{table}.parquet"
     if folders.exists(spark, path):
         return spark.read.schema(ddl(table)).parquet(path)
-    return conform(Table(spark, f"{source}/{table}").read(), table)
+    landed = Table(spark, f"{source}/{table}")
+    if not landed.exists():
+        raise FileNotFoundError(f"neither {path} nor {landed.path} holds a table")
+    return conform(landed.read(), table)
 
 
 def stream_table(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow one table as a stream: every file that appears in it is read once."""
+    if not folders.exists(spark, f"{source}/{table}.parquet"):
+        raise FileNotFoundError(f"there is no {source}/{table}.parquet to follow")
     reader = spark.readStream.schema(ddl(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions.links import link_shape
 from waymark.functions.urls import url_host, url_rest
 from waymark.sources.export import conform
 
@@ -45,13 +46,19 @@ def resolve_settings(sites: DataFrame) -> DataFrame:
 
     The added columns are `base` (home without trailing slashes) with its `host` and `home_path`;
     `is_open` (the site lists its content); `front_page_id` and `blog_page_id` (0 for none);
-    `custom_types`; and `upgraded` (an older release wrote the settings).
+    `link_shape`; `custom_types`; and `upgraded` (an older release wrote the settings).
     """
     filled = {name: F.expr(f"coalesce({name}, {value})") for name, value in DEFAULTS.items()}
     return (
         conform(sites, "sites")
         .withColumns(filled | {"base": F.expr("trim(TRAILING '/' FROM home)")})
-        .withColumns({"host": url_host("base"), "home_path": url_rest("base")})
+        .withColumns(
+            {
+                "host": url_host("base"),
+                "home_path": url_rest("base"),
+                "link_shape": link_shape(F.col("permalink_structure")),
+            }
+        )
         .selectExpr(
             "*",
             "blog_public OR debug AS is_open",

@@ -1,6 +1,5 @@
 """Single files with chosen names, read and written inside tasks. Spark's writers pick their own."""
 
-import contextlib
 import re
 from dataclasses import dataclass
 from functools import cached_property
@@ -26,21 +25,17 @@ class FileStore:
     def put(self, folder: str, name: str, data: bytes) -> None:
         """Create or replace a file, so that a reader sees either the old one or all of the new.
 
-        Each task attempt writes a draft of its own and renames it. Draft names repeat from run to
-        run, so a rerun takes over what a stopped run left, and a retry clears the drafts of the
-        attempts before it.
+        The data goes to a hidden draft, which is then renamed. Attempts at the same task have drafts
+        of their own, as they can overlap. Draft names repeat from run to run, so the next run takes
+        over what a stopped one left.
         """
         file_system = self._location[0]
         task = TaskContext.get()
-        attempts = range(task.attemptNumber() + 1 if task else 1)
-        *abandoned, draft = (self._path(folder, f".{name}.{attempt}.draft") for attempt in attempts)
+        draft = self._path(folder, f".{name}.{task.attemptNumber() if task else 0}.draft")
         file_system.create_dir(self._path(folder))
         with file_system.open_output_stream(draft, compression=None) as stream:
             stream.write(data)
         file_system.move(draft, self._path(folder, name))
-        for path in abandoned:
-            with contextlib.suppress(FileNotFoundError):
-                file_system.delete_file(path)
 
     def get(self, folder: str, name: str) -> bytes:
         """A file's bytes as they are stored."""
