@@ -1,7 +1,7 @@
 """A small random network in which nearly every row is odd in some way.
 
 Everything here, passwords and broken files included, is made up for the tests. Ids come from narrow
-ranges, so they collide across sites, form loops and point at nothing. Site 1 has a third of the rows.
+ranges, so they collide across sites, form loops and point at nothing. Site 1 is the hot one.
 """
 
 import random
@@ -122,8 +122,12 @@ def _sites(dice: _Dice) -> list[dict]:
             "main_cat_id": dice.choice([None, 1, 2]),
             "paged": dice.mostly(True, False, None),
             "posts_per_page": dice.choice([2, 3, 3, 0, -1, None]),
-            "exclude_pages": dice.choice([None, "", ",,1, 2,,x3,", "1 2,-5,007,7,٣", "9" * 25 + ",4"]),
-            "settings_version": dice.choice([None, "", "2.9", "3.0", "3.0", "10.1", "02", "003", "v3"]),
+            "exclude_pages": dice.choice(
+                [None, "", ",,1, 2,,x3,", "1 2,-5,007,7,٣", "9" * 25 + ",4"]
+            ),
+            "settings_version": dice.choice(
+                [None, "", "2.9", "3.0", "3.0", "10.1", "02", "003", "v3"]
+            ),
             "post_types": dice.mostly(dice.choices([*types, None], k=10), None, []),
             "page_sizes": dice.mostly(dice.choices([*sizes, None], k=20), None, []),
         }
@@ -170,7 +174,9 @@ def _terms_and_users(dice: _Dice) -> dict[str, list[dict]]:
         for number in range(1, 8):
             tables["terms"].append(own | {"term_id": number, "slug": dice.choice(SLUGS)})
         for number in (1, 2, 3, 10):
-            user = {"user_nicename": dice.choice(SLUGS), "is_author": dice.mostly(True, False, None)}
+            user = {
+                "user_nicename": dice.choice(SLUGS), "is_author": dice.mostly(True, False, None)
+            }
             tables["site_users"].append(own | user | {"user_id": number})
         members = set()
         for use_id in range(101, 113):
@@ -186,7 +192,8 @@ def _terms_and_users(dice: _Dice) -> dict[str, list[dict]]:
             fresh = {dice.post_id(site_id) for _ in range(dice.randrange(len(_post_ids(site_id))))}
             members = dice.choice([fresh, fresh, members, members ^ {dice.post_id(site_id)}])
             tables["term_relationships"] += (
-                own | {"object_id": post_id, "term_taxonomy_id": use_id} for post_id in sorted(members)
+                own | {"object_id": post_id, "term_taxonomy_id": use_id}
+                for post_id in sorted(members)
             )
     return tables
 
@@ -203,7 +210,9 @@ def _postmeta(dice: _Dice, links: list[dict]) -> list[dict]:
         value = dice.mostly(dice.choice(_locs_of(links, site_id)), None, "", "https://out.example/")
         item = {"site_id": site_id, "post_id": dice.post_id(site_id), "meta_value": value}
         rows += (item | {"meta_key": key} for key in dice.sample(keys, dice.mostly(1, 2, 3)))
-    ring = [link for link in links if link["site_id"] == 1 and f"/p{link['post_id']}/" in link["loc"]]
+    ring = [
+        link for link in links if link["site_id"] == 1 and f"/p{link['post_id']}/" in link["loc"]
+    ]
     for here, there in zip(ring[:4], [*ring[1:4], ring[1]]):
         redirect = {"meta_key": "_redirect_url", "meta_value": there["loc"]}
         rows.append({"site_id": 1, "post_id": here["post_id"]} | redirect)
@@ -211,7 +220,9 @@ def _postmeta(dice: _Dice, links: list[dict]) -> list[dict]:
 
 
 def _extras(dice: _Dice, links: list[dict]) -> list[dict]:
-    locs = [None, "", "/relative", " https://big.example/padded ", "https://BIG.example/", "http://"]
+    locs = [
+        None, "", "/relative", " https://big.example/padded ", "https://BIG.example/", "http://"
+    ]
     locs += ["https://big.example/" + "é" * length for length in (2027, 2028)]
     labels = [None, "", "hourly", "Weekly", "<b>", " 7", "7 ", ".5", "5.", "1e2", "1d", "NaN", "-1"]
     labels += ["0", "3.5", "14", "91", "91.01", "+4", "1e999", "."]
@@ -221,7 +232,9 @@ def _extras(dice: _Dice, links: list[dict]) -> list[dict]:
             {
                 "site_id": dice.site_id(),
                 "loc": dice.choice([dice.choice(locs), dice.choice(links)["loc"]]),
-                "lastmod": dice.choice([None, date(2024, 6, 1), date(2024, 6, 30), date(2024, 7, 1)]),
+                "lastmod": dice.choice(
+                    [None, date(2024, 6, 1), date(2024, 6, 30), date(2024, 7, 1)]
+                ),
                 "changefreq": dice.choice(labels),
                 "priority": dice.choice(priorities),
             }
@@ -294,7 +307,9 @@ def _files(dice: _Dice, urls: list[dict]) -> list[dict]:
     for file_id in range(1, 111):
         site_id = dice.site_id()
         body = _urlset(dice, _locs_of(urls, site_id)[::4][:8])
-        broken = [None, "", body[:-3], f"{body}<x/>", "<html/>", body.replace("<!--c-->", "&eacute;")]
+        broken = [
+            None, "", body[:-3], f"{body}<x/>", "<html/>", body.replace("<!--c-->", "&eacute;")
+        ]
         rows.append(
             {
                 "file_id": file_id,
@@ -321,5 +336,5 @@ def _urlset(dice: _Dice, locs: list[str]) -> str:
         ]
         elements.append(f"<url>{''.join(dice.sample(fields, dice.mostly(5, 5, 4)))}</url>")
     declaration = dice.choice(["", '<?xml version="1.0" encoding="ISO-8859-1"?>\n'])
-    others = "<!--c--><group><url><loc>nested</loc></url></group>"
-    return f'{declaration}<urlset xmlns="urn:a" xmlns:p="urn:b">{others}{"".join(elements)}</urlset>'
+    inside = "<!--c--><group><url><loc>nested</loc></url></group>" + "".join(elements)
+    return f'{declaration}<urlset xmlns="urn:a" xmlns:p="urn:b">{inside}</urlset>'

@@ -41,7 +41,9 @@ def add_file(source, table: str, rows: list[dict]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({name: arrow_type(kind) for name, kind in COLUMNS[table].items()})
     name = f"part-{len(list(folder.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / name)
+    # Spark ignores hidden files, so a running stream never sees this one half written.
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def write_export(source, **tables: list[dict]) -> str:
@@ -53,7 +55,9 @@ def write_export(source, **tables: list[dict]) -> str:
 
 def read_export(source) -> dict[str, list[dict]]:
     paths = {table: Path(source) / f"{table}.parquet" for table in COLUMNS}
-    return {table: pq.read_table(path).to_pylist() for table, path in paths.items() if path.exists()}
+    return {
+        table: pq.read_table(path).to_pylist() for table, path in paths.items() if path.exists()
+    }
 
 
 def sql(source, query: str) -> pa.Table:

@@ -29,7 +29,8 @@ def test_options_get_their_types():
     assert nightly.last_run == datetime(2025, 1, 2, 3, 4, tzinfo=timezone.utc)
     backfill = parse("backfill_item_frequencies --source s --output o --redo 2024-01-31 2024-02-29")
     assert backfill.redo == [date(2024, 1, 31), date(2024, 2, 29)]
-    assert parse("rewrite_locs --source s --rewrite waymark.plans.build:lite_version").rewrite is lite_version
+    rewriting = parse("rewrite_locs --source s --rewrite waymark.plans.build:lite_version")
+    assert rewriting.rewrite is lite_version
 
 
 def test_a_job_that_writes_needs_an_output(capsys):

@@ -21,7 +21,9 @@ def host_sites(folder, tables: dict[str, list[dict]]) -> str:
             return json.dumps(value)
         return str(value) if isinstance(value, date | float) else value
 
-    catalog = [{"site_id": s["site_id"], "dsn": f"{folder}/{s['site_id']}.db"} for s in tables["sites"]]
+    catalog = [
+        {"site_id": s["site_id"], "dsn": f"{folder}/{s['site_id']}.db"} for s in tables["sites"]
+    ]
     for entry in catalog:
         with closing(sqlite3.connect(entry["dsn"])) as database, database:
             for table in CONTENT_TABLES:
@@ -37,9 +39,10 @@ def host_sites(folder, tables: dict[str, list[dict]]) -> str:
 
 def test_every_row_arrives_unchanged(spark, odd_export, tmp_path, output):
     tables = read_export(odd_export)
+    source = host_sites(tmp_path, tables)
     databases = Databases(sqlite3.connect, begin="BEGIN", rows_per_slice=100)
 
-    report = snapshot_live_databases(spark, host_sites(tmp_path, tables), databases, output).collect()
+    report = snapshot_live_databases(spark, source, databases, output).collect()
 
     slices = {row.site_id: row.n_slices for row in report if row.status == "copied"}
     assert len(slices) == len(tables["sites"])
@@ -51,17 +54,21 @@ def test_every_row_arrives_unchanged(spark, odd_export, tmp_path, output):
 
 def test_sites_that_move_or_fail_keep_their_last_snapshot(spark, tmp_path, output):
     sites = [site(n) for n in (1, 2, 3)]
-    source = host_sites(tmp_path, {"sites": sites, "posts": [post(s, n) for s in (1, 2, 3) for n in range(9)]})
+    source = host_sites(
+        tmp_path, {"sites": sites, "posts": [post(s, n) for s in (1, 2, 3) for n in range(9)]}
+    )
     snapshot_live_databases(spark, source, Databases(sqlite3.connect, begin="BEGIN"), output)
 
     def connect(dsn):
-        """Site 1 gains a post whenever it is looked at, site 2 only at first, and site 3 is down."""
+        """Site 1 gains a post on every connection, site 2 only at first, and site 3 is down."""
         if dsn.endswith("3.db"):
             raise sqlite3.OperationalError("connection refused")
         limit = 11 if dsn.endswith("2.db") else 1000
         database = sqlite3.connect(dsn, timeout=60)
         with database:
-            database.execute(f"INSERT INTO posts (post_id) SELECT count(*) FROM posts HAVING count(*) < {limit}")
+            database.execute(
+                f"INSERT INTO posts (post_id) SELECT count(*) FROM posts HAVING count(*) < {limit}"
+            )
         return database
 
     busy = Databases(connect, begin="BEGIN", rows_per_slice=5, attempts=2)

@@ -39,7 +39,9 @@ def test_changed_items(cluster_like, source):
 
 def test_stored_sketches_answer_for_any_span(spark, tmp_path, output):
     saves = [save(n, n % 7, n * 10, post_id=n % 9001) for n in range(200_000)]
-    estimates.approx_changed_items(spark, write_export(tmp_path / "source", save_events=saves), output)
+    for name, log in (("early", saves[:70_000]), ("overlapping", saves[60_000:])):
+        source = write_export(tmp_path / name, save_events=log)
+        estimates.approx_changed_items(spark, source, output)
 
     first, last = date(2024, 6, 3), date(2024, 6, 14)
     days = Table(spark, f"{output}/daily_changes").read()

@@ -31,7 +31,11 @@ def test_without_extensions_the_build_is_the_usual_one(spark, odd_export):
 
 def test_a_failing_hook_costs_only_its_own_site(spark, source, output):
     def shop(site):
-        yield Url(f"{site['base']}/shop/", changefreq="7", priority="high" if site["site_id"] == 3 else 0.5)
+        yield Url(
+            f"{site['base']}/shop/",
+            changefreq="7",
+            priority="high" if site["site_id"] == 3 else 0.5,
+        )
         yield PageSize("blog", 2)
         if site["site_id"] == 2:
             raise KeyError("no shop")
@@ -58,7 +62,9 @@ def test_later_extensions_win_and_rewrites_chain(spark, source):
     second = extension([(1, "blog", None, 2), (2, "blog", None, 2)], "b/")
     entries = run_extension_hooks(spark, source, extensions=[first, second])
 
-    assert paths(entries, "page_no > 1") == ["s1.example/page/2/", "s2.example/page/2/", "s2.example/page/3/"]
+    assert paths(entries, "page_no > 1") == [
+        "s1.example/page/2/", "s2.example/page/2/", "s2.example/page/3/"
+    ]
     assert paths(entries, "site_id = 3 AND entity_key = '1'") == ["s3.example/p1/a/b/"]
 
 

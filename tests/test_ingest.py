@@ -34,12 +34,15 @@ def test_a_wrong_schema_fails_before_anything_is_written(spark, tmp_path, output
     with pytest.raises(SchemaError) as raised:
         ingest.load_content(spark, source, output)
 
-    assert str(raised.value) == "terms: column slug is missing; column term_id is string, expected bigint"
+    faults = "column slug is missing; column term_id is string, expected bigint"
+    assert str(raised.value) == f"terms: {faults}"
     assert not (tmp_path / "output").exists()
 
 
 def test_missing_settings_take_defaults_and_old_versions_are_upgraded(spark, tmp_path, output):
-    stored = {"site_id": [1, 2, 3], "home": ["a", "b", "c"], "settings_version": [None, "2.5", "10.1"]}
+    stored = {
+        "site_id": [1, 2, 3], "home": ["a", "b", "c"], "settings_version": [None, "2.5", "10.1"]
+    }
     pq.write_table(pa.table(stored), tmp_path / "sites.parquet")
 
     ingest.resolve_site_settings(spark, str(tmp_path), output)
@@ -69,4 +72,6 @@ def test_forms_are_refused_with_a_reason_and_an_older_one_never_wins(spark, tmp_
         Table(spark, f"{output}/refused_saves").read().select("save_id", "reason"),
         [(2, "not_allowed"), (3, "bad_token"), (4, "unknown_site")],
     )
-    assert_same_rows(Table(spark, f"{output}/rebuild_requests").read().select("site_id"), [(1,), (3,)])
+    assert_same_rows(
+        Table(spark, f"{output}/rebuild_requests").read().select("site_id"), [(1,), (3,)]
+    )

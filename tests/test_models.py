@@ -42,7 +42,11 @@ def test_item_change(spark, medium_export, output):
     result = learn_item_change(spark, medium_export, output).toPandas()
 
     edits = records(defined(medium_export, "all_revisions"))
-    revised = {(e["site_id"], e["post_id"]) for e in edits if CUTOFF < (e["revised_on"] or CUTOFF) <= QUARTER_END}
+    revised = {
+        (e["site_id"], e["post_id"])
+        for e in edits
+        if CUTOFF < (e["revised_on"] or CUTOFF) <= QUARTER_END
+    }
     assert by_key(result, -2) == {
         (item["site_id"], item["post_id"]): (item["site_id"], item["post_id"]) in revised
         for item in records(defined(medium_export, "all_items"))
@@ -54,7 +58,8 @@ def test_item_change(spark, medium_export, output):
 
     quality = saved_quality(spark, f"{output}/item_change")
     assert quality.auc == pytest.approx(auc(result.revised, result.chance), abs=1e-3)
-    assert (quality.loss, quality.baseline_loss) == pytest.approx((error, result.revised.var(ddof=0)))
+    assert quality.loss == pytest.approx(error)
+    assert quality.baseline_loss == pytest.approx(result.revised.var(ddof=0))
     assert load_model(spark, f"{output}/item_change").stages[-1].numFeatures > 0
 
 
@@ -63,8 +68,12 @@ def test_listing_rate(spark, medium_export, output):
 
     links = [tuple(row.values()) for row in records(defined(medium_export, "term_posts"))]
     gained = Counter(link[:3] for link in links if CUTOFF < (link[4] or CUTOFF) <= QUARTER_END)
-    assert by_key(result, -2) == {link[:3]: gained[link[:3]] for link in links if (link[4] or date.max) <= CUTOFF}
-    loss, baseline = (deviance(result.new_posts, m) for m in (result.expected_posts, result.new_posts.mean()))
+    assert by_key(result, -2) == {
+        link[:3]: gained[link[:3]] for link in links if (link[4] or date.max) <= CUTOFF
+    }
+    loss, baseline = (
+        deviance(result.new_posts, m) for m in (result.expected_posts, result.new_posts.mean())
+    )
     assert loss <= 0.85 * baseline
 
     quality = saved_quality(spark, f"{output}/listing_rate")
@@ -74,7 +83,11 @@ def test_listing_rate(spark, medium_export, output):
 def test_url_priority(spark, medium_export):
     result = learn_url_priority(spark, medium_export).toPandas()
 
-    hit = {row["loc"] for row in records(defined(medium_export, "entry_hits")) if row["ts"] >= CRAWL_CUTOFF}
+    hit = {
+        row["loc"]
+        for row in records(defined(medium_export, "entry_hits"))
+        if row["ts"] >= CRAWL_CUTOFF
+    }
     entries = records(defined(medium_export, "listed_item_entries"))
     assert by_key(result, -2) == {(e["site_id"], e["post_id"]): e["loc"] in hit for e in entries}
     assert result.weight.between(0, 1).all()
@@ -93,7 +106,9 @@ def test_site_changes(spark, medium_export):
 
 
 def without_later_posts(tables):
-    known = (row for row in tables["posts"] if row["post_date"] and row["post_date"].date() <= CUTOFF)
+    known = (
+        row for row in tables["posts"] if row["post_date"] and row["post_date"].date() <= CUTOFF
+    )
     return {
         "posts": [row | {"post_modified": None} for row in known],
         "term_taxonomy": [row | {"term_count": 0} for row in tables["term_taxonomy"]],
@@ -126,7 +141,8 @@ def test_predictions_do_not_depend_on_the_future(cluster_like, odd_export, tmp_p
 
 
 def test_a_network_without_history_still_gets_a_forecast(spark, tmp_path):
-    forecast = forecast_site_changes(spark, write_export(tmp_path, sites=[site(1), site(2)])).toPandas()
+    source = write_export(tmp_path, sites=[site(1), site(2)])
+    forecast = forecast_site_changes(spark, source).toPandas()
     assert list(forecast.actual_changes) == [0, 0]
     assert forecast.expected_changes.between(0, 1, inclusive="neither").all()
 
@@ -144,7 +160,9 @@ def test_segments(spark, medium_export, output):
             "n_items": sites.size(),
             "page_share": (items.post_type == "page").groupby(items.site_id).mean(),
             "revision_ratio": is_revision.groupby(posts.site_id).sum() / sites.size(),
-            "idle_days": (pd.Timestamp(QUARTER_END) - sites.post_modified.max().dt.floor("D")).dt.days.clip(0),
+            "idle_days": (
+                pd.Timestamp(QUARTER_END) - sites.post_modified.max().dt.floor("D")
+            ).dt.days.clip(0),
         }
     ).dropna()
     pd.testing.assert_frame_equal(result.drop(columns="segment"), expected, check_dtype=False)
@@ -155,13 +173,17 @@ def test_segments(spark, medium_export, output):
     assert set(result.segment) == set(range(5))
     assert within <= 0.55 * (points**2).to_numpy().sum()
 
-    placed = load_model(spark, f"{output}/site_segments").transform(segmented.withColumnRenamed("segment", "was"))
+    placed = load_model(spark, f"{output}/site_segments").transform(
+        segmented.withColumnRenamed("segment", "was")
+    )
     assert placed.where("segment <> was").isEmpty()
 
 
 @pytest.mark.parametrize(("sizes", "n_segments"), [([], 0), ([1, 1], 1), ([1, 1, 2, 3], 3)])
 def test_fewer_kinds_of_site_than_segments(spark, tmp_path, sizes, n_segments):
     posts = [post(site_id, n) for site_id, size in enumerate(sizes) for n in range(size)]
-    rows = segment_sites(spark, write_export(tmp_path, sites=[*map(site, range(5))], posts=posts)).collect()
+    source = write_export(tmp_path, sites=[*map(site, range(5))], posts=posts)
+    rows = segment_sites(spark, source).collect()
     assert len(rows) == len(sizes)
-    assert len({(row.n_items, row.segment) for row in rows}) == len({row.segment for row in rows}) == n_segments
+    assert len({row.segment for row in rows}) == n_segments
+    assert len({(row.n_items, row.segment) for row in rows}) == n_segments

@@ -27,7 +27,9 @@ def dice():
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(cluster_like, how):
     rows = cluster_like.range(300).selectExpr("if(id % 3 = 0, 1, nullif(id % 7, 0)) AS k", "id")
-    lookup = cluster_like.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k long, v string")
+    lookup = cluster_like.createDataFrame(
+        [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k long, v string"
+    )
     assert_same_rows(join_lookup(rows, lookup, ["k"], ["id"], how), rows.join(lookup, "k", how))
 
 
@@ -49,12 +51,17 @@ def test_as_of_lookups_cross_hours_and_respect_ties(spark, dice):
         return [(dice.randrange(12), at(dice.choice(seconds)), n) for n in range(80)]
 
     rows, events = some_rows(), some_rows()
-    frame, event_frame = (spark.createDataFrame(r, "k long, ts timestamp, n long") for r in (rows, events))
+    frame, event_frame = (
+        spark.createDataFrame(r, "k long, ts timestamp, n long") for r in (rows, events)
+    )
 
     previous = latest_before(frame, ["k"], {"previous": "struct(ts, n)"}, ties=["n"])
     assert_same_rows(
         previous,
-        [(*row, max((r[1:] for r in rows if r[0] == row[0] and r < row), default=None)) for row in rows],
+        [
+            (*row, max((r[1:] for r in rows if r[0] == row[0] and r < row), default=None))
+            for row in rows
+        ],
     )
     following = next_event(frame, event_frame, ["k"], "struct(ts, n)", "following")
     assert_same_rows(
@@ -72,12 +79,16 @@ def batches_by_loop(changes, delay):
         if not batches or batches[-1][0] != site_id or seconds >= batches[-1][1] + delay:
             batches.append((site_id, seconds, []))
         batches[-1][2].append(post_id)
-    return [(s, at(opened), at(opened + delay), len(ids), len(set(ids))) for s, opened, ids in batches]
+    return [
+        (s, at(opened), at(opened + delay), len(ids), len(set(ids))) for s, opened, ids in batches
+    ]
 
 
 def batches_by_spark(spark, changes, delay):
     rows = [(site_id, at(seconds), post_id) for site_id, seconds, post_id in changes]
-    return rebuild_batches(spark.createDataFrame(rows, "site_id long, ts timestamp, post_id long"), delay)
+    return rebuild_batches(
+        spark.createDataFrame(rows, "site_id long, ts timestamp, post_id long"), delay
+    )
 
 
 def test_later_changes_join_a_timer_without_extending_it(spark):
@@ -182,4 +193,6 @@ def test_no_overlapping_pair_is_missed(spark, dice, min_overlap):
     ]
     rows = [(1, *listing, post_id) for listing, posts in listings.items() for post_id in posts]
     rows += [(2, "category", 1, post_id) for post_id in max(listings.values(), key=len)]
-    assert_same_rows(overlapping_pairs(spark.createDataFrame(rows, TERM_POSTS), min_overlap, 3), expected)
+    assert_same_rows(
+        overlapping_pairs(spark.createDataFrame(rows, TERM_POSTS), min_overlap, 3), expected
+    )

@@ -132,12 +132,16 @@ def test_robots_lines_publish_only_what_is_missing(spark, source, output):
         2: "Sitemap: https://net.example/blog/sitemap.xml",
     }
     files = files_in(f"{output}/www")
-    assert sorted(files) == ["blog/sitemap.xml", "s1.example/sitemap.xml", "s1.example/sitemap.xml.gz"]
+    assert sorted(files) == [
+        "blog/sitemap.xml", "s1.example/sitemap.xml", "s1.example/sitemap.xml.gz"
+    ]
     assert files["blog/sitemap.xml"] == b"<urlset/>"
 
 
 def test_only_requested_sites_are_built(spark, tmp_path, output):
-    source = write_export(tmp_path / "source", sites=[site(1), site(2)], posts=[post(1, 1), post(2, 1)])
+    source = write_export(
+        tmp_path / "source", sites=[site(1), site(2)], posts=[post(1, 1), post(2, 1)]
+    )
     fetch = {"request_id": 1, "ts": at(0), "host": "S2.example", "uri": "/sitemap.xml"}
     near_miss = fetch | {"request_id": 2, "host": "s1.example", "uri": "/sitemap.xml?x"}
     add_file(source, "crawl_requests", [fetch, near_miss])
@@ -145,7 +149,9 @@ def test_only_requested_sites_are_built(spark, tmp_path, output):
     outcomes = publish.rebuild_on_request(spark, source, output=output)
 
     assert outcomes.select("request_id", "site_id", "outcome").collect() == [(1, 2, "first_build")]
-    assert sorted(files_in(f"{output}/www")) == ["s2.example/sitemap.xml", "s2.example/sitemap.xml.gz"]
+    assert sorted(files_in(f"{output}/www")) == [
+        "s2.example/sitemap.xml", "s2.example/sitemap.xml.gz"
+    ]
 
 
 def test_a_nightly_rebuild_is_published_from_its_table(spark, tmp_path, output):
@@ -169,6 +175,14 @@ def test_a_nightly_rebuild_is_published_from_its_table(spark, tmp_path, output):
     )
 
 
+def test_one_hostile_address_cannot_stop_the_others(spark, tmp_path, output):
+    paths = ["", "/sitemap.xml", "/sitemap-1.xml.gz/a", "/" + "é" * 128, "/a\0b", "/sitemap.xmls"]
+    sites = [site(n, home=f"https://net.example{path}") for n, path in enumerate(paths)]
+    source = write_export(tmp_path / "source", sites=sites)
+    manifest = publish.publish_sitemaps(spark, source, output=output).orderBy("site_id").collect()
+    assert [row.status for row in manifest] == ["published", *["bad_home"] * 4, "published"]
+
+
 def test_a_file_cannot_hold_more_urls_than_the_protocol_allows():
     with pytest.raises(ValueError, match="50000"):
         Layout(urls_per_file=50_001)

@@ -49,7 +49,9 @@ def test_many_upserts_are_folded_and_nothing_is_removed(table, rows, monkeypatch
 
     assert_same_rows(table.read(), [(0, "3"), (1, "x"), (2, "x"), (3, "x"), (4, "x")])
     superseded = [Path(path) for path in table.superseded()]
-    assert [path.name for path in superseded] == ["00000001-full", "00000002-delta", "00000003-delta"]
+    assert [path.name for path in superseded] == [
+        "00000001-full", "00000002-delta", "00000003-delta"
+    ]
     assert all(path.exists() for path in superseded)
 
 

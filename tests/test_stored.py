@@ -42,7 +42,8 @@ def test_read_sitemaps(spark, odd_export, tables, output):
     quarantined = Table(spark, f"{output}/unsound_files").read().collect()
     unsound = {file["file_id"] for file in files} - {file["file_id"] for file in sound}
     assert sorted(row.file_id for row in quarantined) == sorted(unsound)
-    assert {row.reason.partition(":")[0] for row in quarantined} == {"empty", "malformed", "wrong_root"}
+    reasons = {row.reason.partition(":")[0] for row in quarantined}
+    assert reasons == {"empty", "malformed", "wrong_root"}
     n_gzipped = sum(data.startswith(b"\x1f\x8b") for data in files_in(f"{output}/files").values())
     assert n_gzipped == sum(file["file_name"].endswith(".gz") for file in files)
 
@@ -77,11 +78,17 @@ def test_sitemap_report(cluster_like, odd_export, tables, output):
             for url_no, texts in enumerate(file["texts"], start=1):
                 loc, lastmod, freq, weight = (text or "" for text in texts)
                 freq = freq[:1].upper() + freq[1:] if freq[:1].isascii() else freq
-                expected.append((file["file_id"], url_no, file["site_id"], loc, weight, freq, lastmod))
+                expected.append(
+                    (file["file_id"], url_no, file["site_id"], loc, weight, freq, lastmod)
+                )
 
     report = stored.sitemap_report(cluster_like, odd_export, output)
 
-    as_stored = [row for path in sorted(report.inputFiles()) for row in cluster_like.read.parquet(path).collect()]
+    as_stored = [
+        row
+        for path in sorted(report.inputFiles())
+        for row in cluster_like.read.parquet(path).collect()
+    ]
     assert as_stored == sorted(expected, key=lambda row: (row[2], row[0], row[1]))
 
 
@@ -111,7 +118,9 @@ def url_table_by_loop(editions_by_site):
     return rows
 
 
-def test_merge_url_table_survives_a_stop_and_a_repeat(spark, odd_export, tables, build, output, monkeypatch):
+def test_merge_url_table_survives_a_stop_and_a_repeat(
+    spark, odd_export, tables, build, output, monkeypatch
+):
     editions = snapshots(tables["sitemap_files"])
     broken = spark.range(1).selectExpr(
         "id AS site_id", "STRING(raise_error('stopped')) AS loc", "current_date() AS lastmod"
@@ -126,7 +135,9 @@ def test_merge_url_table_survives_a_stop_and_a_repeat(spark, odd_export, tables,
         edition = editions[site_id].setdefault(AS_OF, {})
         edition |= {loc: edition.get(loc, []) + rows for loc, rows in locs.items()}
     for _ in range(2):
-        assert_same_rows(stored.merge_url_table(spark, odd_export, output=output), url_table_by_loop(editions))
+        assert_same_rows(
+            stored.merge_url_table(spark, odd_export, output=output), url_table_by_loop(editions)
+        )
 
 
 def test_url_history(cluster_like, odd_export, tables):
@@ -137,7 +148,9 @@ def test_url_history(cluster_like, odd_export, tables):
             runs = [(next(days), values) for values, days in groupby(said, key=said.get)]
             ends = [start for start, _ in runs[1:]] + [None]
             expected += (
-                (site_id, loc, start, end, *values) for (start, values), end in zip(runs, ends) if values
+                (site_id, loc, start, end, *values)
+                for (start, values), end in zip(runs, ends)
+                if values
             )
     assert_same_rows(stored.url_history(cluster_like, odd_export), expected)
 
@@ -153,7 +166,9 @@ def test_leaked_urls(cluster_like, odd_export, tables):
             "not_published": item["post_status"] != "publish",
             "protected": item["post_password"] != "",
         }
-        reasons[link["site_id"], link["loc"]][link["post_id"]] = next(filter(faults.get, faults), None)
+        reasons[link["site_id"], link["loc"]][link["post_id"]] = next(
+            filter(faults.get, faults), None
+        )
 
     expected = [
         (site_id, post_id, loc, reason, max(days))
@@ -173,7 +188,10 @@ def test_only_valid_files_are_kept(spark, small_export, output):
     files = read_export(small_export)["sitemap_files"]
 
     assert 0 < len(valid) < len(files)
-    assert_same_rows(Table(spark, f"{output}/valid_files").read(), [f for f in files if f["file_id"] in valid])
     assert_same_rows(
-        Table(spark, f"{output}/withdrawn_files").read(), [v for v in verdicts if v.file_id not in valid]
+        Table(spark, f"{output}/valid_files").read(), [f for f in files if f["file_id"] in valid]
+    )
+    assert_same_rows(
+        Table(spark, f"{output}/withdrawn_files").read(),
+        [v for v in verdicts if v.file_id not in valid],
     )

@@ -1,6 +1,8 @@
 """However a stream is ordered, cut, stopped and restarted, it ends in the same table."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -55,7 +57,7 @@ class Feed:
 
 
 def run_with_a_crash(spark, monkeypatch, job, feed, output, interrupted):
-    """Take a third, crash just before `interrupted` gets the second, then take that and the rest."""
+    """Take a third, crash just before `interrupted` gets the second, then take the rest."""
     feed.deliver(0)
     job(spark, feed.source, output=output)
 
@@ -84,7 +86,9 @@ def test_a_crashed_stream_resumes(spark, odd_export, tmp_path, output, monkeypat
 
 def test_revisions_count_however_late_they_come(spark, odd_export, tmp_path, output, monkeypatch):
     name = "stream_revision_cadence"
-    feed = Feed(odd_export, tmp_path / "source", ["posts"], lambda row: row["post_type"] == "revision")
+    feed = Feed(
+        odd_export, tmp_path / "source", ["posts"], lambda row: row["post_type"] == "revision"
+    )
     result = run_with_a_crash(spark, monkeypatch, JOBS[name], feed, output, "revision_cadence")
     assert_same_rows(result, defined(odd_export, name))
 
@@ -130,7 +134,9 @@ def test_a_refresh_touches_only_the_saved_sites(spark, tmp_path, output):
         tmp_path / "source",
         sites=[site(1), site(2), site(3), site(4, blog_public=False, debug=True)],
         posts=[post(site_id, 1) for site_id in (1, 2, 3, 4)],
-        save_events=[save(1, 1, 0), save(2, 2, 0), save(3, 3, 0, post_status="draft"), save(4, 4, 0)],
+        save_events=[
+            save(1, 1, 0), save(2, 2, 0), save(3, 3, 0, post_status="draft"), save(4, 4, 0)
+        ],
     )
     www = Path(output, "www")
     rebuilds.refresh_on_save(spark, source, output=output)
@@ -144,7 +150,8 @@ def test_a_refresh_touches_only_the_saved_sites(spark, tmp_path, output):
     assert "/p2/" in (www / "s1.example/sitemap.xml").read_text()
     assert (www / "s2.example/sitemap.xml").stat().st_mtime_ns == untouched
     assert_same_rows(
-        outbox.select("site_id", "due_at", "n_urls"), [(1, at(600), 5), (2, at(600), 5), (1, at(1300), 6)]
+        outbox.select("site_id", "due_at", "n_urls"),
+        [(1, at(600), 5), (2, at(600), 5), (1, at(1300), 6)],
     )
 
 
@@ -156,6 +163,24 @@ def test_nothing_is_announced_that_was_not_published(spark, tmp_path, output):
     assert not Table(spark, f"{output}/outbox").exists()
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, output):
+    source = write_export(tmp_path / "source", save_events=[save(1, 1, 0)])
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(
+            JOBS["stream_change_counts"], spark, source, output, Pace(every_seconds=1)
+        )
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(source, "save_events", [save(1, 1, 0), save(2, 1, 5)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert [row.n_saves for row in running.result().collect()] == [2]
+
+
 def test_a_live_refresh_cannot_outpace_the_rebuild_delay(spark, odd_export):
     with pytest.raises(ValueError, match="rebuild delay"):
         rebuilds.refresh_on_save(spark, odd_export, pace=Pace(every_seconds=60))

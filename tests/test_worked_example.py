@@ -157,7 +157,9 @@ def built(spark, source):
     return sitemaps
 
 
-@pytest.mark.parametrize("variant", ["plain", "small pages, not paged", "private in debug", "mobile"])
+@pytest.mark.parametrize(
+    "variant", ["plain", "small pages, not paged", "private in debug", "mobile"]
+)
 def test_entries_and_their_order(built, variant):
     assert built[variant] == EXPECTED
 
@@ -209,7 +211,8 @@ def test_documents(spark, source):
     )
     assert "<!-- Debug: builder -->" in documents["private in debug"]
     vault = f"<url>\n<loc>{HOME}/category/vault/</loc>\n"
-    assert f"{vault}<changefreq>yearly</changefreq>\n<priority>0.2</priority>\n</url>\n" in documents["plain"]
+    weight = "<changefreq>yearly</changefreq>\n<priority>0.2</priority>\n"
+    assert f"{vault}{weight}</url>\n" in documents["plain"]
     assert f"{vault}<lastmod></lastmod>\n<mobile:mobile/>\n</url>\n" in documents["mobile"]
     assert "stylesheet" not in documents["mobile"]
 

@@ -50,7 +50,8 @@ def make_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             if is_dataclass(parameter.default):
                 for part in fields(parameter.default):
-                    _add_option(command, part.name, part.type, getattr(parameter.default, part.name))
+                    default = getattr(parameter.default, part.name)
+                    _add_option(command, part.name, part.type, default)
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser

@@ -1,8 +1,8 @@
 """What the jobs compute, stated a second time as plain DuckDB SQL.
 
-The statements lie in the `sql` folders beside the jobs. They are written for clarity, not speed, use
-the jobs' default parameters, and are what the tests hold the jobs to. One may select from another by
-its file name.
+The statements lie in the `sql` folders beside the jobs. They are written for clarity, not speed,
+use the jobs' default parameters, and are what the tests hold the jobs to. One may select from
+another by its file name.
 """
 
 import re

@@ -33,7 +33,8 @@ def plain_decimal(number: str) -> Column:
     whole = f"(CAST(substring_index({text}, 'E', -1) AS INT) + 1)"
     return F.expr(
         f"""if({number} < 0, '-', '') || CASE
-            WHEN NOT contains({text}, 'E') THEN trim(TRAILING '.' FROM trim(TRAILING '0' FROM {text}))
+            WHEN NOT contains({text}, 'E')
+                THEN trim(TRAILING '.' FROM trim(TRAILING '0' FROM {text}))
             WHEN {whole} <= 0 THEN '0.' || repeat('0', -{whole}) || {digits}
             WHEN {whole} >= length({digits}) THEN rpad({digits}, {whole}, '0')
             ELSE overlay({digits} PLACING '.' FROM {whole} + 1 FOR 0) END"""

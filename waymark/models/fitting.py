@@ -54,7 +54,7 @@ class Regression:
         rows = derive.transform(examples).selectExpr(
             f"DOUBLE({self.outcome}) AS label", "1D AS trust", *self.features
         )
-        # One faint example each of 0 and 1 keeps the fit defined if the history is empty or one-sided.
+        # A faint example each of 0 and 1 keeps the fit defined on an empty or one-sided history.
         prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
             "DOUBLE(id)", "0.01D", *("0D" for _ in self.features)
         )
@@ -87,7 +87,8 @@ def save_model(model: PipelineModel, quality: DataFrame, folder: str) -> None:
     """Save the model under a new name, then point the table `folder/quality` at it."""
     name = f"model-{uuid.uuid4().hex}"
     model.save(f"{folder}/{name}")
-    Table(quality.sparkSession, f"{folder}/quality").replace(quality.withColumn("model", F.lit(name)))
+    table = Table(quality.sparkSession, f"{folder}/quality")
+    table.replace(quality.withColumn("model", F.lit(name)))
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:

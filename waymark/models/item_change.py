@@ -45,8 +45,8 @@ def learn_item_change(
     The model and its quality are saved under `output/item_change`.
     """
     posts = read_table(spark, source, "posts")
-    items = with_edit_days(visible_items(posts), posts)
-    history = materialize(items.select(*ITEM_KEY, "post_type", "published_on", "edit_days"), "edits")
+    items = visible_items(posts).select(*ITEM_KEY, "post_type", "published_on")
+    history = materialize(with_edit_days(items, posts), "edits")
     scored = ITEM_CHANGE.learn(
         past=item_examples(history, cutoff, period_days, periods_back=(1, 2)),
         present=item_examples(history, cutoff, period_days, periods_back=(0,)),

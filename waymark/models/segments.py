@@ -27,8 +27,8 @@ def segment_sites(
 ) -> DataFrame:
     """Group the sites by k-means, so that each `segment` can get its own rebuild schedule.
 
-    The scaling and the centres are saved under `output/site_segments` as one model, which places new
-    sites given their `site_profiles`. If no two sites differ there is nothing to learn or save.
+    The scaling and the centres are saved under `output/site_segments` as one model, which places
+    new sites given their `site_profiles`. If no two sites differ there is nothing to learn or save.
     """
     profiles = site_profiles(read_table(spark, source, "posts"), as_of)
     known = profiles.join(read_table(spark, source, "sites"), "site_id", "left_semi")

@@ -80,7 +80,7 @@ def learn_url_priority(
 
 
 def url_examples(items: DataFrame, first_day: date, period_days: int) -> DataFrame:
-    """Demand for each item and its site in the period before `first_day`, and whether any followed."""
+    """Demand for each item and its site just before `first_day`, and whether any followed."""
     day = sql_date(first_day)
     demand = items.selectExpr(
         "* EXCEPT (crawled_on)",

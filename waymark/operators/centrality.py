@@ -19,9 +19,9 @@ ITERATIONS_PER_CHECKPOINT = 10
 def post_scores(links: DataFrame, iterations: int) -> DataFrame:
     """`n_links` and `score` of each linked post, given the rows of `term_posts`.
 
-    All nodes start at 1. In each iteration a post's score comes only from listings, and a listing's only
-    from posts. The posts' final scores therefore depend on one side per iteration, and the other side
-    is never computed.
+    All nodes start at 1. In each iteration a post's score comes only from listings, and a listing's
+    only from posts. The posts' final scores therefore depend on one side per iteration, and the
+    other side is never computed.
     """
     if iterations < 1:
         raise ValueError("scores need at least one iteration")
@@ -39,7 +39,8 @@ def post_scores(links: DataFrame, iterations: int) -> DataFrame:
             shares = scores.selectExpr(*TERM_KEY, slices, share)
             sent, to = links.join(shares, [*TERM_KEY, "slice"]), ITEM_KEY
         scores = sent.groupBy(to).agg(
-            F.expr("count(*) AS n_links"), F.expr(f"{BASE_SCORE}D + {DAMPING}D * sum(share) AS score")
+            F.expr("count(*) AS n_links"),
+            F.expr(f"{BASE_SCORE}D + {DAMPING}D * sum(share) AS score"),
         )
     return scores
 

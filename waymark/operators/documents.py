@@ -59,9 +59,9 @@ def render(entries: DataFrame) -> DataFrame:
 def sitemap_documents(entries: DataFrame, sites: DataFrame, layout: Layout) -> DataFrame:
     """One `document` per site in `sites` and shard; a site without entries gets an empty one.
 
-    `sites` needs `debug` and `mobile_sitemap`, and all its columns are passed on. Added are `shard`,
-    `n_shards`, `file_name`, `n_urls`, `first_loc`, `last_loc` and `lastmod`. Folding happens per
-    shard, so it never holds more than one file's entries, however large the site.
+    `sites` needs `debug` and `mobile_sitemap`, and all its columns are passed on. Added are
+    `shard`, `n_shards`, `file_name`, `n_urls`, `first_loc`, `last_loc` and `lastmod`. Folding
+    happens per shard, so it never holds more than one file's entries, however large the site.
     """
     size = layout.urls_per_file
     ordered = order_entries(entries, *URL_FIELDS, "mobile_sitemap")

@@ -24,12 +24,13 @@ def number_rows(
     kept = [column for column in rows.columns if column not in drop]
     # Written before the sort, because choosing the ranges reads the input an extra time. The row id
     # lets a range end in the middle of a long run of equal rows.
-    unsorted = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"), "unsorted")
+    unsorted = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "unsorted")
     # Written again, because the counts and the rows must see the same ranges.
     ranged = materialize(
         unsorted.repartitionByRange(*keys, *order, "_row")
         .sortWithinPartitions(*keys, *order)
-        .selectExpr(*kept, "spark_partition_id() AS _range", "monotonically_increasing_id() AS _at"),
+        .select(kept)
+        .withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}),
         "sorted",
     )
     group = f"PARTITION BY {', '.join(keys)}"

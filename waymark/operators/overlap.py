@@ -1,9 +1,9 @@
 """An exact similarity join between a site's listings, by the posts that they share.
 
 Comparing all pairs of a site's listings is out of the question, so this uses prefix filtering
-(Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007): with every listing's posts
-ordered rarest first, two listings can overlap enough only if their first few posts meet. Listings
-with identical posts are searched once for all of them.
+(Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007): with every listing's
+posts ordered rarest first, two listings can overlap enough only if their first few posts meet.
+Listings with identical posts are searched once for all of them.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ _SLACK = 1e-9
 
 
 def overlapping_pairs(links: DataFrame, min_overlap: float, min_posts: int) -> DataFrame:
-    """The pairs of listings in `term_posts` rows whose Jaccard overlap is at least `min_overlap`."""
+    """The pairs of listings in `term_posts` whose Jaccard overlap is at least `min_overlap`."""
     if not 0 < min_overlap <= 1:
         raise ValueError("min_overlap must lie above 0 and be at most 1")
     members = materialize(
@@ -105,6 +105,7 @@ def _similar(members: DataFrame, min_overlap: float) -> DataFrame:
         .join(of_large, ["site_id", "large", "post_id"], "left_semi")
         .groupBy(*_PAIR, "small_size", "large_size")
         .agg(F.expr("count(*) AS n_shared"))
-        .selectExpr(*_PAIR, "n_shared", "n_shared / (small_size + large_size - n_shared) AS overlap")
+        .selectExpr("*", "n_shared / (small_size + large_size - n_shared) AS overlap")
         .where(F.col("overlap") >= min_overlap)
+        .drop("small_size", "large_size")
     )

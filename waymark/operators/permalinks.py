@@ -23,6 +23,12 @@ def with_permalinks(items: DataFrame, paths: DataFrame | None) -> DataFrame:
     return items.withColumn("loc", loc.otherwise(other_type)).drop("path")
 
 
-def item_permalinks(posts: DataFrame, settings: DataFrame) -> DataFrame:
-    """Every item of every known site, whatever its status, with its settings and `loc`."""
-    return with_permalinks(join_sites(posts.where(IS_ITEM), settings, "post_id"), page_paths(posts))
+def item_permalinks(
+    posts: DataFrame, settings: DataFrame, paths: DataFrame | None = None
+) -> DataFrame:
+    """Every item of every known site, whatever its status, with its settings and `loc`.
+
+    If `posts` is only a selection, pass the `page_paths` of the whole table.
+    """
+    items = join_sites(posts.where(IS_ITEM), settings, "post_id")
+    return with_permalinks(items, page_paths(posts) if paths is None else paths)

@@ -19,7 +19,8 @@ UNHIDE_KEY = "_widgets_exception"
 
 _SECTION = "if(post_type IN ('page', 'post'), post_type, 'custom')"
 _TYPE_IS_LISTED = """(
-    post_type IN ('page', 'post') OR inc_custom_posts AND array_contains(custom_types, post_type))"""
+    post_type IN ('page', 'post')
+    OR inc_custom_posts AND array_contains(custom_types, post_type))"""
 _IS_SPECIAL_PAGE = f"({IS_PAGE} AND post_id <> 0 AND post_id IN (front_page_id, blog_page_id))"
 
 

@@ -21,9 +21,10 @@ def follow_links(nodes: DataFrame, combine: Mapping[str, str]) -> DataFrame:
     """Walk from every node along `next_id` until the walk ends or meets itself.
 
     `nodes` has `site_id`, a unique `id`, `next_id` (null for none) and any other columns. When a
-    walk is extended by the walk that starts where it stopped, `combine` gives the SQL for a column's
-    new value, with the other walk's columns named `ahead_*`: `{"hops": "hops + ahead_hops"}`. Columns
-    that it doesn't name stay as they are. Around a cycle, nodes may be combined more than once.
+    walk is extended by the walk that starts where it stopped, `combine` gives the SQL for a
+    column's new value, with the other walk's columns named `ahead_*`: `{"hops": "hops +
+    ahead_hops"}`. Columns that it doesn't name stay as they are. Around a cycle, nodes may be
+    combined more than once.
 
     Adds `ending`: 'root' at a node without a link, 'orphan' at one whose link leads to no node, or
     'cycle'. `low_id` is then the smallest id in that cycle, and until then the smallest id met.

@@ -82,7 +82,8 @@ def duplicate_urls(spark: SparkSession, source: str, as_of: date = AS_OF) -> Dat
 def sitemap_summary(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Summarize size, freshness and frequency mix by site and section, with totals.
 
-    In the totals, site 0 and section 'all' stand for all of them, and `grain` tells the levels apart.
+    In the totals, site 0 and section 'all' stand for all of them, and `grain` tells the levels
+    apart.
     """
     grains = "array('site_section', 'site', 'section', 'total')"
     labels = ["daily", "weekly", "monthly", "yearly"]
@@ -139,10 +140,8 @@ def site_config_audit(spark: SparkSession, source: str) -> DataFrame:
         unknown_token=HAS_UNKNOWN_TOKEN,
     )
     own = settings.selectExpr("site_id", f"explode({findings}) AS finding")
-    special_pages = settings.selectExpr(
-        "site_id",
-        "stack(2, 'bad_front_page', front_page_id, 'bad_blog_page', blog_page_id) AS (finding, post_id)",
-    )
+    page_ids = "map('bad_front_page', front_page_id, 'bad_blog_page', blog_page_id)"
+    special_pages = settings.selectExpr("site_id", f"explode({page_ids}) AS (finding, post_id)")
     bad_pages = special_pages.where("post_id <> 0").join(
         visible_items(content.posts, "page"), ITEM_KEY, "left_anti"
     )
@@ -182,14 +181,13 @@ def content_integrity_audit(spark: SparkSession, source: str, as_of: date = AS_O
         future_dated=f"greatest(published_on, modified_on) > {sql_date(as_of)}",
     )
     faults = [rows.withColumn("fault", F.lit(fault)) for fault, rows in dangling.items()]
-    faults.append(
-        visible_items(posts).selectExpr("site_id", f"explode({date_faults}) AS fault", "1L AS count")
-    )
+    items = visible_items(posts)
+    faults.append(items.selectExpr("site_id", f"explode({date_faults}) AS fault", "1L AS count"))
     return union_all(faults).groupBy("site_id", "fault").agg(F.expr("sum(count) AS n_rows"))
 
 
 def term_count_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Recount categories and tags to find stale counters, which wrongly hide or list their pages."""
+    """Recount categories and tags to find stale counters, which wrongly hide or list a page."""
     content = read_content(spark, source)
     key = ["site_id", "term_taxonomy_id"]
     published = content.posts.where("post_type = 'post' AND post_status = 'publish'")

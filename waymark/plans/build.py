@@ -78,7 +78,8 @@ def rewrite_locs(
 ) -> DataFrame:
     """Build the sitemaps with item links and static blog pages passed through a URL rewrite.
 
-    The later pages of a blog build on its rewritten URL. Other listings and extras stay as they are.
+    The later pages of a blog build on its rewritten URL. Other listings and extras stay as they
+    are.
     """
     entries = build_entries(read_content(spark, source), as_of, rewrite)
     return entries.selectExpr(*ENTRY_KEY, "loc", "rewritten")

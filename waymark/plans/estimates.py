@@ -27,7 +27,8 @@ def approx_changed_items(spark: SparkSession, source: str, output: str | None =
     """Estimate how many distinct sites and items change per day, and items per trailing week.
 
     `output/daily_changes` keeps two HyperLogLog sketches per day, from which `changed_between`
-    answers for any span of days without the events.
+    answers for any span of days without the events. Each run merges into them, so they outlast the
+    log.
     """
     sketches = (
         read_table(spark, source, "save_events")
@@ -38,7 +39,11 @@ def approx_changed_items(spark: SparkSession, source: str, output: str | None =
             F.hll_sketch_agg(F.xxhash64(*ITEM_KEY), SKETCH_BITS).alias("items"),
         )
     )
-    days = Table(spark, f"{output_folder(spark, output)}/daily_changes").replace(sketches)
+    table = Table(spark, f"{output_folder(spark, output)}/daily_changes")
+    if table.exists():
+        merged = (F.hll_union_agg(name).alias(name) for name in ("sites", "items"))
+        sketches = sketches.unionByName(table.read()).groupBy("on_day").agg(*merged)
+    days = table.replace(sketches)
     weeks = (
         days.selectExpr("explode(sequence(on_day, date_add(on_day, 6))) AS on_day", "items")
         .groupBy("on_day")
@@ -53,7 +58,7 @@ def approx_changed_items(spark: SparkSession, source: str, output: str | None =
 
 
 def changed_between(daily_changes: DataFrame, first: date, last: date) -> DataFrame:
-    """One row with the estimated distinct `n_sites` and `n_items` changed from `first` to `last`."""
+    """Estimate the distinct `n_sites` and `n_items` that changed from `first` to `last`."""
     return daily_changes.where(F.col("on_day").between(first, last)).selectExpr(
         "hll_sketch_estimate(hll_union_agg(sites, true)) AS n_sites",
         "hll_sketch_estimate(hll_union_agg(items, true)) AS n_items",
@@ -61,7 +66,7 @@ def changed_between(daily_changes: DataFrame, first: date, last: date) -> DataFr
 
 
 def approx_revision_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate percentiles of the days between edits per content type, to judge the label limits."""
+    """Estimate percentiles of the days between edits per type, to judge the labels' limits."""
     posts = read_table(spark, source, "posts")
     # Site time has no zone; reading it as UTC keeps daylight saving out of the gaps.
     as_utc = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', revised_at))"
@@ -90,8 +95,8 @@ def approx_revision_gaps(spark: SparkSession, source: str) -> DataFrame:
 def approx_hot_urls(spark: SparkSession, source: str, min_share: float = 0.002) -> DataFrame:
     """Find the addresses that take at least `min_share` of all crawler traffic.
 
-    A frequent-items sketch names a bounded list of candidates that is sure to hold all of them. Only
-    those are then counted, so the long tail of addresses is never shuffled.
+    A frequent-items sketch names a bounded list of candidates that is sure to hold all of them.
+    Only those are then counted, so the long tail of addresses is never shuffled.
     """
     if not 0.0002 <= min_share <= 1:
         raise ValueError("min_share must lie between 0.0002 and 1")

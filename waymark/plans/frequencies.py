@@ -40,7 +40,7 @@ def change_frequency(spark: SparkSession, source: str, as_of: date = AS_OF) -> D
 def frequency_aging(
     spark: SparkSession, source: str, as_of: date = AS_OF, days_ahead: int = 30
 ) -> DataFrame:
-    """Find the entries whose label will change without any edit, so that they need a rebuild anyway.
+    """Find the entries whose label will change without any edit, and so need a rebuild anyway.
 
     The evidence is gathered once and labelled for both days.
     """
@@ -111,7 +111,7 @@ def backfill_item_frequencies(
 def frequency_calibration(
     spark: SparkSession, source: str, as_of: date = AS_OF, cutoff: date = QUARTER_CUTOFF
 ) -> DataFrame:
-    """Back-test the frequency rule: how often were items edited after it labelled them on `cutoff`?"""
+    """Back-test the frequency rule: set its labels of `cutoff` against the edits since then."""
     posts = read_table(spark, source, "posts")
     history = with_edit_days(visible_items(posts), posts, after=year_before(cutoff))
     return (

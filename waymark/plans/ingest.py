@@ -11,7 +11,7 @@ from waymark.sources.databases import Databases, copy_sites
 from waymark.sources.export import check_schema, read_table
 from waymark.sources.schemas import COLUMNS
 from waymark.sources.settings import CURRENT_VERSION
-from waymark.storage.scratch import output_folder
+from waymark.storage.scratch import materialize, output_folder
 from waymark.storage.tables import Table
 
 _IS_COMPLETE = {"postmeta": "meta_key IS NOT NULL", "extra_entries": HAS_LOC}
@@ -28,16 +28,21 @@ def load_content(spark: SparkSession, source: str, output: str | None = None) ->
         check_schema(spark, source, table)
     output = output_folder(spark, output)
     sites = Table(spark, f"{output}/sites").replace(read_table(spark, source, "sites"))
-    known = sites.selectExpr("site_id", "true AS known")
+    inputs = {table: read_table(spark, source, table) for table in SPREAD_COLUMN}
+    # Unknown sites are far fewer than known ones, so looking rows up among them needs no shuffle.
+    mentioned = union_all(rows.select("site_id") for rows in inputs.values()).distinct()
+    unknown = materialize(
+        mentioned.join(sites, "site_id", "left_anti").selectExpr("*", "true AS unknown"), "sites"
+    )
 
     outcomes = []
     for table, spread_by in SPREAD_COLUMN.items():
-        reason = f"""CASE WHEN known IS NULL THEN 'unknown_site'
+        reason = f"""CASE WHEN unknown THEN 'unknown_site'
                           WHEN NOT {_IS_COMPLETE.get(table, "true")} THEN 'incomplete' END"""
         rows = (
-            join_sites(read_table(spark, source, table), known, spread_by, how="left")
+            join_sites(inputs[table], unknown, spread_by, how="left")
             .withColumn("reason", F.expr(reason))
-            .drop("known")
+            .drop("unknown")
         )
         good, bad = rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL")
         if table == "posts":

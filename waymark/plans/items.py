@@ -1,4 +1,4 @@
-"""Jobs that show single steps of a build, to explain why an item or listing comes out as it does."""
+"""Jobs that show single steps of a build, to explain how an item or listing is treated."""
 
 from datetime import date
 

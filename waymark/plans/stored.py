@@ -21,7 +21,7 @@ from waymark.operators.saves import invalidations
 from waymark.sinks.publishing import compress
 from waymark.sources.content import read_content, read_settings
 from waymark.sources.export import read_table
-from waymark.sources.sitemaps import ParsedSitemaps, parse_bodies, parse_folder
+from waymark.sources.sitemaps import ParsedSitemaps, over_all_cores, parse_bodies, parse_folder
 from waymark.storage import folders
 from waymark.storage.files import FileStore
 from waymark.storage.scratch import materialize, output_folder
@@ -39,7 +39,7 @@ def read_sitemaps(spark: SparkSession, source: str, output: str | None = None) -
     output = output_folder(spark, output)
     folder = folders.make(spark, f"{output}/files")
     restore = partial(_restore_files, store=FileStore.at(spark, folder))
-    stored = read_table(spark, source, "sitemap_files")
+    stored = over_all_cores(read_table(spark, source, "sitemap_files"))
     restored = materialize(stored.mapInArrow(restore, "file_id long, site_id long"), "restored")
 
     parsed = parse_folder(spark, folder)
@@ -60,9 +60,11 @@ def read_sitemaps(spark: SparkSession, source: str, output: str | None = None) -
 def sitemap_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Show each site's last snapshot as a table of URL, weight, frequency and last change.
 
-    Fields appear as they were written. `output/sitemap_report` is sorted by site, file and position.
+    Fields appear as they were written. `output/sitemap_report` is sorted by site, file and
+    position.
     """
-    freq = "if(changefreq RLIKE '^[a-z]', upper(left(changefreq, 1)) || substr(changefreq, 2), changefreq)"
+    capitalized = "upper(left(changefreq, 1)) || substr(changefreq, 2)"
+    freq = f"if(changefreq RLIKE '^[a-z]', {capitalized}, changefreq)"
     shown = {"url": "loc", "weight": "priority", "freq": freq, "lastmod": "lastmod"}
     texts = _stored_sitemaps(spark, source).last_snapshot().texts
     report = texts.selectExpr(
@@ -114,7 +116,7 @@ def invalidate_stored_files(
 
 
 def sitemap_diff(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """Show what a new build would add, remove or re-date, compared with the site's last snapshot."""
+    """Show what a new build would add, remove or re-date, against each site's last snapshot."""
     stored = _stored_sitemaps(spark, source)
     content = read_content(spark, source)
     compared = materialize(
@@ -146,10 +148,10 @@ def merge_url_table(
 ) -> DataFrame:
     """Keep `output/known_urls`, a lasting table of every URL that a site has ever listed.
 
-    The first run seeds it from the snapshots, and every run merges in the build of `as_of`. Rows are
-    never deleted: a URL that is gone gets `removed_on`. The table also stores `seen_on`, the dates
-    of a URL's editions, so merging an edition twice or out of order does no harm. `output/editions`
-    has the dates of each site's editions, the empty ones included.
+    The first run seeds it from the snapshots, and every run merges in the build of `as_of`. Rows
+    are never deleted: a URL that is gone gets `removed_on`. The table also stores `seen_on`, the
+    dates of a URL's editions, so merging an edition twice or out of order does no harm.
+    `output/editions` has the dates of each site's editions, the empty ones included.
     """
     output = output_folder(spark, output)
     urls, editions = Table(spark, f"{output}/known_urls"), Table(spark, f"{output}/editions")

@@ -1,7 +1,8 @@
 """Publishing sitemaps as files, each site's in its own folder under one document root.
 
-Executors write the files. All shards are written in one Spark job and all indexes in the next, so an
-index never names a shard that isn't complete. Every step may be repeated and gives the same bytes.
+Executors write the files. All shards are written in one Spark job and all indexes in the next, so
+an index never names a shard that isn't complete. Every step may be repeated and gives the same
+bytes.
 """
 
 import gzip
@@ -25,7 +26,13 @@ GZIP_LEVEL = 9
 EMPTY_DOCUMENT = (markup.XML_DECLARATION + markup.URLSET_START + markup.URLSET_END).encode()
 
 _SHARD_NAME = re.compile(r"sitemap-([1-9][0-9]*)\.xml")
-_ESCAPES_ITS_PLACE = r"//|/[.][.]?(/|\z)"
+
+# Folders that would leave their place, or would stop the publishing of every other site too: a file
+# system refuses their name, or it is that of a file in the folder above.
+_UNSAFE_FOLDER = r"""exists(
+    slice(split(wanted, '/'), 2, length(wanted)),
+    name -> name IN ('', '.', '..') OR octet_length(name) > 255
+         OR name RLIKE r'\x00|^[.]?sitemap(-[0-9]+)?[.]xml($|[.])')"""
 
 
 def with_folders(settings: DataFrame) -> DataFrame:
@@ -34,9 +41,10 @@ def with_folders(settings: DataFrame) -> DataFrame:
     The status is 'bad_home' if the address gives no safe folder, 'shared_folder' if another site
     has the same one, else 'published'. Pass all sites, so that every clash is seen.
     """
-    wanted = "if(subdomain_install, '/' || host, '') || home_path"
     sites = settings.selectExpr(
-        "*", f"if(host IS NULL OR ({wanted}) RLIKE r'{_ESCAPES_ITS_PLACE}', NULL, {wanted}) AS folder"
+        "*", "if(subdomain_install, '/' || host, '') || home_path AS wanted"
+    ).selectExpr(
+        "* EXCEPT (wanted)", f"if(host IS NULL OR {_UNSAFE_FOLDER}, NULL, wanted) AS folder"
     )
     shared = (
         sites.where("folder IS NOT NULL")
@@ -44,7 +52,9 @@ def with_folders(settings: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) > 1 AS shared"))
         .where("shared")
     )
-    status = "CASE WHEN folder IS NULL THEN 'bad_home' WHEN shared THEN 'shared_folder' ELSE 'published' END"
+    status = """CASE WHEN folder IS NULL THEN 'bad_home'
+                     WHEN shared THEN 'shared_folder'
+                     ELSE 'published' END"""
     return (
         join_lookup(sites, shared, ["folder"], ["site_id"], "left")
         .withColumn("status", F.expr(status))

@@ -27,7 +27,9 @@ from waymark.sources.content import CONTENT_TABLES, SPREAD_COLUMN, Content
 from waymark.sources.schemas import COLUMNS
 from waymark.storage.scratch import materialize, materialize_counting
 
-_SLICES = "site_id long, dsn string, slice int, reads map<string,string>, stamp string, error string"
+_SLICES = (
+    "site_id long, dsn string, slice int, reads map<string,string>, stamp string, error string"
+)
 _ROWS = "site_id long, slice int, table_name string, fields array<string>, error string"
 _STAMPS = "site_id long, stamp string, error string"
 _FETCH_ROWS = 10_000
@@ -105,7 +107,7 @@ def _attempt(sites: DataFrame, databases: Databases) -> tuple[DataFrame, DataFra
 
 
 def _typed(rows: DataFrame, table: str) -> DataFrame:
-    """One table's rows with their declared types. Zero dates, which some databases allow, are null."""
+    """One table's rows with their declared types. A date of all zeros becomes null."""
 
     def convert(value: str, kind: str) -> str:
         if kind.startswith("array"):

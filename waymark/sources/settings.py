@@ -1,4 +1,4 @@
-"""Each site's effective settings. They are data, so one run serves sites that differ in all of them."""
+"""Each site's effective settings. They are data, so one run serves sites that differ in them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

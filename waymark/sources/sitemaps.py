@@ -1,8 +1,8 @@
 """Reading sitemap files, from a folder or from a table of file bodies.
 
 Spark's XML source splits a file at its row tags. It cannot tell whether the file as a whole is well
-formed, and a crawler discards a file that isn't. So Spark distributes the files, and each is checked
-and read by a strict parser inside its task.
+formed, and a crawler discards a file that isn't. So Spark distributes the files, and each is
+checked and read by a strict parser inside its task.
 """
 
 import gzip
@@ -104,15 +104,19 @@ class ParsedSitemaps:
         return ParsedSitemaps(join_lookup(self.rows, latest, key, ["url_no"], "left_semi"))
 
 
+def over_all_cores(sitemap_files: DataFrame) -> DataFrame:
+    """Spread a table of few Parquet files. Bodies compress so well that they hide much work."""
+    cores = sitemap_files.sparkSession.sparkContext.defaultParallelism
+    if 0 < len(sitemap_files.inputFiles()) < cores:
+        return sitemap_files.repartition(cores, "file_id")
+    return sitemap_files
+
+
 def parse_bodies(sitemap_files: DataFrame) -> ParsedSitemaps:
     """Parse a table of files with `file_id`, `site_id`, `stored_on` and an unzipped text `body`."""
-    files = sitemap_files.selectExpr(
+    files = over_all_cores(sitemap_files).selectExpr(
         "file_id", "site_id", "stored_on", "CAST(body AS BINARY) AS content", "false AS gzipped"
     )
-    # Bodies compress so well that a table of a few Parquet files can keep every core busy.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(sitemap_files.inputFiles()) < cores:
-        files = files.repartition(cores, "file_id")
     return _parse(files)
 
 

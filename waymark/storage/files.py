@@ -25,9 +25,9 @@ class FileStore:
     def put(self, folder: str, name: str, data: bytes) -> None:
         """Create or replace a file, so that a reader sees either the old one or all of the new.
 
-        The data goes to a hidden draft, which is then renamed. Attempts at the same task have drafts
-        of their own, as they can overlap. Draft names repeat from run to run, so the next run takes
-        over what a stopped one left.
+        The data goes to a hidden draft, which is then renamed. Attempts at the same task have
+        drafts of their own, as they can overlap. Draft names repeat from run to run, so the next
+        run takes over what a stopped one left.
         """
         file_system = self._location[0]
         task = TaskContext.get()
@@ -50,7 +50,8 @@ class FileStore:
     def names(self, folder: str) -> list[str]:
         """The names of the files directly in a folder."""
         selector = fs.FileSelector(self._path(folder), allow_not_found=True)
-        return [info.base_name for info in self._location[0].get_file_info(selector) if info.is_file]
+        found = self._location[0].get_file_info(selector)
+        return [info.base_name for info in found if info.is_file]
 
     @cached_property
     def _location(self) -> tuple[fs.FileSystem, str]:

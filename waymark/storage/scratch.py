@@ -37,7 +37,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once, and return a scan of what was written, in `spark` or their own session."""
+    """Compute `rows` once, and return a scan of the result, in `spark` or their own session."""
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.mode("append").parquet(path)
@@ -53,7 +53,7 @@ def materialize_counting(rows: DataFrame, label: str, condition: str) -> tuple[D
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders made inside the block, so that a long stream doesn't pile them up."""
+    """Free the scratch folders made inside the block, which a long stream would pile up."""
     made = []
     token = _made_in_scope.set(made)
     try:

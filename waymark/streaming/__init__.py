@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables and published sitemaps current.
 
-Each follows tables of `source` as streams of files, keeps its tables and its checkpoint in `output`,
-and returns its main table. Started again with the same `output`, it goes on where it stopped.
+Each follows tables of `source` as streams of files, keeps its tables and its checkpoint in
+`output`, and returns its main table. Started again with the same `output`, it goes on where it
+stopped.
 
 Saves can arrive days late and more than once, and none may be lost, so no job sets a watermark: the
 result is the same for every arrival order and every way of cutting the stream.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.predicates import IS_CHANGE
 from waymark.operators.joins import join_lookup, join_sites, union_all
+from waymark.operators.pages import page_paths
 from waymark.operators.permalinks import item_permalinks
 from waymark.operators.requests import ADDRESS, addressed, sitemap_fetches, with_address
 from waymark.operators.saves import invalidations
@@ -40,8 +41,9 @@ def stream_cache_state(
 ) -> DataFrame:
     """Track in `output/cache_state` which sites' cached sitemaps are stale.
 
-    A fetch builds the cached file, and a later change or settings form makes it stale. A site's last
-    fetch only moves forward, so `output/pending_invalidations` need keep just the saves after it.
+    A fetch builds the cached file, and a later change or settings form makes it stale. A site's
+    last fetch only moves forward, so `output/pending_invalidations` need keep just the saves after
+    it.
     """
     output = output_folder(spark, output)
     state = Table(spark, f"{output}/cache_state", ["site_id"])
@@ -94,7 +96,8 @@ def stream_change_recrawls(
     recrawls = Table(spark, f"{output}/change_recrawls", ["event_id"])
     seen = Table(spark, f"{output}/seen_requests", ["request_id"])
     within = within_hours * 3600 * 1_000_000
-    links = item_permalinks(read_table(spark, source, "posts"), read_settings(spark, source))
+    posts, settings = read_table(spark, source, "posts"), read_settings(spark, source)
+    paths = page_paths(posts)
     saves, requests = (
         stream_table(spark, source, table, pace.files_per_batch)
         for table in ("save_events", "crawl_requests")
@@ -118,8 +121,10 @@ def stream_change_recrawls(
             f"ts <= last_visit AND unix_micros(first_visit) - unix_micros(ts) <= {within}"
         )
         new = arrivals.where("event_id IS NOT NULL").select("event_id", *ITEM_KEY, "ts")
-        changes = new.join(links, ITEM_KEY).select(_CHANGE).union(reopened.select(_CHANGE))
-        changes = materialize(with_address(changes.distinct()), "changes")
+        items = posts.join(new.select(ITEM_KEY).distinct(), ITEM_KEY, "left_semi")
+        linked = join_lookup(new, item_permalinks(items, settings, paths), ITEM_KEY, ["event_id"])
+        changes = linked.select(_CHANGE).union(reopened.select(_CHANGE)).distinct()
+        changes = materialize(with_address(changes), "changes")
         recrawls.upsert(_first_crawls(changes, seen.read(), within))
 
     maintain(recrawls, both, rematch, pace)

@@ -51,5 +51,6 @@ def stream_sitemap_files(
         urls.upsert(current, clear=latest)
         snapshots.upsert(latest)
 
-    maintain(urls, stream_table(spark, source, "sitemap_files", pace.files_per_batch), take_in, pace)
+    collected = stream_table(spark, source, "sitemap_files", pace.files_per_batch)
+    maintain(urls, collected, take_in, pace)
     return urls.read(if_absent=_URLS)
