@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.stored_by_hand import latest_lastmod, snapshots, sound_files
 from tests.support import (
+    JUNE,
     add_file,
     assert_same_rows,
     at,
@@ -129,6 +130,15 @@ def test_a_late_change_moves_the_batches_after_it(spark, tmp_path, output):
     assert_same_rows(second, [(at(0), 1), (at(800), 2), (at(1500), 2)])
 
 
+def test_a_timer_runs_across_the_weeks_of_the_log(spark, tmp_path, output):
+    new_week = -JUNE.timestamp() % (7 * 86_400)
+    source = write_export(tmp_path / "source", save_events=[save(1, 1, new_week - 10)])
+    rebuilds.stream_rebuild_batches(spark, source, output)
+    add_file(source, "save_events", [save(2, 1, new_week + 10)])
+    batches = rebuilds.stream_rebuild_batches(spark, source, output)
+    assert_same_rows(batches.select("opened_at", "n_changes"), [(at(new_week - 10), 2)])
+
+
 def test_a_refresh_touches_only_the_saved_sites(spark, tmp_path, output):
     source = write_export(
         tmp_path / "source",

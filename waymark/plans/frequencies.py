@@ -24,7 +24,7 @@ from waymark.operators.visibility import ITEM_KEY, listed_items, visible_items
 from waymark.sources.content import read_content
 from waymark.sources.export import read_table
 from waymark.storage.scratch import materialize, output_folder
-from waymark.storage.tables import Table
+from waymark.storage.tables import Table, replace_all
 
 
 def change_frequency(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -92,17 +92,16 @@ def backfill_item_frequencies(
     days = sorted({*month_ends(as_of, months), *redo})
     tables = {day: Table(spark, f"{root}/as_of={day}") for day in days}
 
+    written = {}
     if pending := [day for day in days if day in redo or not tables[day].exists()]:
         posts = read_table(spark, source, "posts")
         items = with_edit_days(visible_items(posts), posts, after=year_before(pending[0]))
         history = materialize(items.select(*ITEM_KEY, "published_on", "edit_days"), "history")
-        for day in pending:
-            labels = _labels_on(history, day).withColumn("as_of", F.lit(day))
-            tables[day].replace(
-                labels.select("as_of", *ITEM_KEY, "revision_days", "interval_days", "changefreq")
-            )
+        written = replace_all(
+            {tables[day]: _labels_on(history, day).drop("edit_days") for day in pending}
+        )
     return (
-        union_all(table.read() for table in tables.values())
+        union_all(written[table] if table in written else table.read() for table in tables.values())
         .groupBy("as_of", "site_id", "changefreq")
         .agg(F.expr("count(*) AS n_items"))
     )
@@ -128,4 +127,5 @@ def frequency_calibration(
 
 def _labels_on(history: DataFrame, day: date) -> DataFrame:
     """The items published by `day`, labelled from what was known then."""
-    return with_cadence(history.where(F.col("published_on") <= day), day, hindsight=False)
+    published = history.withColumn("as_of", F.lit(day)).where("published_on <= as_of")
+    return with_cadence(published, day, hindsight=False)

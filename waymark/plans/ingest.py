@@ -12,7 +12,7 @@ from waymark.sources.export import check_schema, read_table
 from waymark.sources.schemas import COLUMNS
 from waymark.sources.settings import CURRENT_VERSION
 from waymark.storage.scratch import materialize, output_folder
-from waymark.storage.tables import Table
+from waymark.storage.tables import Table, replace_all
 
 _IS_COMPLETE = {"postmeta": "meta_key IS NOT NULL", "extra_entries": HAS_LOC}
 
@@ -35,27 +35,18 @@ def load_content(spark: SparkSession, source: str, output: str | None = None) ->
         mentioned.join(sites, "site_id", "left_anti").selectExpr("*", "true AS unknown"), "sites"
     )
 
-    outcomes = []
-    for table, spread_by in SPREAD_COLUMN.items():
-        reason = f"""CASE WHEN unknown THEN 'unknown_site'
-                          WHEN NOT {_IS_COMPLETE.get(table, "true")} THEN 'incomplete' END"""
-        rows = (
-            join_sites(inputs[table], unknown, spread_by, how="left")
-            .withColumn("reason", F.expr(reason))
-            .drop("unknown")
-        )
-        good, bad = rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL")
-        if table == "posts":
-            # Most scans want one type, and can then skip the stretches that hold the others.
-            good = good.sortWithinPartitions("post_type", "site_id", "post_id")
-        landed = Table(spark, f"{output}/{table}").replace(good)
-        quarantined = Table(spark, f"{output}/quarantine/{table}").replace(bad)
-        outcomes += [
-            landed.selectExpr(f"'{table}' AS table_name", "'loaded' AS outcome", "site_id"),
-            quarantined.selectExpr(f"'{table}' AS table_name", "reason AS outcome", "site_id"),
-        ]
+    writes, labels = {}, {}
+    for name, rows in inputs.items():
+        landed = Table(spark, f"{output}/{name}")
+        quarantine = Table(spark, f"{output}/quarantine/{name}")
+        writes[landed], writes[quarantine] = _sort_out(name, rows, unknown)
+        labels[landed], labels[quarantine] = (f"'{name}'", "'loaded'"), (f"'{name}'", "reason")
+    written = replace_all(writes)
     return (
-        union_all(outcomes)
+        union_all(
+            rows.selectExpr(*labels[table], "site_id").toDF("table_name", "outcome", "site_id")
+            for table, rows in written.items()
+        )
         .groupBy("table_name", "outcome")
         .agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT site_id) AS n_sites"))
     )
@@ -73,11 +64,13 @@ def snapshot_live_databases(
     output = output_folder(spark, output)
     content, report = copy_sites(read_table(spark, source, "site_databases"), databases)
     missed = report.where("status <> 'copied'").select("site_id")
+    writes = {}
     for name in CONTENT_TABLES:
         table = Table(spark, f"{output}/{name}")
         earlier = table.read(if_absent=COLUMNS[name])
         kept = join_sites(earlier, missed, SPREAD_COLUMN.get(name, "site_id"), how="left_semi")
-        table.replace(getattr(content, name).unionByName(kept))
+        writes[table] = getattr(content, name).unionByName(kept)
+    replace_all(writes)
     return Table(spark, f"{output}/snapshot_report").replace(report)
 
 
@@ -134,3 +127,17 @@ def apply_settings_saves(spark: SparkSession, source: str, output: str | None =
     updated = settings.where("save_id IS NOT NULL").select("site_id", "save_id", "saved_at")
     Table(spark, f"{output}/rebuild_requests").replace(updated)
     return settings.selectExpr("site_id", "save_id", *FORM_SETTINGS)
+
+
+def _sort_out(table: str, rows: DataFrame, unknown_sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A table's good rows, and the others with their `reason`."""
+    reason = f"""CASE WHEN unknown THEN 'unknown_site'
+                      WHEN NOT {_IS_COMPLETE.get(table, "true")} THEN 'incomplete' END"""
+    judged = join_sites(rows, unknown_sites, SPREAD_COLUMN[table], how="left").selectExpr(
+        *rows.columns, f"{reason} AS reason"
+    )
+    good = judged.where("reason IS NULL").drop("reason")
+    if table == "posts":
+        # Most scans want one type, and can then skip the stretches that hold the others.
+        good = good.sortWithinPartitions("post_type", "site_id", "post_id")
+    return good, judged.where("reason IS NOT NULL")

@@ -21,7 +21,12 @@ from waymark.operators.saves import invalidations
 from waymark.sinks.publishing import compress
 from waymark.sources.content import read_content, read_settings
 from waymark.sources.export import read_table
-from waymark.sources.sitemaps import ParsedSitemaps, over_all_cores, parse_bodies, parse_folder
+from waymark.sources.sitemaps import (
+    over_all_cores,
+    parse_bodies,
+    parse_folder,
+    parse_last_snapshots,
+)
 from waymark.storage import folders
 from waymark.storage.files import FileStore
 from waymark.storage.scratch import materialize, output_folder
@@ -66,7 +71,7 @@ def sitemap_report(spark: SparkSession, source: str, output: str | None = None)
     capitalized = "upper(left(changefreq, 1)) || substr(changefreq, 2)"
     freq = f"if(changefreq RLIKE '^[a-z]', {capitalized}, changefreq)"
     shown = {"url": "loc", "weight": "priority", "freq": freq, "lastmod": "lastmod"}
-    texts = _stored_sitemaps(spark, source).last_snapshot().texts
+    texts = parse_last_snapshots(read_table(spark, source, "sitemap_files")).texts
     report = texts.selectExpr(
         "file_id",
         "url_no",
@@ -117,12 +122,12 @@ def invalidate_stored_files(
 
 def sitemap_diff(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Show what a new build would add, remove or re-date, against each site's last snapshot."""
-    stored = _stored_sitemaps(spark, source)
+    stored = parse_last_snapshots(read_table(spark, source, "sitemap_files"))
     content = read_content(spark, source)
     compared = materialize(
         content.sites.select("site_id").join(stored.snapshots, "site_id", "left_semi"), "sites"
     )
-    old = stored.last_snapshot().urls.where("loc IS NOT NULL")
+    old = stored.urls.where("loc IS NOT NULL")
     old = join_sites(old, compared, "url_no", how="left_semi")
     new = build_entries(content.for_sites(compared), as_of)
     change_kind = """CASE WHEN NOT in_old THEN 'added'
@@ -156,7 +161,7 @@ def merge_url_table(
     output = output_folder(spark, output)
     urls, editions = Table(spark, f"{output}/known_urls"), Table(spark, f"{output}/editions")
     if not urls.exists():
-        stored = _stored_sitemaps(spark, source)
+        stored = parse_bodies(read_table(spark, source, "sitemap_files"))
         listed = stored.urls.where("loc IS NOT NULL").withColumnRenamed("stored_on", "day")
         urls.replace(_url_table(listed, editions.replace(stored.snapshots.toDF("site_id", "day"))))
 
@@ -179,7 +184,7 @@ def url_history(spark: SparkSession, source: str) -> DataFrame:
 
     A version ends at the first snapshot that lacks the URL or gives it other values.
     """
-    stored = _stored_sitemaps(spark, source)
+    stored = parse_bodies(read_table(spark, source, "sitemap_files"))
     calendar = stored.snapshots.selectExpr(
         "*", "lead(stored_on) OVER (PARTITION BY site_id ORDER BY stored_on) AS next_on"
     )
@@ -205,12 +210,8 @@ def leaked_urls(spark: SparkSession, source: str) -> DataFrame:
 
     A URL that also belongs to a visible item of an open site is no leak.
     """
-    advertised = (
-        _stored_sitemaps(spark, source)
-        .last_snapshot()
-        .texts.where("loc IS NOT NULL")
-        .select(*_URL_KEY, "stored_on")
-    )
+    stored = parse_last_snapshots(read_table(spark, source, "sitemap_files"))
+    advertised = stored.texts.where("loc IS NOT NULL").select(*_URL_KEY, "stored_on")
     reason = f"""CASE WHEN NOT is_open THEN 'private_site'
                       WHEN NOT post_status <=> 'publish' THEN 'not_published'
                       WHEN NOT {IS_VISIBLE} THEN 'protected' END"""
@@ -230,10 +231,6 @@ def leaked_urls(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _stored_sitemaps(spark: SparkSession, source: str) -> ParsedSitemaps:
-    return parse_bodies(read_table(spark, source, "sitemap_files"))
-
-
 def _url_table(sightings: DataFrame, editions: DataFrame) -> DataFrame:
     """Sum up sightings (`site_id`, `loc`, `day`, `lastmod`), given each site's edition days."""
     calendars = editions.groupBy("site_id").agg(F.expr("collect_set(day) AS calendar"))

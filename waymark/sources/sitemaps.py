@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waymark.operators.joins import join_lookup
-from waymark.storage.scratch import materialize
+from waymark.operators.joins import join_lookup, join_sites
+from waymark.storage.scratch import materialize, materialize_counting
 
 FIELDS = ("loc", "lastmod", "changefreq", "priority")
 
@@ -96,13 +96,6 @@ class ParsedSitemaps:
         """Each `site_id` and `stored_on` that has a sound file, even one that lists nothing."""
         return self.files.where("problem IS NULL").select("site_id", "stored_on").distinct()
 
-    def last_snapshot(self) -> "ParsedSitemaps":
-        """Only the files of each site's latest snapshot."""
-        sound = self.files.where("problem IS NULL")
-        latest = sound.groupBy("site_id").agg(F.expr("max(stored_on) AS stored_on"))
-        key = ["site_id", "stored_on"]
-        return ParsedSitemaps(join_lookup(self.rows, latest, key, ["url_no"], "left_semi"))
-
 
 def over_all_cores(sitemap_files: DataFrame) -> DataFrame:
     """Spread a table of few Parquet files. Bodies compress so well that they hide much work."""
@@ -120,6 +113,21 @@ def parse_bodies(sitemap_files: DataFrame) -> ParsedSitemaps:
     return _parse(files)
 
 
+def parse_last_snapshots(sitemap_files: DataFrame) -> ParsedSitemaps:
+    """Like `parse_bodies`, but only for the files of each site's latest snapshot.
+
+    A site's older files are parsed only if none of its newest is sound.
+    """
+    newest = parse_bodies(_of_latest_day(sitemap_files, sitemap_files, "file_id"))
+    sites = newest.files.groupBy("site_id").agg(F.expr("bool_and(problem IS NOT NULL) AS unsound"))
+    sites, n_unsound = materialize_counting(sites.where("unsound"), "sites", "unsound")
+    if not n_unsound:
+        return newest
+    older = parse_bodies(join_sites(sitemap_files, sites, "file_id", how="left_semi"))
+    fallback = _of_latest_day(older.rows, older.snapshots, "url_no")
+    return ParsedSitemaps(newest.rows.unionByName(fallback))
+
+
 def parse_folder(spark: SparkSession, folder: str) -> ParsedSitemaps:
     """Parse every non-empty `.xml` and `.xml.gz` file below a folder; rows carry its `path`."""
     files = (
@@ -131,6 +139,11 @@ def parse_folder(spark: SparkSession, folder: str) -> ParsedSitemaps:
     return _parse(files.selectExpr("path", "content", "endswith(path, '.gz') AS gzipped"))
 
 
+def _of_latest_day(rows: DataFrame, days: DataFrame, spread_by: str) -> DataFrame:
+    latest = days.groupBy("site_id").agg(F.expr("max(stored_on) AS stored_on"))
+    return join_lookup(rows, latest, ["site_id", "stored_on"], [spread_by], "left_semi")
+
+
 def _parse(files: DataFrame) -> ParsedSitemaps:
     passed_on = files.drop("content", "gzipped").schema.fields
     schema = StructType(passed_on + StructType.fromDDL(_PARSED).fields)

@@ -12,7 +12,9 @@ clear. A table takes one writer at a time.
 
 import re
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from waymark.operators.joins import join_lookup
 from waymark.storage import folders
 
 MAX_DELTAS = 24
+MAX_PARALLEL_WRITES = 4
 _VERSION_NAME = re.compile(r"[0-9]{8}-(full|delta)")
 
 
@@ -111,3 +114,16 @@ class Table:
         path = f"{self.path}/{version}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+
+def replace_all(writes: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Replace several tables side by side, so that none waits for another's slowest task.
+
+    Each is committed on its own. Returns the rows as written.
+    """
+    with ThreadPoolExecutor(MAX_PARALLEL_WRITES) as pool:
+        running = {
+            table: pool.submit(inheritable_thread_target(table.spark)(table.replace), rows)
+            for table, rows in writes.items()
+        }
+    return {table: write.result() for table, write in running.items()}

@@ -13,6 +13,7 @@ from waymark.operators.timeline import next_event
 from waymark.operators.visibility import ITEM_KEY
 from waymark.sources.content import read_settings
 from waymark.sources.export import read_table, stream_table
+from waymark.storage.logs import EventLog
 from waymark.storage.scratch import materialize, output_folder
 from waymark.storage.tables import Table
 from waymark.streaming.runner import Pace, maintain
@@ -25,6 +26,7 @@ _CACHE_STATE = {
     "stale_since": "timestamp",
     "cache_state": "string",
 }
+_REQUESTS = {"request_id": "long", "host": "string", "uri": "string", "ts": "timestamp"}
 _CHANGE = ["event_id", "site_id", "loc", "ts"]
 _RECRAWLS = {
     "event_id": "long",
@@ -94,7 +96,7 @@ def stream_change_recrawls(
     """
     output = output_folder(spark, output)
     recrawls = Table(spark, f"{output}/change_recrawls", ["event_id"])
-    seen = Table(spark, f"{output}/seen_requests", ["request_id"])
+    seen = EventLog(f"{output}/seen_requests", _REQUESTS)
     within = within_hours * 3600 * 1_000_000
     posts, settings = read_table(spark, source, "posts"), read_settings(spark, source)
     paths = page_paths(posts)
@@ -102,19 +104,18 @@ def stream_change_recrawls(
         stream_table(spark, source, table, pace.files_per_batch)
         for table in ("save_events", "crawl_requests")
     )
-    request = ["request_id", *ADDRESS, "ts"]
     both = union_all(
         [
             saves.where(IS_CHANGE).select("event_id", *ITEM_KEY, "ts"),
-            addressed(requests).select(request),
+            addressed(requests).selectExpr(*_REQUESTS),
         ]
     )
 
     def rematch(arrivals: DataFrame) -> None:
-        visits = (
-            seen.upsert(arrivals.where("request_id IS NOT NULL").select(request).distinct())
-            .groupBy(ADDRESS)
-            .agg(F.expr("min(ts) AS first_visit"), F.expr("max(ts) AS last_visit"))
+        crawled = arrivals.where("request_id IS NOT NULL")
+        seen.append(crawled)
+        visits = crawled.groupBy(ADDRESS).agg(
+            F.expr("min(ts) AS first_visit"), F.expr("max(ts) AS last_visit")
         )
         earlier = with_address(recrawls.read(if_absent=_RECRAWLS))
         reopened = join_lookup(earlier, visits, ADDRESS, ["event_id"]).where(
@@ -125,7 +126,7 @@ def stream_change_recrawls(
         linked = join_lookup(new, item_permalinks(items, settings, paths), ITEM_KEY, ["event_id"])
         changes = linked.select(_CHANGE).union(reopened.select(_CHANGE)).distinct()
         changes = materialize(with_address(changes), "changes")
-        recrawls.upsert(_first_crawls(changes, seen.read(), within))
+        recrawls.upsert(_first_crawls(changes, seen.since_earliest(changes), within))
 
     maintain(recrawls, both, rematch, pace)
     return recrawls.read(if_absent=_RECRAWLS)
