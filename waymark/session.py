@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -9,7 +12,9 @@ RECOMMENDED_CONF = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column triples the time it takes to declare a plan.
+    # The older encoding has no statistics, so filters on times could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column slows down declaring a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build generates more classes than the default cache holds, and streams repeat builds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -20,3 +25,16 @@ def get_session(master: str | None = None, conf: dict[str, str] | None = None) -
     """Start or fetch the session. Leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("waymark").config(map=RECOMMENDED_CONF | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def conf_unless_set(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those of the settings that the session doesn't have."""
+    added = [name for name in conf if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, conf[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

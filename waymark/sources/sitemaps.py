@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waymark.operators.joins import join_lookup, join_sites
+from waymark.session import conf_unless_set
 from waymark.storage.scratch import materialize, materialize_counting
 
 FIELDS = ("loc", "lastmod", "changefreq", "priority")
@@ -136,7 +137,9 @@ def parse_folder(spark: SparkSession, folder: str) -> ParsedSitemaps:
         .options(recursiveFileLookup=True, pathGlobFilter="*.{xml,xml.gz}")
         .load(folder)
     )
-    return _parse(files.selectExpr("path", "content", "endswith(path, '.gz') AS gzipped"))
+    # Most sitemaps have a few kilobytes. Spark's default would start a task for every 32 of them.
+    with conf_unless_set(spark, {"spark.sql.files.openCostInBytes": "128k"}):
+        return _parse(files.selectExpr("path", "content", "endswith(path, '.gz') AS gzipped"))
 
 
 def _of_latest_day(rows: DataFrame, days: DataFrame, spread_by: str) -> DataFrame:

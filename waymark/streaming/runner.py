@@ -1,12 +1,12 @@
 """Starting a stream and waiting for it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from waymark.session import conf_unless_set
 from waymark.storage.scratch import materialize, scratch_scope
 from waymark.storage.tables import Table
 
@@ -40,7 +40,7 @@ def run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pa
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with _unless_set(spark, _STATE_CONF):
+    with conf_unless_set(spark, _STATE_CONF):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
@@ -72,16 +72,3 @@ def maintain(table: Table, stream: DataFrame, handle: Handler, pace: Pace) -> No
 def _for_each_batch(table: Table, stream: DataFrame, handle: Handler, pace: Pace) -> None:
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
     run(table.spark, writer, f"{table.path}/_checkpoint", pace)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session doesn't have, for as long as a stream takes to start."""
-    added = [name for name in conf if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, conf[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
