@@ -26,6 +26,8 @@ def test_a_job_runs_with_the_given_options(spark, tmp_path, output):
 
 def test_options_get_their_types():
     nightly = parse("rebuild_changed_sites --source s --output o --last-run 2025-01-02T03:04")
+    assert not nightly.publish
+    assert parse("rebuild_changed_sites --source s --output o --publish").publish
     assert nightly.last_run == datetime(2025, 1, 2, 3, 4, tzinfo=timezone.utc)
     backfill = parse("backfill_item_frequencies --source s --output o --redo 2024-01-31 2024-02-29")
     assert backfill.redo == [date(2024, 1, 31), date(2024, 2, 29)]

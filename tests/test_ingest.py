@@ -2,9 +2,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, at, defined, read_export, site, write_export
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    at,
+    defined,
+    post,
+    read_export,
+    site,
+    write_export,
+)
 from waymark.plans import ingest
-from waymark.plans.sections import post_entries
+from waymark.plans.sections import archive_entries, post_entries
 from waymark.sources.export import SchemaError
 from waymark.storage.tables import Table
 
@@ -26,6 +35,14 @@ def test_landed_tables_are_whole_and_usable_as_a_source(spark, odd_export, outpu
     assert_same_rows(post_entries(spark, output), defined(odd_export, "post_entries"))
 
 
+def test_a_job_needs_only_the_tables_that_it_uses(spark, tmp_path):
+    add_file(tmp_path, "sites", [site(1)])
+    add_file(tmp_path, "posts", [post(1, 1)])
+    assert archive_entries(spark, str(tmp_path)).count() == 3
+    with pytest.raises(FileNotFoundError, match="postmeta"):
+        post_entries(spark, str(tmp_path))
+
+
 def test_a_wrong_schema_fails_before_anything_is_written(spark, tmp_path, output):
     source = write_export(tmp_path / "source")
     wrong = pa.table({"site_id": [1], "term_id": ["one"]})

@@ -4,7 +4,7 @@ from xml.etree import ElementTree
 
 import pytest
 
-from tests.support import add_file, assert_same_rows, at, files_in, post, site, write_export
+from tests.support import add_file, assert_same_rows, at, files_in, post, save, site, write_export
 from waymark.extensions.bundled import BUNDLED
 from waymark.operators.documents import Layout
 from waymark.plans import publish
@@ -175,6 +175,22 @@ def test_a_nightly_rebuild_is_published_from_its_table(spark, tmp_path, output):
     )
 
 
+def test_a_partial_publication_keeps_the_manifests_true(spark, tmp_path, output):
+    posts = [post(1, 1), post(2, 1)]
+    source = write_export(tmp_path / "source", sites=[site(1), site(2)], posts=posts)
+    publish.publish_sitemaps(spark, source, output=output, layout=SMALL_FILES)
+
+    add_file(source, "posts", [post(1, 2), post(2, 2)])
+    add_file(source, "save_events", [save(1, 2, 29 * 86_400)])
+    rebuild_changed_sites(spark, source, output=output, publish=True)
+
+    manifest = Table(spark, f"{output}/manifest").read()
+    found = read_published(manifest, publish.document_root(spark, output))
+    assert dict(found.groupBy("site_id").count().collect()) == {1: 5, 2: 6}
+    files = Table(spark, f"{output}/file_manifest").read()
+    assert_same_rows(files.select("site_id", "n_urls"), [(1, 2), (1, 2), (1, 1), (2, 6)])
+
+
 def test_one_hostile_address_cannot_stop_the_others(spark, tmp_path, output):
     paths = ["", "/sitemap.xml", "/sitemap-1.xml.gz/a", "/" + "é" * 128, "/a\0b", "/sitemap.xmls"]
     sites = [site(n, home=f"https://net.example{path}") for n, path in enumerate(paths)]

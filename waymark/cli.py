@@ -75,6 +75,10 @@ def _parameters(job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind, default) -> None:
+    flag = f"--{name.replace('_', '-')}"
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        return
     is_list = typing.get_origin(kind) is Sequence
     if is_list or isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
@@ -83,7 +87,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind, default) -> N
     required = default is inspect.Parameter.empty or name == "output"
     shows_default = kind in readers and not required and default not in (None, ())
     command.add_argument(
-        f"--{name.replace('_', '-')}",
+        flag,
         type=readers.get(kind, pkgutil.resolve_name),
         nargs="*" if is_list else None,
         metavar=None if kind in readers else "MODULE:NAME",

@@ -1,7 +1,7 @@
 """The extension interface, and a build that runs extensions."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial, reduce
 
@@ -115,7 +115,7 @@ def build_with_extensions(
             failures.append(given.failures.withColumn("extension_no", F.lit(number)))
 
     entries = build_entries(
-        replace(content, extra_entries=union_all(extras)),
+        content.with_tables(extra_entries=union_all(extras)),
         as_of,
         rewrite=partial(reduce, lambda loc, step: F.coalesce(step(loc), loc), rewrites),
         page_sizes=union_all(sizes) if sizes else None,

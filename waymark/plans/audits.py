@@ -1,6 +1,5 @@
 """Jobs that look for faults in the sites' settings, their content and the built entries."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -214,7 +213,7 @@ def hollow_listings(spark: SparkSession, source: str, as_of: date = AS_OF) -> Da
     sections = ["category", "tag", "author"]
     content = read_content(spark, source)
     listed_posts = listed_items(content, ["post"]).select(content.posts.columns)
-    backed = listing_posts(replace(content, posts=listed_posts), sections)
+    backed = listing_posts(content.with_tables(posts=listed_posts), sections)
     return (
         listing_entries(content, as_of, sections)
         .join(backed.select(LISTING_KEY).distinct(), LISTING_KEY, "left_anti")

@@ -69,7 +69,7 @@ def snapshot_live_databases(
         table = Table(spark, f"{output}/{name}")
         earlier = table.read(if_absent=COLUMNS[name])
         kept = join_sites(earlier, missed, SPREAD_COLUMN.get(name, "site_id"), how="left_semi")
-        writes[table] = getattr(content, name).unionByName(kept)
+        writes[table] = content.table(name).unionByName(kept)
     replace_all(writes)
     return Table(spark, f"{output}/snapshot_report").replace(report)
 

@@ -1,7 +1,8 @@
 """Jobs that put sitemap files where a web server can serve them, and announce them.
 
 They share one layout of `output`: `www` is the document root, and tables lie beside it, where no
-site's folder can collide with them and no crawler can fetch them.
+site's folder can collide with them and no crawler can fetch them. `manifest` has a row per site and
+`file_manifest` one per file of URLs; every job updates them after it has written its files.
 """
 
 from collections.abc import Sequence
@@ -14,19 +15,21 @@ from waymark.extensions.hooks import Extension
 from waymark.functions.urls import GZIPPED_SITEMAP_FILE
 from waymark.operators.batching import rebuild_batches
 from waymark.operators.documents import Layout
-from waymark.operators.joins import join_sites
+from waymark.operators.joins import join_sites, union_all
 from waymark.operators.requests import fetch_outcomes, sitemap_fetches
 from waymark.operators.saves import content_changes, invalidations
 from waymark.plans.build import build_sitemap, entries_table, extended_entries
 from waymark.sinks import publishing
 from waymark.sinks.notifications import LEDGER_KEY, Send, deliver, http_get, with_ping_urls
-from waymark.sinks.publishing import publishable_sites, site_totals
+from waymark.sinks.publishing import publishable_sites, site_manifest
 from waymark.sources.content import Content, read_content, read_settings
 from waymark.sources.export import read_table
 from waymark.sources.published import read_published
 from waymark.storage.files import FileStore
 from waymark.storage.scratch import materialize, output_folder
-from waymark.storage.tables import Table
+from waymark.storage.tables import Table, replace_all
+
+_FILE_MANIFEST = ["site_id", "shard", "file_name", "n_urls", "first_loc", "last_loc", "lastmod"]
 
 
 def publish_sitemaps(
@@ -40,8 +43,7 @@ def publish_sitemaps(
     """Build and publish every site's sitemap, plain and gzipped; return the manifest by site.
 
     A site whose address gives no safe folder, or the same one as another site's, gets no files,
-    and the manifest's `status` says why. A closed site publishes an empty sitemap. The tables
-    `output/manifest` and `output/file_manifest` are replaced once all files are written.
+    and the manifest's `status` says why. A closed site publishes an empty sitemap.
     """
     output = output_folder(spark, output)
     content = read_content(spark, source)
@@ -196,19 +198,30 @@ def publish_sites(
     layout: Layout,
     extensions: Sequence[Extension],
 ) -> DataFrame:
-    """Build and publish only `sites`, a selection of `publishable_sites`; return their shards."""
+    """Build only `sites`, a selection of `publishable_sites`, and call `publish_entries`."""
     entries = extended_entries(content.for_sites(sites), as_of, extensions, output)
-    store = document_root(sites.sparkSession, output)
-    return publishing.write_sitemaps(entries, sites, store, layout)
+    return publish_entries(entries, sites, output, layout)
+
+
+def publish_entries(entries: DataFrame, sites: DataFrame, output: str, layout: Layout) -> DataFrame:
+    """Replace the files and manifest rows of some sites; return their rows of the manifest."""
+    spark = entries.sparkSession
+    by_site, by_file = _manifests(spark, output)
+    shards = publishing.write_sitemaps(entries, sites, document_root(spark, output), layout)
+    by_file.upsert(shards.select(_FILE_MANIFEST))
+    return by_site.upsert(site_manifest(shards))
 
 
 def _publish_all(entries: DataFrame, settings: DataFrame, output: str, layout: Layout) -> DataFrame:
     spark = entries.sparkSession
-    store = document_root(spark, output)
-    shards = publishing.write_sitemaps(entries, publishable_sites(settings), store, layout)
-
-    by_file = ["site_id", "shard", "file_name", "n_urls", "first_loc", "last_loc", "lastmod"]
-    Table(spark, f"{output}/file_manifest").replace(shards.select(by_file))
-    sites = publishing.with_folders(settings).select("site_id", "folder", "status")
-    by_site = sites.join(site_totals(shards), "site_id", "left")
-    return Table(spark, f"{output}/manifest").replace(by_site)
+    by_site, by_file = _manifests(spark, output)
+    sites = publishable_sites(settings)
+    shards = publishing.write_sitemaps(entries, sites, document_root(spark, output), layout)
+    refused = publishing.with_folders(settings).where("status <> 'published'")
+    manifest = union_all([site_manifest(shards), refused.select("site_id", "folder", "status")])
+    return replace_all({by_site: manifest, by_file: shards.select(_FILE_MANIFEST)})[by_site]
+
+
+def _manifests(spark: SparkSession, output: str) -> tuple[Table, Table]:
+    key = ["site_id"]
+    return Table(spark, f"{output}/manifest", key), Table(spark, f"{output}/file_manifest", key)

@@ -87,9 +87,9 @@ def write_sitemaps(
     return shards
 
 
-def site_totals(shards: DataFrame) -> DataFrame:
-    """`n_urls` and `n_bytes` per published site, its index not counted."""
-    return shards.groupBy("site_id").agg(
+def site_manifest(shards: DataFrame) -> DataFrame:
+    """Each written site's `folder`, `status`, `n_urls` and `n_bytes`, its index not counted."""
+    return shards.groupBy("site_id", "folder", F.lit("published").alias("status")).agg(
         F.expr("sum(n_urls) AS n_urls"), F.expr("sum(n_bytes) AS n_bytes")
     )
 

@@ -1,7 +1,7 @@
 """The tables that a sitemap is built from."""
 
-from dataclasses import dataclass, fields
-from functools import cached_property
+from collections.abc import Callable
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,46 +20,52 @@ SPREAD_COLUMN = {
     "site_users": "user_id",
     "extra_entries": "loc",
 }
+CONTENT_TABLES = ("sites", *SPREAD_COLUMN)
 
 
-@dataclass(frozen=True)
 class Content:
-    """The content tables of any number of sites. `dataclasses.replace` swaps one for another."""
+    """The content tables of any number of sites, as attributes named in `CONTENT_TABLES`.
 
-    sites: DataFrame
-    posts: DataFrame
-    postmeta: DataFrame
-    terms: DataFrame
-    term_taxonomy: DataFrame
-    term_relationships: DataFrame
-    site_users: DataFrame
-    extra_entries: DataFrame
+    `open_table` gives the DataFrame for a name. It is called only for the tables that a job uses,
+    so `Content(spark.table)` serves a catalog that has just those.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self.table = cache(open_table)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in CONTENT_TABLES:
+            raise AttributeError(f"there is no content table named {name}")
+        return self.table(name)
 
     @cached_property
     def settings(self) -> DataFrame:
         """The effective settings of every site."""
         return resolve_settings(self.sites)
 
+    def with_tables(self, **tables: DataFrame) -> "Content":
+        """The same content with some tables exchanged."""
+        return Content(lambda name: tables[name] if name in tables else self.table(name))
+
     def for_sites(self, chosen: DataFrame) -> "Content":
         """The content of the sites whose `site_id` is in `chosen`, for a partial rebuild.
 
         A build reads the posts several times, so the chosen ones are copied out in a single scan.
         """
         ids = chosen.select("site_id")
-        tables = {
-            table: join_sites(getattr(self, table), ids, column, how="left_semi")
-            for table, column in SPREAD_COLUMN.items()
-        }
-        tables["posts"] = materialize(tables["posts"], "posts")
-        return Content(sites=self.sites.join(ids, "site_id", "left_semi"), **tables)
 
+        def narrowed(name: str) -> DataFrame:
+            if name == "sites":
+                return self.sites.join(ids, "site_id", "left_semi")
+            rows = join_sites(self.table(name), ids, SPREAD_COLUMN[name], how="left_semi")
+            return materialize(rows, name) if name == "posts" else rows
 
-CONTENT_TABLES = tuple(field.name for field in fields(Content))
+        return Content(narrowed)
 
 
 def read_content(spark: SparkSession, source: str) -> Content:
-    """Open the content tables of an export. Nothing is scanned until a job needs it."""
-    return Content(**{table: read_table(spark, source, table) for table in CONTENT_TABLES})
+    """The content tables of an export."""
+    return Content(partial(read_table, spark, source))
 
 
 def read_settings(spark: SparkSession, source: str) -> DataFrame:

@@ -79,8 +79,7 @@ def copy_sites(catalog: DataFrame, databases: Databases) -> tuple[Content, DataF
             break
         reports.append(report.where("status <> 'unstable'"))
         pending = pending.join(report.where("status = 'unstable'"), "site_id", "left_semi")
-    rows = union_all(copied)
-    return Content(**{table: _typed(rows, table) for table in CONTENT_TABLES}), union_all(reports)
+    return Content(partial(_typed, union_all(copied))), union_all(reports)
 
 
 def _attempt(sites: DataFrame, databases: Databases) -> tuple[DataFrame, DataFrame]:

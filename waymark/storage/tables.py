@@ -27,7 +27,7 @@ _VERSION_NAME = re.compile(r"[0-9]{8}-(full|delta)")
 
 
 class Table:
-    """The table at `path`. `key` is the unit of an upsert and need not be unique."""
+    """The table at `path`. `key` is the unit of an upsert; it may repeat, but not be null."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
