@@ -156,8 +156,8 @@ def test_reachability_with_several_links_per_node(spark, dice):
 
 
 @pytest.mark.parametrize("iterations", [1, 2, 13])
-def test_post_scores_with_listings_cut_into_slices(spark, dice, monkeypatch, iterations):
-    monkeypatch.setattr(centrality, "LINKS_PER_SLICE", 4)
+def test_post_scores_with_nodes_cut_into_slices(spark, dice, monkeypatch, iterations):
+    monkeypatch.setattr(centrality, "LINKS_PER_SLICE", 2)
     links = {
         (dice.randrange(2), dice.choice(["category", "post_tag"]), dice.choice([1, 1, 1, 2, 3]), n)
         for n in dice.choices(range(30), k=120)

@@ -4,6 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -165,6 +166,19 @@ def test_a_refresh_touches_only_the_saved_sites(spark, tmp_path, output):
     )
 
 
+def test_a_backlog_costs_each_site_one_build(spark, tmp_path, output, monkeypatch):
+    source = write_export(tmp_path / "source", sites=[site(1)], save_events=[save(0, 1, 0)])
+    for n in (1, 2):
+        add_file(source, "save_events", [save(n, 1, 1000 * n)])
+    publish_sites = Mock(wraps=rebuilds.publish_sites)
+    monkeypatch.setattr(rebuilds, "publish_sites", publish_sites)
+
+    outbox = rebuilds.refresh_on_save(spark, source, output=output, pace=Pace(files_per_batch=1))
+
+    assert outbox.count() == 3
+    assert publish_sites.call_count == 1
+
+
 def test_nothing_is_announced_that_was_not_published(spark, tmp_path, output):
     source = write_export(tmp_path / "source", sites=[site(1)], save_events=[save(1, 1, 0)])
     Path(output, "www/s1.example/sitemap.xml/in-the-way").mkdir(parents=True)

@@ -6,53 +6,64 @@ from pyspark.sql import functions as F
 from waymark.operators.joins import join_lookup
 from waymark.operators.listings import TERM_KEY
 from waymark.operators.visibility import ITEM_KEY
-from waymark.storage.scratch import materialize
+from waymark.storage.scratch import materialize, materialize_counting
 
 DAMPING = 0.85
 BASE_SCORE = 0.15
 
-# A listing with more links than this is cut into slices, each joined in a task of its own.
+# A node with more links than this is cut into slices, each joined in a task of its own.
 LINKS_PER_SLICE = 200_000
 ITERATIONS_PER_CHECKPOINT = 10
 
+_SIDES = {"post": ITEM_KEY, "listing": TERM_KEY}
+
 
 def post_scores(links: DataFrame, iterations: int) -> DataFrame:
     """`n_links` and `score` of each linked post, given the rows of `term_posts`.
 
-    All nodes start at 1. In each iteration a post's score comes only from listings, and a listing's
-    only from posts. The posts' final scores therefore depend on one side per iteration, and the
-    other side is never computed.
+    All nodes start at 1. A post's next score comes only from listings, and a listing's only from
+    posts. The posts' final scores therefore depend on one side per iteration, and the other side is
+    never computed.
     """
     if iterations < 1:
         raise ValueError("scores need at least one iteration")
-    links = _sliced(materialize(links.select(*TERM_KEY, "post_id"), "links"))
-    first_side = ITEM_KEY if iterations % 2 == 0 else TERM_KEY
-    scores = links.groupBy(first_side).agg(F.expr("count(*) AS n_links"), F.expr("1D AS score"))
+    links = materialize(links.select(*TERM_KEY, "post_id"), "links")
+    sender, receiver = ("post", "listing") if iterations % 2 == 0 else ("listing", "post")
+    n_links = F.expr("count(*) AS n_links")
+    scores = links.groupBy(_SIDES[sender]).agg(n_links, F.expr("1D AS score"))
+    for side in _SIDES:
+        links = _with_slices(links, side)
+
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
-        share = "score / n_links AS share"
-        if (iterations - done) % 2 == 0:
-            sent, to = links.join(scores.selectExpr(*ITEM_KEY, share), ITEM_KEY), TERM_KEY
-        else:
-            slices = f"explode(sequence(0, (n_links - 1) DIV {LINKS_PER_SLICE})) AS slice"
-            shares = scores.selectExpr(*TERM_KEY, slices, share)
-            sent, to = links.join(shares, [*TERM_KEY, "slice"]), ITEM_KEY
-        scores = sent.groupBy(to).agg(
-            F.expr("count(*) AS n_links"),
-            F.expr(f"{BASE_SCORE}D + {DAMPING}D * sum(share) AS score"),
+        scores = (
+            _shares(links, scores, sender)
+            .groupBy(_SIDES[receiver])
+            .agg(n_links, F.expr(f"{BASE_SCORE}D + {DAMPING}D * sum(share) AS score"))
         )
+        sender, receiver = receiver, sender
     return scores
 
 
-def _sliced(links: DataFrame) -> DataFrame:
-    """Add `slice`, which spreads each listing's links over as many values as its size calls for."""
-    large = (
-        links.groupBy(TERM_KEY)
-        .agg(F.expr(f"(count(*) - 1) DIV {LINKS_PER_SLICE} + 1 AS n_slices"))
-        .where("n_slices > 1")
-    )
-    sized = join_lookup(links, materialize(large, "large-listings"), TERM_KEY, ["post_id"], "left")
-    return sized.selectExpr(
-        *links.columns, "pmod(xxhash64(post_id), coalesce(n_slices, 1)) AS slice"
+def _with_slices(links: DataFrame, side: str) -> DataFrame:
+    """If the side has large nodes, add a column that spreads each one's links by its size."""
+    key = _SIDES[side]
+    sizes = links.groupBy(key).agg(F.expr(f"(count(*) - 1) DIV {LINKS_PER_SLICE} + 1 AS n_slices"))
+    large, n_large = materialize_counting(sizes.where("n_slices > 1"), "large-nodes", "true")
+    if not n_large:
+        return links
+    link = ["post_id", "term_id"]
+    return join_lookup(links, large, key, link, "left").selectExpr(
+        *links.columns, f"pmod(xxhash64({', '.join(link)}), coalesce(n_slices, 1)) AS {side}_slice"
     )
+
+
+def _shares(links: DataFrame, scores: DataFrame, side: str) -> DataFrame:
+    """Each link with the `share` of its score that the node on one side passes along it."""
+    key = _SIDES[side]
+    if f"{side}_slice" in links.columns:
+        key = [*key, f"{side}_slice"]
+        slices = F.expr(f"explode(sequence(0, (n_links - 1) DIV {LINKS_PER_SLICE}))")
+        scores = scores.withColumn(key[-1], slices)
+    return links.join(scores.selectExpr(*key, "score / n_links AS share"), key)

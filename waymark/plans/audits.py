@@ -64,11 +64,9 @@ def duplicate_urls(spark: SparkSession, source: str, as_of: date = AS_OF) -> Dat
     said = "(lastmod, changefreq, priority)"
     return (
         build_entries(read_content(spark, source), as_of)
-        .groupBy("loc", "site_id", "section", "lastmod", "changefreq", "priority")
-        .count()
         .groupBy("loc")
         .agg(
-            F.expr("sum(count) AS n_entries"),
+            F.expr("count(*) AS n_entries"),
             F.expr("count(DISTINCT site_id) AS n_sites"),
             F.expr("min(site_id) AS first_site_id"),
             F.expr("array_join(sort_array(collect_set(section)), ',') AS sections"),

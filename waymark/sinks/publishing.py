@@ -1,14 +1,13 @@
 """Publishing sitemaps as files, each site's in its own folder under one document root.
 
 Executors write the files. All shards are written in one Spark job and all indexes in the next, so
-an index never names a shard that isn't complete. Every step may be repeated and gives the same
-bytes.
+an index never names a shard that isn't complete. A repeated step gives the same bytes.
 """
 
 import gzip
-import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import count, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,8 +24,6 @@ from waymark.storage.scratch import materialize, materialize_counting
 GZIP_LEVEL = 9
 EMPTY_DOCUMENT = (markup.XML_DECLARATION + markup.URLSET_START + markup.URLSET_END).encode()
 
-_SHARD_NAME = re.compile(r"sitemap-([1-9][0-9]*)\.xml")
-
 # Folders that would leave their place, or would stop the publishing of every other site too: a file
 # system refuses their name, or it is that of a file in the folder above.
 _UNSAFE_FOLDER = r"""exists(
@@ -150,8 +147,6 @@ def _retire_shards(store: FileStore, folder: str, n_shards: int) -> None:
     They advertise nothing from then on, and a crawler that still holds the old index gets a valid
     answer. Publishing never deletes a file from a site's folder.
     """
-    in_use = n_shards if n_shards > 1 else 0
-    for name in store.names(folder):
-        shard = _SHARD_NAME.fullmatch(name)
-        if shard and int(shard[1]) > in_use:
-            _put_twins(store, folder, name, EMPTY_DOCUMENT)
+    surplus = (f"sitemap-{shard}.xml" for shard in count(n_shards + 1 if n_shards > 1 else 1))
+    for name in takewhile(partial(store.has, folder), surplus):
+        _put_twins(store, folder, name, EMPTY_DOCUMENT)

@@ -47,12 +47,6 @@ class FileStore:
         """Whether the file exists."""
         return self._location[0].get_file_info(self._path(folder, name)).is_file
 
-    def names(self, folder: str) -> list[str]:
-        """The names of the files directly in a folder."""
-        selector = fs.FileSelector(self._path(folder), allow_not_found=True)
-        found = self._location[0].get_file_info(selector)
-        return [info.base_name for info in found if info.is_file]
-
     @cached_property
     def _location(self) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(self.uri)

@@ -6,4 +6,7 @@ stopped.
 
 Saves can arrive days late and more than once, and none may be lost, so no job sets a watermark: the
 result is the same for every arrival order and every way of cutting the stream.
+
+Tables that a job only looks things up in are taken as they are when it starts, except by
+`refresh_on_save`, which opens them anew for every micro-batch.
 """

@@ -44,8 +44,7 @@ def stream_cache_state(
     """Track in `output/cache_state` which sites' cached sitemaps are stale.
 
     A fetch builds the cached file, and a later change or settings form makes it stale. A site's
-    last fetch only moves forward, so `output/pending_invalidations` need keep just the saves after
-    it.
+    last fetch only moves forward, so `output/pending_invalidations` keeps just the saves after it.
     """
     output = output_folder(spark, output)
     state = Table(spark, f"{output}/cache_state", ["site_id"])
@@ -117,7 +116,8 @@ def stream_change_recrawls(
         visits = crawled.groupBy(ADDRESS).agg(
             F.expr("min(ts) AS first_visit"), F.expr("max(ts) AS last_visit")
         )
-        earlier = with_address(recrawls.read(if_absent=_RECRAWLS))
+        horizon = crawled.selectExpr(f"timestamp_micros(unix_micros(min(ts)) - {within})").scalar()
+        earlier = with_address(recrawls.read(if_absent=_RECRAWLS).where(F.col("ts") >= horizon))
         reopened = join_lookup(earlier, visits, ADDRESS, ["event_id"]).where(
             f"ts <= last_visit AND unix_micros(first_visit) - unix_micros(ts) <= {within}"
         )
