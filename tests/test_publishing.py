@@ -4,7 +4,17 @@ from xml.etree import ElementTree
 
 import pytest
 
-from tests.support import add_file, assert_same_rows, at, files_in, post, save, site, write_export
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    at,
+    defined,
+    files_in,
+    post,
+    save,
+    site,
+    write_export,
+)
 from waymark.extensions.bundled import BUNDLED
 from waymark.operators.documents import Layout
 from waymark.plans import publish
@@ -60,6 +70,14 @@ def test_files_index_and_twins(spark, source, output, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["output"]
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 7])
+def test_documents_do_not_depend_on_how_rows_are_batched(spark, odd_export, rows_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    found = publish.verify_published_sitemaps(session, odd_export, layout=Layout(urls_per_file=20))
+    assert_same_rows(found, defined(odd_export, "verify_published_sitemaps"))
+
+
 def test_a_rerun_after_a_stop_gives_the_same_files(spark, source, output):
     publish.publish_sitemaps(spark, source, output=output, layout=SMALL_FILES)
     complete = files_in(f"{output}/www")

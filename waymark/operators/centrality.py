@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waymark.operators.joins import join_lookup
 from waymark.operators.listings import TERM_KEY
 from waymark.operators.visibility import ITEM_KEY
-from waymark.storage.scratch import materialize, materialize_counting
+from waymark.storage.scratch import materialize
 
 DAMPING = 0.85
 BASE_SCORE = 0.15
@@ -50,8 +50,8 @@ def _with_slices(links: DataFrame, side: str) -> DataFrame:
     """If the side has large nodes, add a column that spreads each one's links by its size."""
     key = _SIDES[side]
     sizes = links.groupBy(key).agg(F.expr(f"(count(*) - 1) DIV {LINKS_PER_SLICE} + 1 AS n_slices"))
-    large, n_large = materialize_counting(sizes.where("n_slices > 1"), "large-nodes", "true")
-    if not n_large:
+    large = materialize(sizes.where("n_slices > 1"), "large-nodes")
+    if large.isEmpty():
         return links
     link = ["post_id", "term_id"]
     return join_lookup(links, large, key, link, "left").selectExpr(

@@ -1,14 +1,20 @@
 """From entries to sitemap documents: order, render, cut into shards and fold."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waymark import defaults
 from waymark.functions import markup
 from waymark.functions.urls import SITEMAP_FILE
 from waymark.operators.entries import SECTIONS, URL_FIELDS
+from waymark.operators.joins import union_all
 from waymark.operators.numbering import number_rows
 
 _ORDER_IN_SECTION = [
@@ -20,6 +26,7 @@ _ORDER_IN_SECTION = [
     "changefreq",
     "priority",
 ]
+_FOLDED = "n_urls long, first_loc string, last_loc string, lastmod date, document string"
 
 
 @dataclass(frozen=True)
@@ -60,57 +67,46 @@ def sitemap_documents(entries: DataFrame, sites: DataFrame, layout: Layout) -> D
     """One `document` per site in `sites` and shard; a site without entries gets an empty one.
 
     `sites` needs `debug` and `mobile_sitemap`, and all its columns are passed on. Added are
-    `shard`, `n_shards`, `file_name`, `n_urls`, `first_loc`, `last_loc` and `lastmod`. Folding
-    happens per shard, so it never holds more than one file's entries, however large the site.
+    `shard`, `n_shards`, `file_name`, `n_urls`, `first_loc`, `last_loc` and `lastmod`.
+
+    Spark's own string aggregates keep over a hundred groups on the heap, which is too many when
+    each is a whole file. So Spark partitions and sorts the elements, and tasks join one shard at a
+    time.
     """
-    size = layout.urls_per_file
+
+    def shard_of(number: str) -> str:
+        return f"CAST(({number} - 1) DIV {layout.urls_per_file} + 1 AS INT)"
+
     ordered = order_entries(entries, *URL_FIELDS, "mobile_sitemap")
-    shard_of = f"CAST(({{}} - 1) DIV {size} + 1 AS INT)".format
     elements = render(ordered).selectExpr(
         "site_id", f"{shard_of('url_no')} AS shard", "url_no", "element", "loc", "lastmod"
     )
     filled = ordered.where("url_no = 1").selectExpr(
         "site_id", f"{shard_of('group_size')} AS n_shards", "mobile_sitemap AS built_mobile"
     )
-    passed_on = ", ".join(name for name in sites.columns if name != "site_id")
     # Each shard's head travels as its element number 0, which saves joining sites to documents.
     # It follows the format that the entries were built for, should the setting have moved since.
+    file_name = f"if(n_shards = 1, '{SITEMAP_FILE}', 'sitemap-' || shard || '.xml') AS file_name"
     heads = (
         sites.join(filled, "site_id", "left")
         .fillna({"n_shards": 1})
         .withColumn("mobile_sitemap", F.expr("coalesce(built_mobile, mobile_sitemap)"))
         .withColumn("element", markup.document_head(layout.generator, layout.stylesheet))
+        .selectExpr("*", "explode(sequence(1, n_shards)) AS shard")
         .selectExpr(
             "site_id",
-            "explode(sequence(1, n_shards)) AS shard",
+            "shard",
             "0L AS url_no",
             "element",
-            f"struct({passed_on}, n_shards) AS site",
+            f"struct({', '.join(sites.columns)}, shard, n_shards, {file_name}) AS file",
         )
     )
+    parts = union_all([elements, heads])
     return (
-        elements.unionByName(heads, allowMissingColumns=True)
-        .groupBy("site_id", "shard")
-        .agg(
-            F.expr("any_value(site, true) AS site"),
-            F.expr("count(loc) AS n_urls"),
-            F.expr("min_by(loc, nullif(url_no, 0)) AS first_loc"),
-            F.expr("max_by(loc, url_no) AS last_loc"),
-            F.expr("max(lastmod) AS lastmod"),
-            F.expr("listagg(element) WITHIN GROUP (ORDER BY url_no) AS text"),
-        )
-        .where("site IS NOT NULL")
-        .selectExpr(
-            "site_id",
-            "site.*",
-            "shard",
-            f"if(site.n_shards = 1, '{SITEMAP_FILE}', 'sitemap-' || shard || '.xml') AS file_name",
-            "n_urls",
-            "first_loc",
-            "last_loc",
-            "lastmod",
-            f"text || '{markup.URLSET_END}' AS document",
-        )
+        parts.repartition("site_id", "shard")
+        .sortWithinPartitions("site_id", "shard", "url_no")
+        .mapInArrow(_fold, StructType([parts.schema["file"], *StructType.fromDDL(_FOLDED)]))
+        .selectExpr("file.*", "* EXCEPT (file)")
     )
 
 
@@ -129,3 +125,40 @@ def index_documents(shards: DataFrame) -> DataFrame:
         .agg(document.alias("document"))
         .withColumn("file_name", F.lit(SITEMAP_FILE))
     )
+
+
+def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join sorted elements into documents. A shard that goes on in the next batch is held back."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        site_ids, shards = rows["site_id"].to_numpy(), rows["shard"].to_numpy()
+        starts = [0, *np.flatnonzero((np.diff(site_ids) != 0) | (np.diff(shards) != 0)) + 1]
+        yield from _documents(rows, starts)
+        held = rows.slice(starts[-1]).to_batches()
+    if held:
+        rows = pa.Table.from_batches(held)
+        yield from _documents(rows, [0, len(rows)])
+
+
+def _documents(rows: pa.Table, bounds: list[int]) -> list[pa.RecordBatch]:
+    """A document for the rows between each two bounds, unless they lack a head and so a site."""
+    if len(bounds) < 2:
+        return []
+    offsets = np.array(bounds, np.int32)
+    heads, lasts = offsets[:-1], offsets[1:] - 1
+
+    def per_shard(column: str) -> pa.ListArray:
+        return pa.ListArray.from_arrays(offsets, rows[column].combine_chunks())
+
+    nothing, end = (pa.scalar(text, rows["element"].type) for text in ("", markup.URLSET_END))
+    bodies = pc.binary_join(per_shard("element"), nothing)
+    documents = {
+        "file": rows["file"].take(heads),
+        "n_urls": pa.array(lasts - heads, pa.int64()),
+        "first_loc": rows["loc"].take(np.minimum(heads + 1, lasts)),
+        "last_loc": rows["loc"].take(lasts),
+        "lastmod": pa.array([pc.max(days.values) for days in per_shard("lastmod")], pa.date32()),
+        "document": pc.binary_join_element_wise(bodies, end, nothing),
+    }
+    return pa.table(documents).filter(documents["file"].is_valid()).to_batches()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.joins import union_all
-from waymark.storage.scratch import materialize, materialize_counting
+from waymark.storage.scratch import materialize
 
 # With 5 hops, one pass covers chains of 6 nodes, two cover 36 and three 216.
 HOPS_PER_PASS = 5
@@ -33,8 +33,8 @@ def follow_links(nodes: DataFrame, combine: Mapping[str, str]) -> DataFrame:
         "*", "if(next_id IS NULL, 'root', NULL) AS ending", "id AS low_id"
     )
     shared = [f"{name} AS ahead_{name}" for name in ["next_id", "ending", "low_id", *combine]]
-    finished, n_open = [], None
-    while n_open != 0:
+    finished = []
+    while True:
         ahead = union_all([*finished, walks]).selectExpr(
             "site_id", "id AS hop_id", "true AS is_open", *shared
         )
@@ -42,8 +42,9 @@ def follow_links(nodes: DataFrame, combine: Mapping[str, str]) -> DataFrame:
         walks = walks.where("ending IS NULL")
         for _ in range(HOPS_PER_PASS):
             walks = _hop(walks, ahead, combine)
-        walks, n_open = materialize_counting(walks, "walks", "ending IS NULL")
-    return union_all([*finished, walks]).drop("next_id")
+        walks = materialize(walks, "walks")
+        if walks.where("ending IS NULL").isEmpty():
+            return union_all([*finished, walks]).drop("next_id")
 
 
 def _hop(walks: DataFrame, ahead: DataFrame, combine: Mapping[str, str]) -> DataFrame:
@@ -104,6 +105,6 @@ def reachable(links: DataFrame) -> DataFrame:
             .agg(F.expr("min(steps) AS steps"))
         )
         reach *= 2
-        pairs, n_farthest = materialize_counting(shortest, "reachable", f"steps = {reach}")
-        if not n_farthest:
+        pairs = materialize(shortest, "reachable")
+        if pairs.where(f"steps = {reach}").isEmpty():
             return pairs.drop("steps")

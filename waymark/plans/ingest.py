@@ -35,18 +35,20 @@ def load_content(spark: SparkSession, source: str, output: str | None = None) ->
         mentioned.join(sites, "site_id", "left_anti").selectExpr("*", "true AS unknown"), "sites"
     )
 
-    writes, labels = {}, {}
+    landed = {name: Table(spark, f"{output}/{name}") for name in inputs}
+    quarantine = {name: Table(spark, f"{output}/quarantine/{name}") for name in inputs}
+    writes = {}
     for name, rows in inputs.items():
-        landed = Table(spark, f"{output}/{name}")
-        quarantine = Table(spark, f"{output}/quarantine/{name}")
-        writes[landed], writes[quarantine] = _sort_out(name, rows, unknown)
-        labels[landed], labels[quarantine] = (f"'{name}'", "'loaded'"), (f"'{name}'", "reason")
+        writes[landed[name]], writes[quarantine[name]] = _sort_out(name, rows, unknown)
     written = replace_all(writes)
+
+    outcomes = (
+        written[table].selectExpr(f"'{name}' AS table_name", f"{outcome} AS outcome", "site_id")
+        for name in inputs
+        for table, outcome in ((landed[name], "'loaded'"), (quarantine[name], "reason"))
+    )
     return (
-        union_all(
-            rows.selectExpr(*labels[table], "site_id").toDF("table_name", "outcome", "site_id")
-            for table, rows in written.items()
-        )
+        union_all(outcomes)
         .groupBy("table_name", "outcome")
         .agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT site_id) AS n_sites"))
     )

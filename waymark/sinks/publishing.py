@@ -19,7 +19,7 @@ from waymark.functions.urls import GZIPPED_SITEMAP_FILE, SITEMAP_FILE
 from waymark.operators.documents import Layout, index_documents, sitemap_documents
 from waymark.operators.joins import join_lookup
 from waymark.storage.files import FileStore
-from waymark.storage.scratch import materialize, materialize_counting
+from waymark.storage.scratch import materialize
 
 GZIP_LEVEL = 9
 EMPTY_DOCUMENT = (markup.XML_DECLARATION + markup.URLSET_START + markup.URLSET_END).encode()
@@ -78,9 +78,8 @@ def write_sitemaps(
     `sitemap_documents` but with `n_bytes` in place of the document.
     """
     documents = sitemap_documents(entries, sites, layout)
-    shards, n_split = materialize_counting(_write(documents, store), "shards", "n_shards > 1")
-    if n_split:
-        _write(index_documents(shards), store).write.format("noop").mode("append").save()
+    shards = materialize(_write(documents, store), "shards")
+    _write(index_documents(shards), store).write.format("noop").mode("append").save()
     return shards
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from waymark.operators.joins import join_sites, union_all
 from waymark.sources.content import CONTENT_TABLES, SPREAD_COLUMN, Content
 from waymark.sources.schemas import COLUMNS
-from waymark.storage.scratch import materialize, materialize_counting
+from waymark.storage.scratch import materialize
 
 _SLICES = (
     "site_id long, dsn string, slice int, reads map<string,string>, stamp string, error string"
@@ -71,14 +71,14 @@ def copy_sites(catalog: DataFrame, databases: Databases) -> tuple[Content, DataF
     copied, reports = [], []
     for attempts_left in reversed(range(databases.attempts)):
         rows, report = _attempt(pending, databases)
-        report, n_unstable = materialize_counting(report, "report", "status = 'unstable'")
         good = report.where("status = 'copied'").select("site_id")
         copied.append(join_sites(rows, good, "slice", how="left_semi"))
-        if not (n_unstable and attempts_left):
+        unstable = report.where("status = 'unstable'")
+        if not attempts_left or unstable.isEmpty():
             reports.append(report)
             break
         reports.append(report.where("status <> 'unstable'"))
-        pending = pending.join(report.where("status = 'unstable'"), "site_id", "left_semi")
+        pending = pending.join(unstable, "site_id", "left_semi")
     return Content(partial(_typed, union_all(copied))), union_all(reports)
 
 
@@ -102,7 +102,7 @@ def _attempt(sites: DataFrame, databases: Databases) -> tuple[DataFrame, DataFra
             F.expr("min(error) AS error"),
         )
     )
-    return rows, report
+    return rows, materialize(report, "report")
 
 
 def _typed(rows: DataFrame, table: str) -> DataFrame:

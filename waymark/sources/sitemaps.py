@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from waymark.operators.joins import join_lookup, join_sites
 from waymark.session import conf_unless_set
-from waymark.storage.scratch import materialize, materialize_counting
+from waymark.storage.scratch import materialize
 
 FIELDS = ("loc", "lastmod", "changefreq", "priority")
 
@@ -121,8 +121,8 @@ def parse_last_snapshots(sitemap_files: DataFrame) -> ParsedSitemaps:
     """
     newest = parse_bodies(_of_latest_day(sitemap_files, sitemap_files, "file_id"))
     sites = newest.files.groupBy("site_id").agg(F.expr("bool_and(problem IS NOT NULL) AS unsound"))
-    sites, n_unsound = materialize_counting(sites.where("unsound"), "sites", "unsound")
-    if not n_unsound:
+    sites = materialize(sites.where("unsound"), "sites")
+    if sites.isEmpty():
         return newest
     older = parse_bodies(join_sites(sitemap_files, sites, "file_id", how="left_semi"))
     fallback = _of_latest_day(older.rows, older.snapshots, "url_no")
