@@ -29,7 +29,8 @@ def overlapping_pairs(links: DataFrame, min_overlap: float, min_posts: int) -> D
         links.selectExpr("site_id", "struct(taxonomy, term_id) AS listing", "post_id"), "members"
     )
     twins = _with_representative(members, min_posts)
-    searched = members.join(twins.where("listing = representative"), _LISTING, "left_semi")
+    representatives = twins.where("listing = representative").select(_LISTING)
+    searched = join_lookup(members, representatives, _LISTING, ["post_id"], "left_semi")
     similar = _similar(materialize(searched, "members"), min_overlap)
     identical = twins.where("listing <> representative").selectExpr(
         "site_id",
@@ -101,7 +102,7 @@ def _similar(members: DataFrame, min_overlap: float) -> DataFrame:
     of_small = members.withColumnRenamed("listing", "small")
     of_large = members.withColumnRenamed("listing", "large")
     return (
-        of_small.join(candidates, ["site_id", "small"])
+        join_lookup(of_small, candidates, ["site_id", "small"], ["post_id"])
         .join(of_large, ["site_id", "large", "post_id"], "left_semi")
         .groupBy(*_PAIR, "small_size", "large_size")
         .agg(F.expr("count(*) AS n_shared"))
