@@ -4,7 +4,7 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
@@ -43,6 +43,15 @@ class FileStore:
         with self._location[0].open_input_stream(path, compression=None) as stream:
             return stream.read()
 
+    def create(self, folder: str, name: str) -> NativeFile:
+        """A stream into a new file. Readers must not learn its name before it is closed."""
+        self._location[0].create_dir(self._path(folder))
+        return self._location[0].open_output_stream(self._path(folder, name), compression=None)
+
+    def open(self, folder: str, name: str) -> NativeFile:
+        """A file that can be read at any offset."""
+        return self._location[0].open_input_file(self._path(folder, name))
+
     def has(self, folder: str, name: str) -> bool:
         """Whether the file exists."""
         return self._location[0].get_file_info(self._path(folder, name)).is_file
