@@ -53,3 +53,19 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of `range(start, start + length)` for each pair, one range after another."""
     ends = np.cumsum(lengths, dtype=np.int64)
     return np.arange(lengths.sum()) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and the offsets at which the texts start and end."""
+    sizes = pc.binary_length(texts).to_numpy()
+    joined = b"".join(texts.cast(pa.large_binary()).to_pylist())
+    return np.frombuffer(joined, np.uint8), np.append(0, np.cumsum(sizes, dtype=np.int64))
+
+
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs between ASCII white space of all texts in a row, and the text that each is from."""
+    parts = pc.ascii_split_whitespace(texts)
+    words = parts.flatten()
+    is_word = pc.greater(pc.binary_length(words), 0)
+    owners = pc.list_parent_indices(parts).filter(is_word)
+    return words.filter(is_word).dictionary_encode(), owners.to_numpy()

@@ -4,19 +4,34 @@ The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quali
 (page_id, url, html) and `embeddings` (vec_id, embedding), each in `TABLE.parquet`.
 """
 
+import os
 from datetime import datetime, time, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.defaults import AS_OF
-from waymark.llm import domains, licenses, mixing, sharding, warc
+from waymark.llm import (
+    domains,
+    licenses,
+    mixing,
+    packing,
+    pseudo_likelihood,
+    quality,
+    search,
+    sharding,
+    simhash,
+    tokens,
+    warc,
+)
 from waymark.llm.license_templates import FAMILY_NAMES
 from waymark.llm.rows import document_key
-from waymark.storage.scratch import output_folder
+from waymark.storage.scratch import materialize, output_folder
 
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 CAPTURED_AT = datetime.combine(AS_OF, time(), timezone.utc)
+TOKENIZER_NAME = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +123,60 @@ def archive_pages(
         "record_type",
         "refers_to",
     )
+
+
+def search_embeddings(
+    spark: SparkSession, source: str, k: int = 5, query_every: int = 50
+) -> DataFrame:
+    """Find the k highest inner products, among all vectors, for each id that `query_every` divides."""
+    vectors = materialize(search.quantise(corpus_table(spark, source, "embeddings")), "quantised")
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    return search.top_k(search.build_index(vectors), queries, k)
+
+
+def score_fluency(spark: SparkSession, source: str, epochs: int = 1) -> DataFrame:
+    """Train a masked language model on all documents, and score each by its pseudo-likelihood."""
+    docs = corpus_table(spark, source, "documents")
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.fit_masked_model(docs, epochs))
+
+
+def judge_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Measure every document, and reject the short, the repetitive and the outliers."""
+    return quality.judge_quality(corpus_table(spark, source, "documents")).select(
+        "document.doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def group_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document its SimHash and the smallest id among its near duplicates."""
+    return simhash.find_near_duplicates(corpus_table(spark, source, "documents")).selectExpr(
+        "document.doc_id",
+        "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
+        "leader.doc_id AS component_id",
+        "group_size",
+    )
+
+
+def pack_documents(
+    spark: SparkSession, source: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, and say where each piece lies."""
+    return packing_layout(corpus_table(spark, source, "documents"), tokenizer_file)
+
+
+def packing_layout(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The packed pieces of `docs`, with a checksum in place of their ids.
+
+    The tokenizer is by default `TOKENIZER_NAME` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    pieces = packing.cut_pieces(tokens.tokenize(docs, tokenizer_file, END_OF_DOCUMENT))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
