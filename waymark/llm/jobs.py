@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from waymark.defaults import AS_OF
 from waymark.llm import (
     domains,
+    extraction,
     licenses,
     mixing,
     packing,
@@ -26,6 +27,7 @@ from waymark.llm import (
 )
 from waymark.llm.license_templates import FAMILY_NAMES
 from waymark.llm.rows import document_key
+from waymark.llm.starter_pages import starter_pages
 from waymark.storage.scratch import materialize, output_folder
 
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
@@ -94,6 +96,21 @@ def language_classifier(docs: DataFrame, labels: DataFrame) -> domains.DomainCla
     return domains.fit_classifier(docs, examples, list(LANGUAGE_TARGETS))
 
 
+def extract_pages(spark: SparkSession, source: str, labelled_pages: str | None = None) -> DataFrame:
+    """Extract every page's article, without menus, adverts, notices, forms and comments.
+
+    The model is trained on the Parquet table `labelled_pages` (html, main_text) or, without one, on
+    the starter pages.
+    """
+    if labelled_pages:
+        extractor = extraction.fit_extractor(spark.read.parquet(labelled_pages))
+    else:
+        extractor = extraction.Extractor.fit(starter_pages())
+    return extraction.extract_main_text(corpus_table(spark, source, "pages"), extractor).selectExpr(
+        "page_id", "url", "text", "CAST(length(text) AS BIGINT) AS n_chars", "confidence"
+    )
+
+
 def shard_documents(spark: SparkSession, source: str, n_shards: int = 8) -> DataFrame:
     """Give every document its shard and slot, and the shard it would have with one shard more."""
     sizes = corpus_table(spark, source, "documents").selectExpr(
