@@ -49,6 +49,15 @@ def odd_export(tmp_path_factory):
     return write_odd_network(tmp_path_factory.mktemp("odd-network"), seed=7)
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explained(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

@@ -1,8 +1,10 @@
 """Helpers for building small exports and comparing results."""
 
+import gzip
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from xml.etree import ElementTree
 
 import duckdb
 import pyarrow as pa
@@ -98,6 +100,13 @@ def files_in(folder) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in files}
 
 
+def advertised(output, folder: str) -> list[str]:
+    """The URLs in all sitemap files of a published folder, as read from the gzipped ones."""
+    files = sorted(Path(output, "www", folder).glob("*.xml.gz"))
+    trees = (ElementTree.fromstring(gzip.decompress(file.read_bytes())) for file in files)
+    return [loc.text for tree in trees for loc in tree.iterfind("{*}url/{*}loc")]
+
+
 def site(site_id: int, **settings) -> dict:
     home = f"https://s{site_id}.example"
     return {"site_id": site_id, "home": home, "subdomain_install": True} | settings
@@ -133,6 +142,12 @@ def save(event_id: int, site_id: int, seconds: float, **columns) -> dict:
     } | columns
 
 
+def form(save_id: int, site_id: int, seconds: float, **columns) -> dict:
+    """An accepted settings form, `seconds` into June 2024."""
+    accepted = {"can_manage": True, "token_ok": True}
+    return {"save_id": save_id, "site_id": site_id, "ts": at(seconds)} | accepted | columns
+
+
 def at(seconds: float) -> datetime:
     return JUNE + timedelta(seconds=seconds)
 

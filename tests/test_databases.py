@@ -2,15 +2,30 @@
 
 import json
 import sqlite3
+import zlib
 from contextlib import closing
 from datetime import date
 
+import pytest
+
 from tests.support import assert_same_rows, post, read_export, site, write_export
 from waymark.plans.ingest import snapshot_live_databases
 from waymark.sources.content import CONTENT_TABLES
 from waymark.sources.databases import Databases
 from waymark.sources.export import read_table
 from waymark.sources.schemas import COLUMNS
+from waymark.storage.tables import Table
+
+
+def sqlite(before_each_transaction=lambda dsn, database: None, **options) -> Databases:
+    def connect(dsn):
+        database = sqlite3.connect(dsn, timeout=60)
+        database.create_function("crc32", 1, lambda text: zlib.crc32(text.encode()))
+        with database:
+            before_each_transaction(dsn, database)
+        return database
+
+    return Databases(connect, begin="BEGIN", **options)
 
 
 def host_sites(folder, tables: dict[str, list[dict]]) -> str:
@@ -40,9 +55,8 @@ def host_sites(folder, tables: dict[str, list[dict]]) -> str:
 def test_every_row_arrives_unchanged(spark, odd_export, tmp_path, output):
     tables = read_export(odd_export)
     source = host_sites(tmp_path, tables)
-    databases = Databases(sqlite3.connect, begin="BEGIN", rows_per_slice=100)
 
-    report = snapshot_live_databases(spark, source, databases, output).collect()
+    report = snapshot_live_databases(spark, source, sqlite(rows_per_slice=100), output).collect()
 
     slices = {row.site_id: row.n_slices for row in report if row.status == "copied"}
     assert len(slices) == len(tables["sites"])
@@ -52,29 +66,62 @@ def test_every_row_arrives_unchanged(spark, odd_export, tmp_path, output):
         assert_same_rows(read_table(spark, output, table), hosted)
 
 
-def test_sites_that_move_or_fail_keep_their_last_snapshot(spark, tmp_path, output):
-    sites = [site(n) for n in (1, 2, 3)]
-    source = host_sites(
-        tmp_path, {"sites": sites, "posts": [post(s, n) for s in (1, 2, 3) for n in range(9)]}
-    )
-    snapshot_live_databases(spark, source, Databases(sqlite3.connect, begin="BEGIN"), output)
+def test_a_site_edited_all_the_time_is_copied_as_of_one_instant(spark, tmp_path, output):
+    tables = {
+        "sites": [site(1), site(2)],
+        "postmeta": [{"site_id": 1, "post_id": n, "meta_value": ""} for n in range(9)],
+        "extra_entries": [{"site_id": n, "loc": str(loc)} for n in (1, 2) for loc in range(9)],
+    }
 
-    def connect(dsn):
-        """Site 1 gains a post on every connection, site 2 only at first, and site 3 is down."""
+    def edit(dsn, database):
+        if dsn.endswith("1.db"):
+            database.execute("UPDATE postmeta SET meta_value = meta_value || 'x'")
+            database.execute("UPDATE sites SET exclude_pages = (SELECT meta_value FROM postmeta)")
+
+    busy = sqlite(edit, rows_per_slice=5, attempts=2)
+    report = snapshot_live_databases(spark, host_sites(tmp_path, tables), busy, output)
+
+    assert_same_rows(report.drop("error"), [(1, "copied", 1, 19), (2, "copied", 3, 10)])
+    (version,) = read_table(spark, output, "sites").select("exclude_pages").dropna().first()
+    assert_same_rows(read_table(spark, output, "postmeta").select("meta_value"), [(version,)] * 9)
+
+
+def test_an_unreadable_site_keeps_its_last_snapshot(spark, tmp_path, output):
+    tables = {"sites": [site(n) for n in (1, 2, 3)], "posts": [post(n, 1) for n in (1, 2, 3)]}
+    source = host_sites(tmp_path, tables)
+    snapshot_live_databases(spark, source, sqlite(), output)
+
+    def spoil(dsn, database):
+        database.execute("UPDATE posts SET post_name = 'new', post_date = '0000-00-00 00:00:00'")
+        if dsn.endswith("2.db"):
+            database.execute("UPDATE sites SET blog_public = 'never'")
         if dsn.endswith("3.db"):
             raise sqlite3.OperationalError("connection refused")
-        limit = 11 if dsn.endswith("2.db") else 1000
-        database = sqlite3.connect(dsn, timeout=60)
-        with database:
-            database.execute(
-                f"INSERT INTO posts (post_id) SELECT count(*) FROM posts HAVING count(*) < {limit}"
-            )
-        return database
 
-    busy = Databases(connect, begin="BEGIN", rows_per_slice=5, attempts=2)
-    report = snapshot_live_databases(spark, source, busy, output).orderBy("site_id").collect()
+    report = sorted(snapshot_live_databases(spark, source, sqlite(spoil, attempts=1), output).collect())
+
+    assert [row.status for row in report] == ["copied", "unreadable", "unreadable"]
+    assert "sites.blog_public" in report[1].error and "connection refused" in report[2].error
+    assert_same_rows(
+        read_table(spark, output, "posts").selectExpr("site_id", "post_name", "post_date IS NULL"),
+        [(1, "new", True), (2, "p1", False), (3, "p1", False)],
+    )
+
+
+def test_a_stopped_snapshot_exposes_none_of_its_tables(spark, tmp_path, output, monkeypatch):
+    source = host_sites(tmp_path, {"sites": [site(1)], "posts": [post(1, 1)]})
+    snapshot_live_databases(spark, source, sqlite(), output)
+
+    def replace_all_but_terms(table, rows):
+        if table.path.endswith("terms"):
+            raise RuntimeError("lost the machine")
+        return replace(table, rows)
+
+    replace = Table.replace
+    monkeypatch.setattr(Table, "replace", replace_all_but_terms)
+    renamed = sqlite(lambda _, database: database.execute("UPDATE posts SET post_name = 'new'"))
+    with pytest.raises(RuntimeError, match="lost the"):
+        snapshot_live_databases(spark, source, renamed, output)
 
-    assert [row.status for row in report] == ["unstable", "copied", "unreadable"]
-    assert "connection refused" in report[2].error
-    sizes = read_table(spark, output, "posts").groupBy("site_id").count()
-    assert dict(sizes.collect()) == {1: 9, 2: 11, 3: 9}
+    assert Table(spark, f"{output}/posts").read().first().post_name == "new"
+    assert read_table(spark, output, "posts").first().post_name == "p1"

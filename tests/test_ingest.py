@@ -5,8 +5,8 @@ import pytest
 from tests.support import (
     add_file,
     assert_same_rows,
-    at,
     defined,
+    form,
     post,
     read_export,
     site,
@@ -14,23 +14,18 @@ from tests.support import (
 )
 from waymark.plans import ingest
 from waymark.plans.sections import archive_entries, post_entries
-from waymark.sources.export import SchemaError
+from waymark.sources.export import SchemaError, read_table
 from waymark.storage.tables import Table
 
 
-def form(save_id, site_id, seconds, **columns):
-    accepted = {"can_manage": True, "token_ok": True}
-    return {"save_id": save_id, "site_id": site_id, "ts": at(seconds)} | accepted | columns
-
-
 def test_landed_tables_are_whole_and_usable_as_a_source(spark, odd_export, output):
     for _ in range(2):
-        counts = ingest.load_content(spark, odd_export, output)
+        counts = ingest.load_content(spark, odd_export, output, site_buckets=3)
     assert_same_rows(counts, defined(odd_export, "load_content"))
 
     quarantined = Table(spark, f"{output}/quarantine/postmeta").read()
     assert {row.reason for row in quarantined.collect()} == {"unknown_site", "incomplete"}
-    everything = Table(spark, f"{output}/postmeta").read().union(quarantined.drop("reason"))
+    everything = read_table(spark, output, "postmeta").union(quarantined.drop("reason"))
     assert_same_rows(everything, read_export(odd_export)["postmeta"])
     assert_same_rows(post_entries(spark, output), defined(odd_export, "post_entries"))
 

@@ -180,10 +180,13 @@ def test_segments(spark, medium_export, output):
 
 
 @pytest.mark.parametrize(("sizes", "n_segments"), [([], 0), ([1, 1], 1), ([1, 1, 2, 3], 3)])
-def test_fewer_kinds_of_site_than_segments(spark, tmp_path, sizes, n_segments):
+def test_fewer_kinds_of_site_than_segments(spark, tmp_path, output, sizes, n_segments):
     posts = [post(site_id, n) for site_id, size in enumerate(sizes) for n in range(size)]
     source = write_export(tmp_path, sites=[*map(site, range(5))], posts=posts)
-    rows = segment_sites(spark, source).collect()
+    rows = segment_sites(spark, source, output=output).collect()
+    if sizes:
+        centres = load_model(spark, f"{output}/site_segments").stages[-1].clusterCenters()
+        assert len(centres) == n_segments
     assert len(rows) == len(sizes)
     assert len({row.segment for row in rows}) == n_segments
     assert len({(row.n_items, row.segment) for row in rows}) == n_segments

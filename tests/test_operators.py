@@ -13,7 +13,8 @@ from waymark.operators.joins import join_lookup
 from waymark.operators.numbering import number_rows
 from waymark.operators.overlap import overlapping_pairs
 from waymark.operators.timeline import latest_before, next_event
-from waymark.operators.walks import cycles, follow_links, reachable
+from waymark.operators.walks import cycle_members, cycles, follow_links, reachable
+from waymark.storage.scratch import materialize
 
 LINKS = "site_id long, id long, next_id long"
 TERM_POSTS = "site_id long, taxonomy string, term_id long, post_id long"
@@ -129,7 +130,7 @@ def test_walks_of_any_length_and_shape(spark, dice):
     rows = [(site_id, *link) for site_id, links in enumerate(sites) for link in links.items()]
     expected = {(site_id, n): walk_by_loop(sites[site_id], n) for site_id, n, _ in rows}
 
-    nodes = spark.createDataFrame(rows, LINKS)
+    nodes = materialize(spark.createDataFrame(rows, LINKS), "nodes")
     walks = follow_links(nodes.selectExpr("*", "array(id) AS met"), {"met": "met || ahead_met"})
     met = "if(ending = 'cycle', array_distinct(met), met) AS met"
     assert_same_rows(
@@ -144,6 +145,14 @@ def test_walks_of_any_length_and_shape(spark, dice):
             if cycle
         ],
     )
+    assert_same_rows(
+        cycle_members(nodes),
+        [
+            (site_id, n, min(cycle), len(cycle), len(cycle) - 1 - cycle.index(min(cycle)))
+            for (site_id, n), (_, _, cycle) in expected.items()
+            if cycle and cycle[0] == n
+        ],
+    )
 
 
 def test_reachability_with_several_links_per_node(spark, dice):

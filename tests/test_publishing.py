@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import (
     add_file,
+    advertised,
     assert_same_rows,
     at,
     defined,
@@ -15,12 +16,15 @@ from tests.support import (
     site,
     write_export,
 )
+from waymark import defaults
 from waymark.extensions.bundled import BUNDLED
 from waymark.operators.documents import Layout
 from waymark.plans import publish
 from waymark.plans.build import build_sitemap
 from waymark.plans.rebuilds import rebuild_changed_sites
+from waymark.sinks.publication import Publication
 from waymark.sources.published import VerificationError, read_published
+from waymark.storage.files import FileStore
 from waymark.storage.tables import Table
 
 SMALL_FILES = Layout(urls_per_file=2)
@@ -66,7 +70,13 @@ def test_files_index_and_twins(spark, source, output, tmp_path):
         [(1, "published", 5), (2, "published", 2), (3, "published", 0), (4, "bad_home", None)]
         + [(5, "shared_folder", None), (6, "shared_folder", None)],
     )
-    assert_same_rows(Table(spark, f"{output}/manifest").read(), manifest)
+    written = Table(spark, f"{output}/manifest").read()
+    assert_same_rows(written.select(manifest.columns), manifest)
+    assert dict(written.select("site_id", "reason").dropna().collect()) == {
+        4: "unsafe_segment",
+        5: "folder_of_2_sites",
+        6: "folder_of_2_sites",
+    }
     assert [path.name for path in tmp_path.iterdir()] == ["output"]
 
 
@@ -78,25 +88,24 @@ def test_documents_do_not_depend_on_how_rows_are_batched(spark, odd_export, rows
     assert_same_rows(found, defined(odd_export, "verify_published_sitemaps"))
 
 
-def test_a_rerun_after_a_stop_gives_the_same_files(spark, source, output):
-    publish.publish_sitemaps(spark, source, output=output, layout=SMALL_FILES)
-    complete = files_in(f"{output}/www")
-
-    # Made up: the state that a run leaves if it is killed while writing.
-    folder = Path(output, "www/s1.example")
-    (folder / ".sitemap-2.xml.0.draft").write_text("<urlset><ur")
-    (folder / "sitemap-3.xml").write_text("<urlset/>")
-
-    publish.publish_sitemaps(spark, source, output=output, layout=SMALL_FILES)
-    assert files_in(f"{output}/www") == complete
-
+def test_a_stop_shows_no_index_or_draft_and_a_rerun_completes_the_files(spark, source, tmp_path):
+    whole, stopped = (str(tmp_path / name) for name in ("whole", "stopped"))
+    publish.publish_sitemaps(spark, source, output=whole, layout=SMALL_FILES)
+    complete = files_in(f"{whole}/www")
 
-def test_no_index_appears_before_its_shards(spark, source, output):
-    Path(output, "www/s1.example/sitemap-2.xml/in-the-way").mkdir(parents=True)
+    in_the_way = Path(stopped, "www/s1.example/sitemap-2.xml")
+    in_the_way.mkdir(parents=True)
     with pytest.raises(Exception, match="sitemap-2.xml"):
-        publish.publish_sitemaps(spark, source, output=output, layout=SMALL_FILES)
-    assert not Path(output, "www/s1.example/sitemap.xml").exists()
-    assert not Table(spark, f"{output}/manifest").exists()
+        publish.publish_sitemaps(spark, source, output=stopped, layout=SMALL_FILES)
+    assert files_in(f"{stopped}/www.drafts")
+    assert files_in(f"{stopped}/www").keys() <= complete.keys() - {"s1.example/sitemap.xml"}
+    assert not Table(spark, f"{stopped}/manifest").exists()
+
+    in_the_way.rmdir()
+    in_the_way.with_name("sitemap-3.xml").write_text("<urlset/>")
+    publish.publish_sitemaps(spark, source, output=stopped, layout=SMALL_FILES)
+    assert files_in(f"{stopped}/www") == complete
+    assert not files_in(f"{stopped}/www.drafts")
 
 
 def test_shards_of_a_larger_build_stop_advertising(spark, source, output):
@@ -116,7 +125,7 @@ def test_shards_of_a_larger_build_stop_advertising(spark, source, output):
 
 def test_verification_notices_damage(spark, source, output):
     manifest = publish.publish_sitemaps(spark, source, output=output, layout=SMALL_FILES)
-    store = publish.document_root(spark, output)
+    store = Publication(spark, output).root
     found = read_published(manifest, store).where("site_id = 1").orderBy("url_no")
     assert [(row.url_no, row.loc) for row in found.collect()] == list(
         enumerate((f"https://s1.example/{path}" for path in ("", "p1/", "p2/", "p3/", "p4/")), 1)
@@ -135,7 +144,7 @@ def test_verification_notices_damage(spark, source, output):
         with pytest.raises(VerificationError, match=complaint):
             read_published(manifest, store)
     with pytest.raises(VerificationError, match="missing"):
-        read_published(manifest, publish.document_root(spark, f"{output}/elsewhere"))
+        read_published(manifest, FileStore.at(spark, f"{output}/elsewhere"))
 
 
 def test_robots_lines_publish_only_what_is_missing(spark, source, output):
@@ -185,7 +194,7 @@ def test_a_nightly_rebuild_is_published_from_its_table(spark, tmp_path, output):
 
     manifest = publish.write_sitemaps(spark, source, output=output)
 
-    found = read_published(manifest, publish.document_root(spark, output))
+    found = read_published(manifest, Publication(spark, output).root)
     assert found.where("site_id = 1 AND priority IS NOT NULL").count() == 5
     assert_same_rows(
         found.where("site_id = 2").select("loc", "priority"),
@@ -203,18 +212,75 @@ def test_a_partial_publication_keeps_the_manifests_true(spark, tmp_path, output)
     rebuild_changed_sites(spark, source, output=output, publish=True)
 
     manifest = Table(spark, f"{output}/manifest").read()
-    found = read_published(manifest, publish.document_root(spark, output))
+    found = read_published(manifest, Publication(spark, output).root)
     assert dict(found.groupBy("site_id").count().collect()) == {1: 5, 2: 6}
     files = Table(spark, f"{output}/file_manifest").read()
     assert_same_rows(files.select("site_id", "n_urls"), [(1, 2), (1, 2), (1, 1), (2, 6)])
 
 
-def test_one_hostile_address_cannot_stop_the_others(spark, tmp_path, output):
-    paths = ["", "/sitemap.xml", "/sitemap-1.xml.gz/a", "/" + "é" * 128, "/a\0b", "/sitemap.xmls"]
-    sites = [site(n, home=f"https://net.example{path}") for n, path in enumerate(paths)]
-    source = write_export(tmp_path / "source", sites=sites)
-    manifest = publish.publish_sitemaps(spark, source, output=output).orderBy("site_id").collect()
-    assert [row.status for row in manifest] == ["published", *["bad_home"] * 4, "published"]
+def test_only_real_collisions_and_unstorable_names_are_refused(spark, tmp_path, output):
+    reasons = {
+        "net.example": None,
+        "net.example/sitemap.xml": "file_of_another_site",
+        "net.example/sitemap.xml/sitemap.xml": "file_of_another_site",
+        "net.example/sitemap-12.xml.gz/a": "file_of_another_site",
+        "net.example/" + "é" * 128: "unstorable_segment",
+        "net.example/a\0b": "unstorable_segment",
+        "net.example/" + "x" * 255: None,
+        "net.example/sitemap.xml.d": None,
+        "net.example/sitemap-0.xml": None,
+        "net.example/.sitemap.xml": None,
+        "alone.example/sitemap.xml": None,
+        "twice.example": "folder_of_2_sites",
+        "TWICE.example": "folder_of_2_sites",
+        "twice.example/sitemap.xml": None,
+    }
+    sites = [site(n, home=f"https://{address}") for n, address in enumerate(reasons)]
+    publish.publish_sitemaps(spark, write_export(tmp_path / "source", sites=sites), output=output)
+
+    manifest = Publication(spark, output).manifest().orderBy("site_id").collect()
+    assert [row.reason for row in manifest] == list(reasons.values())
+    assert [row.status for row in manifest[:7]] == ["published", *["bad_home"] * 5, "published"]
+    assert len(files_in(f"{output}/www")) == 2 * list(reasons.values()).count(None)
+
+
+def test_sites_that_leave_move_or_are_refused_advertise_nothing(spark, tmp_path, output):
+    def publish_as(name, sites):
+        source = write_export(tmp_path / name, sites=sites, posts=[post(n, 1) for n in range(1, 6)])
+        publish.publish_sitemaps(spark, source, output=output, layout=SMALL_FILES)
+
+    publish_as("before", [site(1), site(2), site(3), site(4)])
+    moved, clashing = site(2, home="https://s4.example"), site(5, home="https://s3.example")
+    publish_as("after", [moved, site(3), clashing])
+
+    assert [len(advertised(output, f"s{n}.example")) for n in (1, 2, 3, 4)] == [0, 0, 0, 5]
+    assert b"<loc>" not in b"".join(files_in(f"{output}/www/s1.example").values())
+
+
+def test_an_invalid_document_replaces_no_file(spark, tmp_path, output, monkeypatch):
+    source = write_export(tmp_path / "source", sites=[site(1), site(2), site(3)])
+    publish.publish_sitemaps(spark, source, output=output)
+    good = files_in(f"{output}/www")
+
+    # Made up: a control character, and a URL that makes its file too large.
+    locs = [(1, "a\x01"), (2, "a"), (2, "b"), (2, "c" * 2000), (3, "fine")]
+    add_file(source, "extra_entries", [{"site_id": n, "loc": loc} for n, loc in locs])
+    monkeypatch.setattr(defaults, "BYTES_PER_FILE", 2000)
+    publish.publish_sitemaps(spark, source, output=output, layout=SMALL_FILES)
+
+    files = files_in(f"{output}/www")
+    assert {name for name in good if files[name] != good[name]} == {
+        "s3.example/sitemap.xml",
+        "s3.example/sitemap.xml.gz",
+    }
+    assert_same_rows(
+        Publication(spark, output).manifest().select("site_id", "status", "reason"),
+        [
+            (1, "invalid", "forbidden_character in sitemap.xml"),
+            (2, "invalid", "file_too_large in sitemap-2.xml"),
+            (3, "published", None),
+        ],
+    )
 
 
 def test_a_file_cannot_hold_more_urls_than_the_protocol_allows():

@@ -55,6 +55,18 @@ def test_many_upserts_are_folded_and_nothing_is_removed(table, rows, monkeypatch
     assert all(path.exists() for path in superseded)
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_DELTAS", 2)
+    table.replace(spark.range(5000).selectExpr("id AS k", "md5(STRING(id)) AS v"))
+    for step in range(3):
+        table.upsert(rows((0, str(step))), clear=rows((step + 1, None)))
+
+    assert table.live_versions() == ["00000001-full", "00000006-merged"]
+    assert_same_rows(table.read().where("k < 4"), [(0, "2")])
+    assert table.read().count() == 4997
+    assert len(table.superseded()) == 4
+
+
 def test_a_missing_table(table):
     assert not table.exists()
     assert table.read(if_absent={"k": "long"}).collect() == []

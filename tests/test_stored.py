@@ -2,13 +2,22 @@
 
 import gzip
 from collections import defaultdict
+from datetime import date
 from itertools import groupby
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.stored_by_hand import latest_lastmod, snapshots, sound_files, typed
-from tests.support import assert_same_rows, defined, files_in, read_export, records
+from tests.support import (
+    assert_same_rows,
+    defined,
+    files_in,
+    read_export,
+    records,
+    site,
+    write_export,
+)
 from waymark.defaults import AS_OF
 from waymark.plans import stored
 from waymark.sources.sitemaps import UnsoundFile, parse_folder, read_elements
@@ -62,6 +71,17 @@ def test_any_folder_of_sitemaps_can_be_read(spark, tmp_path):
     assert sorted((row.problem or "")[:8] for row in parsed.files.collect()) == ["", "bad_gzip"]
 
 
+def test_a_file_too_long_to_hold_is_still_judged_whole(spark, tmp_path):
+    urls = "".join(f"<url><loc>{n}</loc></url>" for n in range(1, 60_001))
+    (tmp_path / "whole.xml").write_text(f"<urlset>{urls}</urlset>")
+    # Made up: a file that was cut off.
+    (tmp_path / "cut.xml").write_text(f"<urlset>{urls}</urls")
+
+    found = parse_folder(spark, str(tmp_path)).urls.where("loc = STRING(url_no)")
+
+    assert found.groupBy("name").count().collect() == [("whole.xml", 60_000)]
+
+
 def test_a_sitemap_cannot_read_local_files(tmp_path):
     # A made-up hostile file.
     (tmp_path / "private").write_text("hidden")
@@ -140,6 +160,33 @@ def test_merge_url_table_survives_a_stop_and_a_repeat(
         )
 
 
+def test_a_merge_keeps_no_more_after_many_editions(spark, tmp_path, output, monkeypatch):
+    def june(day):
+        return date(2024, 6, day)
+
+    collected = {"file_id": 1, "site_id": 1, "stored_on": june(3), "file_name": "sitemap.xml"}
+    body = "<urlset><url><loc>back</loc></url></urlset>"
+    source = write_export(
+        tmp_path / "source", sites=[site(1)], sitemap_files=[collected | {"body": body}]
+    )
+    for day, locs in {1: "stays,back,once", 2: "stays", 3: "stays,back", 4: "stays,back"}.items():
+        built = spark.sql(f"SELECT 1L site_id, explode(split('{locs}', ',')) loc, DATE(NULL) lastmod")
+        monkeypatch.setattr(stored, "build_entries", lambda *_: built)
+        merged = stored.merge_url_table(spark, source, june(day), output)
+
+    assert_same_rows(
+        merged.drop("site_id", "lastmod"),
+        [
+            ("stays", june(1), june(4), 4, None),
+            ("back", june(1), june(4), 3, None),
+            ("once", june(1), june(1), 1, june(2)),
+        ],
+    )
+    assert Table(spark, f"{output}/known_urls").read().where("size(seen_on) > 1").isEmpty()
+    with pytest.raises(ValueError, match="already been merged"):
+        stored.merge_url_table(spark, source, june(2), output)
+
+
 def test_url_history(cluster_like, odd_export, tables):
     expected = []
     for site_id, by_day in snapshots(tables["sitemap_files"]).items():

@@ -3,11 +3,12 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from tests.stored_by_hand import latest_lastmod, snapshots, sound_files
 from tests.support import (
@@ -82,7 +83,8 @@ def run_with_a_crash(spark, monkeypatch, job, feed, output, interrupted):
 def test_a_crashed_stream_resumes(spark, odd_export, tmp_path, output, monkeypatch, name):
     streamed, interrupted = STREAMS[name]
     feed = Feed(odd_export, tmp_path / "source", streamed)
-    result = run_with_a_crash(spark, monkeypatch, JOBS[name], feed, output, interrupted)
+    job = partial(JOBS[name], flush=True) if name == "refresh_on_save" else JOBS[name]
+    result = run_with_a_crash(spark, monkeypatch, job, feed, output, interrupted)
     assert_same_rows(result, defined(odd_export, name))
 
 
@@ -140,7 +142,7 @@ def test_a_timer_runs_across_the_weeks_of_the_log(spark, tmp_path, output):
     assert_same_rows(batches.select("opened_at", "n_changes"), [(at(new_week - 10), 2)])
 
 
-def test_a_refresh_touches_only_the_saved_sites(spark, tmp_path, output):
+def test_a_refresh_touches_only_the_sites_that_are_due(spark, tmp_path, output):
     source = write_export(
         tmp_path / "source",
         sites=[site(1), site(2), site(3), site(4, blog_public=False, debug=True)],
@@ -150,20 +152,27 @@ def test_a_refresh_touches_only_the_saved_sites(spark, tmp_path, output):
         ],
     )
     www = Path(output, "www")
-    rebuilds.refresh_on_save(spark, source, output=output)
+
+    def refresh_at(seconds):
+        outbox = rebuilds.refresh_on_save(spark, source, output=output, now=at(seconds))
+        return outbox.select("site_id", "due_at", "n_changes", "n_urls")
+
+    assert refresh_at(599).isEmpty() and not www.exists()
+
+    add_file(source, "save_events", [save(5, 1, 599)])
+    announced = [(1, at(600), 2, 5), (2, at(600), 1, 5)]
+    assert_same_rows(refresh_at(900), announced)
     untouched = (www / "s2.example/sitemap.xml").stat().st_mtime_ns
 
     add_file(source, "posts", [post(1, 2), post(2, 2)])
-    add_file(source, "save_events", [save(5, 1, 700, post_id=2, post_status="trash")])
-    outbox = rebuilds.refresh_on_save(spark, source, output=output)
+    add_file(source, "save_events", [save(6, 1, 700, post_id=2, post_status="trash")])
+    assert_same_rows(refresh_at(1499), announced)
+    assert "/p2/" not in (www / "s1.example/sitemap.xml").read_text()
 
+    assert_same_rows(refresh_at(1500), [*announced, (1, at(1300), 1, 6)])
     assert sorted(folder.name for folder in www.iterdir()) == ["s1.example", "s2.example"]
     assert "/p2/" in (www / "s1.example/sitemap.xml").read_text()
     assert (www / "s2.example/sitemap.xml").stat().st_mtime_ns == untouched
-    assert_same_rows(
-        outbox.select("site_id", "due_at", "n_urls"),
-        [(1, at(600), 5), (2, at(600), 5), (1, at(1300), 6)],
-    )
 
 
 def test_a_backlog_costs_each_site_one_build(spark, tmp_path, output, monkeypatch):
@@ -182,7 +191,7 @@ def test_a_backlog_costs_each_site_one_build(spark, tmp_path, output, monkeypatc
 def test_nothing_is_announced_that_was_not_published(spark, tmp_path, output):
     source = write_export(tmp_path / "source", sites=[site(1)], save_events=[save(1, 1, 0)])
     Path(output, "www/s1.example/sitemap.xml/in-the-way").mkdir(parents=True)
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(PySparkException, match="sitemap.xml"):
         rebuilds.refresh_on_save(spark, source, output=output)
     assert not Table(spark, f"{output}/outbox").exists()
 

@@ -14,5 +14,6 @@ REBUILD_DELAY_SECONDS = 600
 PING_ENDPOINT = "https://search.example/ping?sitemap="
 
 URLS_PER_FILE = 50_000
+BYTES_PER_FILE = 50 << 20
 GENERATOR = "builder"
 STYLESHEET = "/sitemap.xsl"

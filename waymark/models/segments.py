@@ -28,13 +28,15 @@ def segment_sites(
     """Group the sites by k-means, so that each `segment` can get its own rebuild schedule.
 
     The scaling and the centres are saved under `output/site_segments` as one model, which places
-    new sites given their `site_profiles`. If no two sites differ there is nothing to learn or save.
+    new sites given their `site_profiles`. Sites that are all alike get a single centre.
     """
+    if n_segments < 2:
+        raise ValueError("there must be at least two segments to choose from")
     profiles = site_profiles(read_table(spark, source, "posts"), as_of)
     known = profiles.join(read_table(spark, source, "sites"), "site_id", "left_semi")
     profiles = materialize(known, "profiles")
-    n_segments = profiles.drop("site_id").distinct().limit(n_segments).count()
-    if n_segments < 2:
+    n_centres = profiles.drop("site_id").distinct().limit(n_segments).count()
+    if not n_centres:
         return profiles.withColumn("segment", F.lit(0))
 
     logs = ", ".join(f"log1p({name}) AS log_{name}" for name in _LOGGED)
@@ -44,7 +46,7 @@ def segment_sites(
             SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
             VectorAssembler(inputCols=coordinates, outputCol="unscaled"),
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            KMeans(k=n_segments, predictionCol="segment", seed=1, tol=1e-2),
+            KMeans(k=max(n_centres, 2), predictionCol="segment", seed=1, tol=1e-2),
         ]
     ).fit(profiles)
     spread = model.stages[-1].summary.trainingCost / F.count("*")

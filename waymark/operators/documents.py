@@ -1,6 +1,6 @@
 """From entries to sitemap documents: order, render, cut into shards and fold."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,7 @@ _ORDER_IN_SECTION = [
     "changefreq",
     "priority",
 ]
-_FOLDED = "n_urls long, first_loc string, last_loc string, lastmod date, document string"
+_FOLDED = "n_urls long, first_loc string, last_loc string, lastmod date"
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,13 @@ def render(entries: DataFrame) -> DataFrame:
     return entries.withColumn("element", mobile.otherwise(markup.url_element()))
 
 
-def sitemap_documents(entries: DataFrame, sites: DataFrame, layout: Layout) -> DataFrame:
+def sitemap_documents(
+    entries: DataFrame,
+    sites: DataFrame,
+    layout: Layout,
+    sink: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda documents: documents,
+    sink_fields: str = "document string",
+) -> DataFrame:
     """One `document` per site in `sites` and shard; a site without entries gets an empty one.
 
     `sites` needs `debug` and `mobile_sitemap`, and all its columns are passed on. Added are
@@ -71,16 +77,15 @@ def sitemap_documents(entries: DataFrame, sites: DataFrame, layout: Layout) -> D
 
     Spark's own string aggregates keep over a hundred groups on the heap, which is too many when
     each is a whole file. So Spark partitions and sorts the elements, and tasks join one shard at a
-    time.
+    time. A `sink` gets the documents in that same task, with the site's columns in the struct
+    `file`, and returns its `sink_fields` in place of `document`.
     """
 
     def shard_of(number: str) -> str:
         return f"CAST(({number} - 1) DIV {layout.urls_per_file} + 1 AS INT)"
 
     ordered = order_entries(entries, *URL_FIELDS, "mobile_sitemap")
-    elements = render(ordered).selectExpr(
-        "site_id", f"{shard_of('url_no')} AS shard", "url_no", "element", "loc", "lastmod"
-    )
+    urls = ordered.drop("group_size").withColumn("shard", F.expr(shard_of("url_no")))
     filled = ordered.where("url_no = 1").selectExpr(
         "site_id", f"{shard_of('group_size')} AS n_shards", "mobile_sitemap AS built_mobile"
     )
@@ -91,27 +96,30 @@ def sitemap_documents(entries: DataFrame, sites: DataFrame, layout: Layout) -> D
         sites.join(filled, "site_id", "left")
         .fillna({"n_shards": 1})
         .withColumn("mobile_sitemap", F.expr("coalesce(built_mobile, mobile_sitemap)"))
-        .withColumn("element", markup.document_head(layout.generator, layout.stylesheet))
+        .withColumn("head", markup.document_head(layout.generator, layout.stylesheet))
         .selectExpr("*", "explode(sequence(1, n_shards)) AS shard")
         .selectExpr(
             "site_id",
             "shard",
             "0L AS url_no",
-            "element",
+            "head",
             f"struct({', '.join(sites.columns)}, shard, n_shards, {file_name}) AS file",
         )
     )
-    parts = union_all([elements, heads])
+    parts = union_all([urls, heads])
+    schema = StructType([parts.schema["file"], *StructType.fromDDL(f"{_FOLDED}, {sink_fields}")])
     return (
         parts.repartition("site_id", "shard")
         .sortWithinPartitions("site_id", "shard", "url_no")
-        .mapInArrow(_fold, StructType([parts.schema["file"], *StructType.fromDDL(_FOLDED)]))
+        .transform(render)
+        .selectExpr("site_id", "shard", "file", "loc", "lastmod", "coalesce(head, element) element")
+        .mapInArrow(lambda batches: map(sink, _fold(batches)), schema)
         .selectExpr("file.*", "* EXCEPT (file)")
     )
 
 
 def index_documents(shards: DataFrame) -> DataFrame:
-    """The index of each site that has several shards, given rows with `base` and `folder`."""
+    """The `file` and `document` of each split site's index, from rows with `base` and `folder`."""
     element = markup.index_element(F.expr("concat(base, '/', file_name)"), F.col("lastmod"))
     document = F.concat(
         F.lit(markup.XML_DECLARATION + markup.INDEX_START),
@@ -123,7 +131,7 @@ def index_documents(shards: DataFrame) -> DataFrame:
         .withColumn("element", element)
         .groupBy("site_id", "folder", "n_shards")
         .agg(document.alias("document"))
-        .withColumn("file_name", F.lit(SITEMAP_FILE))
+        .selectExpr(f"struct(folder, '{SITEMAP_FILE}' AS file_name, n_shards) AS file", "document")
     )
 
 

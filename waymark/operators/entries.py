@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from waymark.functions.frequency import label_if_numeric
 from waymark.operators.joins import union_all
 from waymark.operators.listings import LISTING_SECTIONS, listed_listings
-from waymark.operators.pages import page_paths, page_priority
+from waymark.operators.pages import SitePages, page_priority
 from waymark.operators.pagination import paginate, with_page_count
 from waymark.operators.permalinks import with_permalinks
 from waymark.operators.revisions import revision_cadence
@@ -76,13 +76,14 @@ def build_entries(
 
     The optional arguments are those of `rewrite_locs`, `listed_items` and `with_page_count`.
     """
-    paths = page_paths(content.posts)
-    items = item_entries(content, as_of, ITEM_SECTIONS, paths, exclude_types)
-    listings = listing_entries(content, as_of, LISTING_SECTIONS, paths, page_sizes)
+    pages = SitePages(content)
+    items = item_entries(content, as_of, ITEM_SECTIONS, pages, exclude_types)
+    listings = listing_entries(content, as_of, LISTING_SECTIONS, pages, page_sizes)
     if rewrite is not None:
         items, listings = rewrite_locs(items, rewrite), rewrite_locs(listings, rewrite)
     extras = extra_entries(content.extra_entries, content.settings)
-    return union_all([home_entries(content), items, paginate(listings), extras])
+    homes = home_entries(content.with_tables(posts=pages.rows))
+    return union_all([homes, items, paginate(listings), extras])
 
 
 def home_entries(content: Content) -> DataFrame:
@@ -107,18 +108,18 @@ def item_entries(
     content: Content,
     as_of: date,
     sections: Sequence[str] = ITEM_SECTIONS,
-    paths: DataFrame | None = None,
+    pages: SitePages | None = None,
     exclude_types: Sequence[str] = (),
 ) -> DataFrame:
     """The entries of pages, posts and custom items, in one pass over the posts.
 
-    Pass `paths` to share one `page_paths` result between calls.
+    Pass `pages` to share them between calls.
     """
     items = revision_cadence(listed_items(content, sections, exclude_types), content.posts, as_of)
-    priority = f"{POST_PRIORITY}D"
+    priority, paths = f"{POST_PRIORITY}D", None
     if "page" in sections:
-        paths = page_paths(content.posts) if paths is None else paths
-        items = page_priority(items, content.posts)
+        pages = pages or SitePages(content)
+        items, paths = page_priority(items, pages.rows), pages.paths
         priority = f"if(section = 'page', priority, {priority})"
     return _as_entries(
         with_permalinks(items, paths),
@@ -136,13 +137,12 @@ def listing_entries(
     content: Content,
     as_of: date,
     sections: Sequence[str] = LISTING_SECTIONS,
-    paths: DataFrame | None = None,
+    pages: SitePages | None = None,
     page_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The first page of each listing, with `n_pages` for `paginate`."""
-    if paths is None and "blog" in sections:
-        paths = page_paths(content.posts)
-    listings = listed_listings(content, as_of, sections, paths)
+    pages = pages or SitePages(content, "is_open AND blog_page_id <> 0")
+    listings = listed_listings(content, as_of, sections, pages)
     return _as_entries(
         with_page_count(listings, page_sizes),
         sort_name="coalesce(name, '')",

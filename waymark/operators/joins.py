@@ -1,12 +1,13 @@
 """Joining many rows to a lookup when one key may hold a large share of them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 8
+# For each hot key, by its hash, the number of tasks that it is spread over.
+HotKeys = Mapping[int, int]
 
 
 def join_lookup(
@@ -15,28 +16,50 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    hot: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join `rows` to a much smaller `lookup` without sending a hot key to one task.
 
-    A lookup within the session's broadcast limit is joined as it is, and Spark broadcasts it. A
-    larger one is copied `SALTS` times, and each row meets the copy that its `spread_by` columns
-    hash to. The salt also keeps later steps from inheriting a partitioning by the hot key, and
-    adaptive execution splits whatever partition is still too large.
+    A lookup within the session's broadcast limit is joined as it is, and Spark broadcasts it. Of a
+    larger one the hot keys are copied, each in proportion to its rows, and a row meets the copy that
+    its `spread_by` columns hash to. Finding those keys takes a pass over `rows`; where that would be
+    costly, `hot` can give the `hot_keys` of something that is distributed like them. The salt also
+    keeps later steps from inheriting a partitioning by the hot key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be the preserved side of a join: {how}")
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {SALTS})"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    spread = hot() if hot else hot_keys(rows, keys)
+    listed = ", ".join(f"{key}L, {n_salts}" for key, n_salts in spread.items())
+    salts_by_key = F.expr(f"CAST(map({listed}) AS MAP<BIGINT, INT>)")
+    n_salts = F.coalesce(F.try_element_at(salts_by_key, _key_hash(keys)), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_sites(
-    rows: DataFrame, per_site: DataFrame, *spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    per_site: DataFrame,
+    *spread_by: str,
+    how: str = "inner",
+    hot: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """`join_lookup` for the most common lookup: one row per site."""
-    return join_lookup(rows, per_site, ["site_id"], spread_by, how)
+    return join_lookup(rows, per_site, ["site_id"], spread_by, how, hot)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> HotKeys:
+    """The keys that fill more than a shuffle partition, each cut into quarters of one.
+
+    There are fewer such keys than partitions. `weight` is SQL for the rows that one row stands for.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.rollup(_key_hash(keys).alias("key")).agg(F.expr(f"sum({weight}) AS size"))
+    largest = dict(sizes.orderBy(F.desc("size"), "key").take(n_partitions + 1))
+    fair_share = largest.pop(None, 0) / n_partitions
+    return {key: round(4 * size / fair_share) for key, size in largest.items() if size > fair_share}
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -44,6 +67,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of their size is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """A hash of the keys as text, which is the same on both sides even if their types differ."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from waymark.functions.frequency import change_frequency
 from waymark.functions.predicates import IS_ITEM
 from waymark.functions.times import sql_date
-from waymark.operators.joins import union_all
+from waymark.operators.joins import join_lookup, union_all
+from waymark.operators.pages import SitePages
 from waymark.operators.permalinks import with_permalinks
 from waymark.operators.visibility import ITEM_KEY, exclude_ids, public_content, visible_items
 from waymark.sources.content import Content
@@ -86,10 +87,8 @@ _OWN_LISTINGS = {"blog": "0L", "author": "post_author"} | {
 
 def term_posts(content: Content) -> DataFrame:
     """Pair each category and tag with the visible posts assigned directly to it, each once."""
-    uses = content.term_taxonomy.where(IS_LISTED_TAXONOMY)
     return (
-        content.term_relationships.withColumnRenamed("object_id", "post_id")
-        .join(uses, ["site_id", "term_taxonomy_id"])
+        _assignments(content)
         .join(visible_items(content.posts, "post"), ITEM_KEY)
         .selectExpr(*TERM_KEY, "post_id", "published_on", "modified_on")
         .distinct()
@@ -97,19 +96,26 @@ def term_posts(content: Content) -> DataFrame:
 
 
 def listing_posts(content: Content, sections: Sequence[str]) -> DataFrame:
-    """One row per listing of the given sections and visible post on it.
+    """One row per listing of the given sections and visible post on it, from one pass over them.
 
     Posts that are kept out of the sitemap still appear on their listings, so they count here.
     """
-    post = ["site_id", "post_id", "published_on", "modified_on"]
-    parts = []
-    if own := [f"'{name}', {_OWN_LISTINGS[name]}" for name in sections if name in _OWN_LISTINGS]:
-        stacked = f"stack({len(own)}, {', '.join(own)}) AS (section, entity_id)"
-        posts = visible_items(content.posts, "post")
-        parts.append(posts.selectExpr(*post, stacked).where("entity_id IS NOT NULL"))
+    posts = visible_items(content.posts, "post")
+    own = (
+        f"struct('{name}' AS section, {_OWN_LISTINGS[name]} AS entity_id)"
+        for name in sections
+        if name in _OWN_LISTINGS
+    )
+    listings = f"array({', '.join(own)})"
     if {"category", "tag"} & set(sections):
-        parts.append(_as_term_listings(term_posts(content), sections, *post))
-    return union_all(parts)
+        # A post with terms gets each of them once, and one row without any, like all other posts.
+        term = [*ITEM_KEY, "section", "entity_id"]
+        terms = _as_term_listings(_assignments(content), sections, *ITEM_KEY)
+        terms = terms.groupingSets([term, ITEM_KEY], *term).count()
+        posts = posts.join(terms, ITEM_KEY, "left")
+        listings = f"if(section IS NULL, {listings}, array(struct(section, entity_id)))"
+    post = ["site_id", "post_id", "published_on", "modified_on"]
+    return posts.selectExpr(*post, f"inline({listings})").where("entity_id IS NOT NULL")
 
 
 def listing_stats(posts: DataFrame) -> DataFrame:
@@ -143,11 +149,11 @@ def with_posting_rate(listings: DataFrame, as_of: date) -> DataFrame:
 
 
 def listed_listings(
-    content: Content, as_of: date, sections: Sequence[str], paths: DataFrame | None
+    content: Content, as_of: date, sections: Sequence[str], pages: SitePages
 ) -> DataFrame:
     """The listings that get an entry, with the entry's fields and their site's settings.
 
-    `paths` is the result of `page_paths`; only the blog section needs it.
+    Only the blog section reads `pages`.
     """
 
     def by_section(value_of) -> Column:
@@ -155,12 +161,12 @@ def listed_listings(
         return F.expr(f"CASE section {cases} END")
 
     listings = listing_stats(listing_posts(content, sections))
-    if names := _names(content, sections, paths):
+    if names := _names(content, sections, pages):
         listings = listings.join(union_all(names), LISTING_KEY, "full")
     else:
         listings = listings.selectExpr("*", "CAST(NULL AS STRING) AS name")
     return (
-        public_content(listings, content.settings, "entity_id")
+        public_content(listings, content.settings, "entity_id", hot=content.hot_sites)
         .transform(with_posting_rate, as_of)
         .where(by_section(lambda rule: rule.listed_if))
         .withColumn("entity_key", by_section(lambda rule: rule.entity_key))
@@ -173,11 +179,11 @@ def listed_listings(
     )
 
 
-def _names(content: Content, sections: Sequence[str], paths: DataFrame | None) -> list[DataFrame]:
+def _names(content: Content, sections: Sequence[str], pages: SitePages) -> list[DataFrame]:
     """The listings that have a page, with its `name`: a slug or, for a blog, the whole URL."""
     names = []
     if "blog" in sections:
-        blogs = _blog_locs(content, paths)
+        blogs = _blog_locs(content, pages)
         names.append(
             blogs.selectExpr("site_id", "'blog' AS section", "0L AS entity_id", "loc AS name")
         )
@@ -194,7 +200,7 @@ def _names(content: Content, sections: Sequence[str], paths: DataFrame | None) -
     return names
 
 
-def _blog_locs(content: Content, paths: DataFrame) -> DataFrame:
+def _blog_locs(content: Content, pages: SitePages) -> DataFrame:
     """Where each site lists its posts. A site with a front page but no blog page doesn't."""
     settings = content.settings
     at_home = settings.where("blog_page_id = 0 AND front_page_id = 0")
@@ -202,14 +208,22 @@ def _blog_locs(content: Content, paths: DataFrame) -> DataFrame:
         settings.where("blog_page_id <> 0")
         .selectExpr("site_id", "blog_page_id AS post_id", "base", "link_shape")
         .transform(exclude_ids, settings)
-        .join(content.posts.where(IS_ITEM), ITEM_KEY)
-        .transform(with_permalinks, paths)
+        .join(pages.rows.where(IS_ITEM), ITEM_KEY)
+        .transform(with_permalinks, pages.paths)
     )
     return at_home.selectExpr("site_id", "base || '/' AS loc").unionByName(
         on_a_page.selectExpr("site_id", "loc")
     )
 
 
+def _assignments(content: Content) -> DataFrame:
+    """The categories and tags that are assigned to each item of any kind."""
+    use = ["site_id", "term_taxonomy_id"]
+    uses = content.term_taxonomy.where(IS_LISTED_TAXONOMY).select(*use, "taxonomy", "term_id")
+    assigned = content.term_relationships.withColumnRenamed("object_id", "post_id")
+    return join_lookup(assigned, uses, use, ["post_id"])
+
+
 def _as_term_listings(rows: DataFrame, sections: Sequence[str], *columns: str) -> DataFrame:
     return rows.selectExpr(*columns, f"{TERM_SECTION} AS section", "term_id AS entity_id").where(
         F.col("section").isin(*sections)

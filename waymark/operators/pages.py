@@ -1,16 +1,56 @@
 """The page trees: each page's ancestors, path and weight."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.predicates import IS_PAGE
+from waymark.operators.joins import join_sites
 from waymark.operators.visibility import ITEM_KEY
 from waymark.operators.walks import follow_links
+from waymark.sources.content import Content
+from waymark.storage.scratch import materialize
 
 # Roots and hubs mostly lead elsewhere; a nested leaf holds the content.
 HUB_PRIORITY = 0.4
 LEAF_PRIORITY = 0.8
 
+SIEVE_SLOTS = 1 << 22
+
+
+class SitePages:
+    """All that a build must know of the pages of the sites whose settings satisfy `wanted`."""
+
+    def __init__(self, content: Content, wanted: str = "is_open"):
+        self._content = content
+        self._sites = content.settings.where(wanted)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """These sites' pages, and their front and blog pages of whatever type, from one scan.
+
+        The latter are caught by a sieve of hashed keys. It has at most `SIEVE_SLOTS` rows, so it
+        can always be broadcast, and lets a few other posts through as well.
+        """
+        slot = F.pmod(F.xxhash64(*ITEM_KEY), SIEVE_SLOTS).alias("slot")
+        sieve = (
+            self._sites.selectExpr("site_id", "explode(array(front_page_id, blog_page_id)) post_id")
+            .where("post_id <> 0")
+            .select(slot, F.lit(True).alias("caught"))
+            .distinct()
+        )
+        posts = self._content.posts
+        kept = posts.select("*", slot).join(F.broadcast(sieve), "slot", "left")
+        kept = kept.where(f"{IS_PAGE} OR caught").select(posts.columns)
+        ids, hot = self._sites.select("site_id"), self._content.hot_sites
+        return materialize(join_sites(kept, ids, "post_id", how="left_semi", hot=hot), "pages")
+
+    @cached_property
+    def paths(self) -> DataFrame:
+        """Their `page_paths`."""
+        return _paths(_path_nodes(self.rows))
+
 
 def page_nodes(posts: DataFrame, *columns: str) -> DataFrame:
     """The pages of any status as nodes that link to their parent, with `columns` (SQL) added."""
@@ -25,19 +65,7 @@ def page_paths(posts: DataFrame) -> DataFrame:
     `depth` counts the pages met on the way up, none twice, and `top_id` is the last of them.
     `ending` is 'root', 'orphan' or 'cycle'.
     """
-    walks = follow_links(
-        page_nodes(posts, "array(post_id) AS ids", "array(post_name) AS slugs"),
-        {"ids": "ids || ahead_ids", "slugs": "slugs || ahead_slugs"},
-    )
-    depth = "size(if(ending = 'cycle', array_distinct(ids), ids))"
-    return walks.selectExpr("*", f"{depth} AS depth").selectExpr(
-        "site_id",
-        "id AS post_id",
-        "concat_ws('/', '', array_remove(reverse(slice(slugs, 1, depth)), ''), '') AS path",
-        "depth",
-        "element_at(ids, depth) AS top_id",
-        "ending",
-    )
+    return _paths(materialize(_path_nodes(posts), "nodes"))
 
 
 def page_priority(pages: DataFrame, posts: DataFrame) -> DataFrame:
@@ -55,3 +83,20 @@ def page_priority(pages: DataFrame, posts: DataFrame) -> DataFrame:
             ),
         }
     )
+
+
+def _path_nodes(posts: DataFrame) -> DataFrame:
+    return page_nodes(posts, "array(post_id) AS ids", "array(post_name) AS slugs")
+
+
+def _paths(nodes: DataFrame) -> DataFrame:
+    walks = follow_links(nodes, {"ids": "ids || ahead_ids", "slugs": "slugs || ahead_slugs"})
+    depth = "size(if(ending = 'cycle', array_distinct(ids), ids))"
+    return walks.selectExpr("*", f"{depth} AS depth").selectExpr(
+        "site_id",
+        "id AS post_id",
+        "concat_ws('/', '', array_remove(reverse(slice(slugs, 1, depth)), ''), '') AS path",
+        "depth",
+        "element_at(ids, depth) AS top_id",
+        "ending",
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waymark.functions.frequency import change_frequency
 from waymark.functions.predicates import IS_REVISION
 from waymark.functions.times import sql_date, year_before
+from waymark.operators.joins import join_lookup
 from waymark.operators.visibility import ITEM_KEY
 
 # Edits within this many days of publication are touch-ups, and say nothing about later change.
@@ -36,12 +37,12 @@ def is_real_edit(day: str) -> str:
 def recent_revisions(items: DataFrame, posts: DataFrame, as_of: date) -> DataFrame:
     """Pair each item with its real edits since a year before `as_of`, or with nulls if it has none.
 
-    Revisions heap on few items. Spark can split a hot key of an inner join, but not on the right of
-    a left join, so the items without edits are found apart from the pairs.
+    Revisions heap on few items. A hot key can be salted in an inner join, but not on the right of a
+    left join, so the items without edits are found apart from the pairs.
     """
     items = items.select(*ITEM_KEY, "published_on")
     recent = revisions(posts, after=year_before(as_of))
-    pairs = recent.join(items, ITEM_KEY).where(is_real_edit("revised_on"))
+    pairs = join_lookup(recent, items, ITEM_KEY, ["revision_id"]).where(is_real_edit("revised_on"))
     latest = recent.groupBy(ITEM_KEY).agg(F.expr("max(revised_on) AS latest"))
     unedited = items.join(latest, ITEM_KEY, "left").where(f"({is_real_edit('latest')}) IS NOT TRUE")
     return pairs.select(*ITEM_KEY, "revision_id", "revised_on").unionByName(

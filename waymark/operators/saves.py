@@ -60,18 +60,22 @@ def accepted_forms(settings_saves: DataFrame) -> DataFrame:
     )
 
 
-def apply_forms(sites: DataFrame, forms: DataFrame) -> DataFrame:
-    """Overwrite each site's settings with its newest form, and add that form's id and time."""
-    newest = forms.groupBy("site_id").agg(
+def newest_forms(forms: DataFrame) -> DataFrame:
+    """Each site's `form` with the latest time and then the greatest id, as a struct."""
+    return forms.groupBy("site_id").agg(
         F.expr(f"max(struct(saved_at, save_id, {', '.join(FORM_SETTINGS)})) AS form")
     )
+
+
+def apply_forms(sites: DataFrame, forms: DataFrame) -> DataFrame:
+    """Overwrite each site's settings with its newest form, and add that form's id and time."""
     updates = {name: f"coalesce(form.{name}, {name})" for name in FORM_SETTINGS} | {
         "settings_version": f"if(form IS NULL, settings_version, '{CURRENT_VERSION}')",
         "save_id": "form.save_id",
         "saved_at": "form.saved_at",
     }
     return (
-        sites.join(newest, "site_id", "left")
+        sites.join(newest_forms(forms), "site_id", "left")
         .withColumns({name: F.expr(sql) for name, sql in updates.items()})
         .drop("form")
     )

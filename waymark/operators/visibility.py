@@ -1,12 +1,12 @@
 """Deciding which items belong in a sitemap."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.predicates import IS_ITEM, IS_PAGE, IS_VISIBLE
-from waymark.operators.joins import join_sites
+from waymark.operators.joins import HotKeys, join_sites
 from waymark.sources.content import Content
 
 ITEM_KEY = ["site_id", "post_id"]
@@ -34,9 +34,11 @@ def visible_items(posts: DataFrame, post_type: str | None = None) -> DataFrame:
     )
 
 
-def public_content(rows: DataFrame, settings: DataFrame, *spread_by: str) -> DataFrame:
+def public_content(
+    rows: DataFrame, settings: DataFrame, *spread_by: str, hot: Callable[[], HotKeys] | None = None
+) -> DataFrame:
     """Keep the rows of open sites, each with its site's settings attached."""
-    return join_sites(rows, settings.where("is_open"), *spread_by)
+    return join_sites(rows, settings.where("is_open"), *spread_by, hot=hot)
 
 
 def meta_flags(postmeta: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def listed_items(
             (F.col("section") != "custom") | ~F.col("post_type").isin(*exclude_types)
         )
     return (
-        public_content(items, content.settings, "post_id")
+        public_content(items, content.settings, "post_id", hot=content.hot_sites)
         .where(f"{_TYPE_IS_LISTED} AND NOT {_IS_SPECIAL_PAGE}")
         .transform(exclude_ids, content.settings)
         .transform(exclude_by_meta, content.postmeta)

@@ -20,18 +20,16 @@ HOPS_PER_PASS = 5
 def follow_links(nodes: DataFrame, combine: Mapping[str, str]) -> DataFrame:
     """Walk from every node along `next_id` until the walk ends or meets itself.
 
-    `nodes` has `site_id`, a unique `id`, `next_id` (null for none) and any other columns. When a
-    walk is extended by the walk that starts where it stopped, `combine` gives the SQL for a
-    column's new value, with the other walk's columns named `ahead_*`: `{"hops": "hops +
-    ahead_hops"}`. Columns that it doesn't name stay as they are. Around a cycle, nodes may be
-    combined more than once.
+    `nodes` has `site_id`, a unique `id`, `next_id` (null for none) and any other columns, and is
+    read several times. When a walk is extended by the walk that starts where it stopped, `combine`
+    gives the SQL for a column's new value, with the other walk's columns named `ahead_*`:
+    `{"hops": "hops + ahead_hops"}`. Columns that it doesn't name stay as they are. Around a cycle,
+    nodes may be combined more than once.
 
     Adds `ending`: 'root' at a node without a link, 'orphan' at one whose link leads to no node, or
     'cycle'. `low_id` is then the smallest id in that cycle, and until then the smallest id met.
     """
-    walks = materialize(nodes, "nodes").selectExpr(
-        "*", "if(next_id IS NULL, 'root', NULL) AS ending", "id AS low_id"
-    )
+    walks = nodes.selectExpr("*", "if(next_id IS NULL, 'root', NULL) AS ending", "id AS low_id")
     shared = [f"{name} AS ahead_{name}" for name in ["next_id", "ending", "low_id", *combine]]
     finished = []
     while True:
@@ -87,6 +85,60 @@ def cycles(nodes: DataFrame) -> DataFrame:
     )
 
 
+def cycle_members(nodes: DataFrame) -> DataFrame:
+    """The nodes, as for `follow_links`, that lie on a cycle.
+
+    Each has the `cycle_id` and `cycle_length`, and its `place`: counted from 0 along the links,
+    starting after the cycle's smallest id.
+    """
+    trapped = cycles(nodes.selectExpr("site_id", "id", "next_id", "next_id AS link"))
+    starts = trapped.where("id = cycle_id").selectExpr("site_id", "link AS id", "cycle_length")
+    # Cut open at its smallest id, a cycle is the way up from its start.
+    opened = trapped.drop("cycle_length").join(starts, ["site_id", "id"], "left").selectExpr(
+        "site_id",
+        "id",
+        "if(id = cycle_id, NULL, link) AS next_id",
+        "cycle_id",
+        "cycle_length",
+        "nvl2(cycle_length, 0L, NULL) AS place",
+    )
+    merge = dict.fromkeys(["cycle_id", "cycle_length", "place"], "max")
+    return roll_up(opened, merge, distance="place").where("place IS NOT NULL")
+
+
+def roll_up(nodes: DataFrame, merge: Mapping[str, str], distance: str) -> DataFrame:
+    """Aggregate over each node and all nodes that lead to it. The links must form no cycle.
+
+    `merge` names each column's aggregate, such as 'sum' or 'max'. The column `distance` grows by
+    one with every link that it travels. In each pass, a node hands all that it has gathered to the
+    node just out of its reach, and then doubles its reach. No row grows with the depth.
+    """
+    node, reach = ["site_id", "id"], 1
+    while True:
+        linked = nodes.where("next_id IS NOT NULL")
+        handed_on = linked.selectExpr(
+            "site_id",
+            "next_id AS id",
+            *(f"{name} + {reach} AS {name}" if name == distance else name for name in merge),
+        )
+        skips = linked.selectExpr(*node, "next_id AS via").join(
+            linked.selectExpr("site_id", "id AS via", "next_id"), ["site_id", "via"]
+        )
+        own = nodes.selectExpr(*node, *merge, "true AS is_node")
+        gathered = (
+            union_all([own, handed_on, skips.drop("via")])
+            .groupBy(node)
+            .agg(
+                F.expr("max(is_node) AS is_node"),
+                F.expr("max(next_id) AS next_id"),
+                *(F.expr(f"{function}({name}) AS {name}") for name, function in merge.items()),
+            )
+        )
+        nodes, reach = materialize(gathered.where("is_node"), "subtrees"), 2 * reach
+        if nodes.where("next_id IS NOT NULL").isEmpty():
+            return nodes.select(*node, *merge)
+
+
 def reachable(links: DataFrame) -> DataFrame:
     """Every (`site_id`, `id`, `next_id`) connected by one or more links, each once.
 

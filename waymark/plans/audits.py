@@ -43,7 +43,8 @@ def validate_entries(
         bad_priority="priority NOT BETWEEN 0 AND 1",
     )
     homes = content.settings.select("site_id", "base", "host")
-    entries = join_sites(build_entries(content, as_of), homes, "entity_key", "page_no")
+    built = build_entries(content, as_of)
+    entries = join_sites(built, homes, "entity_key", "page_no", hot=content.hot_sites)
     checked = materialize(entries.selectExpr(*ENTRY_COLUMNS, f"{problems} AS problems"), "checked")
 
     valid = checked.where("size(problems) = 0").drop("problems")

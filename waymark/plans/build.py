@@ -19,13 +19,52 @@ from waymark.operators.entries import (
     build_entries,
 )
 from waymark.sources.content import Content, read_content
-from waymark.storage.scratch import output_folder
+from waymark.storage.scratch import output_folder, scratch_scope
 from waymark.storage.tables import Table
 
+_BUILT_SITES = {"site_id": "long", "settings_digest": "long"}
 
-def entries_table(spark: SparkSession, output: str) -> Table:
-    """The table of built entries, which full builds replace and partial ones update by site."""
-    return Table(spark, f"{output}/entries", key=["site_id"])
+
+class BuiltEntries:
+    """The table `output/entries`, which full builds replace and partial ones update by site.
+
+    A site may have no entries, so `output/built_sites` records which sites the table covers, and
+    under which settings.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._entries = Table(spark, f"{output}/entries", key=["site_id"])
+        self._sites = Table(spark, f"{output}/built_sites", key=["site_id"])
+
+    def read(self) -> DataFrame:
+        """All stored entries."""
+        return self._entries.read()
+
+    def exists(self) -> bool:
+        """Whether anything has been built."""
+        return self._sites.exists()
+
+    def replace(self, entries: DataFrame, settings: DataFrame) -> DataFrame:
+        """Store a full build, and return its entries as written."""
+        written = self._entries.replace(entries.select(PUBLISHABLE_COLUMNS))
+        self._sites.replace(settings.select(*_BUILT_SITES))
+        return written
+
+    def update(self, entries: DataFrame, settings: DataFrame, chosen: DataFrame) -> DataFrame:
+        """Store a build of the `chosen` site ids, of which those without `settings` are gone."""
+        written = self._entries.upsert(entries.select(PUBLISHABLE_COLUMNS), clear=chosen)
+        self._sites.upsert(settings.select(*_BUILT_SITES), clear=chosen)
+        return written
+
+    def outdated(self, settings: DataFrame) -> DataFrame:
+        """The ids of the covered sites that are gone, or were built under other settings."""
+        covered = self._sites.read(if_absent=_BUILT_SITES)
+        return covered.join(settings, list(_BUILT_SITES), "left_anti").select("site_id")
+
+    def missing(self, settings: DataFrame) -> DataFrame:
+        """The ids of the sites that are not covered."""
+        covered = self._sites.read(if_absent=_BUILT_SITES)
+        return settings.join(covered, "site_id", "left_anti").select("site_id")
 
 
 def extended_entries(
@@ -45,11 +84,11 @@ def build_sitemap(
 ) -> DataFrame:
     """Build every open site's sitemap: each URL, its last change, change frequency and weight.
 
-    Each site's own settings apply. The result replaces the table `output/entries`, which also keeps
-    each entry's place and format, so that `write_sitemaps` can publish from it.
+    Each site's own settings apply, those saved in `output` first. The result replaces the table
+    `output/entries`, which also keeps each entry's place and format, so that `write_sitemaps` can
+    publish from it.
     """
-    entries = build_entries(read_content(spark, source), as_of)
-    return _save(entries, output_folder(spark, output))
+    return run_extension_hooks(spark, source, as_of, output, extensions=())
 
 
 def run_extension_hooks(
@@ -65,7 +104,10 @@ def run_extension_hooks(
     it, and listed in `output/extension_failures`.
     """
     output = output_folder(spark, output)
-    return _save(extended_entries(read_content(spark, source), as_of, extensions, output), output)
+    with scratch_scope():
+        content = read_content(spark, source, output)
+        entries = extended_entries(content, as_of, extensions, output)
+        return BuiltEntries(spark, output).replace(entries, content.settings).select(ENTRY_COLUMNS)
 
 
 def lite_version(loc: Column) -> Column:
@@ -113,8 +155,3 @@ def sitemap_documents(
     sites = content.settings.select("site_id", "debug", "mobile_sitemap")
     folded = documents.sitemap_documents(build_entries(content, as_of), sites, layout)
     return folded.select("site_id", "shard", "n_urls", "document")
-
-
-def _save(entries: DataFrame, output: str) -> DataFrame:
-    table = entries_table(entries.sparkSession, output)
-    return table.replace(entries.selectExpr(*PUBLISHABLE_COLUMNS)).selectExpr(*ENTRY_COLUMNS)

@@ -12,7 +12,7 @@ from waymark.functions.times import month_ends, year_before
 from waymark.operators.entries import item_entries, listing_entries
 from waymark.operators.joins import union_all
 from waymark.operators.listings import LISTING_SECTIONS, listed_listings, with_posting_rate
-from waymark.operators.pages import page_paths
+from waymark.operators.pages import SitePages
 from waymark.operators.permalinks import with_permalinks
 from waymark.operators.revisions import (
     count_edit_days,
@@ -24,15 +24,15 @@ from waymark.operators.visibility import ITEM_KEY, listed_items, visible_items
 from waymark.sources.content import read_content
 from waymark.sources.export import read_table
 from waymark.storage.scratch import materialize, output_folder
-from waymark.storage.tables import Table, replace_all
+from waymark.storage.tables import Table
 
 
 def change_frequency(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Show the days per change behind the label of every listed item and listing."""
     content = read_content(spark, source)
-    paths = page_paths(content.posts)
+    pages = SitePages(content)
     measured = union_all(
-        [item_entries(content, as_of, paths=paths), listing_entries(content, as_of, paths=paths)]
+        [item_entries(content, as_of, pages=pages), listing_entries(content, as_of, pages=pages)]
     )
     return measured.select("site_id", "section", "entity_key", "loc", "interval_days", "changefreq")
 
@@ -48,15 +48,15 @@ def frequency_aging(
         raise ValueError("days_ahead cannot be negative")
     later = as_of + timedelta(days=days_ahead)
     content = read_content(spark, source)
-    paths = page_paths(content.posts)
+    pages = SitePages(content)
     items = (
         revision_cadence(listed_items(content), content.posts, as_of)
-        .transform(with_permalinks, paths)
+        .transform(with_permalinks, pages.paths)
         .selectExpr("*", "CAST(post_id AS STRING) AS entity_key", "interval_days AS interval_now")
         .transform(with_cadence, later)
     )
     listings = (
-        listed_listings(content, as_of, LISTING_SECTIONS, paths)
+        listed_listings(content, as_of, LISTING_SECTIONS, pages)
         .selectExpr("*", "interval_days AS interval_now")
         .transform(with_posting_rate, later)
     )
@@ -83,25 +83,26 @@ def backfill_item_frequencies(
 ) -> DataFrame:
     """Label every item for past month ends from the edits known by then, and count the labels.
 
-    Each day is committed on its own under `output/item_frequencies/as_of=DAY`. A run skips the days
-    that are complete, so it goes on where a stopped one left off; the days in `redo` are replaced.
+    The labels go to the table `output/item_frequencies`, in which each day has files of its own and
+    is committed on its own. A run skips the days that the table has, so it goes on where a stopped
+    one left off; the days in `redo` are replaced.
     """
     if months < 1:
         raise ValueError("a backfill needs at least one month")
-    root = f"{output_folder(spark, output)}/item_frequencies"
+    table = Table(spark, f"{output_folder(spark, output)}/item_frequencies", key=["as_of"])
     days = sorted({*month_ends(as_of, months), *redo})
-    tables = {day: Table(spark, f"{root}/as_of={day}") for day in days}
+    done = table.read(if_absent={"as_of": "date"}).agg(F.collect_set("as_of")).first()[0]
 
-    written = {}
-    if pending := [day for day in days if day in redo or not tables[day].exists()]:
+    if pending := [day for day in days if day in redo or day not in done]:
         posts = read_table(spark, source, "posts")
         items = with_edit_days(visible_items(posts), posts, after=year_before(pending[0]))
         history = materialize(items.select(*ITEM_KEY, "published_on", "edit_days"), "history")
-        written = replace_all(
-            {tables[day]: _labels_on(history, day).drop("edit_days") for day in pending}
-        )
+        for day in pending:
+            that_day = spark.range(1).select(F.lit(day).alias("as_of"))
+            table.upsert(_labels_on(history, day).drop("edit_days"), clear=that_day)
     return (
-        union_all(written[table] if table in written else table.read() for table in tables.values())
+        table.read()
+        .where(F.col("as_of").isin(days))
         .groupBy("as_of", "site_id", "changefreq")
         .agg(F.expr("count(*) AS n_items"))
     )

@@ -9,25 +9,30 @@ from waymark.operators.saves import FORM_SETTINGS, FORM_SWITCHES, accepted_forms
 from waymark.sources.content import CONTENT_TABLES, SPREAD_COLUMN, read_settings
 from waymark.sources.databases import Databases, copy_sites
 from waymark.sources.export import check_schema, read_table
-from waymark.sources.schemas import COLUMNS
+from waymark.sources.saved_settings import SavedSettings
+from waymark.sources.schemas import COLUMNS, ddl
 from waymark.sources.settings import CURRENT_VERSION
-from waymark.storage.scratch import materialize, output_folder
-from waymark.storage.tables import Table, replace_all
+from waymark.storage.buckets import SITE_BUCKETS, by_site_bucket, near_sites
+from waymark.storage.scratch import materialize, output_folder, scratch_scope
+from waymark.storage.tables import Table, TableSet
 
 _IS_COMPLETE = {"postmeta": "meta_key IS NOT NULL", "extra_entries": HAS_LOC}
 
 
-def load_content(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def load_content(
+    spark: SparkSession, source: str, output: str | None = None, site_buckets: int = SITE_BUCKETS
+) -> DataFrame:
     """Validate an export, land its good rows and quarantine the rest; return the row counts.
 
-    Every schema is checked before anything is written. `output` gets one table per input table, and
-    can serve other jobs as their `source`. Rows of unknown sites, properties without a key and
+    Every schema is checked before anything is written. `output` gets one table per input table, all
+    committed together, and can serve other jobs as their `source`. A job for a few sites then reads
+    only their share of the `site_buckets`. Rows of unknown sites, properties without a key and
     extra entries without a URL go to `output/quarantine/TABLE` with their `reason`.
     """
     for table in CONTENT_TABLES:
         check_schema(spark, source, table)
     output = output_folder(spark, output)
-    sites = Table(spark, f"{output}/sites").replace(read_table(spark, source, "sites"))
+    sites = read_table(spark, source, "sites")
     inputs = {table: read_table(spark, source, table) for table in SPREAD_COLUMN}
     # Unknown sites are far fewer than known ones, so looking rows up among them needs no shuffle.
     mentioned = union_all(rows.select("site_id") for rows in inputs.values()).distinct()
@@ -35,17 +40,16 @@ def load_content(spark: SparkSession, source: str, output: str | None = None) ->
         mentioned.join(sites, "site_id", "left_anti").selectExpr("*", "true AS unknown"), "sites"
     )
 
-    landed = {name: Table(spark, f"{output}/{name}") for name in inputs}
-    quarantine = {name: Table(spark, f"{output}/quarantine/{name}") for name in inputs}
-    writes = {}
+    good, bad = {}, {}
     for name, rows in inputs.items():
-        writes[landed[name]], writes[quarantine[name]] = _sort_out(name, rows, unknown)
-    written = replace_all(writes)
+        good[name], bad[name] = _sort_out(name, rows, unknown)
+    quarantined = TableSet(spark, f"{output}/quarantine").replace(bad)
+    landed = _land(TableSet(spark, output), good | {"sites": sites}, site_buckets)
 
     outcomes = (
-        written[table].selectExpr(f"'{name}' AS table_name", f"{outcome} AS outcome", "site_id")
+        tables[name].selectExpr(f"'{name}' AS table_name", f"{outcome} AS outcome", "site_id")
         for name in inputs
-        for table, outcome in ((landed[name], "'loaded'"), (quarantine[name], "reason"))
+        for tables, outcome in ((landed, "'loaded'"), (quarantined, "reason"))
     )
     return (
         union_all(outcomes)
@@ -55,25 +59,32 @@ def load_content(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 def snapshot_live_databases(
-    spark: SparkSession, source: str, databases: Databases, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    databases: Databases,
+    output: str | None = None,
+    site_buckets: int = SITE_BUCKETS,
 ) -> DataFrame:
     """Copy every site's tables and settings from its live database, and report on each site.
 
     `source` needs only the table `site_databases`, which says where each site's database is.
-    `output` can then serve other jobs as their `source`. A site that could not be copied keeps the
-    rows of its last good snapshot. `output/snapshot_report` is written last, when all tables agree.
+    `output` can then serve other jobs as their `source`, like that of `load_content`: they see the
+    old tables until all the new ones are committed. A site that could not be read keeps the rows of
+    its last good snapshot, and `output/snapshot_report` says why.
     """
     output = output_folder(spark, output)
-    content, report = copy_sites(read_table(spark, source, "site_databases"), databases)
-    missed = report.where("status <> 'copied'").select("site_id")
-    writes = {}
-    for name in CONTENT_TABLES:
-        table = Table(spark, f"{output}/{name}")
-        earlier = table.read(if_absent=COLUMNS[name])
-        kept = join_sites(earlier, missed, SPREAD_COLUMN.get(name, "site_id"), how="left_semi")
-        writes[table] = content.table(name).unionByName(kept)
-    replace_all(writes)
-    return Table(spark, f"{output}/snapshot_report").replace(report)
+    snapshot, tables = TableSet(spark, output), {}
+    with scratch_scope():
+        content, report = copy_sites(read_table(spark, source, "site_databases"), databases)
+        missed = report.where("status <> 'copied'").select("site_id")
+        for name in CONTENT_TABLES:
+            tables[name] = content.table(name)
+            if (earlier := snapshot.read(name, ddl(name))) is not None:
+                spread_by = SPREAD_COLUMN.get(name, "site_id")
+                kept = join_sites(near_sites(earlier, missed), missed, spread_by, how="left_semi")
+                tables[name] = tables[name].unionByName(kept)
+        _land(snapshot, tables, site_buckets)
+        return Table(spark, f"{output}/snapshot_report").replace(report)
 
 
 def resolve_site_settings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -101,9 +112,9 @@ def resolve_site_settings(spark: SparkSession, source: str, output: str | None =
 def apply_settings_saves(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert the submitted settings forms into the sites' settings; a site's newest form wins.
 
-    Writes three tables to `output`: `site_settings`; `refused_saves`, with a `reason`; and
-    `rebuild_requests`, the updated sites with the form that their next build must reflect. A form
-    applied by an earlier run stays in force until a newer one comes, even once the log drops it.
+    Writes three tables to `output`: `site_settings`, which every build into `output` then uses;
+    `refused_saves`, with a `reason`; and `rebuild_requests`, the sites that wait to be published
+    with their new form. A form stays in force until a newer one comes, even once the log drops it.
     """
     output = output_folder(spark, output)
     sites = read_settings(spark, source).selectExpr(*COLUMNS["sites"])
@@ -120,15 +131,18 @@ def apply_settings_saves(spark: SparkSession, source: str, output: str | None =
     )
     Table(spark, f"{output}/refused_saves", key=["save_id"]).upsert(refused)
 
-    table = Table(spark, f"{output}/site_settings")
-    forms = accepted_forms(saves)
-    if table.exists():
-        forms = forms.unionByName(table.read().where("save_id IS NOT NULL").select(forms.columns))
-    settings = table.replace(apply_forms(sites, forms))
+    saved = SavedSettings(spark, output)
+    saved.store(accepted_forms(saves), sites)
+    return apply_forms(sites, saved.forms()).select("site_id", "save_id", *FORM_SETTINGS)
+
+
+def _land(landing: TableSet, tables: dict[str, DataFrame], n_buckets: int) -> dict[str, DataFrame]:
+    def arranged(name: str) -> DataFrame:
+        # Most scans of posts want one type, and can then skip the stretches that hold the others.
+        order = ["post_type"] if name == "posts" else []
+        return by_site_bucket(tables[name], *order, n_buckets=n_buckets)
 
-    updated = settings.where("save_id IS NOT NULL").select("site_id", "save_id", "saved_at")
-    Table(spark, f"{output}/rebuild_requests").replace(updated)
-    return settings.selectExpr("site_id", "save_id", *FORM_SETTINGS)
+    return landing.replace(tables | {name: arranged(name) for name in SPREAD_COLUMN})
 
 
 def _sort_out(table: str, rows: DataFrame, unknown_sites: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,8 +152,4 @@ def _sort_out(table: str, rows: DataFrame, unknown_sites: DataFrame) -> tuple[Da
     judged = join_sites(rows, unknown_sites, SPREAD_COLUMN[table], how="left").selectExpr(
         *rows.columns, f"{reason} AS reason"
     )
-    good = judged.where("reason IS NULL").drop("reason")
-    if table == "posts":
-        # Most scans want one type, and can then skip the stretches that hold the others.
-        good = good.sortWithinPartitions("post_type", "site_id", "post_id")
-    return good, judged.where("reason IS NOT NULL")
+    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")

@@ -1,35 +1,42 @@
 """Jobs that put sitemap files where a web server can serve them, and announce them.
 
-They share one layout of `output`: `www` is the document root, and tables lie beside it, where no
-site's folder can collide with them and no crawler can fetch them. `manifest` has a row per site and
-`file_manifest` one per file of URLs; every job updates them after it has written its files.
+They share one `Publication` in `output`, and all use the settings that sites have saved there.
 """
 
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waymark.defaults import AS_OF, PING_ENDPOINT, REBUILD_DELAY_SECONDS
 from waymark.extensions.hooks import Extension
 from waymark.functions.urls import GZIPPED_SITEMAP_FILE
 from waymark.operators.batching import rebuild_batches
 from waymark.operators.documents import Layout
-from waymark.operators.joins import join_sites, union_all
+from waymark.operators.joins import join_sites
 from waymark.operators.requests import fetch_outcomes, sitemap_fetches
 from waymark.operators.saves import content_changes, invalidations
-from waymark.plans.build import build_sitemap, entries_table, extended_entries
-from waymark.sinks import publishing
-from waymark.sinks.notifications import LEDGER_KEY, Send, deliver, http_get, with_ping_urls
-from waymark.sinks.publishing import publishable_sites, site_manifest
+from waymark.plans.build import BuiltEntries, extended_entries, run_extension_hooks
+from waymark.sinks import notifications, publishing
+from waymark.sinks.notifications import Senders
+from waymark.sinks.publication import MANIFEST_COLUMNS, Publication
+from waymark.sinks.publishing import publishable_sites, site_folders
 from waymark.sources.content import Content, read_content, read_settings
 from waymark.sources.export import read_table
-from waymark.sources.published import read_published
-from waymark.storage.files import FileStore
-from waymark.storage.scratch import materialize, output_folder
-from waymark.storage.tables import Table, replace_all
+from waymark.sources.published import advertised_locs, read_published
+from waymark.storage.scratch import materialize, output_folder, scratch_scope
+from waymark.storage.tables import Table
 
-_FILE_MANIFEST = ["site_id", "shard", "file_name", "n_urls", "first_loc", "last_loc", "lastmod"]
+# Why a site's files were replaced; of several reasons, the first counts.
+_SITE_CHANGE = """CASE
+    WHEN now IS NULL THEN 'left'
+    WHEN was IS NULL THEN 'joined'
+    WHEN now.status <> 'published' THEN 'refused'
+    WHEN was.blog_public <> now.blog_public THEN if(now.blog_public, 'made_public', 'made_private')
+    WHEN was.permalink_structure <> now.permalink_structure THEN 'links_changed'
+    WHEN NOT was.folder <=> now.folder THEN 'moved'
+    ELSE 'settings_changed' END"""
 
 
 def publish_sitemaps(
@@ -43,12 +50,15 @@ def publish_sitemaps(
     """Build and publish every site's sitemap, plain and gzipped; return the manifest by site.
 
     A site whose address gives no safe folder, or the same one as another site's, gets no files,
-    and the manifest's `status` says why. A closed site publishes an empty sitemap.
+    and `output/manifest` says why. A closed site publishes an empty sitemap, and the files of sites
+    that have gone, moved or are now refused are emptied.
     """
     output = output_folder(spark, output)
-    content = read_content(spark, source)
-    entries = extended_entries(content, as_of, extensions, output)
-    return _publish_all(entries, content.settings, output, layout)
+    with scratch_scope():
+        content = read_content(spark, source, output)
+        entries = extended_entries(content, as_of, extensions, output)
+        network = site_folders(content.settings)
+        return Publication(spark, output, layout).publish(entries, network).select(MANIFEST_COLUMNS)
 
 
 def publish_split_sitemaps(
@@ -65,7 +75,7 @@ def publish_split_sitemaps(
     """
     output = output_folder(spark, output)
     publish_sitemaps(spark, source, as_of, output, layout, extensions)
-    return Table(spark, f"{output}/file_manifest").read()
+    return Publication(spark, output).files()
 
 
 def write_sitemaps(
@@ -74,17 +84,65 @@ def write_sitemaps(
     as_of: date = AS_OF,
     output: str | None = None,
     layout: Layout = Layout(),
+    extensions: Sequence[Extension] = (),
 ) -> DataFrame:
-    """Publish the table `output/entries` as it stands, without reading the content again.
+    """Publish every site from the table `output/entries`, building only what that lacks.
 
-    This is the step after `rebuild_changed_sites` or `run_extension_hooks`. Only if there is no
-    such table yet is it built first, as of `as_of`. Returns the manifest by site.
+    This is the step after `rebuild_changed_sites` or `run_extension_hooks`. The sites that the table
+    doesn't cover, or covers under other settings than they now have, are built into it first, as of
+    `as_of`. Returns the manifest by site.
     """
     output = output_folder(spark, output)
-    entries = entries_table(spark, output)
-    if not entries.exists():
-        build_sitemap(spark, source, as_of, output)
-    return _publish_all(entries.read(), read_settings(spark, source), output, layout)
+    with scratch_scope():
+        content, built = read_content(spark, source, output), BuiltEntries(spark, output)
+        if not built.exists():
+            run_extension_hooks(spark, source, as_of, output, extensions)
+        lacking = built.missing(content.settings).union(built.outdated(content.settings))
+        lacking = materialize(lacking, "sites")
+        if not lacking.isEmpty():
+            part = content.for_sites(lacking)
+            built.update(extended_entries(part, as_of, extensions, output), part.settings, lacking)
+        publication, network = Publication(spark, output, layout), site_folders(content.settings)
+        return publication.publish(built.read(), network).select(MANIFEST_COLUMNS)
+
+
+def withdraw_on_site_change(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    as_of: date = AS_OF,
+    layout: Layout = Layout(),
+    extensions: Sequence[Extension] = (),
+) -> DataFrame:
+    """Republish just the sites whose settings have changed since `output` was published.
+
+    Sites that have gone, moved or are now refused have their old files emptied, and new sites get
+    theirs. `output/site_changes` lists them all with a `reason`, their `n_urls` now, and
+    `n_withdrawn`, the distinct URLs that they no longer advertise. Returned are the changes of
+    privacy or of the link structure, after which stale URLs do real harm.
+    """
+    with scratch_scope():
+        content, publication = read_content(spark, source, output), Publication(spark, output, layout)
+        network, before = materialize(site_folders(content.settings), "sites"), publication.manifest()
+        joined = network.join(before, "site_id", "left_anti").select("site_id")
+        changed = materialize(publication.outdated(network).union(joined).distinct(), "sites")
+        before = before.join(changed, "site_id", "left_semi")
+        old_locs = advertised_locs(before, publication.root)
+        after = publish_sites(publication, content, network, changed, as_of, extensions)
+        withdrawn = old_locs.subtract(advertised_locs(after, publication.root))
+        changes = (
+            before.selectExpr("site_id", "struct(*) AS was")
+            .join(after.selectExpr("site_id", "struct(*) AS now"), "site_id", "full")
+            .join(withdrawn.groupBy("site_id").count(), "site_id", "left")
+            .selectExpr(
+                "site_id",
+                f"{_SITE_CHANGE} AS reason",
+                "coalesce(now.n_urls, 0) AS n_urls",
+                "coalesce(count, 0) AS n_withdrawn",
+            )
+        )
+        changes = Table(spark, f"{output}/site_changes").replace(changes)
+    return changes.where(F.col("reason").isin("made_private", "made_public", "links_changed"))
 
 
 def verify_published_sitemaps(
@@ -101,7 +159,7 @@ def verify_published_sitemaps(
     """
     output = output_folder(spark, output)
     manifest = publish_sitemaps(spark, source, as_of, output, layout, extensions)
-    return read_published(manifest, document_root(spark, output))
+    return read_published(manifest, Publication(spark, output).root)
 
 
 def robots_sitemap_lines(
@@ -117,13 +175,11 @@ def robots_sitemap_lines(
     The gzipped file is advertised where it exists. The lines replace `output/robots_lines`.
     """
     output = output_folder(spark, output)
-    content = read_content(spark, source)
-    public = publishable_sites(content.settings).where("blog_public")
-    sites = publishing.with_advertised_file(public, document_root(spark, output))
-
-    missing = sites.where("file_name IS NULL").drop("file_name")
-    if not missing.isEmpty():
-        publish_sites(content, missing, as_of, output, layout, extensions)
+    content, publication = read_content(spark, source, output), Publication(spark, output, layout)
+    network = site_folders(content.settings)
+    public = network.where("status = 'published' AND blog_public")
+    sites = publishing.with_advertised_file(public, publication.root)
+    publish_sites(publication, content, network, sites.where("file_name IS NULL"), as_of, extensions)
 
     line = f"concat('Sitemap: ', base, '/', coalesce(file_name, '{GZIPPED_SITEMAP_FILE}'))"
     lines = sites.selectExpr("site_id", f"{line} AS robots_line")
@@ -144,7 +200,7 @@ def rebuild_on_request(
     The result replaces `output/fetch_outcomes`.
     """
     output = output_folder(spark, output)
-    content = read_content(spark, source)
+    content = read_content(spark, source, output)
     fetches = sitemap_fetches(read_table(spark, source, "crawl_requests"), content.settings)
     saves = invalidations(
         read_table(spark, source, "save_events"), read_table(spark, source, "settings_saves")
@@ -152,8 +208,8 @@ def rebuild_on_request(
     outcomes = Table(spark, f"{output}/fetch_outcomes").replace(fetch_outcomes(fetches, saves))
 
     fetched = outcomes.where("outcome = 'first_build'")
-    sites = publishable_sites(content.settings).join(fetched, "site_id", "left_semi")
-    publish_sites(content, materialize(sites, "sites"), as_of, output, layout, extensions)
+    network = site_folders(content.settings)
+    publish_sites(Publication(spark, output, layout), content, network, fetched, as_of, extensions)
     return outcomes
 
 
@@ -163,65 +219,42 @@ def deliver_notifications(
     output: str | None = None,
     outbox: str | None = None,
     now: datetime | None = None,
-    send: Send = http_get,
-    endpoint: str = PING_ENDPOINT,
+    senders: Senders = Senders(),
+    endpoints: Sequence[str] = (PING_ENDPOINT,),
     delay_seconds: int = REBUILD_DELAY_SECONDS,
 ) -> DataFrame:
-    """Tell the search engine about the sitemaps that are due, and return all answers so far.
+    """Tell each search engine about the sitemaps that are due, and return all requests so far.
 
     `outbox` is the path of the table that `refresh_on_save` keeps. Without one, as suits sites that
-    rebuild on request, every rebuild batch in the log of saves is a notification to `endpoint`. A
-    site gets at most one request per `delay_seconds`, which `output/deliveries` keeps track of.
+    rebuild on request, every rebuild batch in the log of saves is a notification. Each of the
+    `endpoints` gets at most one request per site and `delay_seconds`, which `output/deliveries`
+    keeps track of.
     """
     if outbox:
-        notifications = Table(spark, outbox).read()
+        waiting = Table(spark, outbox).read()
     else:
         changes = content_changes(read_table(spark, source, "save_events"))
         sites = publishable_sites(read_settings(spark, source)).where("blog_public")
-        batches = rebuild_batches(changes, delay_seconds)
-        notifications = join_sites(batches, with_ping_urls(sites, endpoint), "due_at")
-    ledger = Table(spark, f"{output_folder(spark, output)}/deliveries", LEDGER_KEY)
-    deliver(notifications, ledger, now or datetime.now(timezone.utc), send, delay_seconds)
-    return ledger.read()
-
-
-def document_root(spark: SparkSession, output: str) -> FileStore:
-    """The folder of `output` that holds the sites' folders."""
-    return FileStore.at(spark, f"{output}/www")
+        batches = materialize(rebuild_batches(changes, delay_seconds), "batches")
+        waiting = join_sites(batches, notifications.with_ping_urls(sites, PING_ENDPOINT), "due_at")
+    ledger = Table(spark, f"{output_folder(spark, output)}/deliveries", notifications.LEDGER_KEY)
+    now = now or datetime.now(timezone.utc)
+    addressed = notifications.for_engines(waiting, endpoints)
+    notifications.deliver(addressed, ledger, now, senders, delay_seconds)
+    return notifications.requests(ledger.read())
 
 
 def publish_sites(
+    publication: Publication,
     content: Content,
-    sites: DataFrame,
+    network: DataFrame,
+    chosen: DataFrame,
     as_of: date,
-    output: str,
-    layout: Layout,
     extensions: Sequence[Extension],
 ) -> DataFrame:
-    """Build only `sites`, a selection of `publishable_sites`, and call `publish_entries`."""
-    entries = extended_entries(content.for_sites(sites), as_of, extensions, output)
-    return publish_entries(entries, sites, output, layout)
-
-
-def publish_entries(entries: DataFrame, sites: DataFrame, output: str, layout: Layout) -> DataFrame:
-    """Replace the files and manifest rows of some sites; return their rows of the manifest."""
-    spark = entries.sparkSession
-    by_site, by_file = _manifests(spark, output)
-    shards = publishing.write_sitemaps(entries, sites, document_root(spark, output), layout)
-    by_file.upsert(shards.select(_FILE_MANIFEST))
-    return by_site.upsert(site_manifest(shards))
-
-
-def _publish_all(entries: DataFrame, settings: DataFrame, output: str, layout: Layout) -> DataFrame:
-    spark = entries.sparkSession
-    by_site, by_file = _manifests(spark, output)
-    sites = publishable_sites(settings)
-    shards = publishing.write_sitemaps(entries, sites, document_root(spark, output), layout)
-    refused = publishing.with_folders(settings).where("status <> 'published'")
-    manifest = union_all([site_manifest(shards), refused.select("site_id", "folder", "status")])
-    return replace_all({by_site: manifest, by_file: shards.select(_FILE_MANIFEST)})[by_site]
-
-
-def _manifests(spark: SparkSession, output: str) -> tuple[Table, Table]:
-    key = ["site_id"]
-    return Table(spark, f"{output}/manifest", key), Table(spark, f"{output}/file_manifest", key)
+    """Build only the `chosen` site ids, if there are any, and call `Publication.publish`."""
+    if chosen.isEmpty():
+        return publication.manifest().limit(0)
+    with scratch_scope():
+        entries = extended_entries(content.for_sites(chosen), as_of, extensions, publication.output)
+        return publication.publish(entries, network, chosen)

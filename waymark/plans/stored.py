@@ -24,15 +24,15 @@ from waymark.sources.export import read_table
 from waymark.sources.sitemaps import (
     over_all_cores,
     parse_bodies,
-    parse_folder,
+    parse_files,
     parse_last_snapshots,
 )
-from waymark.storage import folders
 from waymark.storage.files import FileStore
-from waymark.storage.scratch import materialize, output_folder
+from waymark.storage.scratch import materialize, output_folder, scratch_scope
 from waymark.storage.tables import Table
 
 _URL_KEY = ["site_id", "loc"]
+_RESTORED = "file_id long, site_id long, folder string, name string"
 
 
 def read_sitemaps(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -42,24 +42,15 @@ def read_sitemaps(spark: SparkSession, source: str, output: str | None = None) -
     the `reason` why a file gave no rows at all.
     """
     output = output_folder(spark, output)
-    folder = folders.make(spark, f"{output}/files")
-    restore = partial(_restore_files, store=FileStore.at(spark, folder))
+    store = FileStore.at(spark, f"{output}/files")
     stored = over_all_cores(read_table(spark, source, "sitemap_files"))
-    restored = materialize(stored.mapInArrow(restore, "file_id long, site_id long"), "restored")
-
-    parsed = parse_folder(spark, folder)
-    file_id = F.expr("try_cast(substring_index(substring_index(path, '/', -1), '.', 1) AS BIGINT)")
-    # Spark skips files of no bytes, so those are the ones without a verdict.
-    unsound = (
-        restored.join(parsed.files.withColumn("file_id", file_id), "file_id", "left")
-        .selectExpr("file_id", "site_id", "if(path IS NULL, 'empty', problem) AS reason")
-        .where("reason IS NOT NULL")
-    )
-    Table(spark, f"{output}/unsound_files").replace(unsound)
-    urls = parsed.urls.withColumn("file_id", file_id).join(restored, "file_id")
-    return Table(spark, f"{output}/sitemap_urls").replace(
-        urls.selectExpr("file_id", "url_no", "site_id", *URL_FIELDS)
-    )
+    with scratch_scope():
+        restored = stored.mapInArrow(partial(_restore_files, store=store), _RESTORED)
+        parsed = parse_files(restored, store)
+        unsound = parsed.files.selectExpr("file_id", "site_id", "problem AS reason").dropna()
+        Table(spark, f"{output}/unsound_files").replace(unsound)
+        urls = parsed.urls.select("file_id", "url_no", "site_id", *URL_FIELDS)
+        return Table(spark, f"{output}/sitemap_urls").replace(urls)
 
 
 def sitemap_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -154,29 +145,31 @@ def merge_url_table(
     """Keep `output/known_urls`, a lasting table of every URL that a site has ever listed.
 
     The first run seeds it from the snapshots, and every run merges in the build of `as_of`. Rows
-    are never deleted: a URL that is gone gets `removed_on`. The table also stores `seen_on`, the
-    dates of a URL's editions, so merging an edition twice or out of order does no harm.
-    `output/editions` has the dates of each site's editions, the empty ones included.
+    are never deleted: a URL that is gone gets `removed_on`. A merge needs only one row per URL,
+    however many editions there have been, and may be repeated, but not followed by an earlier one.
     """
     output = output_folder(spark, output)
-    urls, editions = Table(spark, f"{output}/known_urls"), Table(spark, f"{output}/editions")
-    if not urls.exists():
-        stored = parse_bodies(read_table(spark, source, "sitemap_files"))
-        listed = stored.urls.where("loc IS NOT NULL").withColumnRenamed("stored_on", "day")
-        urls.replace(_url_table(listed, editions.replace(stored.snapshots.toDF("site_id", "day"))))
-
-    content = read_content(spark, source)
-    today = f"{sql_date(as_of)} AS day"
-    days = editions.read().union(content.sites.selectExpr("site_id", today)).distinct()
-    known = (
-        urls.read()
-        .selectExpr("*", "explode(seen_on) AS day")
-        .selectExpr(*_URL_KEY, "day", "if(day = last_seen, lastmod, NULL) AS lastmod")
+    urls, snapshots, merges = (
+        Table(spark, f"{output}/{name}") for name in ("known_urls", "snapshot_days", "last_merge")
     )
-    built = build_entries(content, as_of).selectExpr(*_URL_KEY, today, "lastmod")
-    merged = urls.replace(_url_table(known.union(built), days))
-    editions.replace(days)
-    return merged.drop("seen_on")
+    today = sql_date(as_of)
+    if not merges.read(if_absent={"day": "date"}).where(f"day > {today}").isEmpty():
+        raise ValueError(f"a build later than {as_of} has already been merged")
+    merges.replace(spark.sql(f"SELECT {today} AS day"))
+    with scratch_scope():
+        if not urls.exists():
+            stored = parse_bodies(read_table(spark, source, "sitemap_files"))
+            listed = stored.urls.where("loc IS NOT NULL")
+            urls.replace(_seed_urls(listed, snapshots.replace(stored.snapshots), today))
+        content = read_content(spark, source)
+        ahead = snapshots.read().where(f"stored_on > {today}")
+        ahead = ahead.groupBy("site_id").agg(F.expr("min(stored_on) AS next_edition"))
+        sites = content.sites.selectExpr("site_id", f"{today} AS day").join(ahead, "site_id", "left")
+        built = build_entries(content, as_of).groupBy(_URL_KEY)
+        built = built.agg(F.expr("max(lastmod) AS built_lastmod"), F.lit(True).alias("is_built"))
+        both = urls.read().join(built, _URL_KEY, "full")
+        both = join_sites(both, sites, "loc", how="left", hot=content.hot_sites)
+        return urls.replace(_merge_edition(both, today)).drop("seen_on")
 
 
 def url_history(spark: SparkSession, source: str) -> DataFrame:
@@ -231,29 +224,53 @@ def leaked_urls(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _url_table(sightings: DataFrame, editions: DataFrame) -> DataFrame:
-    """Sum up sightings (`site_id`, `loc`, `day`, `lastmod`), given each site's edition days."""
-    calendars = editions.groupBy("site_id").agg(F.expr("collect_set(day) AS calendar"))
-    urls = sightings.groupBy(_URL_KEY).agg(
-        F.expr("sort_array(collect_set(day)) AS seen_on"), F.expr("max((day, lastmod)) AS latest")
+def _seed_urls(listed: DataFrame, snapshots: DataFrame, today: str) -> DataFrame:
+    """Sum up the snapshots' URLs. `seen_on` keeps only the days that a merge may still bring."""
+    calendars = snapshots.groupBy("site_id").agg(F.expr("collect_set(stored_on) AS calendar"))
+    urls = listed.groupBy(_URL_KEY).agg(
+        F.expr("collect_set(stored_on) AS days"), F.expr("max((stored_on, lastmod)) AS latest")
     )
     return join_sites(urls, calendars, "loc").selectExpr(
         *_URL_KEY,
-        "seen_on[0] AS first_seen",
-        "latest.day AS last_seen",
-        "CAST(size(seen_on) AS BIGINT) AS n_editions",
+        "array_min(days) AS first_seen",
+        "latest.stored_on AS last_seen",
+        "CAST(size(days) AS BIGINT) AS n_editions",
         "latest.lastmod",
-        "array_min(filter(calendar, edition -> edition > latest.day)) AS removed_on",
-        "seen_on",
+        "array_min(filter(calendar, edition -> edition > latest.stored_on)) AS removed_on",
+        f"filter(days, edition -> edition >= {today}) AS seen_on",
     )
 
 
+def _merge_edition(urls: DataFrame, today: str) -> DataFrame:
+    """Update known URLs by whether their site has an edition on `day`, and they are `is_built`."""
+    if_built = {
+        "first_seen": "least(first_seen, day)",
+        "last_seen": "greatest(last_seen, day)",
+        "n_editions": "coalesce(n_editions, 0) + if(array_contains(seen_on, day), 0, 1)",
+        "lastmod": """CASE WHEN last_seen > day THEN lastmod
+                           WHEN last_seen = day THEN greatest(lastmod, built_lastmod)
+                           ELSE built_lastmod END""",
+        "removed_on": "if(last_seen > day, removed_on, next_edition)",
+        "seen_on": "array_union(coalesce(seen_on, array()), array(day))",
+    }
+    otherwise = {"removed_on": "if(day > last_seen, least(removed_on, day), removed_on)"}
+    merged = {
+        name: F.expr(f"if(is_built, {sql}, {otherwise.get(name, name)})")
+        for name, sql in if_built.items()
+    }
+    still_open = F.expr(f"filter(seen_on, edition -> edition >= {today})")
+    return urls.withColumns(merged).withColumn("seen_on", still_open).select(*_URL_KEY, *merged)
+
+
 def _restore_files(batches: Iterator[pa.RecordBatch], store: FileStore) -> Iterator[pa.RecordBatch]:
     """Write each body as DATE/FILE_ID.xml or .xml.gz; stored names are neither unique nor safe."""
     for batch in batches:
+        places = {"folder": [], "name": []}
         for file in batch.to_pylist():
             name, data = f"{file['file_id']}.xml", (file["body"] or "").encode()
             if file["file_name"].endswith(".gz"):
                 name, data = f"{name}.gz", compress(data)
-            store.put(f"/{file['stored_on']}", name, data)
-        yield batch.select(["file_id", "site_id"])
+            places["folder"].append(f"/{file['stored_on']}")
+            places["name"].append(name)
+            store.put(places["folder"][-1], name, data)
+        yield pa.record_batch({"file_id": batch["file_id"], "site_id": batch["site_id"]} | places)

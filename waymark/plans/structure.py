@@ -9,16 +9,18 @@ from waymark.defaults import AS_OF
 from waymark.functions.predicates import IS_VISIBLE
 from waymark.operators import pages
 from waymark.operators.centrality import BASE_SCORE, post_scores
-from waymark.operators.joins import join_sites
+from waymark.operators.joins import join_lookup, join_sites
 from waymark.operators.listings import LISTING_KEY, listing_stats, term_posts, with_posting_rate
 from waymark.operators.overlap import overlapping_pairs
 from waymark.operators.permalinks import item_permalinks
 from waymark.operators.visibility import ITEM_KEY, REDIRECT_KEY, listed_items, visible_items
-from waymark.operators.walks import cycles, follow_links, reachable
+from waymark.operators.walks import cycle_members, cycles, follow_links, reachable, roll_up
 from waymark.sources.content import read_content
 from waymark.sources.export import read_table
 from waymark.storage.scratch import materialize
 
+_NODE = ["site_id", "id"]
+
 
 def page_paths(spark: SparkSession, source: str) -> DataFrame:
     """Resolve every page's path through its ancestors, and say how the way up ends."""
@@ -29,7 +31,7 @@ def page_tree_cycles(spark: SparkSession, source: str) -> DataFrame:
     """Report each loop in the page trees, and how many pages it cuts off from a root."""
     nodes = pages.page_nodes(read_table(spark, source, "posts"), f"{IS_VISIBLE} AS visible")
     return (
-        cycles(nodes)
+        cycles(materialize(nodes, "nodes"))
         .groupBy("site_id", "cycle_id")
         .agg(
             F.expr("max(cycle_length) AS cycle_length"),
@@ -43,49 +45,72 @@ def page_subtree_stats(spark: SparkSession, source: str) -> DataFrame:
     """Roll size and last change up the page trees, so that a hub reflects everything below it."""
     nodes = pages.page_nodes(
         read_table(spark, source, "posts"),
-        "array(post_id) AS ids",
-        f"{IS_VISIBLE} AS visible",
-        "CAST(post_modified AS DATE) AS modified_on",
+        "1L AS n_pages",
+        f"if({IS_VISIBLE}, 1L, 0L) AS n_visible",
+        "0L AS height",
+        f"if({IS_VISIBLE}, CAST(post_modified AS DATE), NULL) AS lastmod",
+    )
+    nodes = materialize(nodes, "nodes")
+    looped = cycle_members(nodes)
+    # The pages of a cycle are first taken as roots, and then share what hangs below each of them.
+    forest = nodes.join(looped, _NODE, "left").withColumn(
+        "next_id", F.expr("if(cycle_id IS NULL, next_id, NULL)")
+    )
+    merge = {"n_pages": "sum", "n_visible": "sum", "height": "max", "lastmod": "max"}
+    subtrees = roll_up(forest, merge, distance="height")
+    cycle = "PARTITION BY site_id, cycle_id"
+    around = {name: f"{function}({name}) OVER ({cycle})" for name, function in merge.items()} | {
+        "height": f"""place + greatest(
+            max(height - place) OVER ({cycle} ORDER BY place),
+            cycle_length + max(height - place) OVER (
+                {cycle} ORDER BY place DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
+    }
+    on_cycles = subtrees.join(looped, _NODE).select(
+        *_NODE, *(F.expr(sql).alias(name) for name, sql in around.items())
     )
     return (
-        follow_links(nodes, {"ids": "ids || ahead_ids"})
-        .selectExpr("*", "posexplode(array_distinct(ids)) AS (steps, post_id)")
-        .groupBy(ITEM_KEY)
-        .agg(
-            F.expr("count(*) AS n_pages"),
-            F.expr("count_if(visible) AS n_visible"),
-            F.expr("max(steps) AS height"),
-            F.expr("max(modified_on) FILTER (WHERE visible) AS lastmod"),
-        )
+        subtrees.join(looped, _NODE, "left_anti")
+        .unionByName(on_cycles)
+        .selectExpr("site_id", "id AS post_id", "n_pages", "n_visible", "INT(height)", "lastmod")
     )
 
 
 def pages_under_hidden_ancestors(spark: SparkSession, source: str) -> DataFrame:
     """Find listed pages whose URL gives away the slug of a draft, trashed or protected ancestor."""
     content = read_content(spark, source)
-    nodes = pages.page_nodes(
-        content.posts,
+    hidden = f"if({IS_VISIBLE}, NULL, struct(post_id, post_status)) AS hidden"
+    nodes = materialize(pages.page_nodes(content.posts, hidden), "nodes")
+    nodes = materialize(nodes.join(cycle_members(nodes), _NODE, "left"), "nodes")
+    # A walk may go round a cycle several times, so a cycle's hidden pages are counted apart.
+    in_cycles = (
+        nodes.where("cycle_id IS NOT NULL")
+        .groupBy("site_id", F.col("cycle_id").alias("low_id"))
+        .agg(F.expr("count(hidden) AS n_in_cycle"))
+    )
+    starts = nodes.selectExpr(
+        *_NODE,
+        "next_id",
+        "hidden",
         "1 AS n_met",
-        f"if({IS_VISIBLE}, array(), array(post_id)) AS hidden",
-        f"if({IS_VISIBLE}, NULL, post_status) AS status",
-        f"if({IS_VISIBLE}, NULL, 0) AS steps_up",
+        "if(hidden IS NULL, NULL, 0) AS steps_up",
+        "if(hidden IS NULL OR cycle_id IS NOT NULL, 0, 1) AS n_hidden",
     )
     combine = {
+        "hidden": "coalesce(hidden, ahead_hidden)",
         "n_met": "n_met + ahead_n_met",
-        "hidden": "hidden || ahead_hidden",
-        "status": "coalesce(status, ahead_status)",
         "steps_up": "coalesce(steps_up, n_met + ahead_steps_up)",
+        "n_hidden": "n_hidden + ahead_n_hidden",
     }
+    exposed = follow_links(starts, combine).where("steps_up > 0")
     return (
-        follow_links(nodes, combine)
-        .where("steps_up > 0")
+        join_lookup(exposed, in_cycles, ["site_id", "low_id"], ["id"], "left")
         .selectExpr(
             "site_id",
             "id AS post_id",
-            "hidden[0] AS ancestor_id",
-            "status AS ancestor_status",
+            "hidden.post_id AS ancestor_id",
+            "hidden.post_status AS ancestor_status",
             "steps_up",
-            "size(array_distinct(hidden)) AS n_hidden",
+            "INT(n_hidden + coalesce(n_in_cycle, 0)) AS n_hidden",
         )
         .join(listed_items(content, ["page"]), ITEM_KEY, "left_semi")
     )
@@ -145,7 +170,7 @@ def redirect_chains(spark: SparkSession, source: str) -> DataFrame:
     )
     combine = {"hops": "hops + ahead_hops", "target": "ahead_target", "reached": "ahead_reached"}
     # Only redirected items are nodes, so a link that leads to no node leads to a real item.
-    return follow_links(links, combine).selectExpr(
+    return follow_links(materialize(links, "nodes"), combine).selectExpr(
         "site_id",
         "id AS post_id",
         "decode(ending, 'cycle', 'loop', 'orphan', 'item', 'root', 'outside') AS outcome",

@@ -5,15 +5,17 @@ an index never names a shard that isn't complete. A repeated step gives the same
 """
 
 import gzip
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count, takewhile
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waymark import defaults
 from waymark.functions import markup
 from waymark.functions.urls import GZIPPED_SITEMAP_FILE, SITEMAP_FILE
 from waymark.operators.documents import Layout, index_documents, sitemap_documents
@@ -24,48 +26,66 @@ from waymark.storage.scratch import materialize
 GZIP_LEVEL = 9
 EMPTY_DOCUMENT = (markup.XML_DECLARATION + markup.URLSET_START + markup.URLSET_END).encode()
 
-# Folders that would leave their place, or would stop the publishing of every other site too: a file
-# system refuses their name, or it is that of a file in the folder above.
-_UNSAFE_FOLDER = r"""exists(
-    slice(split(wanted, '/'), 2, length(wanted)),
-    name -> name IN ('', '.', '..') OR octet_length(name) > 255
-         OR name RLIKE r'\x00|^[.]?sitemap(-[0-9]+)?[.]xml($|[.])')"""
-
-
-def with_folders(settings: DataFrame) -> DataFrame:
-    """Add each site's `folder` below the document root, and a `status` that says if it may use it.
-
-    The status is 'bad_home' if the address gives no safe folder, 'shared_folder' if another site
-    has the same one, else 'published'. Pass all sites, so that every clash is seen.
+_OWN_FAULT = r"""CASE
+    WHEN host IS NULL THEN 'no_host'
+    WHEN arrays_overlap(segments, array('', '.', '..')) THEN 'unsafe_segment'
+    WHEN exists(segments, name -> octet_length(name) > 255 OR name RLIKE r'\x00')
+        THEN 'unstorable_segment' END"""
+# The folders in which one of the segments would be the name of a sitemap file.
+_FILE_OWNERS = r"""array_compact(transform(segments, (name, depth) -> if(
+    name RLIKE r'\Asitemap(-[1-9][0-9]*)?[.]xml([.]gz)?\z',
+    substring_index(folder, '/', depth + 1),
+    NULL)))"""
+_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+
+
+def site_folders(settings: DataFrame) -> DataFrame:
+    """Each site's `folder` below the document root, its `status` and what publishing needs of it.
+
+    The status is 'bad_home' if the address gives no folder that can be stored safely, or one that a
+    published site may need as a file; 'shared_folder' if another site has the same; else
+    'published'. A refused site has a `reason`. Pass all sites, so that every clash is seen.
     """
     sites = settings.selectExpr(
-        "*", "if(subdomain_install, '/' || host, '') || home_path AS wanted"
-    ).selectExpr(
-        "* EXCEPT (wanted)", f"if(host IS NULL OR {_UNSAFE_FOLDER}, NULL, wanted) AS folder"
+        "site_id",
+        "base",
+        "host",
+        "blog_public",
+        "debug",
+        "mobile_sitemap",
+        "permalink_structure",
+        "settings_digest",
+        "if(subdomain_install, '/' || host, '') || home_path AS folder",
+        "slice(split(folder, '/'), 2, length(folder)) AS segments",
+        f"{_OWN_FAULT} AS fault",
     )
-    shared = (
-        sites.where("folder IS NOT NULL")
-        .groupBy("folder")
-        .agg(F.expr("count(*) > 1 AS shared"))
-        .where("shared")
-    )
-    status = """CASE WHEN folder IS NULL THEN 'bad_home'
-                     WHEN shared THEN 'shared_folder'
-                     ELSE 'published' END"""
+    sites = materialize(sites, "sites")
+    storable = sites.where("fault IS NULL")
+    claims = storable.groupBy("folder").agg(F.expr("count(*) AS n_sites"))
+    # A sole claimant that is itself in a file's way has everything below it in that file's way too.
+    in_the_way = join_lookup(
+        storable.selectExpr("site_id", f"explode({_FILE_OWNERS}) AS folder"),
+        claims.where("n_sites = 1"),
+        ["folder"],
+        ["site_id"],
+        "left_semi",
+    ).selectExpr("site_id", "'file_of_another_site' AS clash")
     return (
-        join_lookup(sites, shared, ["folder"], ["site_id"], "left")
-        .withColumn("status", F.expr(status))
-        .drop("shared")
+        join_lookup(sites, claims.where("n_sites > 1"), ["folder"], ["site_id"], "left")
+        .join(in_the_way.distinct(), "site_id", "left")
+        .withColumn("fault", F.coalesce("fault", "clash"))
+        .selectExpr(
+            "* EXCEPT (folder, segments, fault, clash, n_sites)",
+            "if(fault IS NULL, folder, NULL) AS folder",
+            "nvl2(fault, 'bad_home', nvl2(n_sites, 'shared_folder', 'published')) AS status",
+            "coalesce(fault, 'folder_of_' || n_sites || '_sites') AS reason",
+        )
     )
 
 
 def publishable_sites(settings: DataFrame) -> DataFrame:
-    """The sites that have a folder to themselves, with the settings that publishing needs."""
-    return (
-        with_folders(settings)
-        .where("status = 'published'")
-        .selectExpr("site_id", "folder", "base", "host", "blog_public", "debug", "mobile_sitemap")
-    )
+    """The rows of `site_folders` of the sites that have a folder to themselves."""
+    return site_folders(settings).where("status = 'published'")
 
 
 def write_sitemaps(
@@ -75,19 +95,28 @@ def write_sitemaps(
 
     A site that fits one file gets `sitemap.xml`. A larger one gets `sitemap-N.xml` files, with
     `sitemap.xml` as their index. Other sites' files are not touched. Returns a row per shard, like
-    `sitemap_documents` but with `n_bytes` in place of the document.
+    `sitemap_documents` but with `n_bytes` and a `problem` in place of the document. A document that
+    crawlers would reject has a problem and replaces no file, and neither does its site's index.
     """
-    documents = sitemap_documents(entries, sites, layout)
-    shards = materialize(_write(documents, store), "shards")
-    _write(index_documents(shards), store).write.format("noop").mode("append").save()
+    write = partial(_write_documents, store=store, max_bytes=defaults.BYTES_PER_FILE)
+    written = sitemap_documents(entries, sites, layout, write, "n_bytes long, problem string")
+    shards = materialize(written, "shards")
+    split = shards.where("n_shards > 1")
+    if not split.isEmpty():
+        sound = split.join(split.where("problem IS NOT NULL"), "site_id", "left_anti")
+        _for_each_batch(index_documents(sound), write)
     return shards
 
 
-def site_manifest(shards: DataFrame) -> DataFrame:
-    """Each written site's `folder`, `status`, `n_urls` and `n_bytes`, its index not counted."""
-    return shards.groupBy("site_id", "folder", F.lit("published").alias("status")).agg(
-        F.expr("sum(n_urls) AS n_urls"), F.expr("sum(n_bytes) AS n_bytes")
-    )
+def withdraw_sitemaps(folders: DataFrame, store: FileStore) -> None:
+    """Empty every sitemap file in each `folder`, so that it advertises nothing any more."""
+
+    def withdraw(batch: pa.RecordBatch) -> None:
+        for folder in batch["folder"].to_pylist():
+            _put_twins(store, folder, SITEMAP_FILE, EMPTY_DOCUMENT)
+            _retire_shards(store, folder, n_shards=1)
+
+    _for_each_batch(folders, withdraw)
 
 
 def with_advertised_file(sites: DataFrame, store: FileStore) -> DataFrame:
@@ -114,25 +143,30 @@ def compress(data: bytes) -> bytes:
     return gzip.compress(data, GZIP_LEVEL, mtime=0)
 
 
-def _write(documents: DataFrame, store: FileStore) -> DataFrame:
-    """Rows that write their `document` when computed, and have its `n_bytes` in its place."""
-    schema = StructType([*documents.drop("document").schema]).add("n_bytes", "long")
-    return documents.mapInArrow(partial(_write_documents, store=store), schema)
+def _for_each_batch(rows: DataFrame, act: Callable[[pa.RecordBatch], object]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            act(batch)
+        return iter(())
+
+    rows.mapInArrow(run, "unused int").write.format("noop").mode("append").save()
 
 
-def _write_documents(
-    batches: Iterator[pa.RecordBatch], store: FileStore
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        files = batch.select(["folder", "file_name", "n_shards"]).to_pylist()
-        sizes = []
-        for file, document in zip(files, batch["document"]):
-            data = document.as_buffer().to_pybytes()
-            _put_twins(store, file["folder"], file["file_name"], data)
+def _write_documents(batch: pa.RecordBatch, store: FileStore, max_bytes: int) -> pa.RecordBatch:
+    """Write each valid `document`, and give its `n_bytes` and `problem` in its place."""
+    sizes = pc.binary_length(batch["document"]).cast(pa.int64())
+    problems = pc.if_else(
+        pc.match_substring_regex(batch["document"], _FORBIDDEN_IN_XML),
+        "forbidden_character",
+        pc.if_else(pc.greater(sizes, max_bytes), "file_too_large", None),
+    )
+    for file, document, problem in zip(batch["file"].to_pylist(), batch["document"], problems):
+        if not problem.is_valid:
+            _put_twins(store, file["folder"], file["file_name"], document.as_buffer().to_pybytes())
             if file["file_name"] == SITEMAP_FILE:
                 _retire_shards(store, file["folder"], file["n_shards"])
-            sizes.append(len(data))
-        yield batch.drop_columns("document").append_column("n_bytes", pa.array(sizes, pa.int64()))
+    sized = batch.drop_columns("document").append_column("n_bytes", sizes)
+    return sized.append_column("problem", problems)
 
 
 def _put_twins(store: FileStore, folder: str, name: str, data: bytes) -> None:

@@ -5,8 +5,9 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.operators.joins import join_sites
+from waymark.operators.joins import hot_keys, join_sites
 from waymark.sources.export import read_table
+from waymark.sources.saved_settings import SavedSettings
 from waymark.sources.settings import resolve_settings
 from waymark.storage.scratch import materialize
 
@@ -27,11 +28,18 @@ class Content:
     """The content tables of any number of sites, as attributes named in `CONTENT_TABLES`.
 
     `open_table` gives the DataFrame for a name. It is called only for the tables that a job uses,
-    so `Content(spark.table)` serves a catalog that has just those.
+    so `Content(spark.table)` serves a catalog that has just those. `open_part`, if the storage
+    allows one, takes a name and some sites, and gives a part of the table that has all their rows.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        open_part: Callable[[str, DataFrame], DataFrame] | None = None,
+    ):
         self.table = cache(open_table)
+        self._part = open_part or (lambda name, _: self.table(name))
+        self.hot_sites = cache(lambda: hot_keys(self.posts, ["site_id"]))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in CONTENT_TABLES:
@@ -45,7 +53,10 @@ class Content:
 
     def with_tables(self, **tables: DataFrame) -> "Content":
         """The same content with some tables exchanged."""
-        return Content(lambda name: tables[name] if name in tables else self.table(name))
+        return Content(
+            lambda name: tables[name] if name in tables else self.table(name),
+            lambda name, sites: tables[name] if name in tables else self._part(name, sites),
+        )
 
     def for_sites(self, chosen: DataFrame) -> "Content":
         """The content of the sites whose `site_id` is in `chosen`, for a partial rebuild.
@@ -57,17 +68,21 @@ class Content:
         def narrowed(name: str) -> DataFrame:
             if name == "sites":
                 return self.sites.join(ids, "site_id", "left_semi")
-            rows = join_sites(self.table(name), ids, SPREAD_COLUMN[name], how="left_semi")
+            rows = join_sites(self._part(name, ids), ids, SPREAD_COLUMN[name], how="left_semi")
             return materialize(rows, name) if name == "posts" else rows
 
         return Content(narrowed)
 
 
-def read_content(spark: SparkSession, source: str) -> Content:
-    """The content tables of an export."""
-    return Content(partial(read_table, spark, source))
+def read_content(spark: SparkSession, source: str, output: str | None = None) -> Content:
+    """The content tables of an export, with the settings saved in `output` laid over its own."""
+    open_table = partial(read_table, spark, source)
+    content = Content(open_table, open_table)
+    if output is None:
+        return content
+    return content.with_tables(sites=SavedSettings(spark, output).laid_over(content.sites))
 
 
-def read_settings(spark: SparkSession, source: str) -> DataFrame:
-    """The effective settings of every site in an export."""
-    return resolve_settings(read_table(spark, source, "sites"))
+def read_settings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The effective settings of every site, as `read_content` has them."""
+    return read_content(spark, source, output).settings

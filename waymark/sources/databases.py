@@ -4,19 +4,22 @@ Spark's JDBC source reads one table of one database, each partition in a transac
 network has too many databases to plan a scan for each, and a site's tables must agree with each
 other. So the list of databases is itself a DataFrame, and tasks open the connections.
 
-A small site is read in a single transaction. A large one is cut into id ranges for many tasks, and
-counts only if its change stamp is the same before and after; otherwise it is read again.
+Every copy shows its site at one instant. A large site is cut into slices for many tasks, and their
+checksums must add up to the one that a single transaction saw for all its tables. A site that is
+edited too often for that is in the end read in one transaction, as a small one is from the start.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import islice, pairwise
+from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,30 +30,39 @@ from waymark.sources.content import CONTENT_TABLES, SPREAD_COLUMN, Content
 from waymark.sources.schemas import COLUMNS
 from waymark.storage.scratch import materialize
 
+_OWN_COLUMNS = {
+    table: {name: kind for name, kind in COLUMNS[table].items() if name != "site_id"}
+    for table in CONTENT_TABLES
+}
 _SLICES = (
-    "site_id long, dsn string, slice int, reads map<string,string>, stamp string, error string"
+    "site_id long, dsn string, slice int, reads map<string,string>, is_part boolean, "
+    "checksum long, error string"
 )
-_ROWS = "site_id long, slice int, table_name string, fields array<string>, error string"
-_STAMPS = "site_id long, stamp string, error string"
-_FETCH_ROWS = 10_000
+# A chunk has some thousand rows of one table, in the column that is named after it.
+_CHUNKS = "site_id long, slice int, n_rows long, checksum long, error string, " + ", ".join(
+    f"{table} array<struct<{', '.join(map(' '.join, columns.items()))}>>"
+    for table, columns in _OWN_COLUMNS.items()
+)
+_FETCH_ROWS = 5_000
+_CHECKSUMS = 1 << 32
+_ALL_ROWS = "1 = 1"
 
 
 @dataclass(frozen=True)
 class Databases:
-    """How to read the sites' databases.
+    """How to read the sites' databases. The defaults are for MySQL.
 
     `connect` takes a site's `dsn` and returns a DB-API connection; it runs on the executors, and is
     the place to look up passwords. `relations` gives, for each table that doesn't go by its own
-    name, the SQL to select it from, with the declared columns but `site_id`; arrays come as JSON.
-    `stamp` is a query whose answer moves whenever the site's content does. The default sees new,
-    removed and edited posts; the position of the database's replication log sees everything. In
-    both, `{site_id}` is filled in, and in `stamp` also `{posts}`.
+    name, the SQL to select it from, with the declared columns but `site_id`; arrays come as JSON,
+    and `{site_id}` is filled in. `row_hash` is SQL for a non-negative hash of `{columns}`. Of the
+    `attempts` at a site, all but the last read it in slices of `rows_per_slice`.
     """
 
     connect: Callable[[str], Any]
     relations: Mapping[str, str] = field(default_factory=dict)
     begin: str = "START TRANSACTION WITH CONSISTENT SNAPSHOT"
-    stamp: str = "SELECT count(*), max(post_id), max(post_modified) FROM {posts} t"
+    row_hash: str = "crc32(json_array({columns}))"
     rows_per_slice: int = 500_000
     attempts: int = 3
 
@@ -58,66 +70,55 @@ class Databases:
         """The SQL that names one site's table."""
         return self.relations.get(table, table).format(site_id=site_id)
 
+    def hash_of(self, table: str) -> str:
+        """The SQL for the hash of a table's row."""
+        return self.row_hash.format(columns=", ".join(_OWN_COLUMNS[table]))
+
 
 def copy_sites(catalog: DataFrame, databases: Databases) -> tuple[Content, DataFrame]:
     """Read the sites in `catalog` (`site_id`, `dsn`); return their content and a report.
 
-    The report has a row per site with `n_slices`, `n_rows`, `error` and a `status`: 'copied',
-    'unreadable', or 'unstable' if it changed during every attempt. Only copied sites have content.
+    The report has a row per site with `n_slices`, `n_rows`, `error` and a `status`: 'copied', or
+    'unreadable' if its database failed or holds a value that doesn't fit its column. Only copied
+    sites have content.
     """
     if databases.attempts < 1:
         raise ValueError("a snapshot needs at least one attempt")
     pending = catalog.select("site_id", "dsn")
     copied, reports = [], []
     for attempts_left in reversed(range(databases.attempts)):
-        rows, report = _attempt(pending, databases)
-        good = report.where("status = 'copied'").select("site_id")
-        copied.append(join_sites(rows, good, "slice", how="left_semi"))
-        unstable = report.where("status = 'unstable'")
-        if not attempts_left or unstable.isEmpty():
+        chunks, report = _attempt(pending, databases, in_slices=attempts_left > 0)
+        good, bad = report.where("status = 'copied'"), report.where("status <> 'copied'")
+        copied.append(join_sites(chunks, good.select("site_id"), "slice", how="left_semi"))
+        if not attempts_left or bad.isEmpty():
             reports.append(report)
             break
-        reports.append(report.where("status <> 'unstable'"))
-        pending = pending.join(unstable, "site_id", "left_semi")
-    return Content(partial(_typed, union_all(copied))), union_all(reports)
-
-
-def _attempt(sites: DataFrame, databases: Databases) -> tuple[DataFrame, DataFrame]:
-    slices = _for_each(sites, ["site_id"], partial(_plan_site, databases), _SLICES)
-    readable = slices.where("error IS NULL")
-    rows = _for_each(readable, ["site_id", "slice"], partial(_read_slice, databases), _ROWS)
-    split_sites = readable.where("slice = 1")
-    stamps = _for_each(split_sites, ["site_id"], partial(_restamp, databases), _STAMPS)
-
-    status = """CASE WHEN min(error) IS NOT NULL THEN 'unreadable'
-                     WHEN min(stamp) <> max(stamp) THEN 'unstable'
-                     ELSE 'copied' END"""
+        reports.append(good)
+        pending = pending.join(bad, "site_id", "left_semi")
+    content = Content(lambda table: union_all(copied).select("site_id", F.inline(table)))
+    return content, union_all(reports)
+
+
+def _attempt(
+    sites: DataFrame, databases: Databases, in_slices: bool
+) -> tuple[DataFrame, DataFrame]:
+    slices = _for_each(sites, ["site_id"], partial(_plan_site, databases, in_slices), _SLICES)
+    read = partial(_read_slice, databases, to_arrow_schema(StructType.fromDDL(_CHUNKS)))
+    chunks = _for_each(slices.where("error IS NULL"), ["site_id", "slice"], read, _CHUNKS)
+    status = f"""CASE WHEN min(error) IS NOT NULL THEN 'unreadable'
+                      WHEN sum(checksum) % {_CHECKSUMS} <> 0 THEN 'torn'
+                      ELSE 'copied' END"""
     report = (
-        union_all([slices, rows.drop("fields"), stamps])
+        union_all([slices, chunks.drop(*CONTENT_TABLES)])
         .groupBy("site_id")
         .agg(
             F.expr(f"{status} AS status"),
             F.expr("count(reads) AS n_slices"),
-            F.expr("count(table_name) AS n_rows"),
+            F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
             F.expr("min(error) AS error"),
         )
     )
-    return rows, materialize(report, "report")
-
-
-def _typed(rows: DataFrame, table: str) -> DataFrame:
-    """One table's rows with their declared types. A date of all zeros becomes null."""
-
-    def convert(value: str, kind: str) -> str:
-        if kind.startswith("array"):
-            return f"from_json({value}, '{kind}')"
-        return f"try_cast({value} AS {kind})"
-
-    columns = (
-        f"{convert(f'fields[{index}]', COLUMNS[table][name])} AS {name}"
-        for index, name in enumerate(_own_columns(table))
-    )
-    return rows.where(F.col("table_name") == table).selectExpr("site_id", *columns)
+    return chunks, materialize(report, "report")
 
 
 def _for_each(
@@ -136,69 +137,96 @@ def _for_each(
                     yield {"site_id": task["site_id"], "error": repr(error)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = results(batches)
-        while chunk := list(islice(rows, _FETCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+        held, size = [], 0
+        for result in results(batches):
+            held.append(result)
+            size += result.get("n_rows", 1)
+            if size >= _FETCH_ROWS:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
     cores = work.sparkSession.sparkContext.defaultParallelism
     return materialize(work.repartition(cores, *spread_by).mapInArrow(run, schema), "database")
 
 
-def _plan_site(databases: Databases, site: dict) -> Iterator[dict]:
-    """Slice 0 reads all the site's small tables; each further slice one range of a large one."""
-    whole, ranges = {}, []
-    with _transaction(databases, site) as cursor:
-        stamp = _stamp(databases, site, cursor)
-        for table in CONTENT_TABLES:
-            conditions = _ranges(databases, site, table, cursor)
-            if len(conditions) == 1:
-                whole[table] = conditions[0]
-            else:
-                ranges += ({table: condition} for condition in conditions)
-    for number, reads in enumerate([whole, *ranges]):
-        yield site | {"slice": number, "reads": reads, "stamp": stamp}
-
-
-def _ranges(databases: Databases, site: dict, table: str, cursor) -> list[str]:
-    """Conditions that cut a table into parts of equal size, however unevenly its ids are spread."""
-    column = SPREAD_COLUMN.get(table)
+def _plan_site(databases: Databases, in_slices: bool, site: dict) -> Iterator[dict]:
+    """Slice 0 reads all the site's small tables; each further slice one part of a large one.
+
+    If there are such, slice 0 has the negated checksum of the whole site, which theirs must cancel.
+    """
+    whole, parts, checksum = dict.fromkeys(CONTENT_TABLES, _ALL_ROWS), [], None
+    if in_slices:
+        with _transaction(databases, site) as cursor:
+            for table in CONTENT_TABLES:
+                parts += ({table: part} for part in _cut(databases, site, table, cursor))
+            if parts:
+                checksum = -_checksum(databases, site, whole.items(), cursor)
+    small = {table: _ALL_ROWS for table in whole if not any(table in part for part in parts)}
+    yield site | {"slice": 0, "reads": small, "is_part": bool(parts), "checksum": checksum}
+    for number, reads in enumerate(parts, start=1):
+        yield site | {"slice": number, "reads": reads, "is_part": True}
+
+
+def _cut(databases: Databases, site: dict, table: str, cursor) -> list[str]:
+    """Conditions that cut a table into equal parts, however uneven its ids; none if it is small."""
+    column, relation = SPREAD_COLUMN.get(table), databases.relation(table, site["site_id"])
     if COLUMNS[table].get(column) != "bigint":
-        return ["1 = 1"]
+        cursor.execute(f"SELECT count(*) FROM {relation} t")
+        n_parts = math.ceil(cursor.fetchall()[0][0] / databases.rows_per_slice)
+        part_of_row = f"{databases.hash_of(table)} % {n_parts}"
+        return [f"{part_of_row} = {part}" for part in range(n_parts) if n_parts > 1]
     cursor.execute(
         f"""SELECT DISTINCT id
             FROM (SELECT {column} AS id, row_number() OVER (ORDER BY {column}) - 1 AS n
-                  FROM {databases.relation(table, site["site_id"])} t) numbered
+                  FROM {relation} t WHERE {column} IS NOT NULL) numbered
             WHERE n > 0 AND n % {databases.rows_per_slice} = 0
             ORDER BY id"""
     )
     cuts = [int(cut) for (cut,) in cursor.fetchall()]
     if not cuts:
-        return ["1 = 1"]
+        return []
     between = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
-    return [f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
+    return [f"{column} IS NULL OR {column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
 
 
-def _read_slice(databases: Databases, part: dict) -> Iterator[dict]:
+def _read_slice(databases: Databases, chunks: pa.Schema, part: dict) -> Iterator[dict]:
+    origin = {"site_id": part["site_id"], "slice": part["slice"]}
     with _transaction(databases, part) as cursor:
+        if part["is_part"]:
+            yield origin | {"checksum": _checksum(databases, part, part["reads"], cursor)}
         for table, condition in part["reads"]:
-            origin = {"site_id": part["site_id"], "slice": part["slice"], "table_name": table}
-            relation = databases.relation(table, part["site_id"])
-            cursor.execute(
-                f"SELECT {', '.join(_own_columns(table))} FROM {relation} t WHERE {condition}"
-            )
+            relation, columns = databases.relation(table, part["site_id"]), _OWN_COLUMNS[table]
+            fields = list(chunks.field(table).type.value_type)
+            cursor.execute(f"SELECT {', '.join(columns)} FROM {relation} t WHERE {condition}")
             while rows := cursor.fetchmany(_FETCH_ROWS):
-                yield from (origin | {"fields": list(map(_text, row))} for row in rows)
-
-
-def _restamp(databases: Databases, site: dict) -> Iterator[dict]:
-    with _transaction(databases, site) as cursor:
-        yield {"site_id": site["site_id"], "stamp": _stamp(databases, site, cursor)}
-
-
-def _stamp(databases: Databases, site: dict, cursor) -> str:
-    posts = databases.relation("posts", site["site_id"])
-    cursor.execute(databases.stamp.format(site_id=site["site_id"], posts=posts))
-    return json.dumps([list(map(_text, row)) for row in cursor.fetchall()])
+                typed = [_typed(table, *column) for column in zip(fields, zip(*rows))]
+                records = pa.StructArray.from_arrays(typed, fields=fields)
+                chunk = pa.ListArray.from_arrays([0, len(rows)], records, chunks.field(table).type)
+                yield origin | {"n_rows": len(rows), table: chunk[0]}
+
+
+def _typed(table: str, column: pa.Field, values: Sequence) -> pa.Array:
+    """A column's values in its declared type. Only a date of all zeros may become null."""
+    try:
+        if pa.types.is_list(column.type):
+            lists = (json.loads(each) if isinstance(each, str | bytes) else each for each in values)
+            return pa.array(lists, column.type)
+        given = pa.array(values)
+        if pa.types.is_temporal(column.type) and pa.types.is_string(given.type):
+            given = pc.if_else(pc.starts_with(given, "0000-00-00"), None, given)
+        return given.cast(column.type)
+    except (ValueError, pa.ArrowException) as error:
+        raise ValueError(f"{table}.{column.name}: {error}") from None
+
+
+def _checksum(databases: Databases, site: dict, reads: Iterable[tuple[str, str]], cursor) -> int:
+    total = 0
+    for table, condition in reads:
+        hashes, relation = databases.hash_of(table), databases.relation(table, site["site_id"])
+        cursor.execute(f"SELECT sum({hashes} + 1) FROM {relation} t WHERE {condition}")
+        total += int(cursor.fetchall()[0][0] or 0)
+    return total % _CHECKSUMS
 
 
 @contextmanager
@@ -207,15 +235,3 @@ def _transaction(databases: Databases, site: dict) -> Iterator[Any]:
         cursor = connection.cursor()
         cursor.execute(databases.begin)
         yield cursor
-
-
-def _own_columns(table: str) -> list[str]:
-    return [name for name in COLUMNS[table] if name != "site_id"]
-
-
-def _text(value: Any) -> str | None:
-    if isinstance(value, bytes | bytearray):
-        return value.decode()
-    if isinstance(value, list | dict):
-        return json.dumps(value)
-    return None if value is None else str(value)

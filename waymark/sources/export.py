@@ -4,25 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymark.sources.schemas import COLUMNS, ddl, required_columns
 from waymark.storage import folders
-from waymark.storage.tables import Table
+from waymark.storage.buckets import near_sites
+from waymark.storage.tables import TableSet
 
 
 class SchemaError(ValueError):
     """A table lacks a required column, or has a column of the wrong type."""
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, source: str, table: str, sites: DataFrame | None = None
+) -> DataFrame:
     """Scan one table with its declared schema.
 
     `source` may also be a folder of tables that `load_content` or a database snapshot has landed.
+    Given `sites`, the parts of such a table that hold none of them are skipped.
     """
     path = f"{source}/{table}.parquet"
     if folders.exists(spark, path):
         return spark.read.schema(ddl(table)).parquet(path)
-    landed = Table(spark, f"{source}/{table}")
-    if not landed.exists():
-        raise FileNotFoundError(f"neither {path} nor {landed.path} holds a table")
-    return conform(landed.read(), table)
+    landed = TableSet(spark, source).read(table, ddl(table))
+    if landed is None:
+        raise FileNotFoundError(f"neither {path} nor {source}/{table} holds a table")
+    return conform(near_sites(landed, sites), table)
 
 
 def stream_table(

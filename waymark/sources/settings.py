@@ -32,6 +32,8 @@ DEFAULTS = {
     "page_sizes": "array()",
 }
 
+_SHAPING = ("home", "main_cat_id", *DEFAULTS)
+
 _CUSTOM_TYPES = """filter(
     post_types,
     t -> t.is_public AND NOT t.is_builtin AND t.post_type NOT IN ('post', 'page', 'revision')
@@ -46,7 +48,8 @@ def resolve_settings(sites: DataFrame) -> DataFrame:
 
     The added columns are `base` (home without trailing slashes) with its `host` and `home_path`;
     `is_open` (the site lists its content); `front_page_id` and `blog_page_id` (0 for none);
-    `link_shape`; `custom_types`; and `upgraded` (an older release wrote the settings).
+    `link_shape`; `custom_types`; `upgraded` (an older release wrote the settings); and
+    `settings_digest`, which changes with any setting that a sitemap depends on.
     """
     filled = {name: F.expr(f"coalesce({name}, {value})") for name, value in DEFAULTS.items()}
     return (
@@ -66,5 +69,6 @@ def resolve_settings(sites: DataFrame) -> DataFrame:
             "if(show_on_front = 'page', page_for_posts, 0) AS blog_page_id",
             f"{_CUSTOM_TYPES} AS custom_types",
             f"NOT coalesce(settings_version RLIKE '{_UP_TO_DATE}', false) AS upgraded",
+            f"xxhash64(to_json(struct({', '.join(_SHAPING)}))) AS settings_digest",
         )
     )

@@ -2,13 +2,17 @@
 
 Spark's XML source splits a file at its row tags. It cannot tell whether the file as a whole is well
 formed, and a crawler discards a file that isn't. So Spark distributes the files, and each is
-checked and read by a strict parser inside its task.
+checked and read by a strict parser inside its task, a piece at a time.
 """
 
 import gzip
+import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched, islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -16,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waymark.operators.joins import join_lookup, join_sites
-from waymark.session import conf_unless_set
+from waymark.defaults import URLS_PER_FILE
+from waymark.operators.joins import join_lookup, join_sites, union_all
+from waymark.storage.files import FileStore
 from waymark.storage.scratch import materialize
 
 FIELDS = ("loc", "lastmod", "changefreq", "priority")
@@ -25,7 +30,8 @@ FIELDS = ("loc", "lastmod", "changefreq", "priority")
 _PARSED = (
     "problem string, url_no int, loc string, lastmod string, changefreq string, priority string"
 )
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_LISTED = "folder string, name string, is_file boolean"
+_CHUNK_BYTES = 64 << 10
 _XML_SPACE = " \t\r\n"
 _ROWS_PER_BATCH = 50_000
 
@@ -35,25 +41,46 @@ class UnsoundFile(ValueError):
 
 
 def read_elements(data: bytes, root: str = "urlset", child: str = "url") -> list[list[str]]:
+    """All `stream_elements` of a document in memory."""
+    return list(stream_elements(io.BytesIO(data), root, child))
+
+
+def stream_elements(
+    stream: BinaryIO, root: str = "urlset", child: str = "url"
+) -> Iterator[list[str]]:
     """The untrimmed text of `FIELDS` in each `child` of the root; '' where a field is missing.
 
     Names match in any namespace, the first of repeated fields counts, and nested elements are
-    skipped. The protocol prescribes UTF-8, whatever the file declares.
+    skipped. The protocol prescribes UTF-8, whatever the file declares. A fault anywhere in the file
+    raises `UnsoundFile`, perhaps after many elements.
     """
-    if not data:
-        raise UnsoundFile("empty")
+    builder = ElementTree.TreeBuilder()
+    holder = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder, encoding="utf-8")
+
+    def complete_children(n_open: int) -> Iterator[list[str]]:
+        for tree in holder:
+            complete = slice(max(len(tree) - n_open, 0))
+            for element in tree[complete]:
+                if _local_name(element) == child:
+                    texts = {_local_name(field): _own_text(field) for field in reversed(element)}
+                    yield [texts.get(name, "") for name in FIELDS]
+            del tree[complete]
+
     try:
-        tree = ElementTree.fromstring(data, ElementTree.XMLParser(encoding="utf-8"))
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            yield from complete_children(n_open=1)
+        if not stream.tell():
+            raise UnsoundFile("empty")
+        parser.close()
     except ElementTree.ParseError as error:
         raise UnsoundFile(f"malformed: {error}") from None
-    if _local_name(tree) != root:
-        raise UnsoundFile(f"wrong_root: {_local_name(tree)}")
-    records = []
-    for element in tree:
-        if _local_name(element) == child:
-            texts = {_local_name(field): _own_text(field) for field in reversed(element)}
-            records.append([texts.get(name, "") for name in FIELDS])
-    return records
+    except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+        raise UnsoundFile(f"bad_gzip: {error}") from None
+    if _local_name(holder[0]) != root:
+        raise UnsoundFile(f"wrong_root: {_local_name(holder[0])}")
+    yield from complete_children(n_open=0)
 
 
 def unzip(data: bytes) -> bytes:
@@ -109,9 +136,9 @@ def over_all_cores(sitemap_files: DataFrame) -> DataFrame:
 def parse_bodies(sitemap_files: DataFrame) -> ParsedSitemaps:
     """Parse a table of files with `file_id`, `site_id`, `stored_on` and an unzipped text `body`."""
     files = over_all_cores(sitemap_files).selectExpr(
-        "file_id", "site_id", "stored_on", "CAST(body AS BINARY) AS content", "false AS gzipped"
+        "file_id", "site_id", "stored_on", "CAST(body AS BINARY) AS content"
     )
-    return _parse(files)
+    return _parse(files, lambda body: stream_elements(io.BytesIO(body)))
 
 
 def parse_last_snapshots(sitemap_files: DataFrame) -> ParsedSitemaps:
@@ -129,17 +156,41 @@ def parse_last_snapshots(sitemap_files: DataFrame) -> ParsedSitemaps:
     return ParsedSitemaps(newest.rows.unionByName(fallback))
 
 
+def parse_files(files: DataFrame, store: FileStore) -> ParsedSitemaps:
+    """Parse the plain or gzipped file at each row's `folder` and `name`, which its task opens."""
+
+    def read(file: dict) -> Iterator[list[str]]:
+        with store.open(file["folder"], file["name"]) as stream:
+            gzipped = file["name"].endswith(".gz")
+            yield from stream_elements(gzip.GzipFile(fileobj=stream) if gzipped else stream)
+
+    return _parse(_spread(files).withColumn("content", F.struct("folder", "name")), read)
+
+
 def parse_folder(spark: SparkSession, folder: str) -> ParsedSitemaps:
-    """Parse every non-empty `.xml` and `.xml.gz` file below a folder; rows carry its `path`."""
-    files = (
-        spark.read.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.{xml,xml.gz}")
-        .load(folder)
-    )
-    # Most sitemaps have a few kilobytes. Spark's default would start a task for every 32 of them.
-    with conf_unless_set(spark, {"spark.sql.files.openCostInBytes": "128k"}):
-        return _parse(files.selectExpr("path", "content", "endswith(path, '.gz') AS gzipped"))
+    """Parse every `.xml` and `.xml.gz` file below a folder. Tasks list it, one level at a time."""
+    store = FileStore.at(spark, folder)
+
+    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        children = (
+            {"folder": parent, "name": child.base_name, "is_file": child.is_file}
+            for batch in batches
+            for parent in batch["folder"].to_pylist()
+            for child in store.children(parent)
+        )
+        return map(pa.RecordBatch.from_pylist, batched(children, _ROWS_PER_BATCH))
+
+    levels, parents = [], spark.sql("SELECT '' AS folder")
+    while not parents.isEmpty():
+        levels.append(materialize(_spread(parents).mapInArrow(list_children, _LISTED), "listing"))
+        parents = levels[-1].where("NOT is_file").selectExpr("folder || '/' || name AS folder")
+    found = union_all(levels).where("is_file AND name RLIKE '[.]xml([.]gz)?$'")
+    return parse_files(found.drop("is_file"), store)
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    """Rows that name files are tiny, so their partitioning can't be left to their size."""
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, *paths.columns)
 
 
 def _of_latest_day(rows: DataFrame, days: DataFrame, spread_by: str) -> DataFrame:
@@ -147,26 +198,30 @@ def _of_latest_day(rows: DataFrame, days: DataFrame, spread_by: str) -> DataFram
     return join_lookup(rows, latest, ["site_id", "stored_on"], [spread_by], "left_semi")
 
 
-def _parse(files: DataFrame) -> ParsedSitemaps:
-    passed_on = files.drop("content", "gzipped").schema.fields
-    schema = StructType(passed_on + StructType.fromDDL(_PARSED).fields)
-    return ParsedSitemaps(materialize(files.mapInArrow(_parse_files, schema), "sitemaps"))
+def _parse(files: DataFrame, read: Callable[..., Iterator[list[str]]]) -> ParsedSitemaps:
+    """Parse each file by passing its `content` to `read`; the other columns are passed on."""
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = (
+                (index, *row)
+                for index, content in enumerate(batch["content"])
+                for row in _file_rows(partial(read, content.as_py()))
+            )
+            for some in batched(rows, _ROWS_PER_BATCH):
+                yield _as_batch(batch.drop_columns("content"), some)
 
-def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        files = batch.drop_columns(["content", "gzipped"])
-        rows = []
-        for index, (content, gzipped) in enumerate(zip(batch["content"], batch["gzipped"])):
-            rows += ((index, *row) for row in _file_rows(content.as_py(), gzipped.as_py()))
-            if len(rows) >= _ROWS_PER_BATCH or index == len(batch) - 1:
-                yield _as_batch(files, rows)
-                rows = []
+    schema = StructType(files.drop("content").schema.fields + StructType.fromDDL(_PARSED).fields)
+    return ParsedSitemaps(materialize(files.mapInArrow(parse, schema), "sitemaps"))
 
 
-def _file_rows(content: bytes | None, gzipped: bool) -> Iterator[tuple]:
+def _file_rows(read: Callable[[], Iterator[list[str]]]) -> Iterator[tuple]:
+    """A file is judged only at its end, so one with too many URLs to hold is read twice."""
     try:
-        records, problem = read_elements(unzip(content) if gzipped else content), None
+        elements = read()
+        records, problem = list(islice(elements, URLS_PER_FILE)), None
+        if sum(1 for _ in elements):
+            records = read()
     except UnsoundFile as error:
         records, problem = [], str(error)
     yield (problem, 0, *(None for _ in FIELDS))
@@ -174,7 +229,7 @@ def _file_rows(content: bytes | None, gzipped: bool) -> Iterator[tuple]:
         yield (None, url_no, *[text.strip(_XML_SPACE) or None for text in texts])
 
 
-def _as_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+def _as_batch(files: pa.RecordBatch, rows: tuple[tuple, ...]) -> pa.RecordBatch:
     indices, problems, numbers, *fields = zip(*rows)
     batch = (
         files.take(pa.array(indices))

@@ -1,5 +1,6 @@
 """Single files with chosen names, read and written inside tasks. Spark's writers pick their own."""
 
+import hashlib
 import re
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,17 +26,18 @@ class FileStore:
     def put(self, folder: str, name: str, data: bytes) -> None:
         """Create or replace a file, so that a reader sees either the old one or all of the new.
 
-        The data goes to a hidden draft, which is then renamed. Attempts at the same task have
-        drafts of their own, as they can overlap. Draft names repeat from run to run, so the next
-        run takes over what a stopped one left.
+        The data goes to a draft in the folder ROOT.drafts, beside the root, and is then renamed. So
+        the root holds only finished files, however a run is stopped. Attempts at the same task have
+        drafts of their own, as they can overlap. Draft names repeat from run to run, so stopped
+        runs cannot pile them up.
         """
-        file_system = self._location[0]
-        task = TaskContext.get()
-        draft = self._path(folder, f".{name}.{task.attemptNumber() if task else 0}.draft")
+        file_system, target = self._location[0], self._path(folder, name)
+        attempt = task.attemptNumber() if (task := TaskContext.get()) else 0
+        draft = f"{self._drafts}/{hashlib.sha256(target.encode()).hexdigest()}.{attempt}"
         file_system.create_dir(self._path(folder))
         with file_system.open_output_stream(draft, compression=None) as stream:
             stream.write(data)
-        file_system.move(draft, self._path(folder, name))
+        file_system.move(draft, target)
 
     def get(self, folder: str, name: str) -> bytes:
         """A file's bytes as they are stored."""
@@ -56,10 +58,20 @@ class FileStore:
         """Whether the file exists."""
         return self._location[0].get_file_info(self._path(folder, name)).is_file
 
+    def children(self, folder: str) -> list[fs.FileInfo]:
+        """The files and folders directly in a folder."""
+        return self._location[0].get_file_info(fs.FileSelector(self._path(folder)))
+
     @cached_property
     def _location(self) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(self.uri)
 
+    @cached_property
+    def _drafts(self) -> str:
+        folder = f"{self._path('')}.drafts"
+        self._location[0].create_dir(folder)
+        return folder
+
     def _path(self, folder: str, name: str = "") -> str:
         segments = [segment for segment in f"{folder}/{name}".split("/") if segment]
         if ".." in segments:

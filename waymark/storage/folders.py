@@ -30,6 +30,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which tasks can open without knowing the default file system."""
     file_system, location = hadoop_path(spark, path)

@@ -13,19 +13,20 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waymark.storage.buckets import bucket_writer
 from waymark.storage.folders import hadoop_path
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder that every executor can reach."""
+def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """The path of a new folder that every executor can reach. A `lasting` one outlives its scope."""
     path = f"{_shared_root(spark)}/waymark-{label}-{uuid.uuid4().hex}"
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     made = _made_in_scope.get()
-    if made is not None:
+    if made is not None and not lasting:
         made.append((file_system, location))
     return path
 
@@ -35,11 +36,13 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else scratch_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, spark: SparkSession | None = None, lasting: bool = False
+) -> DataFrame:
     """Compute `rows` once, and return a scan of the result, in `spark` or their own session."""
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
+    path = scratch_folder(spark, label, lasting)
+    bucket_writer(rows).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

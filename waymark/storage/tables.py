@@ -5,6 +5,7 @@ folder, which counts only once Spark has marked it `_SUCCESS`:
 
     entries/00000001-full     every row
     entries/00000002-delta    new rows for some keys; costs only as much as those rows
+    entries/00000027-merged   all deltas since the full version, as one
 
 Nothing is overwritten or removed. `Table.superseded` names the folders that a retention policy may
 clear. A table takes one writer at a time.
@@ -18,12 +19,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.operators.joins import join_lookup
+from waymark.operators.joins import fits_broadcast, join_lookup
 from waymark.storage import folders
+from waymark.storage.buckets import bucket_writer
 
 MAX_DELTAS = 24
+# A table is written anew only once its deltas have this share of its size.
+REWRITE_SHARE = 0.25
+MAX_BROADCAST_KEYS = 10_000
 MAX_PARALLEL_WRITES = 4
-_VERSION_NAME = re.compile(r"[0-9]{8}-(full|delta)")
+_VERSION_NAME = re.compile(r"[0-9]{8}-(full|delta|merged)")
 
 
 class Table:
@@ -36,14 +41,14 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_versions())
+        return bool(self.live_versions())
 
     def read(self, if_absent: Mapping[str, str] | None = None) -> DataFrame:
         """The current rows. Later writes don't change what the returned DataFrame holds.
 
         Given column names and types in `if_absent`, a table that was never written reads as empty.
         """
-        versions = [f"{self.path}/{name}" for name in self._live_versions()]
+        versions = [f"{self.path}/{name}" for name in self.live_versions()]
         if not versions:
             if if_absent is None:
                 raise FileNotFoundError(f"no table has been written at {self.path}")
@@ -53,16 +58,10 @@ class Table:
         if len(versions) == 1:
             return full
         deltas = self.spark.read.parquet(*versions[1:])
-        key = deltas.schema["_version"].metadata["key"]
-        newest = deltas.groupBy(key).agg(F.expr("max(_version) AS _newest"))
         rows = full.withColumn("_version", F.lit(0)).unionByName(
-            deltas.where("NOT _cleared").drop("_cleared")
-        )
-        return (
-            join_lookup(rows, newest, key, spread_by=full.columns, how="left")
-            .where("_newest IS NULL OR _version = _newest")
-            .select(full.columns)
+            deltas.where("NOT _cleared").drop("_cleared"), allowMissingColumns=True
         )
+        return _not_outdated(rows, deltas).select(rows.drop("_version").columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
@@ -71,11 +70,12 @@ class Table:
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """In one step, drop the stored rows of every key in `rows` or `clear`, and add `rows`.
 
-        Returns `rows` as written. After many upserts the table is folded into a new full version.
+        Returns `rows` as written. Many deltas are merged into one or, if they are large, into a new
+        full version.
         """
         if not self.key:
             raise ValueError(f"the table at {self.path} needs a key for upserts")
-        n_versions = len(self._live_versions())
+        n_versions = len(self.live_versions())
         if not n_versions:
             return self.replace(rows)
         delta = rows.selectExpr("*", "false AS _cleared")
@@ -86,36 +86,93 @@ class Table:
         version = F.lit(number).alias("_version", metadata={"key": self.key})
         written = self._write(delta.select("*", version), f"{number:08d}-delta")
         if n_versions >= MAX_DELTAS:
-            self.replace(self.read())
+            self._fold()
         return written.where("NOT _cleared").drop("_cleared", "_version")
 
+    def clear(self, keys: DataFrame) -> None:
+        """Drop the stored rows of every key in `keys`."""
+        if self.exists() and not keys.isEmpty():
+            self.upsert(self.read().limit(0), clear=keys)
+
     def superseded(self) -> list[str]:
         """The folders that no new reader will open."""
-        live = self._live_versions()
-        return [f"{self.path}/{name}" for name in self._versions() if live and name < live[0]]
-
-    def _versions(self) -> list[str]:
-        return list(filter(_VERSION_NAME.fullmatch, folders.child_names(self.spark, self.path)))
+        live = self.live_versions()
+        older = (name for name in self._versions() if live and name < live[-1])
+        return [f"{self.path}/{name}" for name in older if name not in live]
 
-    def _live_versions(self) -> list[str]:
-        """The newest complete full version and the complete deltas after it, oldest first."""
+    def live_versions(self) -> list[str]:
+        """The newest complete full version and what is complete and unmerged after it."""
         live = []
         for name in reversed(self._versions()):
-            if folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            is_merged_in = live and live[-1].endswith("merged") and not name.endswith("full")
+            if not is_merged_in and folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 live.append(name)
                 if name.endswith("full"):
                     return live[::-1]
         return []
 
+    def _fold(self) -> None:
+        full, *later = (f"{self.path}/{name}" for name in self.live_versions())
+        changed = sum(folders.size(self.spark, version) for version in later)
+        if changed >= REWRITE_SHARE * folders.size(self.spark, full):
+            self.replace(self.read())
+        else:
+            deltas = self.spark.read.parquet(*later)
+            self._write(_not_outdated(deltas, deltas), f"{self._next_number():08d}-merged")
+
+    def _versions(self) -> list[str]:
+        return list(filter(_VERSION_NAME.fullmatch, folders.child_names(self.spark, self.path)))
+
     def _next_number(self) -> int:
         return max((int(name.partition("-")[0]) for name in self._versions()), default=0) + 1
 
     def _write(self, rows: DataFrame, version: str) -> DataFrame:
         path = f"{self.path}/{version}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        writer = bucket_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+class TableSet:
+    """Tables in one folder that readers must see change all at once.
+
+    A commit is a folder `_commits/NUMBER` that names a version of each table. It counts once it is
+    marked `_SUCCESS`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._commits = f"{folder}/_commits"
+
+    def read(self, name: str, schema: str) -> DataFrame | None:
+        """A table as of the last commit or, in a folder without commits, as it stands.
+
+        The `schema` must be given, as a table in buckets has no files while it is empty.
+        """
+        if not folders.exists(self.spark, self._commits):
+            return self._table(name).read() if self._table(name).exists() else None
+        for number in reversed(folders.child_names(self.spark, self._commits)):
+            if folders.exists(self.spark, f"{self._commits}/{number}/_SUCCESS"):
+                for version in folders.child_names(self.spark, f"{self._commits}/{number}/{name}"):
+                    return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}/{version}")
+        return None
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write all the tables, commit them together, and return them as written."""
+        folders.make(self.spark, self._commits)
+        written = replace_all({self._table(name): rows for name, rows in tables.items()})
+        number = max(map(int, folders.child_names(self.spark, self._commits)), default=0) + 1
+        commit = f"{self._commits}/{number:08d}"
+        for name in tables:
+            folders.make(self.spark, f"{commit}/{name}/{self._table(name).live_versions()[0]}")
+        folders.make(self.spark, f"{commit}/_SUCCESS")
+        return dict(zip(tables, written.values()))
+
+    def _table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}")
+
+
 def replace_all(writes: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     """Replace several tables side by side, so that none waits for another's slowest task.
 
@@ -127,3 +184,15 @@ def replace_all(writes: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
             for table, rows in writes.items()
         }
     return {table: write.result() for table, write in running.items()}
+
+
+def _not_outdated(rows: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The rows whose key is in no delta newer than their own `_version`."""
+    key = deltas.schema["_version"].metadata["key"]
+    newest = deltas.groupBy(key).agg(F.expr("max(_version) AS _newest"))
+    # Large deltas may have few keys, which the optimizer cannot know; the table then stays put.
+    if not fits_broadcast(newest) and newest.count() <= MAX_BROADCAST_KEYS:
+        marked = rows.join(F.broadcast(newest), key, "left")
+    else:
+        marked = join_lookup(rows, newest, key, spread_by=rows.columns, how="left")
+    return marked.where("_newest IS NULL OR _version = _newest").drop("_newest")

@@ -1,6 +1,7 @@
 """Streams that keep the evidence behind entries current as new rows of posts arrive."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from waymark.operators.listings import ARCHIVES
 from waymark.operators.revisions import revisions, with_cadence
 from waymark.operators.visibility import ITEM_KEY, visible_items
 from waymark.sources.export import read_table, stream_table
-from waymark.storage.scratch import output_folder
+from waymark.storage.buckets import by_site_bucket, near_sites
+from waymark.storage.scratch import materialize, output_folder
 from waymark.storage.tables import Table
 from waymark.streaming.runner import Pace, maintain, upsert_into
 
@@ -34,11 +36,13 @@ def stream_revision_cadence(
 ) -> DataFrame:
     """Keep the labels of recently edited items in `output/revision_cadence` as revisions arrive.
 
-    The stream's state is each item's set of edit days, so an item meets its row of the posts table
-    once per micro-batch, however many revisions it got.
+    The stream's state is each item's set of edit days, so an item is looked up once per micro-batch,
+    however many revisions it got. The lookup is written once, by site bucket, so a micro-batch reads
+    only the buckets that it touches.
     """
     table = Table(spark, f"{output_folder(spark, output)}/revision_cadence", ITEM_KEY)
     items = visible_items(read_table(spark, source, "posts")).select(*ITEM_KEY, "published_on")
+    lookup = cache(lambda: materialize(by_site_bucket(items), "items", lasting=True))
     edited = (
         revisions(stream_table(spark, source, "posts", pace.files_per_batch), year_before(as_of))
         .groupBy(ITEM_KEY)
@@ -47,7 +51,7 @@ def stream_revision_cadence(
 
     def relabel(touched: DataFrame) -> None:
         labels = (
-            with_cadence(touched.join(items, ITEM_KEY), as_of)
+            with_cadence(touched.join(near_sites(lookup(), touched), ITEM_KEY), as_of)
             .where("revision_days > 0")
             .withColumn("last_revised_on", F.array_max("edit_days"))
         )

@@ -1,24 +1,33 @@
 """Streams that set saves against crawler requests."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.predicates import IS_CHANGE
 from waymark.operators.joins import join_lookup, join_sites, union_all
-from waymark.operators.pages import page_paths
 from waymark.operators.permalinks import item_permalinks
-from waymark.operators.requests import ADDRESS, addressed, sitemap_fetches, with_address
+from waymark.operators.requests import (
+    ADDRESS,
+    ASKS_FOR_SITEMAP,
+    addressed,
+    sitemap_fetches,
+    with_address,
+)
 from waymark.operators.saves import invalidations
 from waymark.operators.timeline import next_event
 from waymark.operators.visibility import ITEM_KEY
 from waymark.sources.content import read_settings
 from waymark.sources.export import read_table, stream_table
+from waymark.storage.buckets import by_site_bucket, near_sites
 from waymark.storage.logs import EventLog
 from waymark.storage.scratch import materialize, output_folder
 from waymark.storage.tables import Table
 from waymark.streaming.runner import Pace, maintain
 
-_PENDING = {"site_id": "long", "kind": "string", "log_id": "long", "ts": "timestamp"}
+_INVALIDATION = {"site_id": "long", "kind": "string", "log_id": "long", "ts": "timestamp"}
+_BATCH_ID = {"batch_id": "long"}
 _CACHE_STATE = {
     "site_id": "long",
     "last_fetched": "timestamp",
@@ -43,42 +52,46 @@ def stream_cache_state(
 ) -> DataFrame:
     """Track in `output/cache_state` which sites' cached sitemaps are stale.
 
-    A fetch builds the cached file, and a later change or settings form makes it stale. A site's
-    last fetch only moves forward, so `output/pending_invalidations` keeps just the saves after it.
+    A fetch builds the cached file, and a later change or settings form makes it stale. Saves are
+    appended to `output/invalidations` and added to their site's count, which is taken anew only
+    after a fetch. So a site that nobody fetches costs no more as its backlog grows.
     """
     output = output_folder(spark, output)
     state = Table(spark, f"{output}/cache_state", ["site_id"])
-    pending = Table(spark, f"{output}/pending_invalidations", ["site_id"])
+    log = EventLog(f"{output}/invalidations", _INVALIDATION | _BATCH_ID)
     settings = read_settings(spark, source)
     saves, forms, requests = (
         stream_table(spark, source, table, pace.files_per_batch)
         for table in ("save_events", "settings_saves", "crawl_requests")
     )
-    fetches = sitemap_fetches(requests, settings).selectExpr("site_id", "ts AS last_fetched")
-    signals = union_all([invalidations(saves, forms).selectExpr(*_PENDING), fetches])
+    signals = union_all(
+        [
+            invalidations(saves, forms).select(*_INVALIDATION),
+            requests.where(ASKS_FOR_SITEMAP).select(*_REQUESTS),
+        ]
+    )
 
     def update(arrivals: DataFrame) -> None:
-        earlier = state.read(if_absent=_CACHE_STATE).selectExpr("site_id", "last_fetched AS before")
+        saved = arrivals.where("kind IS NOT NULL")
+        log.append(saved)
+        batch_id = F.lit(arrivals.agg(F.max("batch_id")).first()[0]).cast("long")
+        fetches = sitemap_fetches(arrivals.select(*_REQUESTS), settings)
         touched = materialize(
-            arrivals.groupBy("site_id")
-            .agg(F.expr("max(last_fetched) AS newly"))
+            union_all([saved.select("site_id"), fetches.select("site_id", "ts")])
+            .groupBy("site_id")
+            .agg(F.expr("max(ts) AS fetched"))
             .join(settings, "site_id", "left_semi")
-            .join(earlier, "site_id", "left")
-            .selectExpr("site_id", "greatest(before, newly) AS last_fetched"),
+            .join(state.read(if_absent=_CACHE_STATE | _BATCH_ID), "site_id", "left")
+            .where(~F.col("batch_id").eqNullSafe(batch_id))
+            .withColumn("batch_id", batch_id)
+            .withColumn("refetched", F.expr("NOT greatest(fetched, last_fetched) <=> last_fetched"))
+            .withColumn("last_fetched", F.greatest("fetched", "last_fetched")),
             "touched-sites",
         )
-        candidates = arrivals.where("kind IS NOT NULL").selectExpr(*_PENDING)
-        candidates = candidates.unionByName(pending.read(if_absent=_PENDING))
-        waiting = (
-            join_sites(candidates, touched, "log_id")
-            .where("last_fetched IS NULL OR ts > last_fetched")
-            .selectExpr(*_PENDING)
-            .distinct()
-        )
-        state.upsert(_cache_state(touched, pending.upsert(waiting, clear=touched)))
+        state.upsert(_cache_state(touched, log.since_earliest(arrivals)))
 
     maintain(state, signals, update, pace)
-    return state.read(if_absent=_CACHE_STATE)
+    return state.read(if_absent=_CACHE_STATE).select(*_CACHE_STATE)
 
 
 def stream_change_recrawls(
@@ -92,13 +105,12 @@ def stream_change_recrawls(
 
     A change is written at once, unmatched, and updated when its request comes. Spark's own outer
     join of two streams would drop late rows, and pair every change of a URL with every request.
+    The items' URLs are written once, by site bucket, so a micro-batch reads only those near it.
     """
     output = output_folder(spark, output)
     recrawls = Table(spark, f"{output}/change_recrawls", ["event_id"])
     seen = EventLog(f"{output}/seen_requests", _REQUESTS)
     within = within_hours * 3600 * 1_000_000
-    posts, settings = read_table(spark, source, "posts"), read_settings(spark, source)
-    paths = page_paths(posts)
     saves, requests = (
         stream_table(spark, source, table, pace.files_per_batch)
         for table in ("save_events", "crawl_requests")
@@ -110,6 +122,11 @@ def stream_change_recrawls(
         ]
     )
 
+    @cache
+    def links() -> DataFrame:
+        items = item_permalinks(read_table(spark, source, "posts"), read_settings(spark, source))
+        return materialize(by_site_bucket(items.select(*ITEM_KEY, "loc")), "links", lasting=True)
+
     def rematch(arrivals: DataFrame) -> None:
         crawled = arrivals.where("request_id IS NOT NULL")
         seen.append(crawled)
@@ -122,8 +139,7 @@ def stream_change_recrawls(
             f"ts <= last_visit AND unix_micros(first_visit) - unix_micros(ts) <= {within}"
         )
         new = arrivals.where("event_id IS NOT NULL").select("event_id", *ITEM_KEY, "ts")
-        items = posts.join(new.select(ITEM_KEY).distinct(), ITEM_KEY, "left_semi")
-        linked = join_lookup(new, item_permalinks(items, settings, paths), ITEM_KEY, ["event_id"])
+        linked = join_lookup(new, near_sites(links(), new), ITEM_KEY, ["event_id"])
         changes = linked.select(_CHANGE).union(reopened.select(_CHANGE)).distinct()
         changes = materialize(with_address(changes), "changes")
         recrawls.upsert(_first_crawls(changes, seen.since_earliest(changes), within))
@@ -132,18 +148,27 @@ def stream_change_recrawls(
     return recrawls.read(if_absent=_RECRAWLS)
 
 
-def _cache_state(sites: DataFrame, pending: DataFrame) -> DataFrame:
-    backlog = pending.groupBy("site_id").agg(
-        F.expr("count(*) AS n_pending"), F.expr("min(ts) AS stale_since")
+def _cache_state(sites: DataFrame, logged: DataFrame) -> DataFrame:
+    """Count what is pending since a new fetch or, without one, add what this batch first saw."""
+    saves = logged.groupBy(*_INVALIDATION).agg(F.expr("min(batch_id) AS first_batch"))
+    counted = (
+        join_sites(saves, sites, "log_id")
+        .where("(last_fetched IS NULL OR ts > last_fetched) AND (refetched OR first_batch = batch_id)")
+        .groupBy("site_id")
+        .agg(F.expr("count(*) AS n_counted"), F.expr("min(ts) AS earliest"))
     )
-    return sites.join(backlog, "site_id", "left").selectExpr(
-        "site_id",
-        "last_fetched",
-        "coalesce(n_pending, 0) AS n_pending",
-        "stale_since",
-        """CASE WHEN last_fetched IS NULL THEN 'never_built'
-                WHEN n_pending > 0 THEN 'stale'
-                ELSE 'fresh' END AS cache_state""",
+    pending = {
+        "n_pending": F.expr("if(refetched, 0, coalesce(n_pending, 0)) + coalesce(n_counted, 0)"),
+        "stale_since": F.expr("least(if(refetched, NULL, stale_since), earliest)"),
+    }
+    label = """CASE WHEN last_fetched IS NULL THEN 'never_built'
+                    WHEN n_pending > 0 THEN 'stale'
+                    ELSE 'fresh' END"""
+    return (
+        sites.join(counted, "site_id", "left")
+        .withColumns(pending)
+        .withColumn("cache_state", F.expr(label))
+        .select(*_CACHE_STATE, *_BATCH_ID)
     )
 
 

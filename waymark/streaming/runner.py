@@ -2,8 +2,10 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waymark.session import conf_unless_set
@@ -34,8 +36,17 @@ class Pace:
     every_seconds: int | None = None
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
-    """Run a stream until it has caught up or, with `pace.every_seconds`, until it is stopped."""
+def run(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    pace: Pace,
+    tick: Callable[[], object] = lambda: None,
+) -> None:
+    """Run a stream until it has caught up or, with `pace.every_seconds`, until it is stopped.
+
+    `tick` is called at that pace, whether or not anything has arrived, and once at the end.
+    """
     if pace.every_seconds:
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
     else:
@@ -43,32 +54,45 @@ def run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pa
     with conf_unless_set(spark, _STATE_CONF):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
-        query.awaitTermination()
+        while query.awaitTermination(pace.every_seconds) is False:
+            tick()
     finally:
         query.stop()
+    tick()
 
 
 def upsert_into(table: Table, aggregate: DataFrame, pace: Pace) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into `table`, and return the table."""
-    _for_each_batch(table, aggregate, table.upsert, pace)
+    writer = aggregate.writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda batch, _: table.upsert(batch))
+    run(table.spark, writer, f"{table.path}/_checkpoint", pace)
     return table.read(if_absent=dict(aggregate.dtypes))
 
 
-def maintain(table: Table, stream: DataFrame, handle: Handler, pace: Pace) -> None:
+def maintain(
+    table: Table,
+    stream: DataFrame,
+    handle: Handler,
+    pace: Pace,
+    tick: Callable[[], object] = lambda: None,
+) -> None:
     """Keep `table` current by passing each micro-batch of `stream` to `handle`.
 
     The batch is written once and handed over in the table's session, so `handle` may read it any
     number of times and has adaptive execution, which a stream's own session can lack. A batch that
-    was cut short comes again after a restart, so `handle` must be safe to repeat.
+    was cut short comes again after a restart, with the same value in its column `batch_id`, so
+    `handle` must be safe to repeat. `tick` is as for `run`, and never overlaps with `handle`.
     """
+    busy = Lock()
 
-    def handle_written(batch: DataFrame) -> None:
-        with scratch_scope():
-            handle(materialize(batch, "batch", table.spark))
+    def handle_written(batch: DataFrame, batch_id: int) -> None:
+        with busy, scratch_scope():
+            numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            handle(materialize(numbered, "batch", table.spark))
 
-    _for_each_batch(table, stream, handle_written, pace)
+    def tick_alone() -> None:
+        with busy, scratch_scope():
+            tick()
 
-
-def _for_each_batch(table: Table, stream: DataFrame, handle: Handler, pace: Pace) -> None:
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
-    run(table.spark, writer, f"{table.path}/_checkpoint", pace)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_written)
+    run(table.spark, writer, f"{table.path}/_checkpoint", pace, tick_alone)
