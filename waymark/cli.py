@@ -14,29 +14,29 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.jobs import JOBS
+from waymark.jobs import JOBS, Jobs
 from waymark.session import get_session
 from waymark.storage.tables import Table
 
 ROWS_SHOWN = 20
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, then save its result or show the first rows."""
-    options = make_parser().parse_args(argv)
+    options = make_parser(jobs).parse_args(argv)
     spark = get_session(options.master)
-    result = run_job(spark, options)
+    result = run_job(spark, options, jobs)
     if options.save_result:
         Table(spark, options.save_result).replace(result)
     else:
         result.show(ROWS_SHOWN, truncate=80)
 
 
-def make_parser() -> argparse.ArgumentParser:
+def make_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="waymark", description="Sitemap jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -57,9 +57,9 @@ def make_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def run_job(spark: SparkSession, options: argparse.Namespace, jobs: Jobs = JOBS) -> DataFrame:
     """Call the job that parsed options name."""
-    job, given = JOBS[options.job], vars(options)
+    job, given = jobs[options.job], vars(options)
 
     def value_of(parameter: inspect.Parameter):
         default = parameter.default

@@ -2,21 +2,31 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from waymark import models, plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def _find_jobs() -> Iterator[Callable[..., DataFrame]]:
-    for package in (plans, streaming, models):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                is_own = member.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]:
-                    yield member
 
+def jobs_in(module: ModuleType) -> Jobs:
+    """The jobs that a module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
 
-JOBS = {job.__name__: job for job in _find_jobs()}
+
+JOBS = {
+    name: job
+    for package in (plans, streaming, models)
+    for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    for name, job in jobs_in(import_module(found.name)).items()
+}
