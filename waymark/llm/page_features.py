@@ -96,8 +96,10 @@ def page_forest(pages: Sequence[Page]) -> Forest:
     # A part of the layout that has the article inside, such as a form around it all, is no aside.
     is_furniture = named["furniture"] | is_kind["furniture"]
     may_frame = holds_headline | (~is_furniture & (below(is_article) > is_article))
-    frames_article = (below(is_article & holds_headline) > 0) | (
-        share(text, text[root]) > np.where(may_frame, 0.4, 0.99)
+    frames_article = (
+        (below(is_article & holds_headline) > 0)
+        | (may_frame & (share(text, text[root]) > 0.4))
+        | (is_kind["form"] & (text == text[root]))
     )
     is_banner = (is_kind["header"] | named["heading"]) & ~inside(is_article) & ~holds_headline
     is_aside = (is_furniture | is_banner | named["frame"] | is_kind["form"]) & ~frames_article

@@ -146,7 +146,7 @@ def _correlations(fingerprints: DataFrame, count: int) -> np.ndarray:
     cells = fingerprints.mapInArrow(set_together, "cell long, n double").groupBy("cell").sum("n")
     both = np.zeros((BITS, BITS))
     for cell, n in cells.collect():
-        both.flat[cell] = n / count
+        both.flat[cell] = n / max(count, 1)
     covariance = both - np.outer(both.diagonal(), both.diagonal())
     spread = np.sqrt(covariance.diagonal()) + 1e-9
     return covariance / np.outer(spread, spread)

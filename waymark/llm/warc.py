@@ -9,6 +9,7 @@ leaves at worst a file that nothing points at.
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from functools import partial
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from waymark.llm import warc_records
 from waymark.llm.batches import SLICE_BYTES, runs
-from waymark.operators.joins import join_lookup
+from waymark.operators.joins import hot_keys, join_lookup
 from waymark.storage.files import FileStore
 from waymark.storage.scratch import materialize
 from waymark.storage.tables import Table
@@ -94,15 +95,15 @@ def write_archive(
     ).selectExpr("*", "sha2(payload, 256) AS digest", "length(payload) AS payload_bytes")
     captures = captures.withColumn("record_id", _record_id())
     precedence = F.struct(F.isnull("page_id").alias("anonymous"), "page_id", "url", "record_id")
-    originals = materialize(
-        captures.where(F.col("payload_bytes") >= min_revisit_bytes)
-        .groupBy("digest")
+    repeated = materialize(
+        captures.groupBy("digest", "payload_bytes")
         .agg(F.min(precedence).alias("original"), F.count("*").alias("n_copies"))
-        .where("n_copies > 1")
-        .drop("n_copies"),
-        "originals",
+        .where("n_copies > 1"),
+        "repeated-payloads",
     )
-    planned = join_lookup(captures, originals, ["digest"], ["record_id"], "left").withColumn(
+    originals = repeated.where(f"payload_bytes >= {min_revisit_bytes}").select("digest", "original")
+    hot = partial(hot_keys, repeated, ["digest"], "n_copies")
+    planned = join_lookup(captures, originals, ["digest"], ["record_id"], "left", hot).withColumn(
         "original", F.expr("IF(original.record_id != record_id, original, NULL)")
     )
 
