@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_DOCUMENTS, SCHEMAS, document, prose, write_tables
@@ -11,6 +12,13 @@ from waymark.storage.tables import Table
 LANGUAGES = ["en"] * 5 + ["de", "fr", "es"]
 
 
+def draw_by_hand(doc):
+    digest, hashed = xxh64_intdigest(doc["text"].encode(), 42), 42
+    for value, size in ((doc["doc_id"], 8), (digest, 8), (0, 4)):
+        hashed = xxh64_intdigest(value.to_bytes(size, "little"), hashed)
+    return hashed / 2**64
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output):
     clean = [document(n, prose(n, 100, LANGUAGES[n % 8]), LANGUAGES[n % 8]) for n in range(1600)]
     long = prose("original", 3000)
@@ -28,8 +36,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output):
     assert good - distinct == Counter([2001, 2002, 9008]) and distinct <= good
     assert mixed <= distinct
     budget = corpus_pipeline.MIX_BUDGET_SHARE * (1600 * 100 + 3000 + 60_000 + 5 * 200)
-    n_spanish = sum(mixed[doc["doc_id"]] for doc in clean if doc["lang"] == "es")
-    assert 100 * n_spanish == pytest.approx(budget * jobs.LANGUAGE_TARGETS["es"], rel=0.15)
+    for doc in (doc for doc in clean if doc["lang"] != "en"):
+        rate = min(1, budget * jobs.LANGUAGE_TARGETS[doc["lang"]] / (200 * 100))
+        assert mixed[doc["doc_id"]] == int(rate + draw_by_hand(doc))
     assert Counter(row.doc_id for row in packed.where("piece = 0").collect()) == mixed
 
 

@@ -6,7 +6,13 @@ import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, document, frame
 from waymark.llm import window_network as network
-from waymark.llm.pseudo_likelihood import TOKENS, Vocabulary, fit_masked_model, score_documents
+from waymark.llm.pseudo_likelihood import (
+    TOKENS,
+    Vocabulary,
+    fit_masked_model,
+    hash_tokens,
+    score_documents,
+)
 
 
 def walk(seed, n_words=200):
@@ -19,7 +25,16 @@ def walk(seed, n_words=200):
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory):
     docs = [document(n, " ".join(walk(n))) for n in range(2500)] + ODD_DOCUMENTS[:4]
-    return fit_masked_model(frame(spark, tmp_path_factory.mktemp("walks"), documents=docs))
+    folder = tmp_path_factory.mktemp("walks")
+    return fit_masked_model(hash_tokens(frame(spark, folder, documents=docs)))
+
+
+@pytest.fixture
+def score(spark, tmp_path, model):
+    def scored(docs):
+        return score_documents(hash_tokens(frame(spark, tmp_path, documents=docs)), model).collect()
+
+    return scored
 
 
 @pytest.fixture
@@ -56,22 +71,22 @@ def test_each_class_shares_out_all_its_probability():
     assert totals == pytest.approx(np.ones(network.CLASSES), rel=1e-5)
 
 
-def test_held_out_text_beats_its_shuffled_words_and_any_one_sided_model(spark, tmp_path, model):
+def test_held_out_text_beats_its_shuffled_words_and_any_one_sided_model(score):
     walks = [walk(f"held out {n}") for n in range(20)]
     texts = walks + [random.Random(0).sample(words, len(words)) for words in walks]
     docs = [document(n, " ".join(words)) for n, words in enumerate(texts)]
 
-    scored = sorted(score_documents(frame(spark, tmp_path, documents=docs), model).collect())
+    scored = sorted(score(docs))
 
     assert max(row.perplexity for row in scored[:20]) < 2
     assert min(row.perplexity for row in scored[20:]) > 30
 
 
-def test_odd_documents_are_scored_whole_and_on_their_own(spark, tmp_path, model):
+def test_odd_documents_are_scored_whole_and_on_their_own(score):
     text = " ".join(walk("twin", 70))
     docs = [document(1, text), *ODD_DOCUMENTS, document(2, text)]
 
-    scored = score_documents(frame(spark, tmp_path, documents=docs), model).collect()
+    scored = score(docs)
 
     sizes = [len((doc["text"] or "").encode().split()) for doc in docs]
     assert sorted(row.n_tokens for row in scored) == sorted(sizes)

@@ -24,27 +24,30 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The batches cut between rows, so that working memory follows `limit` and not their length."""
+    """The batches cut between rows, so that working memory follows `SLICE_BYTES` of `column`."""
     for batch in batches:
-        for run in runs(pc.binary_length(batch["text"]).to_numpy() + 1, limit):
+        for run in runs(pc.binary_length(batch[column]).to_numpy() + 1, SLICE_BYTES):
             yield batch[run]
 
 
 def map_texts(
-    rows: DataFrame, measure: Callable[[pa.Array], Iterable[Sequence]], fields: str
+    rows: DataFrame,
+    measure: Callable[[pa.Array], Iterable[Sequence]],
+    fields: str,
+    column: str = "text",
 ) -> DataFrame:
-    """Replace the column `text`, never null, by the columns `fields` that `measure` returns."""
-    carried = [field for field in rows.schema if field.name != "text"]
+    """Replace `column`, of texts or bytes but never null, by the `fields` that `measure` returns."""
+    carried = [field for field in rows.schema if field.name != column]
     added = StructType.fromDDL(fields)
     schema = StructType(carried + added.fields)
     kinds = to_arrow_schema(added).types
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            results = map(pa.array, measure(part["text"]), kinds)
-            yield pa.record_batch([*part.drop_columns("text").columns, *results], schema.names)
+        for part in text_slices(batches, column):
+            results = map(pa.array, measure(part[column]), kinds)
+            yield pa.record_batch([*part.drop_columns(column).columns, *results], schema.names)
 
     return rows.mapInArrow(measured, schema)
 
@@ -56,7 +59,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts in a row, and the offsets at which the texts start and end."""
+    """The bytes of all texts in a row, and the offsets at which the texts start and end."""
     sizes = pc.binary_length(texts).to_numpy()
     joined = b"".join(texts.cast(pa.large_binary()).to_pylist())
     return np.frombuffer(joined, np.uint8), np.append(0, np.cumsum(sizes, dtype=np.int64))

@@ -20,7 +20,7 @@ from xxhash import xxh32_intdigest
 
 from waymark.llm import window_network as network
 from waymark.llm.adam import Adam
-from waymark.llm.batches import map_texts, split_words, text_slices
+from waymark.llm.batches import map_texts, split_words, text_bytes, text_slices
 from waymark.llm.rows import text_of, uniform_hash
 from waymark.llm.window_network import CLASSES, EMBEDDING, INPUTS, WINDOW
 
@@ -31,6 +31,8 @@ LEARNING_RATE = 0.01
 # The shares of the corpus after which the copies are averaged: often at first, while they diverge.
 AVERAGING_POINTS = (0, 1 / 16, 1 / 4, 1)
 
+_TOKEN = np.dtype("<u4")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -76,35 +78,45 @@ class MaskedModel:
     parameters: np.ndarray
 
 
-def fit_masked_model(docs: DataFrame, epochs: int = 1, seed: int = 0) -> MaskedModel:
-    """Count all tokens of `docs`, and train on each of them `epochs` times.
+def hash_tokens(docs: DataFrame) -> DataFrame:
+    """Each row's `doc_id` and the `tokens` of its whole text, as packed 32-bit numbers.
+
+    A null text has none. Null ids and repeated rows stay, and other columns are ignored.
+    """
+    texts = docs.select("doc_id", text_of().alias("text"))
+    return map_texts(texts, lambda batch: [_hash_words(batch)], "tokens binary")
+
+
+def fit_masked_model(tokenized: DataFrame, epochs: int = 1, seed: int = 0) -> MaskedModel:
+    """Count all `hash_tokens`, which are read several times, and train on each `epochs` times.
 
     The same rows in the same partitions give the same model. Repeated rows count each time. A
     corpus without tokens gives a model to which all tokens are equally likely.
     """
-    texts = docs.select(text_of().alias("text"), uniform_hash("doc_id", "text").alias("turn"))
-    vocabulary = Vocabulary.of(_count_tokens(texts.select("text")))
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    vocabulary = Vocabulary.of(_count_tokens(tokenized))
+    shared = tokenized.sparkSession.sparkContext.broadcast(vocabulary)
     parameters = network.initial_parameters(vocabulary.log_class_shares, seed)
+    turn = uniform_hash("doc_id", "tokens")
     for number, (low, high) in enumerate(epochs * list(pairwise(AVERAGING_POINTS))):
-        share = texts.where((F.col("turn") > low) & (F.col("turn") <= high)).select("text")
+        share = tokenized.where((turn > low) & (turn <= high))
         parameters = _train_and_average(share, shared, parameters, (seed, number))
     return MaskedModel(vocabulary, parameters)
 
 
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """For each row its `doc_id`, `n_tokens`, `log_likelihood` and `perplexity`.
+def score_documents(tokenized: DataFrame, model: MaskedModel) -> DataFrame:
+    """For each row of `hash_tokens` its `doc_id`, `n_tokens`, `log_likelihood` and `perplexity`.
 
     The first score is the sum of all its tokens' conditional log-probabilities; the second is
     exp(-sum / n_tokens), which is lower for more predictable text. A null or empty text has sum 0
     and a null perplexity. Texts of any length are scored whole, and equal texts alike up to
-    rounding. Null ids and repeated rows stay, other columns are ignored, and no rows give no rows.
+    rounding. No rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = tokenized.sparkSession.sparkContext.broadcast(model)
     scored = map_texts(
-        docs.select("doc_id", text_of().alias("text")),
+        tokenized,
         lambda texts: _score(texts, shared.value),
         "n_tokens long, log_likelihood double",
+        column="tokens",
     )
     return scored.selectExpr("*", "exp(-try_divide(log_likelihood, n_tokens)) AS perplexity")
 
@@ -113,7 +125,9 @@ class _Runs:
     """Texts laid end to end, a window of edge marks apart, and cut into the network's runs."""
 
     def __init__(self, texts: pa.Array, vocabulary: Vocabulary):
-        self.tokens, self.owners = _tokens(texts)
+        data, bounds = text_bytes(texts)
+        self.tokens = data.view(_TOKEN)
+        self.owners = np.repeat(np.arange(len(texts)), np.diff(bounds) // _TOKEN.itemsize)
         self.places = np.arange(len(self.tokens)) + WINDOW * self.owners
         n_places = (self.places.max(initial=0) // RUN_TOKENS + 1) * RUN_TOKENS
 
@@ -134,18 +148,20 @@ class _Runs:
             yield self.inputs[chosen], self.targets[chosen], self.weights[chosen]
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _hash_words(texts: pa.Array) -> list[bytes]:
     words, owners = split_words(texts)
     distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh32_intdigest, distinct), np.int64, len(distinct))
-    return (hashes % TOKENS)[words.indices.to_numpy()], owners
+    hashes = np.fromiter(map(xxh32_intdigest, distinct), _TOKEN, len(distinct))
+    tokens = (hashes % TOKENS)[words.indices.to_numpy()]
+    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+    return [tokens[start:end].tobytes() for start, end in pairwise(bounds)]
 
 
 def _count_tokens(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(TOKENS, np.int64)
-        for part in text_slices(batches):
-            np.add.at(seen, _tokens(part["text"])[0], 1)
+        for part in text_slices(batches, "tokens"):
+            np.add.at(seen, text_bytes(part["tokens"])[0].view(_TOKEN), 1)
         yield pa.record_batch({"token": np.flatnonzero(seen), "n": seen[seen > 0]})
 
     totals = texts.mapInArrow(count, "token long, n long").groupBy("token").sum("n").toArrow()
@@ -161,8 +177,8 @@ def _train_and_average(
         random = np.random.default_rng((*seed, TaskContext.get().partitionId()))
         parameters, n_tokens = start.copy(), 0
         optimizer = Adam(parameters, LEARNING_RATE)
-        for part in text_slices(batches):
-            runs = _Runs(part["text"], vocabulary.value)
+        for part in text_slices(batches, "tokens"):
+            runs = _Runs(part["tokens"], vocabulary.value)
             n_tokens += len(runs.tokens)
             for step in runs.steps(random.permutation(len(runs.targets))):
                 optimizer.step(network.loss_gradient(parameters, *step))
