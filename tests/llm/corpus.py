@@ -23,7 +23,12 @@ SCHEMAS = {
 # Every test table also has these columns, whose names the operators use for their own.
 CLASHING = """row document digest key order words at length start score rank vector fingerprint kept
     rate copies ids offset shard slot payload group group_size _salt _row a.b""".split()
-SYLLABLES = {"en": "th he an er on", "de": "ch ei ung ö sch", "fr": "é ou que ai eu", "es": "ci ñ os ll ó"}
+SYLLABLES = {
+    "en": "th he an er on",
+    "de": "ch ei ung ö sch",
+    "fr": "é ou que ai eu",
+    "es": "ci ñ os ll ó",
+}
 
 
 def prose(seed, n_words: int = 200, lang: str = "en") -> str:

@@ -13,8 +13,8 @@ from waymark.llm.starter_pages import starter_pages
 from waymark.llm.tree_model import Forest, sum_product
 
 FIRST = "The harbour wall gave way on Monday night, and by morning the lower town stood in water."
-SECOND = "Repairs will take until spring, the engineer said, provided that the stone arrives in time."
-CHATTER = "I have lived here for forty years and never saw the like, though my father told of worse."
+SECOND = "Repairs will take until spring, the engineer said, provided the stone arrives in time."
+CHATTER = "I have lived here for forty years and never saw the like, though father told of worse."
 ARTICLE = f"<h1>Storm damage</h1><p>{FIRST}</p><p>No one was hurt.</p><p>{SECOND}</p>"
 MAIN_TEXT = f"Storm damage\n{FIRST}\nNo one was hurt.\n{SECOND}"
 LINKS = '<a href="/">Home</a> <a href="/n">Local news</a> <a href="/s">Sport</a>'
@@ -80,8 +80,9 @@ def test_layouts_written_by_hand(extractor, layout):
 
 
 def test_held_out_pages(extractor):
-    markups, wanted = zip(*starter_pages(200, seed=1))
-    found, wanted = (set("\n".join(texts).split("\n")) for texts in (extractor.extract(markups)[0], wanted))
+    markups, labelled = zip(*starter_pages(200, seed=1))
+    extracted, _ = extractor.extract(markups)
+    found, wanted = (set("\n".join(texts).split("\n")) for texts in (extracted, labelled))
     assert len(found & wanted) > 0.97 * max(len(found), len(wanted))
 
 

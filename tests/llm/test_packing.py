@@ -33,10 +33,11 @@ def fewest_bins(lengths, capacity):
     def needed(n_placed, loads):
         if n_placed == len(lengths):
             return len(loads)
+        length = lengths[n_placed]
         return min(
-            needed(n_placed + 1, tuple(sorted((*loads[:at], load + lengths[n_placed], *loads[at + 1 :]))))
+            needed(n_placed + 1, tuple(sorted((*loads[:at], load + length, *loads[at + 1 :]))))
             for at, load in enumerate((*loads, 0))
-            if load + lengths[n_placed] <= capacity
+            if load + length <= capacity
         )
 
     return needed(0, ())
@@ -54,7 +55,7 @@ def assert_holds_exactly(plan, counts, capacity):
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "word_bpe_49k.json"])
 def test_encoding_word_by_word_changes_no_id(name):
     dice = random.Random(0)
-    parts = [*"ab sT'1.é😀\n\t\x00\x1c\x85\xa0  　€ſ", " ", " ", "'ll", "<|endoftext|>"]
+    parts = [*"ab sT'1.é😀\n\t\x00\x1c\x85\xa0  　€ſÿя×", " ", " ", "'ll", "<|endoftext|>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(25))) for _ in range(3000)]
     encoder = Encoder(tokenizer_file(name).read_text(encoding="utf-8"))
 
@@ -68,7 +69,8 @@ def test_encoding_word_by_word_changes_no_id(name):
 def test_small_problems_are_solved_optimally():
     dice, n_better_than_best_fit = random.Random(0), 0
     for _ in range(300):
-        lengths = dice.choices(range(dice.choice([1, 5]), dice.choice([13, 31])), k=dice.randrange(11))
+        possible = range(dice.choice([1, 5]), dice.choice([13, 31]))
+        lengths = dice.choices(possible, k=dice.randrange(11))
         counts = Counter(lengths)
         plan, greedy = plan_bins(counts, 30), best_fit(counts, 30)
         assert_holds_exactly(plan, counts, 30)

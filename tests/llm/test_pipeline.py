@@ -22,7 +22,7 @@ def draw_by_hand(doc):
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output):
     clean = [document(n, prose(n, 100, LANGUAGES[n % 8]), LANGUAGES[n % 8]) for n in range(1600)]
     long = prose("original", 3000)
-    copies = [document(2000, long), document(2001, f"{long} more"), document(2002, clean[0]["text"])]
+    copies = list(map(document, (2000, 2001, 2002), (long, f"{long} more", clean[0]["text"])))
     junk = [document(3000, prose(1).replace(" ", "### ")), document(3001, "too short")]
     labels = [{"doc_id": n, "quality": 1} for n in (*range(200), None)]
     source = write_tables(tmp_path, documents=clean + copies + junk + ODD_DOCUMENTS, labels=labels)
@@ -30,9 +30,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output):
     packed = corpus_pipeline.run(spark, source, output)
 
     stages = [Table(spark, f"{output}/{name}").read() for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert all(stage.schema == jobs.corpus_table(spark, source, "documents").schema for stage in stages)
+    docs = jobs.corpus_table(spark, source, "documents")
+    assert all(stage.schema == docs.schema for stage in stages)
     good, distinct, mixed = (Counter(row.doc_id for row in stage.collect()) for stage in stages)
-    assert good == Counter([*range(1600), 2000, 2001, 2002, 9005, 9007, None, 9008, 9008, 9009, 9009])
+    odd_but_good = [9005, 9007, None, 9008, 9008, 9009, 9009]
+    assert good == Counter([*range(1600), 2000, 2001, 2002, *odd_but_good])
     assert good - distinct == Counter([2001, 2002, 9008]) and distinct <= good
     assert mixed <= distinct
     budget = corpus_pipeline.MIX_BUDGET_SHARE * (1600 * 100 + 3000 + 60_000 + 5 * 200)
@@ -44,7 +46,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output):
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_each_stage_takes_odd_rows(cluster_like, tmp_path, stage):
-    source = write_tables(tmp_path, documents=ODD_DOCUMENTS, labels=[{"doc_id": 9001, "quality": 1}])
+    labels = [{"doc_id": 9001, "quality": 1}]
+    source = write_tables(tmp_path, documents=ODD_DOCUMENTS, labels=labels)
     docs = jobs.corpus_table(cluster_like, source, "documents")
     kept = {row.doc_id for row in stage(cluster_like, docs, source).collect()}
     assert set() < kept <= {doc["doc_id"] for doc in ODD_DOCUMENTS}

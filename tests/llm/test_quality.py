@@ -64,7 +64,8 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
 def test_documents_are_judged_against_their_own_source(spark, tmp_path):
     clean = [document(n, prose(n, 60 + 5 * n)) for n in range(100)]
     clean += [document(n, table_like(n), source="tables") for n in range(100, 130)]
-    clean += [document(130, prose(130, 50), source="rare"), document(131, prose(1, lang="fr"), "fr")]
+    clean += [document(130, prose(130, 50), source="rare")]
+    clean += [document(131, prose(1, lang="fr"), "fr")]
     junk = [
         *[document(n, table_like("copied")) for n in range(200, 400)],
         document(400, prose(400).upper().replace(" ", "!! ")),

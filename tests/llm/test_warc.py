@@ -50,7 +50,8 @@ def test_only_the_selected_ranges_are_read(spark, tmp_path, output):
     index = warc.write_archive(frame(spark, tmp_path, pages=pages), output, NOON, file_bytes=5000)
     files = {path.name: bytearray(path.read_bytes()) for path in Path(output, "warcs").iterdir()}
     plain = b"".join(map(gzip.decompress, files.values()))
-    kinds = re.findall(rb"WARC/1.1\r\nWARC-Type: (\w+)\r\n.*\r\nWARC-Date: 2024-06-01T12:00:00Z", plain)
+    head = rb"WARC/1.1\r\nWARC-Type: (\w+)\r\n.*\r\nWARC-Date: 2024-06-01T12:00:00Z"
+    kinds = re.findall(head, plain)
     assert len(files) > 4
     assert sorted(kinds) == [b"response"] * 30 + [b"revisit"] * 10 + [b"warcinfo"] * len(files)
 

@@ -38,7 +38,7 @@ def map_texts(
     fields: str,
     column: str = "text",
 ) -> DataFrame:
-    """Replace `column`, of texts or bytes but never null, by the `fields` that `measure` returns."""
+    """Replace `column`, texts or bytes but never null, by the `fields` that `measure` gives."""
     carried = [field for field in rows.schema if field.name != column]
     added = StructType.fromDDL(fields)
     schema = StructType(carried + added.fields)

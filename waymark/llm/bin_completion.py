@@ -110,7 +110,7 @@ def _branches(
 
 
 def _completions(others: Mapping[int, int], room: int) -> Iterator[Filling]:
-    """The sets that fit `room`, fullest first, down to the longest item, which dominates the rest."""
+    """The sets that fit `room`, fullest first, down to the longest item: it dominates the rest."""
     lengths = list(others)
     # Bit s of sums[n] says whether items of the n shortest lengths can add up to s.
     sums = [1]

@@ -145,7 +145,7 @@ def archive_pages(
 def search_embeddings(
     spark: SparkSession, source: str, k: int = 5, query_every: int = 50
 ) -> DataFrame:
-    """Find the k highest inner products, among all vectors, for each id that `query_every` divides."""
+    """Find the k highest inner products of each vector whose id `query_every` divides."""
     vectors = materialize(search.quantise(corpus_table(spark, source, "embeddings")), "quantised")
     queries = vectors.where(F.col("vec_id") % query_every == 0)
     return search.top_k(search.build_index(vectors), queries, k)

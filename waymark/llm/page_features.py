@@ -54,90 +54,156 @@ _MODIFIER = re.compile(r"\b(?:has|with|without|no) \w+")
 
 def page_forest(pages: Sequence[Page]) -> Forest:
     """The trees of one or more pages, one after another, with a row of features per node."""
-    nodes = [node for page in pages for node in page.nodes]
-    sizes = [len(page.nodes) for page in pages]
-    starts = np.cumsum(sizes) - sizes
-    own, root = np.arange(len(nodes)), np.repeat(starts, sizes)
-    parent, end, depth, chars, link_chars, n_controls = np.array(
-        [(n.parent, n.end, n.depth, len(n.text), n.link_chars, n.n_controls) for n in nodes]
-    ).T
-    parent, end = np.maximum(parent, 0) + root, end + root
-    kinds = np.array([_KIND_OF_TAG.get(node.tag, "container") for node in nodes])
-    is_kind = {kind: kinds == kind for kind in TAG_KINDS}
-    hints_of = {names: _hints(names) for names in {node.names for node in nodes}}
-    named = dict(zip(NAME_HINTS, np.array([hints_of[node.names] for node in nodes]).T))
-    is_title = np.array([_is_title(node.text, page.title) for page in pages for node in page.nodes])
-    is_notice = np.array([_is_notice(node.text) for node in nodes])
-
-    def between(values: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    trees = _Trees(pages)
+    is_headline = _headlines(trees)
+    is_aside = _asides(trees, is_headline)
+    # What is set aside doesn't count towards the containers around it.
+    in_flow = ~(is_aside | trees.inside(is_aside))
+    features = [
+        np.ones(len(is_aside)),
+        *trees.is_kind.values(),
+        *trees.named.values(),
+        is_aside,
+        *_text_features(trees, in_flow, is_headline),
+        *_place_features(trees, in_flow, is_headline),
+    ]
+    flow = trees.chars * in_flow
+    weights = _share(flow, trees.below(flow)[trees.root])
+    return Forest(trees.parent, trees.depth, np.stack(features, axis=1, dtype=float), weights)
+
+
+class _Trees:
+    """Arrays with one value per node of many pages. In document order, a subtree is a range."""
+
+    def __init__(self, pages: Sequence[Page]):
+        nodes = [node for page in pages for node in page.nodes]
+        self._sizes = [len(page.nodes) for page in pages]
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self.root = np.repeat(self._starts, self._sizes)
+        parent, end, self.depth, self.chars, self.link_chars, self.n_controls = np.array(
+            [(n.parent, n.end, n.depth, len(n.text), n.link_chars, n.n_controls) for n in nodes]
+        ).T
+        self.parent, self._end = np.maximum(parent, 0) + self.root, end + self.root
+        kinds = np.array([_KIND_OF_TAG.get(node.tag, "container") for node in nodes])
+        self.is_kind = {kind: kinds == kind for kind in TAG_KINDS}
+        hints_of = {names: _hints(names) for names in {node.names for node in nodes}}
+        self.named = dict(zip(NAME_HINTS, np.array([hints_of[node.names] for node in nodes]).T))
+        self.is_title = np.array([_is_title(n.text, title) for title, own in pages for n in own])
+        self.is_notice = np.array([_is_notice(node.text) for node in nodes])
+        self.is_article = self.is_kind["article"] | self.named["content"]
+        self.n_blocks = self.below(self.is_kind["text"])
+        is_lone_block = self.is_kind["container"] & (self.n_blocks == 1)
+        self.is_paragraph = self.is_kind["paragraph"] | self.is_kind["text"] | is_lone_block
+
+    def below(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each node's subtree."""
         totals = np.append(0, np.cumsum(values))
-        return totals[stop] - totals[first]
+        return totals[self._end] - totals[:-1]
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """The sum over the earlier nodes of the same page."""
+        totals = np.cumsum(values) - values
+        return totals - totals[self.root]
 
-    def below(values: np.ndarray) -> np.ndarray:
-        return between(values, own, end)
+    def over_children(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each node's children."""
+        return np.bincount(self.parent, values * (self.depth > 0), len(values))
 
-    def inside(flags: np.ndarray) -> np.ndarray:
-        closed = np.bincount(end[flags], minlength=len(nodes) + 1)[:-1]
+    def inside(self, flags: np.ndarray) -> np.ndarray:
+        """Whether an ancestor is flagged."""
+        closed = np.bincount(self._end[flags], minlength=len(flags) + 1)[:-1]
         return np.cumsum(flags - closed) > flags
 
-    def page_max(values: np.ndarray) -> np.ndarray:
-        return np.repeat(np.maximum.reduceat(values, starts), sizes)
-
-    def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return part / np.maximum(whole, 1)
-
-    text, n_blocks = below(chars), below(is_kind["text"])
-    # The headline is a heading that repeats the title, or else any h1 that is not just a link.
-    in_h1, in_heading = (is_kind["text"] & is_kind[kind][parent] for kind in ("headline", "heading"))
-    rank = in_h1 * (1 + (link_chars < chars)) + 3 * (is_title & (in_h1 | in_heading))
-    is_article = is_kind["article"] | named["content"]
-    is_headline = (rank > 1) & ((rank == page_max(rank)) | (in_h1 & inside(is_article)))
-    holds_headline = below(is_headline) > 0
-    # A part of the layout that has the article inside, such as a form around it all, is no aside.
-    is_furniture = named["furniture"] | is_kind["furniture"]
-    may_frame = holds_headline | (~is_furniture & (below(is_article) > is_article))
+    def page_max(self, values: np.ndarray) -> np.ndarray:
+        """The largest value on each node's page."""
+        return np.repeat(np.maximum.reduceat(values, self._starts), self._sizes)
+
+
+def _headlines(trees: _Trees) -> np.ndarray:
+    """The text of a heading that repeats the title, or else of an h1 that is not just a link."""
+    in_h1 = trees.is_kind["text"] & trees.is_kind["headline"][trees.parent]
+    in_heading = in_h1 | trees.is_kind["heading"][trees.parent]
+    rank = in_h1 * (1 + (trees.link_chars < trees.chars)) + 3 * (trees.is_title & in_heading)
+    in_article = in_h1 & trees.inside(trees.is_article)
+    return in_article | ((rank > 1) & (rank == trees.page_max(rank)))
+
+
+def _asides(trees: _Trees, is_headline: np.ndarray) -> np.ndarray:
+    """What the markup sets apart, unless it has the article inside, like a form around it all."""
+    kind, named, is_article = trees.is_kind, trees.named, trees.is_article
+    text, holds_headline = trees.below(trees.chars), trees.below(is_headline) > 0
+    is_furniture = named["furniture"] | kind["furniture"]
+    may_frame = holds_headline | (~is_furniture & (trees.below(is_article) > is_article))
     frames_article = (
-        (below(is_article & holds_headline) > 0)
-        | (may_frame & (share(text, text[root]) > 0.4))
-        | (is_kind["form"] & (text == text[root]))
+        (trees.below(is_article & holds_headline) > 0)
+        | (may_frame & (text > 0.4 * text[trees.root]))
+        | (kind["form"] & (text == text[trees.root]))
     )
-    is_banner = (is_kind["header"] | named["heading"]) & ~inside(is_article) & ~holds_headline
-    is_aside = (is_furniture | is_banner | named["frame"] | is_kind["form"]) & ~frames_article
-    # What is set aside doesn't count towards the containers around it.
-    in_flow = ~(is_aside | inside(is_aside))
-    flow, prose = below(chars * in_flow), below((chars - link_chars) * in_flow)
-    link_share = share(flow - prose, flow)
-    is_paragraph = is_kind["paragraph"] | is_kind["text"] | (is_kind["container"] & (n_blocks == 1))
-    own_prose = np.bincount(parent, prose * is_paragraph, len(nodes)) * ~is_paragraph
-    is_densest = (own_prose > 0) & (own_prose == page_max(own_prose))
-    features = [
-        np.ones(len(nodes)),
-        *is_kind.values(),
-        *named.values(),
-        is_aside,
-        is_article & in_flow,
-        link_share,
-        link_share > 0.6,
+    is_banner = (kind["header"] | named["heading"]) & ~trees.inside(is_article) & ~holds_headline
+    return (is_furniture | is_banner | named["frame"] | kind["form"]) & ~frames_article
+
+
+def _text_features(trees: _Trees, in_flow: np.ndarray, is_headline: np.ndarray) -> list[np.ndarray]:
+    """How much the text below a node looks like prose, links, notices, a form or a thread."""
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return trees.below(values * in_flow)
+
+    flow, prose = total(trees.chars), total(trees.chars - trees.link_chars)
+    n_blocks, n_bare_links = total(trees.chars > 0), total(trees.link_chars > 0.8 * trees.chars)
+    is_box = ~trees.is_paragraph & (trees.below(is_headline) == 0)
+    is_post = (trees.is_kind["container"] | trees.is_kind["item"]) & np.isin(n_blocks, (2, 3, 4))
+    return [
+        _share(flow - prose, flow),
+        prose < 0.4 * flow,
+        _share(n_bare_links, n_blocks) * is_box,
         np.minimum(np.log1p(prose) / 6, 1),
-        share(prose, prose[root]),
-        share(below(chars * in_flow * (chars >= PROSE_CHARS)), flow),
-        share(below(is_notice * in_flow), below(is_kind["text"] * in_flow)),
-        (below(is_notice * in_flow) > 0) & ~holds_headline & ~is_paragraph,
-        (below(n_controls * in_flow) > 0) & ~holds_headline,
-        flow == 0,
+        _share(prose, prose[trees.root]),
+        _share(total(trees.chars * (trees.chars >= PROSE_CHARS)), flow),
+        _share(total(trees.is_notice), n_blocks),
+        is_box & (total(trees.is_notice) > 0),
+        is_box & (total(trees.n_controls) > 0),
+        is_box * _share(trees.over_children(n_blocks * is_post), n_blocks),
+        n_blocks == 0,
         n_blocks == 1,
+    ]
+
+
+def _place_features(
+    trees: _Trees, in_flow: np.ndarray, is_headline: np.ndarray
+) -> list[np.ndarray]:
+    """Where a node stands to the headline, the first prose after it, and the densest container."""
+    prose = (trees.chars - trees.link_chars) * in_flow
+    holds_headline, follows_headline = trees.below(is_headline) > 0, trees.before(is_headline) > 0
+    is_prose = follows_headline & (prose >= PROSE_CHARS) & ~trees.is_notice & ~is_headline
+    holds_lead = trees.below(is_prose & (trees.before(is_prose) == 0)) > 0
+    holds_both = holds_headline & holds_lead
+    joins_both = holds_both & (trees.over_children(holds_both) == 0)
+    own_prose = trees.over_children(trees.below(prose) * trees.is_paragraph) * ~trees.is_paragraph
+    is_densest = (own_prose > 0) & (own_prose == trees.page_max(own_prose))
+    is_headed = trees.over_children(holds_headline & (trees.n_blocks <= 3)) > 0
+    is_article = trees.is_article & in_flow
+    return [
         holds_headline,
-        holds_headline & (n_blocks > 1) & (link_share < 0.3),
-        holds_headline & (np.bincount(parent, holds_headline & (n_blocks <= 3), len(nodes)) > 0),
-        (between(is_headline, root, end) == 0) & holds_headline[root],
+        holds_headline[trees.root] & ~holds_headline & ~follows_headline,
+        holds_lead,
+        joins_both,
+        trees.inside(joins_both),
+        is_headed,
+        is_headed & (own_prose > 0),
+        (own_prose > 0)[trees.parent],
+        trees.over_children(trees.is_kind["heading"] | trees.is_kind["headline"]) > 0,
         is_densest,
-        below(is_densest) > is_densest,
-        below(is_article & in_flow) > is_article,
-        inside(is_article),
-        inside(is_densest),
+        trees.below(is_densest) > is_densest,
+        trees.inside(is_densest),
+        is_article,
+        trees.below(is_article) > is_article,
+        trees.inside(is_article),
     ]
-    evidence_weight = share(chars * in_flow, flow[root])
-    return Forest(parent, depth, np.stack(features, axis=1, dtype=float), evidence_weight)
+
+
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.maximum(whole, 1)
 
 
 def _hints(names: str) -> list[bool]:

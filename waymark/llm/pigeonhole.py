@@ -182,7 +182,7 @@ def _describe(
 def _entries(
     fingerprints: np.ndarray, partitions: Sequence[Partition], count: int
 ) -> Iterator[pa.RecordBatch]:
-    """Index each fingerprint under its value in every partition, and probe within its thresholds."""
+    """Index each fingerprint in every partition, and let it probe within its thresholds."""
     costs = np.stack([partition.costs(fingerprints, count) for partition in partitions])
     for number, (partition, thresholds) in enumerate(zip(partitions, allocate_thresholds(costs))):
         for distance in range(thresholds.max(initial=0) + 1):

@@ -52,8 +52,8 @@ def judge_quality(
     has too few as well, `distance` is null and the base rules alone decide.
 
     Null and empty texts have no words and fail. Length beyond that does not matter. A null language
-    or source is a value of its own. Null ids stay, repeated rows get the same verdict, a distance at
-    the limit is kept, other columns are ignored, and no rows give no rows.
+    or source is a value of its own. Null ids stay, repeated rows get the same verdict, a distance
+    at the limit is kept, other columns are ignored, and no rows give no rows.
     """
     origin = F.array([F.col(name).cast("string") for name in _ATTRIBUTES]).alias("origin")
     texts = docs.select(document_key(*_ATTRIBUTES), origin, text_of().alias("text"))

@@ -35,7 +35,7 @@ NOTICES = (
 )
 
 
-def starter_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's html and its main text."""
     return [_PageWriter(random.Random(f"{seed}/{number}")).write() for number in range(count)]
 
@@ -43,7 +43,7 @@ def starter_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
 class _PageWriter:
     def __init__(self, draws: random.Random):
         self._draws = draws
-        self._style = draws.choice(["semantic", "semantic", "named", "named", "plain"])
+        self._style = draws.choice(["semantic", "named", "plain", "plain"])
         self._main_text: list[str] = []
 
     def write(self) -> tuple[str, str]:

@@ -24,7 +24,8 @@ def measure_texts(texts: pa.Array) -> list[np.ndarray]:
     """Each of `STATISTICS` for every text.
 
     Words are the runs between ASCII white space, and only lines with a word count. `n_dup_lines`
-    equal an earlier line. `n_repeat_words` stand in a run of three words that occurs more than once.
+    equal an earlier line. `n_repeat_words` stand in a run of three words that occurs more than
+    once.
     """
     words, owners = split_words(texts)
     line_owners, distinct_line_owners = _line_owners(texts)
