@@ -343,7 +343,9 @@ def test_unlisted_crawled_urls(run):
             request(12, "/a", host="other.example"),
         ],
     )
-    assert_same_rows(unlisted, [(1, "/a", 2, at(5)), (1, "/ab/", 1, at(0)), (2, "/a/p1/", 1, at(0))])
+    assert_same_rows(
+        unlisted, [(1, "/a", 2, at(5)), (1, "/ab/", 1, at(0)), (2, "/a/p1/", 1, at(0))]
+    )
 
 
 def test_recrawl_queue(run):
@@ -389,7 +391,11 @@ def test_frequency_calibration(run):
     ]
     assert_same_rows(
         run("frequency_calibration", posts=posts),
-        [("post", "weekly", 1, 1, 2.0), ("post", "monthly", 1, 0, 0.0), ("post", "yearly", 2, 1, 0.5)],
+        [
+            ("post", "weekly", 1, 1, 2.0),
+            ("post", "monthly", 1, 0, 0.0),
+            ("post", "yearly", 2, 1, 0.5),
+        ],
     )
 
 
@@ -461,7 +467,7 @@ def test_redirect_chains(run):
     chains = run(
         "redirect_chains",
         sites=[site(1)],
-        posts=[post(1, n) for n in (1, 2, 5, 6, 7)] + [post(1, n, post_name="same") for n in (3, 4)],
+        posts=[post(1, n, post_name="same" if n in (3, 4) else f"p{n}") for n in range(1, 8)],
         postmeta=[meta(n, "_redirect_url", target) for n, target in targets],
     )
     assert_same_rows(

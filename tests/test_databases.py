@@ -98,7 +98,8 @@ def test_an_unreadable_site_keeps_its_last_snapshot(spark, tmp_path, output):
         if dsn.endswith("3.db"):
             raise sqlite3.OperationalError("connection refused")
 
-    report = sorted(snapshot_live_databases(spark, source, sqlite(spoil, attempts=1), output).collect())
+    spoilt = sqlite(spoil, attempts=1)
+    report = sorted(snapshot_live_databases(spark, source, spoilt, output).collect())
 
     assert [row.status for row in report] == ["copied", "unreadable", "unreadable"]
     assert "sites.blog_public" in report[1].error and "connection refused" in report[2].error

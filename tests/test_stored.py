@@ -170,7 +170,9 @@ def test_a_merge_keeps_no_more_after_many_editions(spark, tmp_path, output, monk
         tmp_path / "source", sites=[site(1)], sitemap_files=[collected | {"body": body}]
     )
     for day, locs in {1: "stays,back,once", 2: "stays", 3: "stays,back", 4: "stays,back"}.items():
-        built = spark.sql(f"SELECT 1L site_id, explode(split('{locs}', ',')) loc, DATE(NULL) lastmod")
+        built = spark.range(1, 2).selectExpr(
+            "id AS site_id", f"explode(split('{locs}', ',')) AS loc", "DATE(NULL) AS lastmod"
+        )
         monkeypatch.setattr(stored, "build_entries", lambda *_: built)
         merged = stored.merge_url_table(spark, source, june(day), output)
 

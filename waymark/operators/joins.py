@@ -21,10 +21,10 @@ def join_lookup(
     """Join `rows` to a much smaller `lookup` without sending a hot key to one task.
 
     A lookup within the session's broadcast limit is joined as it is, and Spark broadcasts it. Of a
-    larger one the hot keys are copied, each in proportion to its rows, and a row meets the copy that
-    its `spread_by` columns hash to. Finding those keys takes a pass over `rows`; where that would be
-    costly, `hot` can give the `hot_keys` of something that is distributed like them. The salt also
-    keeps later steps from inheriting a partitioning by the hot key.
+    larger one the hot keys are copied, each in proportion to its rows, and a row meets the copy
+    that its `spread_by` columns hash to. Finding those keys takes a pass over `rows`; where that
+    would be costly, `hot` can give the `hot_keys` of something that is distributed like them. The
+    salt also keeps later steps from inheriting a partitioning by the hot key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be the preserved side of a join: {how}")
@@ -58,7 +58,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> HotKeys
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.rollup(_key_hash(keys).alias("key")).agg(F.expr(f"sum({weight}) AS size"))
     largest = dict(sizes.orderBy(F.desc("size"), "key").take(n_partitions + 1))
-    fair_share = largest.pop(None, 0) / n_partitions
+    fair_share = (largest.pop(None, 0) or 0) / n_partitions
     return {key: round(4 * size / fair_share) for key, size in largest.items() if size > fair_share}
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.joins import union_all
+from waymark.session import SPLIT_HOT_JOINS, conf_unless_set
 from waymark.storage.scratch import materialize
 
 # With 5 hops, one pass covers chains of 6 nodes, two cover 36 and three 216.
@@ -40,7 +41,7 @@ def follow_links(nodes: DataFrame, combine: Mapping[str, str]) -> DataFrame:
         walks = walks.where("ending IS NULL")
         for _ in range(HOPS_PER_PASS):
             walks = _hop(walks, ahead, combine)
-        walks = materialize(walks, "walks")
+        walks = _run_pass(walks)
         if walks.where("ending IS NULL").isEmpty():
             return union_all([*finished, walks]).drop("next_id")
 
@@ -134,7 +135,7 @@ def roll_up(nodes: DataFrame, merge: Mapping[str, str], distance: str) -> DataFr
                 *(F.expr(f"{function}({name}) AS {name}") for name, function in merge.items()),
             )
         )
-        nodes, reach = materialize(gathered.where("is_node"), "subtrees"), 2 * reach
+        nodes, reach = _run_pass(gathered.where("is_node")), 2 * reach
         if nodes.where("next_id IS NOT NULL").isEmpty():
             return nodes.select(*node, *merge)
 
@@ -157,6 +158,11 @@ def reachable(links: DataFrame) -> DataFrame:
             .agg(F.expr("min(steps) AS steps"))
         )
         reach *= 2
-        pairs = materialize(shortest, "reachable")
+        pairs = _run_pass(shortest)
         if pairs.where(f"steps = {reach}").isEmpty():
             return pairs.drop("steps")
+
+
+def _run_pass(rows: DataFrame) -> DataFrame:
+    with conf_unless_set(rows.sparkSession, SPLIT_HOT_JOINS):
+        return materialize(rows, "walks")

@@ -88,9 +88,9 @@ def write_sitemaps(
 ) -> DataFrame:
     """Publish every site from the table `output/entries`, building only what that lacks.
 
-    This is the step after `rebuild_changed_sites` or `run_extension_hooks`. The sites that the table
-    doesn't cover, or covers under other settings than they now have, are built into it first, as of
-    `as_of`. Returns the manifest by site.
+    This is the step after `rebuild_changed_sites` or `run_extension_hooks`. The sites that the
+    table doesn't cover, or covers under other settings than they now have, are built into it first,
+    as of `as_of`. Returns the manifest by site.
     """
     output = output_folder(spark, output)
     with scratch_scope():
@@ -121,9 +121,10 @@ def withdraw_on_site_change(
     `n_withdrawn`, the distinct URLs that they no longer advertise. Returned are the changes of
     privacy or of the link structure, after which stale URLs do real harm.
     """
+    publication = Publication(spark, output, layout)
     with scratch_scope():
-        content, publication = read_content(spark, source, output), Publication(spark, output, layout)
-        network, before = materialize(site_folders(content.settings), "sites"), publication.manifest()
+        content, before = read_content(spark, source, output), publication.manifest()
+        network = materialize(site_folders(content.settings), "sites")
         joined = network.join(before, "site_id", "left_anti").select("site_id")
         changed = materialize(publication.outdated(network).union(joined).distinct(), "sites")
         before = before.join(changed, "site_id", "left_semi")
@@ -179,7 +180,8 @@ def robots_sitemap_lines(
     network = site_folders(content.settings)
     public = network.where("status = 'published' AND blog_public")
     sites = publishing.with_advertised_file(public, publication.root)
-    publish_sites(publication, content, network, sites.where("file_name IS NULL"), as_of, extensions)
+    missing = sites.where("file_name IS NULL")
+    publish_sites(publication, content, network, missing, as_of, extensions)
 
     line = f"concat('Sitemap: ', base, '/', coalesce(file_name, '{GZIPPED_SITEMAP_FILE}'))"
     lines = sites.selectExpr("site_id", f"{line} AS robots_line")

@@ -164,7 +164,7 @@ def merge_url_table(
         content = read_content(spark, source)
         ahead = snapshots.read().where(f"stored_on > {today}")
         ahead = ahead.groupBy("site_id").agg(F.expr("min(stored_on) AS next_edition"))
-        sites = content.sites.selectExpr("site_id", f"{today} AS day").join(ahead, "site_id", "left")
+        sites = content.sites.join(ahead, "site_id", "left").withColumn("day", F.lit(as_of))
         built = build_entries(content, as_of).groupBy(_URL_KEY)
         built = built.agg(F.expr("max(lastmod) AS built_lastmod"), F.lit(True).alias("is_built"))
         both = urls.read().join(built, _URL_KEY, "full")

@@ -129,10 +129,9 @@ def category_rollup(spark: SparkSession, source: str, as_of: date = AS_OF) -> Da
     families = reachable(parents.unionByName(selves)).selectExpr(
         "site_id", "id AS term_id", "'category' AS section", "next_id AS entity_id"
     )
+    assigned = materialize(term_posts(content).where("taxonomy = 'category'"), "category-posts")
     family_posts = (
-        term_posts(content)
-        .where("taxonomy = 'category'")
-        .join(families, ["site_id", "term_id"])
+        join_lookup(assigned, families, ["site_id", "term_id"], ["post_id"])
         .select(*LISTING_KEY, "post_id", "published_on", "modified_on")
         .distinct()
     )

@@ -61,13 +61,13 @@ class Content:
     def for_sites(self, chosen: DataFrame) -> "Content":
         """The content of the sites whose `site_id` is in `chosen`, for a partial rebuild.
 
-        A build reads the posts several times, so the chosen ones are copied out in a single scan.
+        A build reads sites and posts several times, so the chosen ones are copied out in one scan.
         """
         ids = chosen.select("site_id")
 
         def narrowed(name: str) -> DataFrame:
             if name == "sites":
-                return self.sites.join(ids, "site_id", "left_semi")
+                return materialize(self.sites.join(ids, "site_id", "left_semi"), name)
             rows = join_sites(self._part(name, ids), ids, SPREAD_COLUMN[name], how="left_semi")
             return materialize(rows, name) if name == "posts" else rows
 

@@ -45,8 +45,10 @@ class SavedSettings:
         return self._forms.read(if_absent=_FORM)
 
     def laid_over(self, sites: DataFrame) -> DataFrame:
-        """The table `sites` with the saved settings in place of its own."""
-        return conform(apply_forms(sites, self.forms()), "sites") if self._forms.exists() else sites
+        """The table `sites` with the saved settings in place of its own, worked out once."""
+        if not self._forms.exists():
+            return sites
+        return materialize(conform(apply_forms(sites, self.forms()), "sites"), "sites")
 
     def requested(self) -> DataFrame:
         """The sites that wait to be published with their saved settings."""

@@ -20,7 +20,7 @@ _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=No
 
 
 def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
-    """The path of a new folder that every executor can reach. A `lasting` one outlives its scope."""
+    """The path of a new folder that all executors reach. A `lasting` one outlives its scope."""
     path = f"{_shared_root(spark)}/waymark-{label}-{uuid.uuid4().hex}"
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)

@@ -128,8 +128,8 @@ class Table:
 
     def _write(self, rows: DataFrame, version: str) -> DataFrame:
         path = f"{self.path}/{version}"
-        writer = bucket_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path)
+        writer = bucket_writer(rows)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

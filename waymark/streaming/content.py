@@ -36,9 +36,9 @@ def stream_revision_cadence(
 ) -> DataFrame:
     """Keep the labels of recently edited items in `output/revision_cadence` as revisions arrive.
 
-    The stream's state is each item's set of edit days, so an item is looked up once per micro-batch,
-    however many revisions it got. The lookup is written once, by site bucket, so a micro-batch reads
-    only the buckets that it touches.
+    The stream's state is each item's set of edit days, so an item is looked up once per
+    micro-batch, however many revisions it got. The lookup is written once, by site bucket, so a
+    micro-batch reads only the buckets that it touches.
     """
     table = Table(spark, f"{output_folder(spark, output)}/revision_cadence", ITEM_KEY)
     items = visible_items(read_table(spark, source, "posts")).select(*ITEM_KEY, "published_on")

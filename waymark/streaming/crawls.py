@@ -153,7 +153,8 @@ def _cache_state(sites: DataFrame, logged: DataFrame) -> DataFrame:
     saves = logged.groupBy(*_INVALIDATION).agg(F.expr("min(batch_id) AS first_batch"))
     counted = (
         join_sites(saves, sites, "log_id")
-        .where("(last_fetched IS NULL OR ts > last_fetched) AND (refetched OR first_batch = batch_id)")
+        .where("last_fetched IS NULL OR ts > last_fetched")
+        .where("refetched OR first_batch = batch_id")
         .groupBy("site_id")
         .agg(F.expr("count(*) AS n_counted"), F.expr("min(ts) AS earliest"))
     )
