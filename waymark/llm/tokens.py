@@ -3,6 +3,7 @@
 import json
 import os
 from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +17,18 @@ from waymark.llm.batches import map_texts, text_bytes
 from waymark.llm.rows import text_of
 
 ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 1 << 19
-MAX_REMEMBERED_LENGTH = 64
+MAX_REMEMBERED_BYTES = 24 << 20
 
-_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # The first UTF-8 bytes of all white space characters: ASCII, U+0085 and U+00A0, U+1680 to U+3000.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Byte-level vocabularies spell a visible byte as its Latin-1 character, the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+# This byte is never part of UTF-8, so no merge crosses it.
+_SEPARATOR = "\xff"
+# Latin and Cyrillic letters on which all Unicode versions agree, perhaps after a space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+_WORDS_PER_CALL = 32
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -43,34 +50,53 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._by_word = _splits_at_words(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, exactly as the tokenizer gives them for the text as a whole."""
         if not self._by_word:
-            return pa.array(self._encode_each(texts.to_pylist()), pa.binary())
+            return self._encode_each(texts)
         data, bounds = text_bytes(texts)
         cuts = _word_starts(data, bounds)
         words = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        ids = pa.array(self._recall(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        ids = self._recall(words.dictionary).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), ids), b"")
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        found = list(map(self._remembered.get, words))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, self._encode_each([words[at] for at in new])):
-            found[at] = ids
-            if len(words[at]) <= MAX_REMEMBERED_LENGTH:
-                self._remembered[words[at]] = ids
-        return found
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only the new ones are worked out."""
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        new = np.flatnonzero(places < 0)
+        is_plain = np.array(pc.match_substring_regex(words.take(new), _PLAIN_WORD))
+        for own, encode in ((new[is_plain], self._merge_each), (new[~is_plain], self._encode_each)):
+            places[own] = len(self._words) + np.arange(len(own))
+            self._words = pa.concat_arrays([self._words, words.take(own)])
+            self._ids = pa.concat_arrays([self._ids, encode(words.take(own))])
+        return self._ids.take(places)
+
+    def _merge_each(self, words: pa.Array) -> pa.Array:
+        """Words that need no splitting go straight to the merges, many in one call."""
+        separator = _SEPARATOR.encode("latin-1")
+        runs = [
+            separator.join([*some, b""]).decode("latin-1").translate(_SPELLING)
+            for some in batched(np.array(words.cast(pa.large_binary())), _WORDS_PER_CALL)
+        ]
+        encodings = Tokenizer(self._tokenizer.model).encode_batch_fast(runs)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+        is_end = ids == self._tokenizer.token_to_id(_SEPARATOR)
+        offsets = np.append(0, np.cumsum(~is_end)[is_end] * ID_BYTES).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[~is_end])]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([np.array(each.ids, "<u4").tobytes() for each in encodings], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -84,22 +110,27 @@ class Encoder:
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether this is a byte-level tokenizer whose tokens never cross the cuts of `_word_starts`."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether this is a byte-level BPE whose tokens never cross the cuts of `_word_starts`."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    variants = "dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition["normalizer"]
         and all(token["special"] for token in definition["added_tokens"])
+        and model["type"] == "BPE"
+        and not any(map(model.get, variants))
+        and [token for token in model["vocab"] if _SEPARATOR in token] == [_SEPARATOR]
     )
 
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Cuts between texts, before the space that leads a word, and where ASCII letters give out."""
     cut = np.zeros(len(data) + 1, bool)
-    is_letter = _IS_ASCII_LETTER[data]
+    is_letter = (data | 0x20) - ord("a") < 26
     cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    cut[:-2] |= (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
     cut[bounds] = True
     return np.flatnonzero(cut)
