@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +41,14 @@ def segment_sites(
 
     logs = ", ".join(f"log1p({name}) AS log_{name}" for name in _LOGGED)
     coordinates = ["page_share", *(f"log_{name}" for name in _LOGGED)]
+    # Plain k-means cannot fit a single centre; the bisecting kind stops at one that won't split.
+    clustering = KMeans(k=n_centres, seed=1, tol=1e-2) if n_centres > 1 else BisectingKMeans(k=2)
     model = Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
             VectorAssembler(inputCols=coordinates, outputCol="unscaled"),
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            KMeans(k=max(n_centres, 2), predictionCol="segment", seed=1, tol=1e-2),
+            clustering.setPredictionCol("segment"),
         ]
     ).fit(profiles)
     spread = model.stages[-1].summary.trainingCost / F.count("*")
