@@ -27,8 +27,8 @@ def base_by_loop(text):
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def table_like(seed):
-    return prose(seed).replace(" ", "|| ")
+def table_like(seed, n_words=200):
+    return prose(seed, n_words).replace(" ", "|| ")
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -63,7 +63,7 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
 
 def test_documents_are_judged_against_their_own_source(spark, tmp_path):
     clean = [document(n, prose(n, 60 + 5 * n)) for n in range(100)]
-    clean += [document(n, table_like(n), source="tables") for n in range(100, 130)]
+    clean += [document(n, table_like(n, n), source="tables") for n in range(100, 130)]
     clean += [document(130, prose(130, 50), source="rare")]
     clean += [document(131, prose(1, lang="fr"), "fr")]
     junk = [
