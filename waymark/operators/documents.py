@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,10 +14,12 @@ from waymark import defaults
 from waymark.functions import markup
 from waymark.functions.urls import SITEMAP_FILE
 from waymark.operators.entries import SECTIONS, URL_FIELDS
-from waymark.operators.joins import union_all
-from waymark.operators.numbering import number_rows
+from waymark.operators.joins import join_sites, union_all
+from waymark.operators.numbering import number_rows, ready_for_numbering
+from waymark.storage.scratch import materialize
 
-_ORDER_IN_SECTION = [
+_ORDER = [
+    "section_no",
     "sort_name",
     "sort_parent",
     "entity_id",
@@ -47,13 +49,9 @@ def order_entries(entries: DataFrame, *columns: str) -> DataFrame:
 
     `group_size` is the site's number of entries.
     """
-    ranks = " ".join(f"WHEN '{section}' THEN {rank}" for rank, section in enumerate(SECTIONS))
-    order = ["section_no", *_ORDER_IN_SECTION]
-    only_for_sorting = [name for name in order if name not in columns]
-    ranked = entries.withColumn("section_no", F.expr(f"CASE section {ranks} END")).selectExpr(
-        "site_id", *columns, *only_for_sorting
-    )
-    numbered = number_rows(ranked, ["site_id"], order, "url_no", drop=only_for_sorting)
+    only_for_sorting = [name for name in _ORDER if name not in columns]
+    sortable = _sortable(entries, *columns)
+    numbered = number_rows(sortable, ["site_id"], _ORDER, "url_no", drop=only_for_sorting)
     return numbered.selectExpr("site_id", "url_no", *columns, "group_size")
 
 
@@ -80,28 +78,17 @@ def sitemap_documents(
     time. A `sink` gets the documents in that same task, with the site's columns in the struct
     `file`, and returns its `sink_fields` in place of `document`.
     """
-
-    def shard_of(number: str) -> str:
-        return f"CAST(({number} - 1) DIV {layout.urls_per_file} + 1 AS INT)"
-
-    ordered = order_entries(entries, *URL_FIELDS, "mobile_sitemap")
-    urls = ordered.drop("group_size").withColumn("shard", F.expr(shard_of("url_no")))
-    filled = ordered.where("url_no = 1").selectExpr(
-        "site_id", f"{shard_of('group_size')} AS n_shards", "mobile_sitemap AS built_mobile"
-    )
-    # Each shard's head travels as its element number 0, which saves joining sites to documents.
-    # It follows the format that the entries were built for, should the setting have moved since.
+    urls, split = _cut_into_shards(entries, layout.urls_per_file)
+    # Each shard's head sorts before its entries, which saves joining sites to documents.
     file_name = f"if(n_shards = 1, '{SITEMAP_FILE}', 'sitemap-' || shard || '.xml') AS file_name"
     heads = (
-        sites.join(filled, "site_id", "left")
+        sites.join(split, "site_id", "left")
         .fillna({"n_shards": 1})
-        .withColumn("mobile_sitemap", F.expr("coalesce(built_mobile, mobile_sitemap)"))
         .withColumn("head", markup.document_head(layout.generator, layout.stylesheet))
         .selectExpr("*", "explode(sequence(1, n_shards)) AS shard")
         .selectExpr(
             "site_id",
             "shard",
-            "0L AS url_no",
             "head",
             f"struct({', '.join(sites.columns)}, shard, n_shards, {file_name}) AS file",
         )
@@ -110,7 +97,7 @@ def sitemap_documents(
     schema = StructType([parts.schema["file"], *StructType.fromDDL(f"{_FOLDED}, {sink_fields}")])
     return (
         parts.repartition("site_id", "shard")
-        .sortWithinPartitions("site_id", "shard", "url_no")
+        .sortWithinPartitions("site_id", "shard", *_ORDER)
         .transform(render)
         .selectExpr("site_id", "shard", "file", "loc", "lastmod", "coalesce(head, element) element")
         .mapInArrow(lambda batches: map(sink, _fold(batches)), schema)
@@ -135,6 +122,32 @@ def index_documents(shards: DataFrame) -> DataFrame:
     )
 
 
+def _sortable(entries: DataFrame, *columns: str) -> DataFrame:
+    ranks = " ".join(f"WHEN '{section}' THEN {rank}" for rank, section in enumerate(SECTIONS))
+    ranked = entries.withColumn("section_no", F.expr(f"CASE section {ranks} END"))
+    return ranked.selectExpr(*dict.fromkeys(["site_id", *columns, *_ORDER]))
+
+
+def _cut_into_shards(entries: DataFrame, urls_per_file: int) -> tuple[DataFrame, DataFrame]:
+    """Sortable entries with their `shard`, and the `n_shards` of the sites that have several.
+
+    Only those sites' entries have to be numbered.
+    """
+
+    def shard_of(number: str) -> Column:
+        return F.expr(f"CAST(({number} - 1) DIV {urls_per_file} + 1 AS INT)")
+
+    urls = ready_for_numbering(_sortable(entries, *URL_FIELDS, "mobile_sitemap"))
+    split = urls.groupBy("site_id").agg(shard_of("count(*)").alias("n_shards"))
+    split = materialize(split.where("n_shards > 1"), "sites")
+    if split.isEmpty():
+        return urls.withColumn("shard", F.lit(1)), split
+    marked = join_sites(urls, split, "_row", how="left")
+    whole = marked.where("n_shards IS NULL").withColumn("shard", F.lit(1))
+    numbered = number_rows(marked.where("n_shards > 1"), ["site_id"], _ORDER, "url_no")
+    return union_all([whole, numbered.withColumn("shard", shard_of("url_no"))]), split
+
+
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join sorted elements into documents. A shard that goes on in the next batch is held back."""
     held = []

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from waymark.storage.scratch import materialize
 
 
+def ready_for_numbering(rows: DataFrame) -> DataFrame:
+    """The rows written out, because choosing the ranges reads them an extra time.
+
+    The added id `_row` lets a range end in the middle of a long run of equal rows.
+    """
+    return materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "unsorted")
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -19,12 +27,11 @@ def number_rows(
 
     A window would sort a whole group in one task. Here the rows are sorted in ranges of equal size,
     so a large group spans many of them, and each range adds the count of the ranges before it.
-    `drop` names columns that are needed only for sorting.
+    `drop` names columns that are needed only for sorting. `rows` may be a selection from the result
+    of `ready_for_numbering`.
     """
-    kept = [column for column in rows.columns if column not in drop]
-    # Written before the sort, because choosing the ranges reads the input an extra time. The row id
-    # lets a range end in the middle of a long run of equal rows.
-    unsorted = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "unsorted")
+    kept = rows.drop(*drop, "_row").columns
+    unsorted = rows if "_row" in rows.columns else ready_for_numbering(rows)
     # Written again, because the counts and the rows must see the same ranges.
     ranged = materialize(
         unsorted.repartitionByRange(*keys, *order, "_row")
