@@ -90,6 +90,7 @@ class _Trees:
         self.named = dict(zip(NAME_HINTS, np.array([hints_of[node.names] for node in nodes]).T))
         self.is_title = np.array([_is_title(n.text, title) for title, own in pages for n in own])
         self.is_notice = np.array([_is_notice(node.text) for node in nodes])
+        self.is_imprint = self.is_notice & np.array(["©" in node.text for node in nodes])
         self.is_article = self.is_kind["article"] | self.named["content"]
         self.n_blocks = self.below(self.is_kind["text"])
         is_lone_block = self.is_kind["container"] & (self.n_blocks == 1)
@@ -161,6 +162,8 @@ def _text_features(trees: _Trees, in_flow: np.ndarray, is_headline: np.ndarray)
         _share(prose, prose[trees.root]),
         _share(total(trees.chars * (trees.chars >= PROSE_CHARS)), flow),
         _share(total(trees.is_notice), n_blocks),
+        _share(total(trees.is_imprint), n_blocks),
+        total(trees.is_imprint) > 0,
         is_box & (total(trees.is_notice) > 0),
         is_box & (total(trees.n_controls) > 0),
         is_box * _share(trees.over_children(n_blocks * is_post), n_blocks),

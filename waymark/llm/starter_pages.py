@@ -1,7 +1,7 @@
 """Labelled pages in common layouts, to train an extractor on until there are labelled real ones.
 
 The wording is made up, as the model looks only at structure. A page marks its parts with semantic
-tags, with class names, or not at all.
+tags, with class names, or not at all, and may be in a language whose stock phrases are unknown.
 """
 
 import html
@@ -44,6 +44,8 @@ class _PageWriter:
     def __init__(self, draws: random.Random):
         self._draws = draws
         self._style = draws.choice(["semantic", "named", "plain", "plain"])
+        self._is_foreign = self._chance(0.4)
+        self._in_table = self._style != "semantic" and self._chance(0.2)
         self._main_text: list[str] = []
 
     def write(self) -> tuple[str, str]:
@@ -53,13 +55,13 @@ class _PageWriter:
         if self._chance(0.5):
             article = self._part("main", self._some(0.15, self._menu, self._advert) + article)
         columns = [self._some(0.2, self._sidebar), article, self._some(0.4, self._sidebar)]
-        if self._style != "semantic" and self._chance(0.2):
-            body = "<table><tr>" + "".join(f"<td>{column}" for column in columns) + "</table>"
-        else:
-            body = self._wrapped("".join(columns))
         before = self._some(0.5, self._notice, lambda: self._header(site), self._menu, self._advert)
         after = self._some(0.2, self._comments, self._form, self._advert) + self._footer(site)
-        body = self._wrapped(before + body + after + self._some(0.1, self._notice))
+        if self._in_table:
+            body = f"<table><tr><td>{before}<tr><td>{'<td>'.join(columns)}<tr><td>{after}</table>"
+        else:
+            body = before + self._wrapped("".join(columns)) + after
+        body = self._wrapped(body + self._some(0.1, self._notice))
         if self._chance(0.05):
             body = f'<form method="post"><input type="hidden">{body}</form>'
         page = f"<html><head><title>{title}</title></head><body>{body}</body></html>"
@@ -67,23 +69,24 @@ class _PageWriter:
 
     def _article(self, headline: str) -> str:
         head = self._content(self._draws.choice(["h1", "h1", "h1", "h2"]), headline)
-        if self._chance(0.08):
+        if self._chance(0.2):
             head, self._main_text = "", []
         if self._chance(0.2):
             head += self._content("p", self._words(2, 25))
         if head and self._chance(0.25):
             head = self._part("article head", head)
-        paragraph = self._draws.choices(["p", "div", "br"], [8, 1, 1])[0]
+        paragraph = self._draws.choices(["p", "div", "br"], [8, 1, 6 if self._in_table else 1])[0]
         n_sections = self._draws.choice([1, 1, 1, 2, 3])
         sections = [self._section(paragraph) for _ in range(n_sections)]
         if self._chance(0.4):
             sections = [self._part("article body", section) for section in sections]
         foot = self._some(0.12, self._article_foot, self._related, self._comments)
-        article = head + "".join(sections) + foot
-        return article if self._chance(0.08) else self._part("article", article)
+        article = head + "".join(sections) + foot + self._some(0.05, self._imprint)
+        is_bare = self._chance(0.6 if self._in_table else 0.1)
+        return article if is_bare else self._part("article", article)
 
     def _section(self, paragraph: str) -> str:
-        n_blocks = self._draws.choice([0, 1, 2, 3, 5, 8])
+        n_blocks = self._draws.choice([0, 1, 2, 3, 5, 8, 12])
         inserts = self._advert, self._related, self._form, self._notice, self._sidebar
         return self._content(paragraph, self._prose()) + "".join(
             self._some(0 if self._style == "plain" else 0.03, *inserts) + self._block(paragraph)
@@ -130,8 +133,13 @@ class _PageWriter:
 
     def _footer(self, site: str) -> str:
         line = f"{self._draws.choice(['&copy;', 'Copyright', ''])} {site} {self._words(1, 25)}"
+        if self._chance(0.2):
+            return self._imprint()
         return self._part("footer", self._some(0.4, lambda: self._links(2)) + self._loose(line))
 
+    def _imprint(self) -> str:
+        return "<hr>" + self._loose(f"&copy; {self._words(1, 15)}")
+
     def _article_foot(self) -> str:
         return self._part("article foot", self._links(2) + self._some(0.4, self._label))
 
@@ -146,11 +154,12 @@ class _PageWriter:
     def _advert(self) -> str:
         text = self._words(2, 30)
         if self._style == "plain" or self._chance(0.3):
-            text = self._draws.choice([f'<a href="/">{text}</a>', f"Sponsored: {text}"])
+            labelled = f"{self._say('Sponsored')} {text}"
+            text = self._draws.choice([f'<a href="/">{text}</a>', labelled])
         return self._part("advert", self._loose(text))
 
     def _notice(self) -> str:
-        phrase = self._draws.choice(NOTICES) if self._style == "plain" or self._chance(0.5) else ""
+        phrase = self._say(self._draws.choice(NOTICES))
         button = self._some(0.5, lambda: "<button>OK</button>")
         return self._part("notice", self._loose(f"{phrase} {self._words(2, 25)}") + button)
 
@@ -160,13 +169,14 @@ class _PageWriter:
 
     def _comments(self) -> str:
         def comment() -> str:
-            author = f"{self._words(1, 2)} {self._draws.choice(['says:', 'wrote:', ''])}"
-            parts = [f"<div>{author}</div>", f"<p>{self._prose()}</p>", '<a href="/">Reply</a>']
+            author = f"{self._words(1, 2)} {self._say('wrote:')}"
+            parts = [self._loose(author), f"<p>{self._prose()}</p>", reply]
             terse = self._style != "plain" and self._chance(0.4)
             return parts[1] if terse else self._part("comment", "".join(parts))
 
         count = self._draws.choice([1, 2, 3, 6])
-        heading = self._some(0.7, lambda: f"<h3>{count} comments</h3>")
+        heading = self._some(0.7, lambda: f"<h3>{count} {self._say('comments')}</h3>")
+        reply = self._some(0.5, lambda: '<a href="/">Reply</a>')
         thread = "".join(comment() for _ in range(count))
         return self._part("comments", heading + thread + self._some(0.3, self._form))
 
@@ -191,6 +201,9 @@ class _PageWriter:
     def _wrapped(self, inner: str) -> str:
         return self._part("wrapper", self._wrapped(inner)) if self._chance(0.35) else inner
 
+    def _say(self, phrase: str) -> str:
+        return self._words(1, 3) if self._is_foreign else phrase
+
     def _label(self) -> str:
         return f"<h3>{self._words(1, 3)}</h3>"
 
