@@ -36,8 +36,9 @@ def document_key(*attributes: str) -> Column:
 
 def with_decisions(docs: DataFrame, decisions: DataFrame, *attributes: str) -> DataFrame:
     """Each row of `docs`, whole in the struct `row`, beside the decisions about its `document`."""
-    rows = docs.select(F.struct("*").alias("row"), document_key(*attributes))
-    return rows.join(decisions, "document")
+    # A cast inside the join would hide its partitioning, and cost a later step another shuffle.
+    key = document_key(*attributes).cast(decisions.schema["document"].dataType).alias("document")
+    return docs.select(F.struct("*").alias("row"), key).join(decisions, "document")
 
 
 def uniform_hash(*columns: Column | str) -> Column:
