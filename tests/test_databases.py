@@ -87,12 +87,13 @@ def test_a_site_edited_all_the_time_is_copied_as_of_one_instant(spark, tmp_path,
 
 
 def test_an_unreadable_site_keeps_its_last_snapshot(spark, tmp_path, output):
-    tables = {"sites": [site(n) for n in (1, 2, 3)], "posts": [post(n, 1) for n in (1, 2, 3)]}
-    source = host_sites(tmp_path, tables)
+    posts = [post(1, 1), post(1, 2), post(2, 1), post(3, 1)]
+    source = host_sites(tmp_path, {"sites": [site(n) for n in (1, 2, 3)], "posts": posts})
     snapshot_live_databases(spark, source, sqlite(), output)
 
     def spoil(dsn, database):
         database.execute("UPDATE posts SET post_name = 'new', post_date = '0000-00-00 00:00:00'")
+        database.execute("UPDATE posts SET post_author = '7' WHERE post_id = 2")
         if dsn.endswith("2.db"):
             database.execute("UPDATE sites SET blog_public = 'never'")
         if dsn.endswith("3.db"):
@@ -103,9 +104,10 @@ def test_an_unreadable_site_keeps_its_last_snapshot(spark, tmp_path, output):
 
     assert [row.status for row in report] == ["copied", "unreadable", "unreadable"]
     assert "sites.blog_public" in report[1].error and "connection refused" in report[2].error
+    copied = read_table(spark, output, "posts")
     assert_same_rows(
-        read_table(spark, output, "posts").selectExpr("site_id", "post_name", "post_date IS NULL"),
-        [(1, "new", True), (2, "p1", False), (3, "p1", False)],
+        copied.selectExpr("site_id", "post_name", "post_author", "post_date IS NULL"),
+        [(1, "new", 1, True), (1, "new", 7, True), (2, "p1", 1, False), (3, "p1", 1, False)],
     )
 
 

@@ -16,6 +16,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
+from types import NoneType
 from typing import Any
 
 import pyarrow as pa
@@ -212,6 +213,9 @@ def _typed(table: str, column: pa.Field, values: Sequence) -> pa.Array:
         if pa.types.is_list(column.type):
             lists = (json.loads(each) if isinstance(each, str | bytes) else each for each in values)
             return pa.array(lists, column.type)
+        # Database clients hand over as text what they cannot convert, such as a date of all zeros.
+        if len(set(map(type, values)) - {NoneType}) > 1:
+            values = [None if value is None else str(value) for value in values]
         given = pa.array(values)
         if pa.types.is_temporal(column.type) and pa.types.is_string(given.type):
             given = pc.if_else(pc.starts_with(given, "0000-00-00"), None, given)
