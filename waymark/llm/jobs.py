@@ -65,7 +65,7 @@ def scan_licenses(spark: SparkSession, source: str) -> DataFrame:
             F.max("similarity").alias("score"),
         )
     )
-    n_words = F.size(licenses.license_words()).cast("long").alias("n_words")
+    n_words = licenses.count_words().cast("long").alias("n_words")
     return (
         docs.select(document_key(), "doc_id", n_words)
         .join(found, "document", "left")

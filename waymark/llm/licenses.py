@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from waymark.llm.license_templates import TEMPLATES, Template
 from waymark.llm.rows import ascii_lower, document_key, literal_table, text_of, words_of
 
-# Runs of digits, a to z and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of digits, ASCII letters and characters beyond ASCII. The JVM tests a list of single
+# characters with one lookup, but ranges one after another.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 _TEMPLATE_FIELDS = (
     "template string, label string, wording array<string>, spelling string, "
@@ -24,9 +26,9 @@ _TEMPLATE_FIELDS = (
 _FIRST_LETTER = 0x10000
 
 
-def license_words(column: str = "text") -> Column:
-    """The words that templates are matched against, and that positions count."""
-    return words_of(ascii_lower(text_of(column)), WORD)
+def count_words() -> Column:
+    """The number of words in `text`, by which the places of matches are counted."""
+    return F.size(words_of(text_of(), WORD))
 
 
 def find_licenses(
@@ -39,9 +41,9 @@ def find_licenses(
 
     The columns are `document` (see `document_key`), `template`, `label`, `start` (in words, from
     0), the `span` of words, its `edits` (words changed, added or dropped) and its `similarity`.
-    Up to `max_edit_share` of a template's words may be edited, but never so many that no k-gram has
-    to survive. So a template of under twice `gram_words` words must stand exactly, and every such
-    place is found.
+    A to Z match in either case. Up to `max_edit_share` of a template's words may be edited, but
+    never so many that no k-gram has to survive. So a template of under twice `gram_words` words
+    must stand exactly, and every such place is found.
 
     Null and empty texts, and an empty table, give no rows. A null id is kept. Texts of any length
     are scanned whole. A repeated row is reported once. Of two neighbouring diagonals with equal
@@ -103,7 +105,7 @@ def _votes(docs: DataFrame, wordings: DataFrame, gram_lengths: Sequence[int]) ->
     ]
     # The outer form keeps the optimizer from splitting every text a second time for a filter.
     grams = (
-        docs.select(document_key(), license_words().alias("words"))
+        docs.select(document_key(), words_of(ascii_lower(text_of()), WORD).alias("words"))
         .select("*", F.posexplode_outer("words").alias("at", "word"))
         .select("document", "words", "at", F.explode(F.array(hashes)).alias("gram"))
     )
