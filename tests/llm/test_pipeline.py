@@ -1,4 +1,8 @@
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -58,6 +62,21 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))).collect() == []
 
 
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    source = write_tables(tmp_path / "source", documents=[document(1, prose(1))])
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from waymark.llm import jobs
+from waymark.session import get_session
+spark = get_session("local[2]", {{"spark.sql.shuffle.partitions": "2"}})
+for job in (jobs.group_near_duplicates, jobs.score_fluency):
+    assert len(job(spark, {source!r}).collect()) == 1
+"""
+    bare = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=bare, check=True, timeout=600)
+
+
 def test_a_job_runs_from_the_command_line(spark, tmp_path, output):
     source = write_tables(tmp_path, documents=[document(n, "") for n in range(30)])
     main(f"shard_documents --source {source} --n-shards 2 --save-result {output}".split())

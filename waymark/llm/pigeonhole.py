@@ -50,13 +50,11 @@ def link_fingerprints(
     count = fingerprints.count()
     n_partitions = n_partitions or cheapest_partition_count(count, max_distance)
     groups = group_bits(_correlations(fingerprints, count), n_partitions)
-    shared = fingerprints.sparkSession.sparkContext.broadcast(
-        _describe(fingerprints, groups, count, max_distance)
-    )
+    partitions = _describe(fingerprints, groups, count, max_distance)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _entries(batch["fingerprint"].to_numpy(), shared.value, count)
+            yield from _entries(batch["fingerprint"].to_numpy(), partitions, count)
 
     entries = materialize(fingerprints.mapInArrow(probe, _ENTRIES), "probes")
     return _tiles(entries, tile_side).mapInArrow(lambda tiles: _verify(tiles, max_distance), LINKS)

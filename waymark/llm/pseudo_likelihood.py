@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
@@ -94,12 +94,11 @@ def fit_masked_model(tokenized: DataFrame, epochs: int = 1, seed: int = 0) -> Ma
     corpus without tokens gives a model to which all tokens are equally likely.
     """
     vocabulary = Vocabulary.of(_count_tokens(tokenized))
-    shared = tokenized.sparkSession.sparkContext.broadcast(vocabulary)
     parameters = network.initial_parameters(vocabulary.log_class_shares, seed)
     turn = uniform_hash("doc_id", "tokens")
     for number, (low, high) in enumerate(epochs * list(pairwise(AVERAGING_POINTS))):
         share = tokenized.where((turn > low) & (turn <= high))
-        parameters = _train_and_average(share, shared, parameters, (seed, number))
+        parameters = _train_and_average(share, vocabulary, parameters, (seed, number))
     return MaskedModel(vocabulary, parameters)
 
 
@@ -111,10 +110,9 @@ def score_documents(tokenized: DataFrame, model: MaskedModel) -> DataFrame:
     and a null perplexity. Texts of any length are scored whole, and equal texts alike up to
     rounding. No rows give no rows.
     """
-    shared = tokenized.sparkSession.sparkContext.broadcast(model)
     scored = map_texts(
         tokenized,
-        lambda texts: _score(texts, shared.value),
+        lambda texts: _score(texts, model),
         "n_tokens long, log_likelihood double",
         column="tokens",
     )
@@ -169,7 +167,7 @@ def _count_tokens(texts: DataFrame) -> np.ndarray:
 
 
 def _train_and_average(
-    texts: DataFrame, vocabulary: Broadcast, start: np.ndarray, seed: tuple[int, ...]
+    texts: DataFrame, vocabulary: Vocabulary, start: np.ndarray, seed: tuple[int, ...]
 ) -> np.ndarray:
     """Train one copy per task from `start`, and average them by the tokens that each saw."""
 
@@ -178,7 +176,7 @@ def _train_and_average(
         parameters, n_tokens = start.copy(), 0
         optimizer = Adam(parameters, LEARNING_RATE)
         for part in text_slices(batches, "tokens"):
-            runs = _Runs(part["tokens"], vocabulary.value)
+            runs = _Runs(part["tokens"], vocabulary)
             n_tokens += len(runs.tokens)
             for step in runs.steps(random.permutation(len(runs.targets))):
                 optimizer.step(network.loss_gradient(parameters, *step))
