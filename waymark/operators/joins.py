@@ -17,6 +17,7 @@ def join_lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     hot: Callable[[], HotKeys] | None = None,
+    split_equal_rows: bool = False,
 ) -> DataFrame:
     """Join `rows` to a much smaller `lookup` without sending a hot key to one task.
 
@@ -25,6 +26,10 @@ def join_lookup(
     that its `spread_by` columns hash to. Finding those keys takes a pass over `rows`; where that
     would be costly, `hot` can give the `hot_keys` of something that is distributed like them. The
     salt also keeps later steps from inheriting a partitioning by the hot key.
+
+    With `split_equal_rows`, each partition of `rows` starts one copy further on, which spreads even
+    rows that no column tells apart. Unlike a random number or a position, that salt stays the same
+    when a lost task is run again and meets its rows in another order.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be the preserved side of a join: {how}")
@@ -34,7 +39,10 @@ def join_lookup(
     listed = ", ".join(f"{key}L, {n_salts}" for key, n_salts in spread.items())
     salts_by_key = F.expr(f"CAST(map({listed}) AS MAP<BIGINT, INT>)")
     n_salts = F.coalesce(F.try_element_at(salts_by_key, _key_hash(keys)), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
+    salt = F.pmod(F.hash(*spread_by), n_salts)
+    if split_equal_rows:
+        salt = (salt + F.spark_partition_id()) % n_salts
+    salted = rows.withColumn("_salt", salt)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
