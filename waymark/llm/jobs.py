@@ -26,7 +26,7 @@ from waymark.llm import (
     warc,
 )
 from waymark.llm.license_templates import FAMILY_NAMES
-from waymark.llm.rows import document_key
+from waymark.llm.rows import document_key, join_spread
 from waymark.llm.starter_pages import starter_pages
 from waymark.storage.scratch import materialize, output_folder
 
@@ -66,9 +66,9 @@ def scan_licenses(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     n_words = licenses.count_words().cast("long").alias("n_words")
+    counted = materialize(docs.select(document_key(), "doc_id", n_words), "word-counts")
     return (
-        docs.select(document_key(), "doc_id", n_words)
-        .join(found, "document", "left")
+        join_spread(counted, materialize(found, "licenses"), "document")
         .drop("document")
         .fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
     )

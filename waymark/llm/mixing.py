@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.domains import DomainClassifier
-from waymark.llm.rows import uniform_hash, with_decisions
+from waymark.llm.rows import repeat_rows, uniform_hash
 from waymark.storage.scratch import materialize
 
 TOLERANCE = 1e-5
@@ -64,9 +64,7 @@ def plan_mix(
 
 def draw_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of `docs` with all their columns, each as many times as `plan_mix` decided."""
-    chosen = plan.where("copies > 0").select("document", "copies").distinct()
-    copies = with_decisions(docs, chosen).selectExpr("row", "explode(sequence(1, copies))")
-    return copies.select("row.*")
+    return repeat_rows(docs, plan)
 
 
 def _fit_rates(

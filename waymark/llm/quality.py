@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waymark.llm.batches import map_texts
 from waymark.llm.robust import chi_square_quantile, fit_mcd, squared_distance
-from waymark.llm.rows import document_key, text_of, with_decisions
+from waymark.llm.rows import document_key, join_spread, repeat_rows, text_of
 from waymark.llm.text_statistics import STATISTICS, measure_texts
 from waymark.operators.joins import join_lookup
 from waymark.storage.scratch import materialize
@@ -68,7 +68,7 @@ def judge_quality(
     )
     limit = chi_square_quantile(1 - false_alarm_rate, len(FEATURES)) ** 0.5
     return (
-        join_lookup(measured, _norms(measured, min_group_size), ["origin"], ["document"], "left")
+        join_spread(measured, _norms(measured, min_group_size), "origin")
         .withColumn("distance", F.sqrt(squared_distance(len(FEATURES))))
         .selectExpr(
             "document",
@@ -82,8 +82,8 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The rows, with all their columns, that `judge_quality` keeps."""
-    kept = judge_quality(docs).where("kept").select("document").distinct()
-    return with_decisions(docs, kept, *_ATTRIBUTES).select("row.*")
+    verdicts = judge_quality(docs).selectExpr("document", "CAST(kept AS INT) AS copies")
+    return repeat_rows(docs, verdicts, *_ATTRIBUTES)
 
 
 def _norms(measured: DataFrame, min_group_size: int) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import json
 import string
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.operators.joins import HotKeys, hot_keys, join_lookup
+from waymark.storage.scratch import materialize
+
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -34,11 +38,37 @@ def document_key(*attributes: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *attributes).alias("digest")).alias("document")
 
 
-def with_decisions(docs: DataFrame, decisions: DataFrame, *attributes: str) -> DataFrame:
-    """Each row of `docs`, whole in the struct `row`, beside the decisions about its `document`."""
-    # A cast inside the join would hide its partitioning, and cost a later step another shuffle.
+def join_spread(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str = "document",
+    how: str = "left",
+    hot: Callable[[], HotKeys] | None = None,
+) -> DataFrame:
+    """`join_lookup` for a corpus, where the rows of a hot key may be equal in every column."""
+    return join_lookup(rows, lookup, [key], [spread_by], how, hot, split_equal_rows=True)
+
+
+def keyed_like(docs: DataFrame, decisions: DataFrame, *attributes: str) -> DataFrame:
+    """Each row of `docs`, whole in the struct `row`, beside a `document` that joins `decisions`."""
+    # A cast inside the join would hide its partitioning, and cost another shuffle.
     key = document_key(*attributes).cast(decisions.schema["document"].dataType).alias("document")
-    return docs.select(F.struct("*").alias("row"), key).join(decisions, "document")
+    return docs.select(F.struct("*").alias("row"), key)
+
+
+def repeat_rows(docs: DataFrame, decisions: DataFrame, *attributes: str) -> DataFrame:
+    """The rows of `docs` with all their columns, each as many times as its `copies`, maybe none.
+
+    `decisions` has `document` and `copies` for every row, so it shows which rows are frequent
+    without another pass over the texts.
+    """
+    counted = materialize(decisions.groupBy("document", "copies").count(), "decisions")
+    wanted = counted.where("copies > 0").drop("count")
+    hot = partial(hot_keys, counted, ["document"], "count")
+    rows = keyed_like(docs, wanted, *attributes)
+    joined = join_spread(rows, wanted, "document", how="inner", hot=hot)
+    return joined.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
 
 
 def uniform_hash(*columns: Column | str) -> Column:

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from waymark.llm.batches import map_texts
 from waymark.llm.components import connected_components
 from waymark.llm.pigeonhole import BITS, link_fingerprints
-from waymark.llm.rows import document_key, text_of, with_decisions
+from waymark.llm.rows import document_key, join_spread, keyed_like, text_of
 from waymark.operators.joins import join_lookup
 from waymark.storage.scratch import materialize
 
@@ -66,7 +66,7 @@ def find_near_duplicates(
     groups = materialize(groups.where("group_size > 1"), "groups")
     leaders = join_lookup(rooted.select("fingerprint", "root"), groups, ["root"], ["fingerprint"])
     leaders = materialize(leaders.drop("root"), "leaders")
-    return join_lookup(members, leaders, ["fingerprint"], ["document"], "left").selectExpr(
+    return join_spread(members, leaders, "fingerprint").selectExpr(
         "document",
         "fingerprint",
         "coalesce(leader, document) AS leader",
@@ -79,5 +79,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each group's leader; see `find_near_duplicates`."""
     groups = find_near_duplicates(docs, shingle_words, max_distance)
-    leaders = groups.where("document = leader").select("document").distinct()
-    return with_decisions(docs, leaders).dropDuplicates(["document"]).select("row.*")
+    leaders = materialize(groups.where("document = leader").select("document").distinct(), "kept")
+    # Repeated rows shrink to one a task before the shuffle, whose partitioning the join reuses.
+    distinct = keyed_like(docs, leaders).dropDuplicates(["document"])
+    return distinct.join(leaders, "document", "left_semi").select("row.*")

@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from waymark.llm import warc_records
 from waymark.llm.batches import SLICE_BYTES, runs
-from waymark.operators.joins import hot_keys, join_lookup
+from waymark.llm.rows import join_spread
+from waymark.operators.joins import hot_keys
 from waymark.storage.files import FileStore
 from waymark.storage.scratch import materialize
 from waymark.storage.tables import Table
@@ -103,7 +104,7 @@ def write_archive(
     )
     originals = repeated.where(f"payload_bytes >= {min_revisit_bytes}").select("digest", "original")
     hot = partial(hot_keys, repeated, ["digest"], "n_copies")
-    planned = join_lookup(captures, originals, ["digest"], ["record_id"], "left", hot).withColumn(
+    planned = join_spread(captures, originals, "digest", "record_id", hot=hot).withColumn(
         "original", F.expr("IF(original.record_id != record_id, original, NULL)")
     )
 
@@ -141,7 +142,7 @@ def read_archive(spark: SparkSession, folder: str, where: Column | str = "true")
         "holders",
     )
     requests = (
-        join_lookup(selected, holders, ["digest"], ["record_id"], "left")
+        join_spread(selected, holders, "digest", "offset")
         .select("url", "payload_bytes", place.alias("place"), "holder")
         .repartition("place.file", F.expr(f"place.offset DIV {READ_BYTES}"))
         .sortWithinPartitions("place")
