@@ -85,6 +85,17 @@ def test_a_scarce_domain_gets_as_near_as_the_rate_limit_allows(spark, docs):
     assert sorted(row.rate for row in plan.collect()) == pytest.approx([50 / 90, 2])
 
 
+@pytest.mark.parametrize(
+    ("tokens", "each"),
+    [([70, 30], 0.97 * 30), ([50, 50], 45), ([95, 5], 20)],
+    ids=["as the scarcest allows", "no larger than the limit", "no smaller than the budget"],
+)
+def test_the_mix_grows_while_the_targets_can_be_met(spark, docs, tokens, each):
+    classifier = given_posteriors(spark, tokens, np.eye(2))
+    plan = plan_mix(docs, classifier, {"a": 1, "b": 1}, 0.4, max_rate=1.0, max_budget_share=0.9)
+    assert expected_tokens(plan.collect()) == pytest.approx({"a": each, "b": min(each, tokens[1])})
+
+
 def test_without_labels_all_rates_are_equal(docs):
     unlabelled = fit_classifier(docs, docs.selectExpr("doc_id", "lang AS domain").limit(0), ["en"])
     assert {row.rate for row in plan_mix(docs, unlabelled, {"en": 1}, 0.5).collect()} == {0.5}

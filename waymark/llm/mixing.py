@@ -16,6 +16,8 @@ from waymark.storage.scratch import materialize
 
 TOLERANCE = 1e-5
 STEPS_BETWEEN_WRITES = 10
+# A domain's last tokens lie thinly in other domains' documents, so a growing mix leaves them out.
+USABLE_SUPPLY = 0.97
 
 
 def plan_mix(
@@ -26,6 +28,7 @@ def plan_mix(
     max_rate: float = 4.0,
     max_steps: int = 200,
     seed: int = 0,
+    max_budget_share: float | None = None,
 ) -> DataFrame:
     """Decide how often each row of `docs` goes into a mix of `budget_share` times their tokens.
 
@@ -36,6 +39,9 @@ def plan_mix(
     without any token leaves its weight to the others. A domain too scarce for its target gets as
     near as `max_rate` allows. If no weighted domain has tokens, all rates are equal.
 
+    With `max_budget_share`, the mix grows from `budget_share` towards that share for as long as
+    every domain can still meet its target, so that no more text is thrown away than they require.
+
     Null and empty texts have no tokens, and the rate of a document with the prior's posteriors.
     Texts of any length count whole. Equal posteriors give equal rates. Repeated rows each count and
     get the same result, a null id is kept, other columns are ignored, and no rows give no rows.
@@ -50,7 +56,11 @@ def plan_mix(
     ]
     rated = rated.withColumn("rate", F.lit(float(min(budget_share, max_rate))))
     if sum(weights):
-        goals = [budget_share * sum(supply) * weight / sum(weights) for weight in weights]
+        shares = [weight / sum(weights) for weight in weights]
+        scarcest = min(tokens / share for tokens, share in zip(supply, shares) if share)
+        grown = min(USABLE_SUPPLY * max_rate * scarcest, (max_budget_share or 0) * sum(supply))
+        budget = max(budget_share * sum(supply), grown)
+        goals = [budget * share for share in shares]
         rated = _fit_rates(rated, supply, goals, max_rate, max_steps)
     domains = F.array([F.lit(domain) for domain in classifier.domains]).cast("array<string>")
     return rated.select(
