@@ -11,6 +11,7 @@ from waymark.storage.scratch import output_folder, scratch_scope
 from waymark.storage.tables import Table
 
 # The mix repeats no document, so it must be smaller than the corpus to change its proportions.
+# It is as large as the scarcest language allows, but no smaller than this share of the tokens.
 MIX_BUDGET_SHARE = 0.6
 
 
@@ -37,7 +38,10 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     stay or go together. Other odd rows fare as `mixing.plan_mix` says.
     """
     classifier = jobs.language_classifier(docs, jobs.corpus_table(spark, sf_dir, "labels"))
-    plan = mixing.plan_mix(docs, classifier, jobs.LANGUAGE_TARGETS, MIX_BUDGET_SHARE, max_rate=1.0)
+    targets = jobs.LANGUAGE_TARGETS
+    plan = mixing.plan_mix(
+        docs, classifier, targets, MIX_BUDGET_SHARE, max_rate=1.0, max_budget_share=1.0
+    )
     return mixing.draw_mix(docs, plan)
 
 
