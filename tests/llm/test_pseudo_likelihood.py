@@ -1,18 +1,21 @@
 import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_DOCUMENTS, document, frame
+from tests.llm.corpus import ODD_DOCUMENTS, document, frame, write_tables
 from waymark.llm import window_network as network
+from waymark.llm.jobs import score_fluency
 from waymark.llm.pseudo_likelihood import (
-    TOKENS,
-    Vocabulary,
+    FrequencyClasses,
     fit_masked_model,
     hash_tokens,
     score_documents,
 )
+from waymark.llm.vocabulary import count_vocabulary
 
 
 def walk(seed, n_words=200):
@@ -65,12 +68,46 @@ def test_a_token_is_predicted_from_both_sides_but_not_from_itself(example):
 
 
 def test_each_class_shares_out_all_its_probability():
-    counts = np.bincount(np.random.default_rng(0).zipf(1.3, 100_000) % TOKENS, minlength=TOKENS)
-    vocabulary = Vocabulary.of(counts)
-    totals = np.bincount(vocabulary.classes, np.exp(vocabulary.log_shares))
+    _, counts = np.unique(np.random.default_rng(0).zipf(1.3, 100_000), return_counts=True)
+    levels, n_tokens = np.unique(counts, return_counts=True)
+    by_frequency = FrequencyClasses.of(levels[::-1], n_tokens[::-1])
+    classes, log_shares = by_frequency.classify(np.arange(len(counts) + 1))
+    totals = np.bincount(classes, np.exp(log_shares))
     assert totals == pytest.approx(np.ones(network.CLASSES), rel=1e-5)
 
 
+def test_every_word_of_a_large_vocabulary_has_its_own_count(spark, tmp_path):
+    texts = [[f"w{n}x{k}" for k in range(1000)] * (1 + n % 5) for n in range(40)]
+    docs = [document(n, " ".join(words)) for n, words in enumerate(texts)]
+
+    untrained = sorted(score_fluency(spark, write_tables(tmp_path, documents=docs), 0).collect())
+
+    counts = Counter(word for words in texts for word in words)
+    total = counts.total()
+    exact = [sum(math.log(counts[word] / total) for word in words) for words in texts]
+    assert [row.log_likelihood for row in untrained] == pytest.approx(exact, rel=1e-5)
+
+
+@pytest.mark.parametrize("head_size", [0, 10])
+def test_joined_words_score_like_those_that_tasks_hold(cluster_like, tmp_path, head_size):
+    docs = [document(n, " ".join(walk(n))) for n in range(100)] + ODD_DOCUMENTS
+    known = hash_tokens(frame(cluster_like, tmp_path / "known", documents=docs))
+    docs.append(document(100, "w1 unseen w2 w3 unheard"))
+    asked = hash_tokens(frame(cluster_like, tmp_path / "asked", documents=docs))
+    held = fit_masked_model(known)
+    joined = replace(held, vocabulary=count_vocabulary(known, head_size))
+
+    expected, found = (
+        score_documents(asked, each).orderBy("doc_id", "log_likelihood").collect()
+        for each in (held, joined)
+    )
+
+    assert len(joined.vocabulary.head.tokens) == head_size
+    assert len(found) == len(docs)
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected])
+
+
 def test_held_out_text_beats_its_shuffled_words_and_any_one_sided_model(score):
     walks = [walk(f"held out {n}") for n in range(20)]
     texts = walks + [random.Random(0).sample(words, len(words)) for words in walks]

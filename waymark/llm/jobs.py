@@ -154,9 +154,7 @@ def search_embeddings(
 def score_fluency(spark: SparkSession, source: str, epochs: int = 1) -> DataFrame:
     """Train a masked language model on all documents, and score each by its pseudo-likelihood."""
     docs = corpus_table(spark, source, "documents")
-    tokenized = materialize(pseudo_likelihood.hash_tokens(docs), "tokens")
-    model = pseudo_likelihood.fit_masked_model(tokenized, epochs)
-    return pseudo_likelihood.score_documents(tokenized, model)
+    return pseudo_likelihood.fit_and_score(pseudo_likelihood.hash_tokens(docs), epochs)
 
 
 def judge_documents(spark: SparkSession, source: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Scoring documents by how well each of their tokens follows from both sides (Besag, 1975).
 
-Tokens are the words between white space, hashed. A token's probability is that of its frequency
-class, which the window network predicts, times its share of that class in the corpus. The counts
-and the training both cover every token: each task trains a copy of the network on its documents,
-and the copies are averaged. Only counts and parameters, both of fixed size, leave the executors.
+Tokens are the words between white space, hashed to 64 bits. A token's probability is that of its
+frequency class, which the window network predicts, times its share of that class by the corpus's
+exact counts. The training covers every token too: each task trains a copy of the network on its
+documents, and the copies are averaged.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,70 +17,78 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh64_intdigest
 
 from waymark.llm import window_network as network
 from waymark.llm.adam import Adam
 from waymark.llm.batches import map_texts, split_words, text_bytes, text_slices
 from waymark.llm.rows import text_of, uniform_hash
+from waymark.llm.vocabulary import HEAD_SIZE, Vocabulary, count_vocabulary, map_ranks, packed
 from waymark.llm.window_network import CLASSES, EMBEDDING, INPUTS, WINDOW
+from waymark.storage.scratch import materialize
 
-TOKENS = 1 << 20
 RUN_TOKENS = 64
 RUNS_PER_STEP = 64
 LEARNING_RATE = 0.01
 # The shares of the corpus after which the copies are averaged: often at first, while they diverge.
 AVERAGING_POINTS = (0, 1 / 16, 1 / 4, 1)
+# A token that the corpus lacks is scored as one more word, rarer than any that it has.
+UNSEEN_COUNT = 0.5
 
-_TOKEN = np.dtype("<u4")
+_CODE = np.dtype([("input", "<u2"), ("class", "u1")])
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """By token, its network input, its class and the log of its share of that class."""
+class FrequencyClasses:
+    """The first rank and the count of each run of equally frequent tokens, and of each class."""
 
-    inputs: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
-    log_class_shares: np.ndarray
+    level_starts: np.ndarray
+    level_counts: np.ndarray
+    class_starts: np.ndarray
+    class_counts: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray) -> "Vocabulary":
-        """Classes of equal mass, so that a frequent token has one, and an input, to itself.
+    def of(cls, counts: np.ndarray, n_tokens: np.ndarray) -> "FrequencyClasses":
+        """Classes of equal mass, so that a frequent token has one to itself.
 
-        Rare tokens share inputs; input 0 stands for the edge of a document. Unseen tokens share
-        about as much probability as those seen once have.
+        `n_tokens[i]` tokens occur `counts[i]` times, and the counts fall. With fewer tokens than
+        classes, the last classes are left out.
         """
-        order = np.argsort(-counts, kind="stable")
-        smoothed = counts + max(np.count_nonzero(counts == 1), 1) / TOKENS
-        shares = smoothed / smoothed.sum()
-        reached = np.append(0, shares[order].cumsum())
+        counts, n_tokens = np.append(counts, UNSEEN_COUNT), np.append(n_tokens, 1)
+        ranks, reached = np.append(0, n_tokens.cumsum()), np.append(0, (counts * n_tokens).cumsum())
         starts = [0]
         for left in range(CLASSES, 1, -1):
-            before = reached[starts[-1]]
-            starts.append(np.searchsorted(reached, before + (1 - before) / left))
-        ranks = np.argsort(order)
-        classes = np.searchsorted(starts, ranks, side="right") - 1
-        class_shares = np.bincount(classes, shares)
-        own = INPUTS // 2
-        return cls(
-            inputs=np.where(ranks + 1 < own, ranks + 1, own + ranks % own).astype(np.int16),
-            classes=classes.astype(np.int16),
-            log_shares=np.log(shares / class_shares[classes]).astype(np.float32),
-            log_class_shares=np.log(class_shares),
-        )
+            before = np.interp(starts[-1], ranks, reached)
+            start = math.ceil(np.interp(before + (reached[-1] - before) / left, reached, ranks))
+            # Training would rule out a class that held the unseen token alone.
+            if start < ranks[-2]:
+                starts.append(start)
+        totals = np.diff(np.interp([*starts, ranks[-1]], ranks, reached))
+        return cls(ranks[:-1], counts, np.array(starts), totals)
+
+    def log_class_shares(self) -> np.ndarray:
+        """The log of each class's share of the corpus; next to none for a class left out."""
+        shares = self.class_counts / self.class_counts.sum()
+        return np.log(np.pad(shares, (0, CLASSES - len(shares)), constant_values=1e-9))
+
+    def classify(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class of each rank, and the log of its share of that class."""
+        classes = np.searchsorted(self.class_starts, ranks, side="right") - 1
+        counts = self.level_counts[np.searchsorted(self.level_starts, ranks, side="right") - 1]
+        return classes, np.log(counts / self.class_counts[classes])
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model: about 9 MB, whatever the corpus."""
+    """A trained model. Its vocabulary is a scratch table, so it ends with its `scratch_scope`."""
 
     vocabulary: Vocabulary
+    classes: FrequencyClasses
     parameters: np.ndarray
 
 
 def hash_tokens(docs: DataFrame) -> DataFrame:
-    """Each row's `doc_id` and the `tokens` of its whole text, as packed 32-bit numbers.
+    """Each row's `doc_id` and the `tokens` of its whole text, as packed 64-bit numbers.
 
     A null text has none. Null ids and repeated rows stay, and other columns are ignored.
     """
@@ -87,19 +96,16 @@ def hash_tokens(docs: DataFrame) -> DataFrame:
     return map_texts(texts, lambda batch: [_hash_words(batch)], "tokens binary")
 
 
-def fit_masked_model(tokenized: DataFrame, epochs: int = 1, seed: int = 0) -> MaskedModel:
-    """Count all `hash_tokens`, which are read several times, and train on each `epochs` times.
+def fit_masked_model(
+    tokenized: DataFrame, epochs: int = 1, seed: int = 0, head_size: int = HEAD_SIZE
+) -> MaskedModel:
+    """Count all `hash_tokens`, which are read three times, and train on each `epochs` times.
 
     The same rows in the same partitions give the same model. Repeated rows count each time. A
-    corpus without tokens gives a model to which all tokens are equally likely.
+    corpus without tokens gives a model to which all tokens are equally likely. Tasks hold the
+    `head_size` most frequent tokens, and the others are joined.
     """
-    vocabulary = Vocabulary.of(_count_tokens(tokenized))
-    parameters = network.initial_parameters(vocabulary.log_class_shares, seed)
-    turn = uniform_hash("doc_id", "tokens")
-    for number, (low, high) in enumerate(epochs * list(pairwise(AVERAGING_POINTS))):
-        share = tokenized.where((turn > low) & (turn <= high))
-        parameters = _train_and_average(share, vocabulary, parameters, (seed, number))
-    return MaskedModel(vocabulary, parameters)
+    return _fit(tokenized, epochs, seed, head_size)[0]
 
 
 def score_documents(tokenized: DataFrame, model: MaskedModel) -> DataFrame:
@@ -110,22 +116,24 @@ def score_documents(tokenized: DataFrame, model: MaskedModel) -> DataFrame:
     and a null perplexity. Texts of any length are scored whole, and equal texts alike up to
     rounding. No rows give no rows.
     """
-    scored = map_texts(
-        tokenized,
-        lambda texts: _score(texts, model),
-        "n_tokens long, log_likelihood double",
-        column="tokens",
-    )
-    return scored.selectExpr("*", "exp(-try_divide(log_likelihood, n_tokens)) AS perplexity")
+    return _score_encoded(_encode(tokenized, model.vocabulary, model.classes), model.parameters)
+
+
+def fit_and_score(
+    tokenized: DataFrame, epochs: int = 1, seed: int = 0, head_size: int = HEAD_SIZE
+) -> DataFrame:
+    """`score_documents` under `fit_masked_model` of the same rows, looking their tokens up once."""
+    model, encoded = _fit(tokenized, epochs, seed, head_size)
+    return _score_encoded(encoded, model.parameters)
 
 
 class _Runs:
     """Texts laid end to end, a window of edge marks apart, and cut into the network's runs."""
 
-    def __init__(self, texts: pa.Array, vocabulary: Vocabulary):
+    def __init__(self, texts: pa.Array):
         data, bounds = text_bytes(texts)
-        self.tokens = data.view(_TOKEN)
-        self.owners = np.repeat(np.arange(len(texts)), np.diff(bounds) // _TOKEN.itemsize)
+        self.tokens = data.view(_CODE)
+        self.owners = np.repeat(np.arange(len(texts)), np.diff(bounds) // _CODE.itemsize)
         self.places = np.arange(len(self.tokens)) + WINDOW * self.owners
         n_places = (self.places.max(initial=0) // RUN_TOKENS + 1) * RUN_TOKENS
 
@@ -134,9 +142,9 @@ class _Runs:
             line[self.places] = values
             return line
 
-        inputs = np.pad(laid_out(vocabulary.inputs[self.tokens], int), WINDOW)
+        inputs = np.pad(laid_out(self.tokens["input"], int), WINDOW)
         self.inputs = sliding_window_view(inputs, RUN_TOKENS + 2 * WINDOW)[::RUN_TOKENS]
-        self.targets = laid_out(vocabulary.classes[self.tokens], int).reshape(-1, RUN_TOKENS)
+        self.targets = laid_out(self.tokens["class"], int).reshape(-1, RUN_TOKENS)
         self.weights = laid_out(1, np.float32).reshape(-1, RUN_TOKENS)
 
     def steps(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -149,26 +157,46 @@ class _Runs:
 def _hash_words(texts: pa.Array) -> list[bytes]:
     words, owners = split_words(texts)
     distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh32_intdigest, distinct), _TOKEN, len(distinct))
-    tokens = (hashes % TOKENS)[words.indices.to_numpy()]
+    hashes = np.fromiter(map(xxh64_intdigest, distinct), "<u8", len(distinct))
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return [tokens[start:end].tobytes() for start, end in pairwise(bounds)]
+    return packed(hashes[words.indices.to_numpy()], bounds)
 
 
-def _count_tokens(texts: DataFrame) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(TOKENS, np.int64)
-        for part in text_slices(batches, "tokens"):
-            np.add.at(seen, text_bytes(part["tokens"])[0].view(_TOKEN), 1)
-        yield pa.record_batch({"token": np.flatnonzero(seen), "n": seen[seen > 0]})
+def _fit(
+    tokenized: DataFrame, epochs: int, seed: int, head_size: int
+) -> tuple[MaskedModel, DataFrame]:
+    """The model, and the encoded texts that it was trained on."""
+    vocabulary = count_vocabulary(tokenized, head_size)
+    classes = FrequencyClasses.of(vocabulary.counts, vocabulary.n_tokens)
+    encoded = materialize(_encode(tokenized, vocabulary, classes), "tokens")
+    parameters = network.initial_parameters(classes.log_class_shares(), seed)
+    turn = uniform_hash("doc_id", "tokens")
+    for number, (low, high) in enumerate(epochs * list(pairwise(AVERAGING_POINTS))):
+        share = encoded.where((turn > low) & (turn <= high))
+        parameters = _train_and_average(share, parameters, (seed, number))
+    return MaskedModel(vocabulary, classes, parameters), encoded
 
-    totals = texts.mapInArrow(count, "token long, n long").groupBy("token").sum("n").toArrow()
-    return np.bincount(totals["token"].to_numpy(), totals["sum(n)"].to_numpy(), TOKENS)
 
+def _encode(tokenized: DataFrame, vocabulary: Vocabulary, classes: FrequencyClasses) -> DataFrame:
+    """Each row's `tokens` as network inputs and classes, and the sum of their `log_share`s.
 
-def _train_and_average(
-    texts: DataFrame, vocabulary: Vocabulary, start: np.ndarray, seed: tuple[int, ...]
-) -> np.ndarray:
+    A frequent token has an input to itself and rare ones share inputs; input 0 stands for the edge
+    of a document.
+    """
+
+    def encode(ranks: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+        indexed = pa.array(ranks).dictionary_encode()
+        distinct, which = indexed.dictionary.to_numpy(), indexed.indices.to_numpy()
+        codes, own = np.empty(len(distinct), _CODE), INPUTS // 2
+        codes["input"] = np.where(distinct + 1 < own, distinct + 1, own + distinct % own)
+        codes["class"], log_shares = classes.classify(distinct)
+        sums = [log_shares[which[start:end]].sum() for start, end in pairwise(bounds)]
+        return [pa.array(packed(codes.take(which), bounds)), pa.array(sums)]
+
+    return map_ranks(tokenized, vocabulary, encode, "tokens binary, log_share double")
+
+
+def _train_and_average(texts: DataFrame, start: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
     """Train one copy per task from `start`, and average them by the tokens that each saw."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +204,7 @@ def _train_and_average(
         parameters, n_tokens = start.copy(), 0
         optimizer = Adam(parameters, LEARNING_RATE)
         for part in text_slices(batches, "tokens"):
-            runs = _Runs(part["tokens"], vocabulary)
+            runs = _Runs(part["tokens"])
             n_tokens += len(runs.tokens)
             for step in runs.steps(random.permutation(len(runs.targets))):
                 optimizer.step(network.loss_gradient(parameters, *step))
@@ -191,13 +219,23 @@ def _train_and_average(
     return np.concatenate(averaged["row"].to_numpy(), dtype=np.float32) if averaged else start
 
 
-def _score(texts: pa.Array, model: MaskedModel) -> list[np.ndarray]:
-    runs = _Runs(texts, model.vocabulary)
+def _score_encoded(encoded: DataFrame, parameters: np.ndarray) -> DataFrame:
+    scored = map_texts(
+        encoded,
+        lambda texts: _score(texts, parameters),
+        "n_tokens long, of_classes double",
+        column="tokens",
+    ).selectExpr("doc_id", "n_tokens", "of_classes + log_share AS log_likelihood")
+    return scored.selectExpr("*", "exp(-try_divide(log_likelihood, n_tokens)) AS perplexity")
+
+
+def _score(texts: pa.Array, parameters: np.ndarray) -> list[np.ndarray]:
+    runs = _Runs(texts)
     of_classes = np.concatenate(
         [
-            network.log_probabilities(model.parameters, inputs, targets).ravel()
+            network.log_probabilities(parameters, inputs, targets).ravel()
             for inputs, targets, _ in runs.steps(np.arange(len(runs.targets)))
         ]
     )
-    of_tokens = of_classes[runs.places] + model.vocabulary.log_shares[runs.tokens]
+    of_tokens = of_classes[runs.places]
     return [np.bincount(runs.owners, values, len(texts)) for values in (None, of_tokens)]
