@@ -76,6 +76,13 @@ def test_each_class_shares_out_all_its_probability():
     assert totals == pytest.approx(np.ones(network.CLASSES), rel=1e-5)
 
 
+def test_a_hundred_frequent_words_are_each_predicted_from_the_context():
+    by_frequency = FrequencyClasses.of(np.array([1000, 1]), np.array([100, 5000]))
+    classes, log_shares = by_frequency.classify(np.arange(100))
+    assert classes.tolist() == list(range(100))
+    assert not log_shares.any()
+
+
 def test_every_word_of_a_large_vocabulary_has_its_own_count(spark, tmp_path):
     texts = [[f"w{n}x{k}" for k in range(1000)] * (1 + n % 5) for n in range(40)]
     docs = [document(n, " ".join(words)) for n, words in enumerate(texts)]

@@ -12,7 +12,7 @@ WINDOW = 2
 INPUTS = 8192
 EMBEDDING = 16
 HIDDEN = 32
-CLASSES = 64
+CLASSES = 128
 
 _NEIGHBOURS = [offset for offset in range(2 * WINDOW + 1) if offset != WINDOW]
 _LAYER_SHAPES = (
