@@ -88,6 +88,25 @@ def test_documents_are_judged_against_their_own_source(spark, tmp_path):
     )
 
 
+def test_duplicate_lines_or_digits_alone_can_reject_a_text(spark, tmp_path):
+    # Made up for the test: usual prose, spoilt in one statistic each.
+    def with_lines(n_copies):
+        lines = [*prose("lines", 360).split("\n"), "then", "other", "anon", "here"]
+        return "\n".join([*lines, *np.random.default_rng(0).choice(lines[-4:], n_copies)])
+
+    def with_digits(letters):
+        return re.sub(f"[{letters}]", "7", prose("digits", 360))
+
+    texts = [with_lines(7), with_digits("t"), with_lines(42), with_digits("thr")]
+    texts += [prose(n, 200 + 3 * n) for n in range(100)]
+    docs = [document(n, text) for n, text in enumerate(texts)]
+
+    judged = judge_quality(frame(spark, tmp_path, documents=docs))
+
+    rejected = judged.where("NOT kept").select("document.doc_id", "base_failed")
+    assert_same_rows(rejected, [(2, False), (3, False)])
+
+
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, medium_export):
     judged = judge_documents(spark, medium_export).where("NOT base_failed")
     labelled = judged.join(corpus_table(spark, medium_export, "labels"), "doc_id")

@@ -20,14 +20,15 @@ MIN_GROUP_SIZE = 50
 FALSE_ALARM_RATE = 1e-6
 
 # Each transformed statistic, and a standard deviation that is ordinary even in a uniform source.
-# The arcsine of the root steadies the variance of a share.
+# The arcsine of the root steadies the variance of a share. Most clean texts have next to no digits
+# or repetition but some have much, so the last three must be wider than the core of a source is.
 FEATURES = {
     "log(word_chars / n_words)": 0.08,
     "asin(sqrt(n_symbols / word_chars))": 0.04,
     "asin(sqrt(n_punctuation / word_chars))": 0.05,
     "asin(sqrt(n_capitals / word_chars))": 0.07,
-    "asin(sqrt(n_digits / word_chars))": 0.12,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
+    "asin(sqrt(n_digits / word_chars))": 0.08,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.14,
     "asin(sqrt(n_repeat_words / n_words))": 0.2,
 }
 _ATTRIBUTES = ("lang", "source")
