@@ -20,16 +20,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     That node itself has no row. Each round contracts shares of about `links_per_task` links inside
     tasks, and then lets every link skip to its parent's parent, so even a long chain takes few
     rounds. Links are dealt by their larger end, which keeps a huge component's centre out of any
-    single task.
+    single task. However few the links, there are as many shares as the session runs tasks at once.
     """
+    min_shares = links.sparkSession.sparkContext.defaultParallelism
     links = materialize(links, "links")
     while True:
-        n_shares = max(1, math.ceil(links.count() / links_per_task))
+        n_shares = max(min_shares, math.ceil(links.count() / links_per_task))
         shares = links.groupBy(F.pmod(F.xxhash64(F.greatest("node", "parent")), n_shares))
-        stars = shares.applyInArrow(_contract, LINKS)
-        if n_shares == 1:
-            return materialize(stars, "links")
-        stars = materialize(stars.distinct(), "links")
+        stars = materialize(shares.applyInArrow(_contract, LINKS).distinct(), "links")
         upwards = stars.groupBy(F.col("node").alias("parent")).agg(
             F.min("parent").alias("grandparent"), F.count("*").alias("n_parents")
         )
