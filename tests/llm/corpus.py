@@ -19,6 +19,12 @@ SCHEMAS = {
     "labels": {"doc_id": pa.int64(), "quality": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())},
+    "conversations": {
+        "conv_id": pa.int64(),
+        "turn": pa.int64(),
+        "role": pa.string(),
+        "text": pa.string(),
+    },
 }
 # Every test table also has these columns, whose names the operators use for their own.
 CLASHING = """row document digest key order words at length start score rank vector fingerprint kept

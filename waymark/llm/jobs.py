@@ -1,7 +1,8 @@
 """The corpus operators applied to whole tables of a source folder, with production parameters.
 
 The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic), `pages`
-(page_id, url, html) and `embeddings` (vec_id, embedding), each in `TABLE.parquet`.
+(page_id, url, html), `embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, role,
+text), each in `TABLE.parquet`.
 """
 
 import os
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 
 from waymark.defaults import AS_OF
 from waymark.llm import (
+    byte_pairs,
+    collocations,
     domains,
     extraction,
     licenses,
     mixing,
     packing,
+    prefix_trie,
     pseudo_likelihood,
     quality,
     search,
@@ -197,3 +201,33 @@ def packing_layout(docs: DataFrame, tokenizer_file: str | None = None) -> DataFr
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = packing.cut_pieces(tokens.tokenize(docs, tokenizer_file, END_OF_DOCUMENT))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def build_conversation_trie(spark: SparkSession, source: str) -> DataFrame:
+    """List every distinct opening of the conversations, and the words that sharing it saves."""
+    return prefix_trie.build_trie(corpus_table(spark, source, "conversations")).nodes
+
+
+def encode_and_decode(
+    spark: SparkSession, source: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Encode every document and decode it again; return its token count and digests of both.
+
+    The tokenizer is by default `TOKENIZER_NAME` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    codec = byte_pairs.Codec.from_file(tokenizer_file)
+    return byte_pairs.round_trip(corpus_table(spark, source, "documents"), codec).selectExpr(
+        "doc_id",
+        "CAST(size(ids) AS BIGINT) AS n_tokens",
+        "sha2(concat_ws(',', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+
+
+def mine_collocations(
+    spark: SparkSession, source: str, max_words: int = 3, min_count: int = 10, top: int = 2000
+) -> DataFrame:
+    """Rank each language's frequent phrases by how seldom their parts occur without each other."""
+    docs = corpus_table(spark, source, "documents")
+    return collocations.mine_collocations(docs, max_words, min_count, top=top)
