@@ -15,12 +15,13 @@ from tests.support import (
 from waymark.plans import ingest
 from waymark.plans.sections import archive_entries, post_entries
 from waymark.sources.export import SchemaError, read_table
+from waymark.storage.site_index import Clustering
 from waymark.storage.tables import Table
 
 
 def test_landed_tables_are_whole_and_usable_as_a_source(spark, odd_export, output):
     for _ in range(2):
-        counts = ingest.load_content(spark, odd_export, output, site_buckets=3)
+        counts = ingest.load_content(spark, odd_export, output, Clustering(rows_per_file=300))
     assert_same_rows(counts, defined(odd_export, "load_content"))
 
     quarantined = Table(spark, f"{output}/quarantine/postmeta").read()

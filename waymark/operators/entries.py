@@ -5,7 +5,8 @@ Besides `ENTRY_COLUMNS`, every entry has what later steps need:
 - `entity_id`, `sort_name`, `sort_parent`: its place within its section;
 - `mobile_sitemap`: the format in which its site renders it;
 - `interval_days` and `num_posts`: the evidence for its frequency, where there is any;
-- `is_permalink` and `rewritten`: whether a caller's URL rewrite applies, and whether it changed it.
+- `is_permalink` and `rewritten`: whether a caller's URL rewrite applies, and whether it changed it;
+- `extensions`: the names of those that its site uses, where a rewrite may apply.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,7 +23,7 @@ from waymark.operators.pagination import paginate, with_page_count
 from waymark.operators.permalinks import with_permalinks
 from waymark.operators.revisions import revision_cadence
 from waymark.operators.visibility import ITEM_KEY, ITEM_SECTIONS, listed_items, public_content
-from waymark.sources.content import Content
+from waymark.sources.content import NO_EXTENSIONS, Content
 from waymark.sources.export import conform
 
 Rewrite = Callable[[Column], Column]
@@ -62,6 +63,7 @@ _OPTIONAL = {
     "n_pages": "1",
     "is_permalink": "false",
     "rewritten": "false",
+    "extensions": NO_EXTENSIONS,
 }
 
 
@@ -82,7 +84,7 @@ def build_entries(
     if rewrite is not None:
         items, listings = rewrite_locs(items, rewrite), rewrite_locs(listings, rewrite)
     extras = extra_entries(content.extra_entries, content.settings)
-    homes = home_entries(content.with_tables(posts=pages.rows))
+    homes = home_entries(content.with_tables(posts=pages.with_special))
     return union_all([homes, items, paginate(listings), extras])
 
 
@@ -115,14 +117,20 @@ def item_entries(
 
     Pass `pages` to share them between calls.
     """
-    items = revision_cadence(listed_items(content, sections, exclude_types), content.posts, as_of)
-    priority, paths = f"{POST_PRIORITY}D", None
+    priority = f"{POST_PRIORITY}D"
     if "page" in sections:
         pages = pages or SitePages(content)
-        items, paths = page_priority(items, pages.rows), pages.paths
         priority = f"if(section = 'page', priority, {priority})"
+
+    def described(items: DataFrame) -> DataFrame:
+        items = revision_cadence(items, content.posts, as_of)
+        if "page" not in sections:
+            return items
+        paths = pages.paths.select(*ITEM_KEY, "path")
+        return page_priority(items, pages.rows).join(paths, ITEM_KEY, "left")
+
     return _as_entries(
-        with_permalinks(items, paths),
+        with_permalinks(listed_items(content, sections, exclude_types, described), paths=None),
         entity_key="CAST(post_id AS STRING)",
         lastmod="modified_on",
         priority=priority,

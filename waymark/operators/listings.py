@@ -208,7 +208,7 @@ def _blog_locs(content: Content, pages: SitePages) -> DataFrame:
         settings.where("blog_page_id <> 0")
         .selectExpr("site_id", "blog_page_id AS post_id", "base", "link_shape")
         .transform(exclude_ids, settings)
-        .join(pages.rows.where(IS_ITEM), ITEM_KEY)
+        .join(pages.with_special.where(IS_ITEM), ITEM_KEY)
         .transform(with_permalinks, pages.paths)
     )
     return at_home.selectExpr("site_id", "base || '/' AS loc").unionByName(

@@ -16,8 +16,6 @@ from waymark.storage.scratch import materialize
 HUB_PRIORITY = 0.4
 LEAF_PRIORITY = 0.8
 
-SIEVE_SLOTS = 1 << 22
-
 
 class SitePages:
     """All that a build must know of the pages of the sites whose settings satisfy `wanted`."""
@@ -28,23 +26,21 @@ class SitePages:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """These sites' pages, and their front and blog pages of whatever type, from one scan.
-
-        The latter are caught by a sieve of hashed keys. It has at most `SIEVE_SLOTS` rows, so it
-        can always be broadcast, and lets a few other posts through as well.
-        """
-        slot = F.pmod(F.xxhash64(*ITEM_KEY), SIEVE_SLOTS).alias("slot")
-        sieve = (
-            self._sites.selectExpr("site_id", "explode(array(front_page_id, blog_page_id)) post_id")
-            .where("post_id <> 0")
-            .select(slot, F.lit(True).alias("caught"))
-            .distinct()
-        )
-        posts = self._content.posts
-        kept = posts.select("*", slot).join(F.broadcast(sieve), "slot", "left")
-        kept = kept.where(f"{IS_PAGE} OR caught").select(posts.columns)
-        ids, hot = self._sites.select("site_id"), self._content.hot_sites
-        return materialize(join_sites(kept, ids, "post_id", how="left_semi", hot=hot), "pages")
+        """These sites' pages of any status."""
+        pages, ids = self._content.posts.where(IS_PAGE), self._sites.select("site_id")
+        wanted = join_sites(pages, ids, "post_id", how="left_semi", hot=self._content.hot_sites)
+        return materialize(wanted, "pages")
+
+    @cached_property
+    def with_special(self) -> DataFrame:
+        """`rows`, and the few posts of other types that a site names as its front or blog page."""
+        special = "explode(array(front_page_id, blog_page_id)) AS post_id"
+        named = self._sites.selectExpr("site_id", special).where("post_id <> 0")
+        strays = materialize(named.join(self.rows, ITEM_KEY, "left_anti"), "special-ids")
+        if strays.isEmpty():
+            return self.rows
+        found = self._content.part("posts", strays).join(strays, ITEM_KEY, "left_semi")
+        return self.rows.unionByName(materialize(found, "special-posts"))
 
     @cached_property
     def paths(self) -> DataFrame:

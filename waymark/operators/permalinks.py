@@ -13,11 +13,12 @@ from waymark.operators.visibility import ITEM_KEY
 def with_permalinks(items: DataFrame, paths: DataFrame | None) -> DataFrame:
     """Add `loc` to items that carry their site's settings.
 
-    `paths` is the result of `page_paths`, or None if no item is a page.
+    `paths` is the result of `page_paths`, or None if no item is a page or they have their `path`.
     """
     loc = F.when(F.expr("post_type = 'post'"), post_loc())
     if paths is not None:
         items = items.join(paths.selectExpr(*ITEM_KEY, "path"), ITEM_KEY, "left")
+    if "path" in items.columns:
         loc = loc.when(F.expr("post_type = 'page'"), F.expr("base || path"))
     other_type = F.expr("concat(base, '/', post_type, '/', post_name, '/')")
     return items.withColumn("loc", loc.otherwise(other_type)).drop("path")

@@ -82,11 +82,16 @@ def exclude_ids(items: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def listed_items(
-    content: Content, sections: Sequence[str] = ITEM_SECTIONS, exclude_types: Sequence[str] = ()
+    content: Content,
+    sections: Sequence[str] = ITEM_SECTIONS,
+    exclude_types: Sequence[str] = (),
+    by_item: Callable[[DataFrame], DataFrame] = lambda items: items,
 ) -> DataFrame:
     """The items that get an entry, with their `section` and their site's settings.
 
-    `exclude_types` names custom types to leave out on every site.
+    `exclude_types` names custom types to leave out on every site. The settings are attached last,
+    so that all joins on the item's key share one partitioning, or the tables' own buckets; further
+    such joins go in `by_item`.
     """
     items = (
         visible_items(content.posts)
@@ -99,12 +104,9 @@ def listed_items(
         items = items.where(
             (F.col("section") != "custom") | ~F.col("post_type").isin(*exclude_types)
         )
-    return (
-        public_content(items, content.settings, "post_id", hot=content.hot_sites)
-        .where(f"{_TYPE_IS_LISTED} AND NOT {_IS_SPECIAL_PAGE}")
-        .transform(exclude_ids, content.settings)
-        .transform(exclude_by_meta, content.postmeta)
-    )
+    items = by_item(exclude_ids(exclude_by_meta(items, content.postmeta), content.settings))
+    items = public_content(items, content.settings, "post_id", hot=content.hot_sites)
+    return items.where(f"{_TYPE_IS_LISTED} AND NOT {_IS_SPECIAL_PAGE}")
 
 
 def explain_items(content: Content) -> DataFrame:

@@ -6,27 +6,32 @@ from pyspark.sql import functions as F
 from waymark.operators.entries import HAS_LOC
 from waymark.operators.joins import join_sites, union_all
 from waymark.operators.saves import FORM_SETTINGS, FORM_SWITCHES, accepted_forms, apply_forms
+from waymark.session import side_by_side
+from waymark.sources.catalog import Catalog
 from waymark.sources.content import CONTENT_TABLES, SPREAD_COLUMN, read_settings
 from waymark.sources.databases import Databases, copy_sites
 from waymark.sources.export import check_schema, read_table
 from waymark.sources.saved_settings import SavedSettings
-from waymark.sources.schemas import COLUMNS, ddl
+from waymark.sources.schemas import COLUMNS
 from waymark.sources.settings import CURRENT_VERSION
-from waymark.storage.buckets import SITE_BUCKETS, by_site_bucket, near_sites
 from waymark.storage.scratch import materialize, output_folder, scratch_scope
+from waymark.storage.site_index import Clustering, SiteIndex, by_site_range
 from waymark.storage.tables import Table, TableSet
 
 _IS_COMPLETE = {"postmeta": "meta_key IS NOT NULL", "extra_entries": HAS_LOC}
 
 
 def load_content(
-    spark: SparkSession, source: str, output: str | None = None, site_buckets: int = SITE_BUCKETS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    clustering: Clustering = Clustering(),
 ) -> DataFrame:
     """Validate an export, land its good rows and quarantine the rest; return the row counts.
 
     Every schema is checked before anything is written. `output` gets one table per input table, all
     committed together, and can serve other jobs as their `source`. A job for a few sites then reads
-    only their share of the `site_buckets`. Rows of unknown sites, properties without a key and
+    only the files and pages that hold them. Rows of unknown sites, properties without a key and
     extra entries without a URL go to `output/quarantine/TABLE` with their `reason`.
     """
     for table in CONTENT_TABLES:
@@ -44,7 +49,7 @@ def load_content(
     for name, rows in inputs.items():
         good[name], bad[name] = _sort_out(name, rows, unknown)
     quarantined = TableSet(spark, f"{output}/quarantine").replace(bad)
-    landed = _land(TableSet(spark, output), good | {"sites": sites}, site_buckets)
+    landed = _land(TableSet(spark, output), good | {"sites": sites}, clustering)
 
     outcomes = (
         tables[name].selectExpr(f"'{name}' AS table_name", f"{outcome} AS outcome", "site_id")
@@ -58,12 +63,36 @@ def load_content(
     )
 
 
+def load_catalog(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    database: str = "waymark",
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Load the content tables into a catalog database, bucketed and sorted by their join keys.
+
+    Jobs then take `catalog:DATABASE` as their `source`, and join posts to their properties and
+    terms to their uses without a shuffle. That suits full builds; `load_content` suits partial
+    ones. The files go to `output/catalog`. `n_buckets`, by default the number of shuffle
+    partitions, is also the number of tasks in those joins. Returns each table's number of rows.
+    """
+    tables = {name: read_table(spark, source, name) for name in CONTENT_TABLES}
+    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    catalog = Catalog(spark, database)
+    catalog.load(tables, f"{output_folder(spark, output)}/catalog", n_buckets)
+    return union_all(
+        catalog.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
+        for name in tables
+    )
+
+
 def snapshot_live_databases(
     spark: SparkSession,
     source: str,
     databases: Databases,
     output: str | None = None,
-    site_buckets: int = SITE_BUCKETS,
+    clustering: Clustering = Clustering(),
 ) -> DataFrame:
     """Copy every site's tables and settings from its live database, and report on each site.
 
@@ -79,11 +108,12 @@ def snapshot_live_databases(
         missed = report.where("status <> 'copied'").select("site_id")
         for name in CONTENT_TABLES:
             tables[name] = content.table(name)
-            if (earlier := snapshot.read(name, ddl(name))) is not None:
+            if snapshot.committed(name):
+                earlier = read_table(spark, output, name, missed)
                 spread_by = SPREAD_COLUMN.get(name, "site_id")
-                kept = join_sites(near_sites(earlier, missed), missed, spread_by, how="left_semi")
+                kept = join_sites(earlier, missed, spread_by, how="left_semi")
                 tables[name] = tables[name].unionByName(kept)
-        _land(snapshot, tables, site_buckets)
+        _land(snapshot, tables, clustering)
         return Table(spark, f"{output}/snapshot_report").replace(report)
 
 
@@ -136,13 +166,19 @@ def apply_settings_saves(spark: SparkSession, source: str, output: str | None =
     return apply_forms(sites, saved.forms()).select("site_id", "save_id", *FORM_SETTINGS)
 
 
-def _land(landing: TableSet, tables: dict[str, DataFrame], n_buckets: int) -> dict[str, DataFrame]:
+def _land(
+    landing: TableSet, tables: dict[str, DataFrame], clustering: Clustering
+) -> dict[str, DataFrame]:
     def arranged(name: str) -> DataFrame:
         # Most scans of posts want one type, and can then skip the stretches that hold the others.
         order = ["post_type"] if name == "posts" else []
-        return by_site_bucket(tables[name], *order, n_buckets=n_buckets)
+        return by_site_range(tables[name], *order, SPREAD_COLUMN[name])
 
-    return landing.replace(tables | {name: arranged(name) for name in SPREAD_COLUMN})
+    ranged = tables | {name: arranged(name) for name in SPREAD_COLUMN}
+    landed = landing.replace(ranged, **clustering.write_options())
+    indexes = (SiteIndex(landing.spark, landing.committed(name)) for name in SPREAD_COLUMN)
+    side_by_side(landing.spark, [index.build for index in indexes])
+    return landed
 
 
 def _sort_out(table: str, rows: DataFrame, unknown_sites: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,19 +1,29 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from waymark.storage.site_index import PUSH_SITE_LISTS
+
+MAX_PARALLEL_JOBS = 4
+
 # Split a hot join key even where that costs the next step a shuffle.
 SPLIT_HOT_JOINS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-RECOMMENDED_CONF = SPLIT_HOT_JOINS | {
+RECOMMENDED_CONF = {
+    **SPLIT_HOT_JOINS,
+    **PUSH_SITE_LISTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Buckets are written as one sorted file each, which a merge join need not sort again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # The older encoding has no statistics, so filters on times could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column slows down declaring a plan.
@@ -40,3 +50,10 @@ def conf_unless_set(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]
     finally:
         for name in added:
             spark.conf.unset(name)
+
+
+def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions together, so that none waits for another's slowest task."""
+    with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

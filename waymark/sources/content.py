@@ -4,12 +4,16 @@ from collections.abc import Callable
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waymark.operators.joins import hot_keys, join_sites
-from waymark.sources.export import read_table
+from waymark.session import conf_unless_set
+from waymark.sources.catalog import CATALOG_SOURCE, Catalog
+from waymark.sources.export import conform, read_table
 from waymark.sources.saved_settings import SavedSettings
 from waymark.sources.settings import resolve_settings
 from waymark.storage.scratch import materialize
+from waymark.storage.site_index import PUSH_SITE_LISTS, skip_other_sites
 
 # For each table, a column that tells the rows of one site apart well enough to spread them.
 SPREAD_COLUMN = {
@@ -22,6 +26,7 @@ SPREAD_COLUMN = {
     "extra_entries": "loc",
 }
 CONTENT_TABLES = ("sites", *SPREAD_COLUMN)
+NO_EXTENSIONS = "CAST(array() AS ARRAY<STRING>)"
 
 
 class Content:
@@ -30,15 +35,18 @@ class Content:
     `open_table` gives the DataFrame for a name. It is called only for the tables that a job uses,
     so `Content(spark.table)` serves a catalog that has just those. `open_part`, if the storage
     allows one, takes a name and some sites, and gives a part of the table that has all their rows.
+    `extensions` is SQL over the settings, for the names of the extensions that a site uses.
     """
 
     def __init__(
         self,
         open_table: Callable[[str], DataFrame],
         open_part: Callable[[str, DataFrame], DataFrame] | None = None,
+        extensions: str = NO_EXTENSIONS,
     ):
         self.table = cache(open_table)
-        self._part = open_part or (lambda name, _: self.table(name))
+        self.part = open_part or (lambda name, sites: skip_other_sites(self.table(name), sites))
+        self._extensions = extensions
         self.hot_sites = cache(lambda: hot_keys(self.posts, ["site_id"]))
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -48,14 +56,19 @@ class Content:
 
     @cached_property
     def settings(self) -> DataFrame:
-        """The effective settings of every site."""
-        return resolve_settings(self.sites)
+        """The effective settings of every site, and the names of its `extensions`."""
+        return resolve_settings(self.sites).withColumn("extensions", F.expr(self._extensions))
+
+    def with_extensions(self, extensions: str) -> "Content":
+        """The same content with other extensions in use."""
+        return Content(self.table, self.part, extensions)
 
     def with_tables(self, **tables: DataFrame) -> "Content":
         """The same content with some tables exchanged."""
         return Content(
             lambda name: tables[name] if name in tables else self.table(name),
-            lambda name, sites: tables[name] if name in tables else self._part(name, sites),
+            lambda name, sites: tables[name] if name in tables else self.part(name, sites),
+            self._extensions,
         )
 
     def for_sites(self, chosen: DataFrame) -> "Content":
@@ -68,16 +81,21 @@ class Content:
         def narrowed(name: str) -> DataFrame:
             if name == "sites":
                 return materialize(self.sites.join(ids, "site_id", "left_semi"), name)
-            rows = join_sites(self._part(name, ids), ids, SPREAD_COLUMN[name], how="left_semi")
-            return materialize(rows, name) if name == "posts" else rows
+            rows = join_sites(self.part(name, ids), ids, SPREAD_COLUMN[name], how="left_semi")
+            with conf_unless_set(ids.sparkSession, PUSH_SITE_LISTS):
+                return materialize(rows, name) if name == "posts" else rows
 
-        return Content(narrowed)
+        return Content(narrowed, extensions=self._extensions)
 
 
 def read_content(spark: SparkSession, source: str, output: str | None = None) -> Content:
     """The content tables of an export, with the settings saved in `output` laid over its own."""
-    open_table = partial(read_table, spark, source)
-    content = Content(open_table, open_table)
+    if str(source).startswith(CATALOG_SOURCE):
+        catalog = Catalog(spark, source.removeprefix(CATALOG_SOURCE))
+        content = Content(lambda name: conform(catalog.read(name), name))
+    else:
+        open_table = partial(read_table, spark, source)
+        content = Content(open_table, open_table)
     if output is None:
         return content
     return content.with_tables(sites=SavedSettings(spark, output).laid_over(content.sites))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waymark.sources.catalog import CATALOG_SOURCE, Catalog
 from waymark.sources.schemas import COLUMNS, ddl, required_columns
 from waymark.storage import folders
-from waymark.storage.buckets import near_sites
+from waymark.storage.site_index import SiteIndex, skip_other_sites
 from waymark.storage.tables import TableSet
 
 
@@ -17,16 +18,12 @@ def read_table(
 ) -> DataFrame:
     """Scan one table with its declared schema.
 
-    `source` may also be a folder of tables that `load_content` or a database snapshot has landed.
-    Given `sites`, the parts of such a table that hold none of them are skipped.
+    `source` may also be a folder of tables that `load_content` or a database snapshot has landed,
+    or `catalog:DATABASE`. Given `sites`, files and pages that hold none of them are skipped where
+    the storage can tell. Other sites' rows may remain.
     """
-    path = f"{source}/{table}.parquet"
-    if folders.exists(spark, path):
-        return spark.read.schema(ddl(table)).parquet(path)
-    landed = TableSet(spark, source).read(table, ddl(table))
-    if landed is None:
-        raise FileNotFoundError(f"neither {path} nor {source}/{table} holds a table")
-    return conform(near_sites(landed, sites), table)
+    rows = _scan(spark, str(source), table, sites)
+    return rows if sites is None else skip_other_sites(rows, sites)
 
 
 def stream_table(
@@ -67,5 +64,20 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _scan(spark: SparkSession, source: str, table: str, sites: DataFrame | None) -> DataFrame:
+    if source.startswith(CATALOG_SOURCE):
+        return conform(Catalog(spark, source.removeprefix(CATALOG_SOURCE)).read(table), table)
+    path, reader = f"{source}/{table}.parquet", spark.read.schema(ddl(table))
+    if folders.exists(spark, path):
+        return reader.parquet(path)
+    landing = TableSet(spark, source)
+    if sites is not None and (version := landing.committed(table)):
+        return reader.parquet(*SiteIndex(spark, version).files_of(sites))
+    landed = landing.read(table, ddl(table))
+    if landed is None:
+        raise FileNotFoundError(f"neither {path} nor {source}/{table} holds a table")
+    return conform(landed, table)
+
+
 def _missing(table: str, present) -> list[str]:
     return [f"column {name} is missing" for name in required_columns(table) if name not in present]

@@ -13,21 +13,19 @@ clear. A table takes one writer at a time.
 
 import re
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.operators.joins import fits_broadcast, join_lookup
+from waymark.session import side_by_side
 from waymark.storage import folders
-from waymark.storage.buckets import bucket_writer
 
 MAX_DELTAS = 24
 # A table is written anew only once its deltas have this share of its size.
 REWRITE_SHARE = 0.25
 MAX_BROADCAST_KEYS = 10_000
-MAX_PARALLEL_WRITES = 4
 _VERSION_NAME = re.compile(r"[0-9]{8}-(full|delta|merged)")
 
 
@@ -63,9 +61,9 @@ class Table:
         )
         return _not_outdated(rows, deltas).select(rows.drop("_version").columns)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as written."""
-        return self._write(rows, f"{self._next_number():08d}-full")
+    def replace(self, rows: DataFrame, **options) -> DataFrame:
+        """Make `rows` the whole table, and return them as written. `options` go to the writer."""
+        return self._write(rows, f"{self._next_number():08d}-full", **options)
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """In one step, drop the stored rows of every key in `rows` or `clear`, and add `rows`.
@@ -126,9 +124,9 @@ class Table:
     def _next_number(self) -> int:
         return max((int(name.partition("-")[0]) for name in self._versions()), default=0) + 1
 
-    def _write(self, rows: DataFrame, version: str) -> DataFrame:
+    def _write(self, rows: DataFrame, version: str, **options) -> DataFrame:
         path = f"{self.path}/{version}"
-        writer = bucket_writer(rows)
+        writer = rows.write.options(**options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -146,46 +144,36 @@ class TableSet:
         self._commits = f"{folder}/_commits"
 
     def read(self, name: str, schema: str) -> DataFrame | None:
-        """A table as of the last commit or, in a folder without commits, as it stands.
-
-        The `schema` must be given, as a table in buckets has no files while it is empty.
-        """
+        """A table as of the last commit or, in a folder without commits, as it stands."""
         if not folders.exists(self.spark, self._commits):
             return self._table(name).read() if self._table(name).exists() else None
+        path = self.committed(name)
+        return path and self.spark.read.schema(schema).parquet(path)
+
+    def committed(self, name: str) -> str | None:
+        """The folder of a table's files as of the last commit."""
         for number in reversed(folders.child_names(self.spark, self._commits)):
             if folders.exists(self.spark, f"{self._commits}/{number}/_SUCCESS"):
                 for version in folders.child_names(self.spark, f"{self._commits}/{number}/{name}"):
-                    return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}/{version}")
+                    return f"{self.folder}/{name}/{version}"
         return None
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def replace(self, tables: Mapping[str, DataFrame], **options) -> dict[str, DataFrame]:
         """Write all the tables, commit them together, and return them as written."""
         folders.make(self.spark, self._commits)
-        written = replace_all({self._table(name): rows for name, rows in tables.items()})
+        writes = (partial(self._table(name).replace, tables[name], **options) for name in tables)
+        written = side_by_side(self.spark, writes)
         number = max(map(int, folders.child_names(self.spark, self._commits)), default=0) + 1
         commit = f"{self._commits}/{number:08d}"
         for name in tables:
             folders.make(self.spark, f"{commit}/{name}/{self._table(name).live_versions()[0]}")
         folders.make(self.spark, f"{commit}/_SUCCESS")
-        return dict(zip(tables, written.values()))
+        return dict(zip(tables, written))
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 
 
-def replace_all(writes: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-    """Replace several tables side by side, so that none waits for another's slowest task.
-
-    Each is committed on its own. Returns the rows as written.
-    """
-    with ThreadPoolExecutor(MAX_PARALLEL_WRITES) as pool:
-        running = {
-            table: pool.submit(inheritable_thread_target(table.spark)(table.replace), rows)
-            for table, rows in writes.items()
-        }
-    return {table: write.result() for table, write in running.items()}
-
-
 def _not_outdated(rows: DataFrame, deltas: DataFrame) -> DataFrame:
     """The rows whose key is in no delta newer than their own `_version`."""
     key = deltas.schema["_version"].metadata["key"]
