@@ -81,11 +81,53 @@ def test_a_site_edited_all_the_time_is_copied_as_of_one_instant(spark, tmp_path,
     busy = sqlite(edit, rows_per_slice=5, attempts=2)
     report = snapshot_live_databases(spark, host_sites(tmp_path, tables), busy, output)
 
-    assert_same_rows(report.drop("error"), [(1, "copied", 1, 19), (2, "copied", 3, 10)])
+    sizes = report.drop("error", "n_rows_fetched")
+    assert_same_rows(sizes, [(1, "copied", 5, 19), (2, "copied", 3, 10)])
     (version,) = read_table(spark, output, "sites").select("exclude_pages").dropna().first()
     assert_same_rows(read_table(spark, output, "postmeta").select("meta_value"), [(version,)] * 9)
 
 
+def test_only_the_moved_leaves_of_a_busy_site_are_read_again(spark, tmp_path, output):
+    tables = {"sites": [site(1, posts_per_page=0)], "posts": [post(1, n) for n in range(3000)]}
+
+    def edit(_, database):
+        database.execute("UPDATE sites SET posts_per_page = posts_per_page + 1")
+        (edits,) = database.execute("SELECT posts_per_page FROM sites").fetchone()
+        database.execute("UPDATE posts SET post_id = -post_id WHERE post_id = ?", [edits * 211])
+
+    busy = sqlite(edit, rows_per_slice=500)
+    report = snapshot_live_databases(spark, host_sites(tmp_path, tables), busy, output).first()
+
+    assert (report.status, report.n_slices, report.n_rows) == ("copied", 7, 3001)
+    assert report.n_rows < report.n_rows_fetched < 1.05 * report.n_rows
+    n_edits = read_table(spark, output, "sites").first().posts_per_page
+    edited = range(211, 211 * n_edits + 1, 211)
+    assert_same_rows(
+        read_table(spark, output, "posts").select("post_id"),
+        [(-n if n in edited else n,) for n in range(3000)],
+    )
+
+
+def test_a_burst_of_edits_is_read_again_slice_by_slice(spark, tmp_path, output):
+    tables = {"sites": [site(1, posts_per_page=0)], "posts": [post(1, n) for n in range(600)]}
+
+    def count_and_edit_once(_, database):
+        database.execute("UPDATE sites SET posts_per_page = posts_per_page + 1")
+        # The first comparison comes after one transaction for the plan and seven for the slices.
+        if database.execute("SELECT posts_per_page FROM sites").fetchone() == (9,):
+            database.execute("UPDATE posts SET post_name = 'new' WHERE post_id < 200")
+
+    bursting = sqlite(count_and_edit_once, rows_per_slice=100)
+    report = snapshot_live_databases(spark, host_sites(tmp_path, tables), bursting, output).first()
+
+    assert report.n_rows_fetched - 601 - 200 in (1, 2)
+    assert read_table(spark, output, "sites").first().posts_per_page == 9 + 3 + 1
+    assert_same_rows(
+        read_table(spark, output, "posts").select("post_id", "post_name"),
+        [(n, "new" if n < 200 else f"p{n}") for n in range(600)],
+    )
+
+
 def test_an_unreadable_site_keeps_its_last_snapshot(spark, tmp_path, output):
     posts = [post(1, 1), post(1, 2), post(2, 1), post(3, 1)]
     source = host_sites(tmp_path, {"sites": [site(n) for n in (1, 2, 3)], "posts": posts})
@@ -115,10 +157,10 @@ def test_a_stopped_snapshot_exposes_none_of_its_tables(spark, tmp_path, output,
     source = host_sites(tmp_path, {"sites": [site(1)], "posts": [post(1, 1)]})
     snapshot_live_databases(spark, source, sqlite(), output)
 
-    def replace_all_but_terms(table, rows):
+    def replace_all_but_terms(table, rows, **options):
         if table.path.endswith("terms"):
             raise RuntimeError("lost the machine")
-        return replace(table, rows)
+        return replace(table, rows, **options)
 
     replace = Table.replace
     monkeypatch.setattr(Table, "replace", replace_all_but_terms)

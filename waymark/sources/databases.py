@@ -4,9 +4,11 @@ Spark's JDBC source reads one table of one database, each partition in a transac
 network has too many databases to plan a scan for each, and a site's tables must agree with each
 other. So the list of databases is itself a DataFrame, and tasks open the connections.
 
-Every copy shows its site at one instant. A large site is cut into slices for many tasks, and their
-checksums must add up to the one that a single transaction saw for all its tables. A site that is
-edited too often for that is in the end read in one transaction, as a small one is from the start.
+Every copy shows its site at one instant. A small site is read in one transaction. A large one is
+cut into slices for many tasks, and a slice's rows fall by their hash into leaves, each with a
+checksum. One transaction then has the database add up all leaves again, and only those that have
+moved are read anew: in that same transaction if they are few, which settles the copy, or else by
+many tasks before the next comparison.
 """
 
 import json
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from waymark.operators.joins import join_sites, union_all
+from waymark.operators.joins import union_all
 from waymark.sources.content import CONTENT_TABLES, SPREAD_COLUMN, Content
 from waymark.sources.schemas import COLUMNS
 from waymark.storage.scratch import materialize
@@ -35,17 +37,17 @@ _OWN_COLUMNS = {
     table: {name: kind for name, kind in COLUMNS[table].items() if name != "site_id"}
     for table in CONTENT_TABLES
 }
-_SLICES = (
-    "site_id long, dsn string, slice int, reads map<string,string>, is_part boolean, "
-    "checksum long, error string"
-)
-# A chunk has some thousand rows of one table, in the column that is named after it.
-_CHUNKS = "site_id long, slice int, n_rows long, checksum long, error string, " + ", ".join(
-    f"{table} array<struct<{', '.join(map(' '.join, columns.items()))}>>"
+# All steps pass on rows of three kinds: a site's `error`; a slice, with what it `reads` and its
+# `leaves`, of which the null ones wait to be read; or a chunk of some thousand rows that one `step`
+# fetched, in the column that is named after their table.
+_PROGRESS = """site_id long, dsn string, error string, slice int, reads map<string,string>,
+    leaves array<struct<checksum long, n_rows long, step int>>"""
+_RESULTS = f"{_PROGRESS}, step int, n_rows long, " + ", ".join(
+    f"{table} array<struct<{', '.join(map(' '.join, columns.items()))}, leaf int>>"
     for table, columns in _OWN_COLUMNS.items()
 )
 _FETCH_ROWS = 5_000
-_CHECKSUMS = 1 << 32
+_CHECKSUMS = 1 << 63
 _ALL_ROWS = "1 = 1"
 
 
@@ -56,8 +58,9 @@ class Databases:
     `connect` takes a site's `dsn` and returns a DB-API connection; it runs on the executors, and is
     the place to look up passwords. `relations` gives, for each table that doesn't go by its own
     name, the SQL to select it from, with the declared columns but `site_id`; arrays come as JSON,
-    and `{site_id}` is filled in. `row_hash` is SQL for a non-negative hash of `{columns}`. Of the
-    `attempts` at a site, all but the last read it in slices of `rows_per_slice`.
+    and `{site_id}` is filled in. `row_hash` is SQL for a non-negative hash of `{columns}`. A site
+    that fails, or moves by more than `rows_per_slice` while it is read, is tried up to `attempts`
+    times; the last comparison reads whatever has moved.
     """
 
     connect: Callable[[str], Any]
@@ -65,6 +68,7 @@ class Databases:
     begin: str = "START TRANSACTION WITH CONSISTENT SNAPSHOT"
     row_hash: str = "crc32(json_array({columns}))"
     rows_per_slice: int = 500_000
+    leaves_per_slice: int = 251
     attempts: int = 3
 
     def relation(self, table: str, site_id: int) -> str:
@@ -79,67 +83,94 @@ class Databases:
 def copy_sites(catalog: DataFrame, databases: Databases) -> tuple[Content, DataFrame]:
     """Read the sites in `catalog` (`site_id`, `dsn`); return their content and a report.
 
-    The report has a row per site with `n_slices`, `n_rows`, `error` and a `status`: 'copied', or
-    'unreadable' if its database failed or holds a value that doesn't fit its column. Only copied
-    sites have content.
+    The report has a row per site with `n_slices`, `n_rows`, `n_rows_fetched` in all, `error` and a
+    `status`: 'copied', or 'unreadable' if its database failed or holds a value that doesn't fit its
+    column. Only copied sites have content.
     """
-    if databases.attempts < 1:
-        raise ValueError("a snapshot needs at least one attempt")
-    pending = catalog.select("site_id", "dsn")
-    copied, reports = [], []
+    if databases.attempts < 1 or databases.leaves_per_slice < 2:
+        raise ValueError("a snapshot needs at least one attempt, and a slice at least two leaves")
+    schema = to_arrow_schema(StructType.fromDDL(_RESULTS))
+    unplanned, moved, results, ended = catalog.select("site_id", "dsn"), [], [], []
     for attempts_left in reversed(range(databases.attempts)):
-        chunks, report = _attempt(pending, databases, in_slices=attempts_left > 0)
-        good, bad = report.where("status = 'copied'"), report.where("status <> 'copied'")
-        copied.append(join_sites(chunks, good.select("site_id"), "slice", how="left_semi"))
-        if not attempts_left or bad.isEmpty():
-            reports.append(report)
+        planned = _for_each(unplanned, ["site_id"], partial(_plan_site, databases))
+        read = partial(_read_slice, _Reading(databases, schema, len(results)))
+        results.append(_for_each(union_all([planned, *moved]), ["site_id", "slice"], read))
+        compare = partial(_compare, _Reading(databases, schema, len(results)), not attempts_left)
+        results.append(_for_each(_by_site(results[-1]), ["site_id"], compare))
+
+        sites = materialize(_by_site(results[-1]), "sites")
+        if not attempts_left or sites.where("NOT is_copied").isEmpty():
+            ended.append(sites)
             break
-        reports.append(good)
-        pending = pending.join(bad, "site_id", "left_semi")
-    content = Content(lambda table: union_all(copied).select("site_id", F.inline(table)))
-    return content, union_all(reports)
-
-
-def _attempt(
-    sites: DataFrame, databases: Databases, in_slices: bool
-) -> tuple[DataFrame, DataFrame]:
-    slices = _for_each(sites, ["site_id"], partial(_plan_site, databases, in_slices), _SLICES)
-    read = partial(_read_slice, databases, to_arrow_schema(StructType.fromDDL(_CHUNKS)))
-    chunks = _for_each(slices.where("error IS NULL"), ["site_id", "slice"], read, _CHUNKS)
-    status = f"""CASE WHEN min(error) IS NOT NULL THEN 'unreadable'
-                      WHEN sum(checksum) % {_CHECKSUMS} <> 0 THEN 'torn'
-                      ELSE 'copied' END"""
-    report = (
-        union_all([slices, chunks.drop(*CONTENT_TABLES)])
-        .groupBy("site_id")
-        .agg(
-            F.expr(f"{status} AS status"),
-            F.expr("count(reads) AS n_slices"),
-            F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
-            F.expr("min(error) AS error"),
-        )
+        ended.append(sites.where("is_copied"))
+        unplanned = sites.where("error IS NOT NULL").select("site_id", "dsn")
+        unsettled = sites.where("error IS NULL AND NOT is_copied")
+        moved = [unsettled.select("site_id", "dsn", F.inline("slices"))]
+    chunks = union_all(results).where("step IS NOT NULL")
+    return _content(chunks, union_all(ended)), _report(chunks, union_all(ended))
+
+
+@dataclass(frozen=True)
+class _Reading:
+    """One pass over the databases. `step` tells its rows from those that other passes fetched."""
+
+    databases: Databases
+    schema: pa.Schema
+    step: int
+
+
+def _by_site(results: DataFrame) -> DataFrame:
+    is_whole = "every(error IS NULL AND forall(leaves, leaf -> leaf IS NOT NULL)) AS is_copied"
+    slices = "collect_list(if(error IS NULL, struct(slice, reads, leaves), NULL)) AS slices"
+    progress = results.where("step IS NULL").groupBy("site_id", "dsn")
+    return progress.agg(F.expr("min(error) AS error"), F.expr(is_whole), F.expr(slices))
+
+
+def _content(chunks: DataFrame, sites: DataFrame) -> Content:
+    """Of all that was fetched for a leaf, only the rows of its last reading count."""
+    slices = sites.where("is_copied").select("site_id", F.inline("slices"))
+    steps = slices.selectExpr("site_id", "slice", "leaves.step AS steps")
+
+    def rows_of(table: str) -> DataFrame:
+        own = chunks.where(F.col(table).isNotNull()).join(steps, ["site_id", "slice"])
+        current = f"inline(filter({table}, row -> steps[row.leaf] = step))"
+        return own.selectExpr("site_id", current).drop("leaf")
+
+    return Content(rows_of)
+
+
+def _report(chunks: DataFrame, sites: DataFrame) -> DataFrame:
+    fetched = chunks.groupBy("site_id").agg(F.expr("sum(n_rows) AS n_fetched"))
+    n_rows = "aggregate(flatten(slices.leaves), 0L, (total, leaf) -> total + leaf.n_rows)"
+    report = sites.join(fetched, "site_id", "left").selectExpr(
+        "site_id",
+        "if(is_copied, 'copied', 'unreadable') AS status",
+        "CAST(size(slices) AS BIGINT) AS n_slices",
+        f"if(is_copied, {n_rows}, 0) AS n_rows",
+        "coalesce(n_fetched, 0) AS n_rows_fetched",
+        "error",
     )
-    return chunks, materialize(report, "report")
+    return materialize(report, "report")
 
 
 def _for_each(
-    work: DataFrame, spread_by: list[str], do: Callable[[dict], Iterable[dict]], ddl: str
+    work: DataFrame, spread_by: list[str], do: Callable[[dict], Iterable[dict]]
 ) -> DataFrame:
     """Run `do` for every row of `work` on the executors. A failure becomes a row with `error`."""
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(_RESULTS)
     arrow_schema = to_arrow_schema(schema)
 
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for task in batch.to_pylist():
-                try:
-                    yield from do(task)
-                except Exception as error:
-                    yield {"site_id": task["site_id"], "error": repr(error)}
+    def results(task: dict) -> Iterator[dict]:
+        site = {"site_id": task["site_id"], "dsn": task["dsn"]}
+        try:
+            for result in [{"error": task["error"]}] if task.get("error") else do(task):
+                yield site | result
+        except Exception as error:
+            yield site | {"error": repr(error)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for result in results(batches):
+        for result in (r for batch in batches for task in batch.to_pylist() for r in results(task)):
             held.append(result)
             size += result.get("n_rows", 1)
             if size >= _FETCH_ROWS:
@@ -148,25 +179,19 @@ def _for_each(
         yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
     cores = work.sparkSession.sparkContext.defaultParallelism
-    return materialize(work.repartition(cores, *spread_by).mapInArrow(run, schema), "database")
+    tasks = work.drop("step", "n_rows", *CONTENT_TABLES).repartition(cores, *spread_by)
+    return materialize(tasks.mapInArrow(run, schema), "database")
 
 
-def _plan_site(databases: Databases, in_slices: bool, site: dict) -> Iterator[dict]:
-    """Slice 0 reads all the site's small tables; each further slice one part of a large one.
-
-    If there are such, slice 0 has the negated checksum of the whole site, which theirs must cancel.
-    """
-    whole, parts, checksum = dict.fromkeys(CONTENT_TABLES, _ALL_ROWS), [], None
-    if in_slices:
-        with _transaction(databases, site) as cursor:
-            for table in CONTENT_TABLES:
-                parts += ({table: part} for part in _cut(databases, site, table, cursor))
-            if parts:
-                checksum = -_checksum(databases, site, whole.items(), cursor)
-    small = {table: _ALL_ROWS for table in whole if not any(table in part for part in parts)}
-    yield site | {"slice": 0, "reads": small, "is_part": bool(parts), "checksum": checksum}
-    for number, reads in enumerate(parts, start=1):
-        yield site | {"slice": number, "reads": reads, "is_part": True}
+def _plan_site(databases: Databases, site: dict) -> Iterator[dict]:
+    """Slice 0 reads all the site's small tables; each further slice one part of a large one."""
+    with _transaction(databases, site) as cursor:
+        cuts = {table: _cut(databases, site, table, cursor) for table in CONTENT_TABLES}
+    small = {table: _ALL_ROWS for table in cuts if not cuts[table]}
+    parts = [{table: condition} for table in cuts for condition in cuts[table]]
+    unread = [None] * (databases.leaves_per_slice if parts else 1)
+    for number, reads in enumerate([small, *parts]):
+        yield {"slice": number, "reads": reads, "leaves": unread}
 
 
 def _cut(databases: Databases, site: dict, table: str, cursor) -> list[str]:
@@ -191,20 +216,65 @@ def _cut(databases: Databases, site: dict, table: str, cursor) -> list[str]:
     return [f"{column} IS NULL OR {column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
 
 
-def _read_slice(databases: Databases, chunks: pa.Schema, part: dict) -> Iterator[dict]:
-    origin = {"site_id": part["site_id"], "slice": part["slice"]}
-    with _transaction(databases, part) as cursor:
-        if part["is_part"]:
-            yield origin | {"checksum": _checksum(databases, part, part["reads"], cursor)}
-        for table, condition in part["reads"]:
-            relation, columns = databases.relation(table, part["site_id"]), _OWN_COLUMNS[table]
-            fields = list(chunks.field(table).type.value_type)
-            cursor.execute(f"SELECT {', '.join(columns)} FROM {relation} t WHERE {condition}")
-            while rows := cursor.fetchmany(_FETCH_ROWS):
-                typed = [_typed(table, *column) for column in zip(fields, zip(*rows))]
-                records = pa.StructArray.from_arrays(typed, fields=fields)
-                chunk = pa.ListArray.from_arrays([0, len(rows)], records, chunks.field(table).type)
-                yield origin | {"n_rows": len(rows), table: chunk[0]}
+def _read_slice(reading: _Reading, part: dict) -> Iterator[dict]:
+    if all(part["leaves"]):
+        yield part
+        return
+    with _transaction(reading.databases, part) as cursor:
+        yield from _read_leaves(reading, part["site_id"], part, cursor)
+
+
+def _compare(reading: _Reading, must_settle: bool, site: dict) -> Iterator[dict]:
+    """Find the leaves that now differ from the database and, if they are few, read them at once."""
+    databases, site_id, slices = reading.databases, site["site_id"], site["slices"]
+    if len(slices) == 1:
+        yield from slices
+        return
+    with _transaction(databases, site) as cursor:
+        n_moved = 0
+        for part in slices:
+            for number, (checksum, n_rows) in enumerate(_add_up(databases, site_id, part, cursor)):
+                held = part["leaves"][number]
+                if (held["checksum"], held["n_rows"]) != (checksum % _CHECKSUMS, n_rows):
+                    part["leaves"][number] = None
+                    n_moved += n_rows
+        settles = must_settle or n_moved <= databases.rows_per_slice
+        for part in slices:
+            if settles and not all(part["leaves"]):
+                yield from _read_leaves(reading, site_id, part, cursor)
+            else:
+                yield part
+
+
+def _read_leaves(reading: _Reading, site_id: int, part: dict, cursor) -> Iterator[dict]:
+    """The chunks of a slice's unread leaves, and then the slice with those leaves filled in."""
+    databases, n_leaves = reading.databases, len(part["leaves"])
+    unread = ", ".join(str(number) for number, leaf in enumerate(part["leaves"]) if not leaf)
+    leaves = [leaf or {"checksum": 0, "n_rows": 0, "step": reading.step} for leaf in part["leaves"]]
+
+    def filed(row: Sequence) -> tuple:
+        row_hash = int(row[-1])
+        leaf = leaves[row_hash % n_leaves]
+        leaf["checksum"] = (leaf["checksum"] + row_hash) % _CHECKSUMS
+        leaf["n_rows"] += 1
+        return (*row[:-1], row_hash % n_leaves)
+
+    for table, condition in part["reads"]:
+        # A site that is read in one transaction is never compared, and needs no hashes.
+        row_hash = databases.hash_of(table) if n_leaves > 1 else "0"
+        cursor.execute(
+            f"""SELECT {", ".join(_OWN_COLUMNS[table])}, {row_hash}
+                FROM {databases.relation(table, site_id)} t
+                WHERE ({condition}) AND ({row_hash}) % {n_leaves} IN ({unread})"""
+        )
+        kind = reading.schema.field(table).type
+        fields = list(kind.value_type)
+        while rows := cursor.fetchmany(_FETCH_ROWS):
+            typed = [_typed(table, *column) for column in zip(fields, zip(*map(filed, rows)))]
+            records = pa.StructArray.from_arrays(typed, fields=fields)
+            (chunk,) = pa.ListArray.from_arrays([0, len(rows)], records, kind)
+            yield {"slice": part["slice"], "step": reading.step, "n_rows": len(rows), table: chunk}
+    yield part | {"leaves": leaves}
 
 
 def _typed(table: str, column: pa.Field, values: Sequence) -> pa.Array:
@@ -224,13 +294,20 @@ def _typed(table: str, column: pa.Field, values: Sequence) -> pa.Array:
         raise ValueError(f"{table}.{column.name}: {error}") from None
 
 
-def _checksum(databases: Databases, site: dict, reads: Iterable[tuple[str, str]], cursor) -> int:
-    total = 0
-    for table, condition in reads:
-        hashes, relation = databases.hash_of(table), databases.relation(table, site["site_id"])
-        cursor.execute(f"SELECT sum({hashes} + 1) FROM {relation} t WHERE {condition}")
-        total += int(cursor.fetchall()[0][0] or 0)
-    return total % _CHECKSUMS
+def _add_up(databases: Databases, site_id: int, part: dict, cursor) -> list[list[int]]:
+    """Each leaf's sum of hashes and number of rows, worked out by the database."""
+    sums = [[0, 0] for _ in part["leaves"]]
+    for table, condition in part["reads"]:
+        cursor.execute(
+            f"""SELECT row_hash % {len(sums)}, sum(row_hash), count(*)
+                FROM (SELECT {databases.hash_of(table)} AS row_hash
+                      FROM {databases.relation(table, site_id)} t WHERE {condition}) hashed
+                GROUP BY 1"""
+        )
+        for leaf, checksum, n_rows in cursor.fetchall():
+            sums[int(leaf)][0] += int(checksum)
+            sums[int(leaf)][1] += n_rows
+    return sums
 
 
 @contextmanager
