@@ -30,6 +30,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move all files of one folder into another, each in one step."""
+    make(spark, target)
+    for name in child_names(spark, source):
+        file_system, file = hadoop_path(spark, f"{source}/{name}")
+        if not file_system.rename(file, hadoop_path(spark, f"{target}/{name}")[1]):
+            raise OSError(f"could not move {source}/{name} to {target}")
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in all files below a folder."""
     file_system, location = hadoop_path(spark, path)

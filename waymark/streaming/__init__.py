@@ -4,8 +4,9 @@ Each follows tables of `source` as streams of files, keeps its tables and its ch
 `output`, and returns its main table. Started again with the same `output`, it goes on where it
 stopped.
 
-Saves can arrive days late and more than once, and none may be lost, so no job sets a watermark: the
-result is the same for every arrival order and every way of cutting the stream.
+Saves can arrive days late and more than once, and none may be lost, so no job sets a watermark on
+them. The result is the same for every arrival order and every way of cutting the stream, except in
+`stream_due_batches`, which never takes back what it has handed out.
 
 Tables that a job only looks things up in are taken as they are when it starts, except by
 `refresh_on_save`, which opens them anew for every micro-batch.

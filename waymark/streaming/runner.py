@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waymark.session import conf_unless_set
+from waymark.storage.ledger import Ledger
 from waymark.storage.scratch import materialize, scratch_scope
 from waymark.storage.tables import Table
 
@@ -70,7 +71,7 @@ def upsert_into(table: Table, aggregate: DataFrame, pace: Pace) -> DataFrame:
 
 
 def maintain(
-    table: Table,
+    table: Table | Ledger,
     stream: DataFrame,
     handle: Handler,
     pace: Pace,

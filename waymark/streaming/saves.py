@@ -1,4 +1,8 @@
-"""Streams that digest the log of content saves."""
+"""Streams that digest the log of content saves.
+
+They keep no state on the executors. A `Ledger` tells a repeat from a new save, however far apart
+the two arrive.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +10,26 @@ from pyspark.sql import functions as F
 from waymark.defaults import REBUILD_DELAY_SECONDS
 from waymark.functions.predicates import IS_CHANGE, IS_VISIBLE
 from waymark.functions.times import utc_hour
-from waymark.operators.saves import content_changes
 from waymark.operators.visibility import ITEM_KEY
 from waymark.sources.export import stream_table
-from waymark.storage import folders
-from waymark.storage.scratch import output_folder
+from waymark.storage.ledger import Ledger
+from waymark.storage.scratch import materialize, output_folder
 from waymark.storage.tables import Table
-from waymark.streaming.runner import Pace, run, upsert_into
+from waymark.streaming.runner import Pace, maintain
+
+_SAVE = ["event_id", *ITEM_KEY, "ts", "post_status"]
+_ITEM_STATE = {
+    "site_id": "long",
+    "post_id": "long",
+    "event_id": "long",
+    "saved_at": "timestamp",
+    "post_status": "string",
+    "is_visible": "boolean",
+    "n_saves": "long",
+    "batch_id": "long",
+}
+_HOUR_KEY = {"site_id": "long", "hour_start": "timestamp"}
+_COUNTS = _HOUR_KEY | {"n_saves": "long", "n_changes": "long", "n_late": "long"}
 
 
 def stream_content_changes(
@@ -20,40 +37,42 @@ def stream_content_changes(
 ) -> DataFrame:
     """Append each save that invalidates a sitemap to `output/content_changes`, exactly once.
 
-    That is a plain streaming file sink, so other streams can follow it.
+    That is a plain Parquet folder, so other streams can follow it.
     """
-    output = output_folder(spark, output)
-    path = folders.make(spark, f"{output}/content_changes")
-    changes = content_changes(stream_table(spark, source, "save_events", pace.files_per_batch))
-    writer = changes.writeStream.format("parquet").option("path", path)
-    run(spark, writer, f"{path}/_checkpoint", pace)
-    return spark.read.schema(changes.schema).parquet(path)
+    saves = stream_table(spark, source, "save_events", pace.files_per_batch)
+    changes = saves.where(IS_CHANGE).select(_SAVE)
+    ledger = Ledger(spark, f"{output_folder(spark, output)}/content_changes", dict(changes.dtypes))
+    maintain(ledger, changes, ledger.admit, pace)
+    return ledger.read().drop("batch_id")
 
 
 def stream_item_state(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each item's latest saved state in `output/item_state`; an older save never wins."""
-    state = (
-        stream_table(spark, source, "save_events", pace.files_per_batch)
-        .where("NOT is_revision")
-        .dropDuplicates(["event_id"])
-        .groupBy(ITEM_KEY)
-        .agg(
-            F.expr(f"max(struct(ts, event_id, post_status, {IS_VISIBLE} AS is_visible)) AS latest"),
-            F.expr("count(*) AS n_saves"),
-        )
-        .selectExpr(
-            *ITEM_KEY,
-            "latest.event_id",
-            "latest.ts AS saved_at",
-            "latest.post_status",
-            "latest.is_visible",
-            "n_saves",
+    output = output_folder(spark, output)
+    saves = stream_table(spark, source, "save_events", pace.files_per_batch)
+    saves = saves.where("NOT is_revision").selectExpr(*_SAVE, f"{IS_VISIBLE} AS is_visible")
+    ledger = Ledger(spark, f"{output}/item_saves", dict(saves.dtypes))
+    table = Table(spark, f"{output}/item_state", ITEM_KEY)
+    state = "struct(saved_at, event_id, post_status, is_visible)"
+
+    def merge(arrivals: DataFrame) -> None:
+        summary = f"struct(max({state}) AS state, count(*) AS n, max(batch_id) AS id) AS new"
+        admitted = ledger.admit(arrivals).withColumnRenamed("ts", "saved_at")
+        news = materialize(admitted.groupBy(ITEM_KEY).agg(F.expr(summary)), "items")
+        stored = table.read(if_absent=_ITEM_STATE).join(news, ITEM_KEY, "left_semi")
+        # An item remembers the last batch that it counted, so a repeated batch adds nothing.
+        merged = (
+            news.join(stored, ITEM_KEY, "left")
+            .where("batch_id IS NULL OR batch_id < new.id")
+            .withColumn("latest", F.expr(f"greatest(new.state, {state})"))
+            .selectExpr(*ITEM_KEY, "latest.*", "new.n + nvl(n_saves, 0) n_saves", "new.id batch_id")
         )
-    )
-    table = Table(spark, f"{output_folder(spark, output)}/item_state", ITEM_KEY)
-    return upsert_into(table, state, pace)
+        table.upsert(merged.select(*_ITEM_STATE))
+
+    maintain(table, saves, merge, pace)
+    return table.read(if_absent=_ITEM_STATE).drop("batch_id")
 
 
 def stream_change_counts(
@@ -64,16 +83,27 @@ def stream_change_counts(
     late_after_seconds: int = REBUILD_DELAY_SECONDS,
 ) -> DataFrame:
     """Count each site's saves, changes and late arrivals per UTC hour in `output/change_counts`."""
+    output = output_folder(spark, output)
     is_late = f"unix_micros(received_at) - unix_micros(ts) > {late_after_seconds * 1_000_000}"
-    counts = (
-        stream_table(spark, source, "save_events", pace.files_per_batch)
-        .dropDuplicates(["event_id"])
-        .groupBy("site_id", utc_hour("ts").alias("hour_start"))
-        .agg(
-            F.expr("count(*) AS n_saves"),
-            F.expr(f"count_if({IS_CHANGE}) AS n_changes"),
-            F.expr(f"count_if({is_late}) AS n_late"),
-        )
+    saves = stream_table(spark, source, "save_events", pace.files_per_batch).selectExpr(
+        "event_id", "site_id", "ts", f"{IS_CHANGE} AS is_change", f"{is_late} AS is_late"
     )
-    table = Table(spark, f"{output_folder(spark, output)}/change_counts", ["site_id", "hour_start"])
-    return upsert_into(table, counts, pace)
+    ledger = Ledger(spark, f"{output}/counted_saves", dict(saves.dtypes))
+    table = Table(spark, f"{output}/change_counts", list(_HOUR_KEY))
+    hour = ["site_id", utc_hour("ts").alias("hour_start")]
+
+    def recount(arrivals: DataFrame) -> None:
+        touched = ledger.admit(arrivals).select(hour).distinct()
+        counts = (
+            ledger.around(arrivals)
+            .groupBy(hour)
+            .agg(
+                F.expr("count(*) AS n_saves"),
+                F.expr("count_if(is_change) AS n_changes"),
+                F.expr("count_if(is_late) AS n_late"),
+            )
+        )
+        table.upsert(counts.join(touched, table.key, "left_semi"))
+
+    maintain(table, saves, recount, pace)
+    return table.read(if_absent=_COUNTS)
