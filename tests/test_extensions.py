@@ -1,10 +1,13 @@
+from itertools import count
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, defined, post, site, write_export
-from waymark.extensions.hooks import Contribution, PageSize, Url, per_site
-from waymark.plans.build import rewrite_locs, run_extension_hooks
+from waymark.extensions import hooks
+from waymark.extensions.hooks import Contribution, PageSize, Url, per_item, per_site
+from waymark.plans.build import extension_entries, rewrite_locs, run_extension_hooks
 from waymark.storage.tables import Table
 
 
@@ -85,3 +88,37 @@ def test_a_rewrite_can_be_a_pandas_udf(spark, source):
         "https://m.s1.example/p2/": True,
         "https://s1.example/p3/": False,
     }
+
+
+def test_rows_leave_a_hook_before_it_ends():
+    def endless(site):
+        return (Url(f"{site['base']}/{n}") for n in count())
+
+    batches = hooks.hook_batches(endless, [{"site_id": 1, "base": "https://s1.example"}])
+    assert [len(next(batches)) for _ in range(3)] == [hooks.ROWS_PER_BATCH] * 3
+
+
+def test_a_late_failure_takes_back_the_rows_already_streamed(spark, source):
+    def catalogue(site):
+        yield from (Url(f"{site['base']}/item/{n}") for n in range(25_000))
+        if site["site_id"] == 2:
+            raise ConnectionError("lost the shop")
+
+    added = extension_entries(spark, source, extensions=[per_site(catalogue)])
+    counts = added.groupBy("site_id", "extension").agg(F.count_distinct("loc"))
+    assert_same_rows(counts, [(1, "catalogue", 25_000), (3, "catalogue", 25_000)])
+
+
+def test_a_hook_can_run_for_each_listed_item(spark, source):
+    def print_version(item):
+        yield Url(f"{item['loc']}print/")
+
+    entries = run_extension_hooks(spark, source, extensions=[per_item(print_version)])
+    added = paths(entries, "section = 'extra' AND site_id IN (1, 4)")
+    assert added == [f"s1.example/p{n}/print/" for n in (1, 2, 3)]
+
+
+def test_a_hook_is_a_table_function_in_sql(spark):
+    spark.udtf.register("about", hooks.table_function(lambda row: [Url(f"{row['base']}/about/")]))
+    added = spark.sql("SELECT site_id, loc FROM about(TABLE(SELECT 7L site_id, 'x' base))")
+    assert added.collect() == [(7, "x/about/")]

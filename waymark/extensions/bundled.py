@@ -1,9 +1,9 @@
-"""Extensions that come with the library, one of each style."""
+"""Extensions that come with the library, in each of the styles."""
 
 from collections.abc import Iterator
 from datetime import date
 
-from waymark.extensions.hooks import Contribution, PageSize, Url, per_site
+from waymark.extensions.hooks import Contribution, PageSize, Url, per_item, per_site
 from waymark.operators.listings import ARCHIVES
 from waymark.operators.permalinks import with_permalinks
 from waymark.operators.visibility import listed_items
@@ -34,12 +34,30 @@ def attachment_pages(content: Content, _as_of: date) -> Contribution:
     )
 
 
-def magazine_theme(site: dict) -> Iterator[Url | PageSize]:
-    """Describe a theme that offers a feed, and whose archives show headlines, so more on a page."""
+def site_feed(site: dict) -> Iterator[Url]:
+    """List the feed of a site's newest posts."""
     feed = "/feed/" if site["permalink_structure"] else "/?feed=rss"
     yield Url(site["base"] + feed, changefreq="hourly", priority=FEED_PRIORITY)
+
+
+def comment_feed(item: dict) -> Iterator[Url]:
+    """List the feed of an item's comments."""
+    loc = item["loc"]
+    feed = f"{loc}&feed=rss" if "?" in loc else f"{loc.rstrip('/')}/feed/"
+    yield Url(feed, item["modified_on"], priority=FEED_PRIORITY)
+
+
+def headline_archives(site: dict) -> Iterator[PageSize]:
+    """Describe archives that show only headlines, and so more posts on a page."""
     for section in ARCHIVES:
         yield PageSize(section, site["posts_per_page"] * HEADLINES_PER_POST)
 
 
+def magazine_theme(site: dict) -> Iterator[Url | PageSize]:
+    """Describe a theme with a feed and with headline archives."""
+    yield from site_feed(site)
+    yield from headline_archives(site)
+
+
 BUNDLED = (attachment_pages, per_site(magazine_theme))
+FEEDS = (per_site(site_feed), per_item(comment_feed, ["post"]))

@@ -1,19 +1,25 @@
 """The extension interface, and a build that runs extensions."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial, reduce, wraps
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from waymark.operators.entries import URL_FIELDS, Rewrite, build_entries
-from waymark.operators.joins import union_all
+from waymark.operators.joins import join_sites, union_all
+from waymark.operators.pages import SitePages
 from waymark.operators.pagination import PAGE_SIZE_COLUMNS
-from waymark.sources.content import Content
+from waymark.operators.permalinks import with_permalinks
+from waymark.operators.visibility import ITEM_SECTIONS, listed_items
+from waymark.sources.content import NO_EXTENSIONS, Content
 from waymark.sources.export import conform
 from waymark.storage.scratch import materialize
 
@@ -37,9 +43,57 @@ class Contribution:
 Extension = Callable[[Content, date], Contribution]
 
 
+@dataclass(frozen=True)
+class Installed:
+    """An extension under a name, in use on the sites whose settings satisfy the SQL `active`.
+
+    Builds record the names that each site used, and the incremental jobs redo the sites whose names
+    have changed. So put a version in the name to roll out new code. An extension that is passed
+    bare is in use everywhere, under the name of its function.
+    """
+
+    name: str
+    extension: Extension
+    active: str = "true"
+
+    def __post_init__(self):
+        if not re.fullmatch(r"[\w<>.@:/+ -]+", self.name):
+            raise ValueError(f"not a name for an extension: {self.name!r}")
+
+    @classmethod
+    def of(cls, extension: Extension) -> "Installed":
+        """The extension itself, if it is installed already."""
+        if isinstance(extension, cls):
+            return extension
+        named = getattr(extension, "func", extension)
+        return cls(getattr(named, "__name__", type(named).__name__), extension)
+
+    def __call__(self, content: Content, as_of: date) -> Contribution:
+        """What the extension brings to the sites that use it. It sees no other site's settings."""
+        if self.active == "true":
+            return self.extension(content, as_of)
+        users = materialize(conform(content.settings.where(self.active), "sites"), "sites")
+        given = self.extension(content.with_tables(sites=users), as_of)
+
+        def of_users(rows: DataFrame | None) -> DataFrame | None:
+            if rows is None:
+                return None
+            return join_sites(rows, users.select("site_id"), *rows.columns, how="left_semi")
+
+        def rewrite(loc: Column) -> Column:
+            return F.when(F.array_contains("extensions", self.name), given.rewrite(loc))
+
+        return Contribution(
+            entries=of_users(given.entries),
+            page_sizes=of_users(given.page_sizes),
+            rewrite=given.rewrite and rewrite,
+            failures=of_users(given.failures),
+        )
+
+
 @dataclass(frozen=True)
 class Url:
-    """A URL that a per-site hook adds. `changefreq` is a label, or days per change as text."""
+    """A URL that a hook adds. `changefreq` is a label, or days per change as text."""
 
     loc: str
     lastmod: date | None = None
@@ -49,15 +103,18 @@ class Url:
 
 @dataclass(frozen=True)
 class PageSize:
-    """A page size that a per-site hook sets, for one listing or a whole section."""
+    """A page size that a hook sets, for one listing or a whole section."""
 
     section: str
     posts_per_page: int
     entity_key: str | None = None
 
 
-SiteHook = Callable[[dict], Iterable[Url | PageSize]]
+Hook = Callable[[dict], Iterable[Url | PageSize]]
 
+ROWS_PER_BATCH = 10_000
+_WRONG_VALUE = (pa.ArrowException, OverflowError, TypeError, ValueError)
+_ITEM_FIELDS = ["site_id", "post_id", "post_type", "post_name", "base", "loc", "modified_on"]
 _HOOK_OUTPUT = pa.schema(
     {
         "site_id": pa.int64(),
@@ -73,26 +130,68 @@ _HOOK_OUTPUT = pa.schema(
 )
 
 
-def per_site(hook: SiteHook) -> Extension:
+def per_site(hook: Hook) -> Extension:
     """Make an extension of a plain function that is called with each open site's settings.
 
-    It runs on the executors. If it raises for a site, that site gets nothing from it and the error
-    is reported, while all other sites are built as usual.
+    It runs on the executors, and may yield any number of rows: they stream out as they come. If it
+    raises for a site, that site gets nothing from it and the error is reported, while all other
+    sites are built as usual.
     """
 
+    @wraps(hook)
     def extension(content: Content, _as_of: date) -> Contribution:
-        sites = content.settings.where("is_open")
-        called = sites.mapInArrow(partial(_call, hook=hook), from_arrow_schema(_HOOK_OUTPUT))
-        results = materialize(called, "hook")
-        return Contribution(
-            entries=results.where("loc IS NOT NULL").select("site_id", *URL_FIELDS),
-            page_sizes=results.where("section IS NOT NULL").select(PAGE_SIZE_COLUMNS),
-            failures=results.where("error IS NOT NULL").select("site_id", "error"),
-        )
+        return _contribution(hook, content.settings.where("is_open"))
 
     return extension
 
 
+def per_item(hook: Hook, sections: Sequence[str] = ITEM_SECTIONS) -> Extension:
+    """Like `per_site`, for a function of each listed item; a large site then runs in many tasks.
+
+    It gets `site_id`, `post_id`, `post_type`, `post_name`, `base`, `loc` and `modified_on`.
+    """
+
+    @wraps(hook)
+    def extension(content: Content, _as_of: date) -> Contribution:
+        paths = SitePages(content).paths if "page" in sections else None
+        items = with_permalinks(listed_items(content, sections), paths)
+        return _contribution(hook, items.select(_ITEM_FIELDS))
+
+    return extension
+
+
+def table_function(hook: Hook):
+    """The hook as an Arrow table function over any table with a `site_id`.
+
+    Call it with `rows.asTable()`, or register it and select from `NAME(TABLE(rows))` in SQL. Each
+    result is a URL, a page size or an `error`, and no more than a batch of them is ever held.
+    """
+
+    @F.arrow_udtf(returnType=from_arrow_schema(_HOOK_OUTPUT))
+    class HookRows:
+        def eval(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            return hook_batches(hook, rows.to_pylist())
+
+    return HookRows
+
+
+def hook_batches(hook: Hook, rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    """What the hook yields for the rows, in batches of `ROWS_PER_BATCH`."""
+    results = (result for row in rows for result in _results(hook, row))
+    for some in batched(results, ROWS_PER_BATCH):
+        try:
+            yield pa.RecordBatch.from_pylist(some, _HOOK_OUTPUT)
+        except _WRONG_VALUE:
+            yield from (_typed(list(own)) for _, own in groupby(some, itemgetter("site_id")))
+
+
+def with_extensions(content: Content, extensions: Sequence[Extension]) -> Content:
+    """The content, with the names of the extensions that each site uses among its settings."""
+    installed = map(Installed.of, extensions)
+    names = ", ".join(f"if({each.active}, '{each.name}', NULL)" for each in installed)
+    return content.with_extensions(f"array_compact(array({names}))" if names else NO_EXTENSIONS)
+
+
 def build_with_extensions(
     content: Content, as_of: date, extensions: Sequence[Extension]
 ) -> tuple[DataFrame, DataFrame]:
@@ -101,6 +200,7 @@ def build_with_extensions(
     Rewrites are applied in the order given, and of two page sizes for the same target the later
     extension's wins. A failure's `extension_no` counts from 0 in that order.
     """
+    content = with_extensions(content, extensions)
     extras, sizes, rewrites = [content.extra_entries], [], []
     failures = [content.sites.selectExpr("site_id", "'' AS error", "0 AS extension_no").limit(0)]
     for number, extension in enumerate(extensions):
@@ -123,15 +223,33 @@ def build_with_extensions(
     return entries, union_all(failures)
 
 
-def _call(batches: Iterator[pa.RecordBatch], hook: SiteHook) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        results = [_call_for_site(site, hook) for site in batch.to_pylist()]
-        yield from pa.Table.from_batches(results, _HOOK_OUTPUT).combine_chunks().to_batches()
+def _contribution(hook: Hook, rows: DataFrame) -> Contribution:
+    results = materialize(table_function(hook)(rows.asTable()), "hook")
+    failures = results.where("error IS NOT NULL").groupBy("site_id").agg(F.expr("min(error) error"))
+    failures = materialize(failures, "failures")
+    # A site's earlier rows are long gone from the task when its hook fails, so they are cut here.
+    if not failures.isEmpty():
+        results = join_sites(results, failures.select("site_id"), "loc", how="left_anti")
+    return Contribution(
+        entries=results.where("loc IS NOT NULL").select("site_id", *URL_FIELDS),
+        page_sizes=results.where("section IS NOT NULL").select(PAGE_SIZE_COLUMNS),
+        failures=failures,
+    )
 
 
-def _call_for_site(site: dict, hook: SiteHook) -> pa.RecordBatch:
-    key = {"site_id": site["site_id"]}
+def _results(hook: Hook, row: dict) -> Iterator[dict]:
+    key = {"site_id": row["site_id"]}
     try:
-        return pa.RecordBatch.from_pylist([asdict(made) | key for made in hook(site)], _HOOK_OUTPUT)
+        for made in hook(row):
+            yield vars(made) | key
     except Exception as error:
-        return pa.RecordBatch.from_pylist([key | {"error": repr(error)}], _HOOK_OUTPUT)
+        yield key | {"error": repr(error)}
+
+
+def _typed(results: list[dict]) -> pa.RecordBatch:
+    """Some results of one site or, if a value does not fit its column, that error."""
+    try:
+        return pa.RecordBatch.from_pylist(results, _HOOK_OUTPUT)
+    except _WRONG_VALUE as error:
+        failure = {"site_id": results[0]["site_id"], "error": repr(error)}
+        return pa.RecordBatch.from_pylist([failure], _HOOK_OUTPUT)

@@ -1,5 +1,6 @@
 """Jobs that build whole sitemaps: as entries, as XML elements and as documents."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -7,29 +8,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.defaults import AS_OF
-from waymark.extensions.bundled import BUNDLED
-from waymark.extensions.hooks import Extension, build_with_extensions
+from waymark.extensions.bundled import BUNDLED, FEEDS
+from waymark.extensions.hooks import Extension, Installed, build_with_extensions, with_extensions
 from waymark.operators import documents
 from waymark.operators.documents import Layout
 from waymark.operators.entries import (
     ENTRY_COLUMNS,
     ENTRY_KEY,
     PUBLISHABLE_COLUMNS,
+    URL_FIELDS,
     Rewrite,
     build_entries,
+    extra_entries,
 )
+from waymark.operators.joins import union_all
+from waymark.plans.ingest import load_catalog
+from waymark.sources.catalog import CATALOG_SOURCE
 from waymark.sources.content import Content, read_content
 from waymark.storage.scratch import output_folder, scratch_scope
 from waymark.storage.tables import Table
 
-_BUILT_SITES = {"site_id": "long", "settings_digest": "long"}
+_BUILT_SITES = {"site_id": "long", "settings_digest": "long", "extensions": "array<string>"}
 
 
 class BuiltEntries:
     """The table `output/entries`, which full builds replace and partial ones update by site.
 
     A site may have no entries, so `output/built_sites` records which sites the table covers, and
-    under which settings.
+    under which settings and extensions. Once the table exists, every job that publishes to this
+    output keeps it as current as the files, so that publishing from it never undoes an edit.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -56,25 +63,42 @@ class BuiltEntries:
         self._sites.upsert(settings.select(*_BUILT_SITES), clear=chosen)
         return written
 
+    def invalidate(self, saved: DataFrame) -> None:
+        """Mark the entries of the `saved` site ids as `outdated` until they are built again."""
+        if self.exists():
+            ids = saved.select("site_id").distinct()
+            covered = self.covered().join(ids, "site_id", "left_semi")
+            self._sites.upsert(covered.withColumn("settings_digest", F.lit(None).cast("long")))
+
+    def covered(self) -> DataFrame:
+        """The sites that have been built, with their `settings_digest` and `extensions` then."""
+        sites = self._sites.read(if_absent=_BUILT_SITES)
+        if "extensions" in sites.columns:
+            return sites
+        return sites.withColumn("extensions", F.lit(None).cast(_BUILT_SITES["extensions"]))
+
     def outdated(self, settings: DataFrame) -> DataFrame:
-        """The ids of the covered sites that are gone, or were built under other settings."""
-        covered = self._sites.read(if_absent=_BUILT_SITES)
-        return covered.join(settings, list(_BUILT_SITES), "left_anti").select("site_id")
+        """The ids of the covered sites that are gone, invalidated or built under other settings.
+
+        Their extensions are compared only if `settings` has that column.
+        """
+        compared = [name for name in _BUILT_SITES if name in settings.columns]
+        return self.covered().join(settings, compared, "left_anti").select("site_id")
 
     def missing(self, settings: DataFrame) -> DataFrame:
         """The ids of the sites that are not covered."""
-        covered = self._sites.read(if_absent=_BUILT_SITES)
-        return settings.join(covered, "site_id", "left_anti").select("site_id")
+        return settings.join(self.covered(), "site_id", "left_anti").select("site_id")
 
 
 def extended_entries(
     content: Content, as_of: date, extensions: Sequence[Extension], output: str
 ) -> DataFrame:
     """Build with the extensions, and update these sites' rows in `output/extension_failures`."""
+    table = Table(content.sites.sparkSession, f"{output}/extension_failures", key=["site_id"])
     if not extensions:
+        table.clear(content.sites)
         return build_entries(content, as_of)
     entries, failures = build_with_extensions(content, as_of, extensions)
-    table = Table(entries.sparkSession, f"{output}/extension_failures", key=["site_id"])
     table.upsert(failures, clear=content.sites)
     return entries
 
@@ -91,6 +115,19 @@ def build_sitemap(
     return run_extension_hooks(spark, source, as_of, output, extensions=())
 
 
+def build_from_catalog(
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    output: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Run `load_catalog`, by default into a new database, and `build_sitemap` from its tables."""
+    output, database = output_folder(spark, output), database or f"waymark_{uuid.uuid4().hex}"
+    load_catalog(spark, source, output, database)
+    return build_sitemap(spark, CATALOG_SOURCE + database, as_of, output)
+
+
 def run_extension_hooks(
     spark: SparkSession,
     source: str,
@@ -105,11 +142,27 @@ def run_extension_hooks(
     """
     output = output_folder(spark, output)
     with scratch_scope():
-        content = read_content(spark, source, output)
+        content = with_extensions(read_content(spark, source, output), extensions)
         entries = extended_entries(content, as_of, extensions, output)
         return BuiltEntries(spark, output).replace(entries, content.settings).select(ENTRY_COLUMNS)
 
 
+def extension_entries(
+    spark: SparkSession, source: str, as_of: date = AS_OF, extensions: Sequence[Extension] = FEEDS
+) -> DataFrame:
+    """List the URLs that each extension would add, to check them before anything is published."""
+    content = with_extensions(read_content(spark, source), extensions)
+    added = [("", content.extra_entries.limit(0))]
+    added += ((each.name, each(content, as_of).entries) for each in map(Installed.of, extensions))
+    return union_all(
+        extra_entries(urls, content.settings).select(
+            "site_id", F.lit(name).alias("extension"), *URL_FIELDS
+        )
+        for name, urls in added
+        if urls is not None
+    )
+
+
 def lite_version(loc: Column) -> Column:
     """The URL of a page's lightweight version, one folder below it."""
     return F.concat(loc, F.when(loc.endswith("/"), "lite/").otherwise("/lite/"))
