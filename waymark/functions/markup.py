@@ -41,22 +41,22 @@ def plain_decimal(number: str) -> Column:
     )
 
 
-def url_element() -> Column:
+def url_element(loc: str = "loc", changefreq: str = "changefreq") -> Column:
     """An entry as a url element, one field to a line. Null fields are left out."""
     return _element(
         "url",
-        _line("loc", xml_escape(F.col("loc"))),
+        _line("loc", xml_escape(F.col(loc))),
         _line("lastmod", F.col("lastmod").cast("string")),
-        _line("changefreq", xml_escape(F.col("changefreq"))),
+        _line("changefreq", xml_escape(F.col(changefreq))),
         _line("priority", plain_decimal("priority")),
     )
 
 
-def mobile_url_element() -> Column:
+def mobile_url_element(loc: str = "loc") -> Column:
     """An entry in the mobile format: no frequency or weight, and a lastmod even if it is empty."""
     return _element(
         "url",
-        _line("loc", xml_escape(F.col("loc"))),
+        _line("loc", xml_escape(F.col(loc))),
         _line("lastmod", F.expr("coalesce(CAST(lastmod AS STRING), '')")),
         F.lit("<mobile:mobile/>\n"),
     )
@@ -69,16 +69,21 @@ def index_element(loc: Column, lastmod: Column) -> Column:
     )
 
 
-def document_head(generator: str, stylesheet: str) -> Column:
+def comment_text(text: str) -> str:
+    """The text, if it can stand in an XML comment."""
+    if "--" in text:
+        raise ValueError(f"an XML comment cannot hold '--': {text!r}")
+    return text
+
+
+def document_head(generator: str | Column, stylesheet: str) -> Column:
     """Everything before a site's first url element; reads `debug` and `mobile_sitemap`."""
-    if "--" in generator:
-        raise ValueError(f"an XML comment cannot hold '--': {generator!r}")
     href = escape(stylesheet, {'"': "&quot;"})
     return F.concat(
         F.lit(XML_DECLARATION),
-        F.when(F.col("debug"), f"<!-- Debug: {generator} -->\n").otherwise(
-            f"<!-- Generator: {generator} -->\n"
-        ),
+        F.when(F.col("debug"), "<!-- Debug: ").otherwise("<!-- Generator: "),
+        F.lit(comment_text(generator)) if isinstance(generator, str) else generator,
+        F.lit(" -->\n"),
         F.when(F.col("mobile_sitemap"), MOBILE_URLSET_START).otherwise(
             f'<?xml-stylesheet type="text/xsl" href="{href}" ?>\n{URLSET_START}'
         ),

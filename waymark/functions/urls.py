@@ -27,3 +27,11 @@ def url_rest(url: str) -> Column:
 def form_encode(text: str) -> Column:
     """Encode text as a query value, keeping only ASCII letters, digits, '-', '_' and '.'."""
     return F.expr(f"replace(url_encode({text}), '*', '%2A')")
+
+
+def percent_encode(url: str) -> Column:
+    """Encode every UTF-8 byte that is not visible ASCII. A '%' that is already there stays."""
+    runs = f"regexp_extract_all({url}, '[!-~]+|[^!-~]+', 0)"
+    encoded = "if(run RLIKE '^[!-~]', run, regexp_replace(hex(run), '..', '%$0'))"
+    rebuilt = f"array_join(transform({runs}, run -> {encoded}), '')"
+    return F.expr(f"if({url} RLIKE '[^!-~]', {rebuilt}, {url})")

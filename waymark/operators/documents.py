@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from waymark import defaults
 from waymark.functions import markup
-from waymark.functions.urls import SITEMAP_FILE
+from waymark.functions.frequency import PROTOCOL_LABELS
+from waymark.functions.urls import SITEMAP_FILE, percent_encode
+from waymark.operators.cutting import cut_greedily
 from waymark.operators.entries import SECTIONS, URL_FIELDS
 from waymark.operators.joins import join_sites, union_all
 from waymark.operators.numbering import number_rows, ready_for_numbering
@@ -33,15 +35,37 @@ _FOLDED = "n_urls long, first_loc string, last_loc string, lastmod date"
 
 @dataclass(frozen=True)
 class Layout:
-    """How documents are cut and headed."""
+    """How documents are cut and headed. `generator` names the release that writes them.
+
+    With `bytes_per_file`, a file also ends before the entry that would take it past that size.
+    `on_invalid` says what becomes of a document that crawlers would reject: 'publish' it as it is
+    and note the problem; 'repair' it, by percent-encoding addresses and leaving out unknown
+    frequency labels; or 'fail' before any file is replaced.
+    """
 
     urls_per_file: int = defaults.URLS_PER_FILE
     generator: str = defaults.GENERATOR
     stylesheet: str = defaults.STYLESHEET
+    bytes_per_file: int | None = None
+    on_invalid: str = "publish"
 
     def __post_init__(self):
         if not 1 <= self.urls_per_file <= defaults.URLS_PER_FILE:
             raise ValueError(f"a sitemap file holds 1 to {defaults.URLS_PER_FILE} URLs")
+        if not 1 <= self.max_bytes <= defaults.BYTES_PER_FILE:
+            raise ValueError(f"a sitemap file holds 1 to {defaults.BYTES_PER_FILE} bytes")
+        if self.on_invalid not in ("publish", "repair", "fail"):
+            raise ValueError("on_invalid must be 'publish', 'repair' or 'fail'")
+        markup.comment_text(self.generator)
+
+    @property
+    def max_bytes(self) -> int:
+        """The size above which a file counts as too large."""
+        return defaults.BYTES_PER_FILE if self.bytes_per_file is None else self.bytes_per_file
+
+    def address(self, url: str) -> Column:
+        """A URL, given as SQL, as it is to be written."""
+        return percent_encode(url) if self.on_invalid == "repair" else F.expr(url)
 
 
 def order_entries(entries: DataFrame, *columns: str) -> DataFrame:
@@ -55,10 +79,15 @@ def order_entries(entries: DataFrame, *columns: str) -> DataFrame:
     return numbered.selectExpr("site_id", "url_no", *columns, "group_size")
 
 
-def render(entries: DataFrame) -> DataFrame:
-    """Add `element`, each entry's XML in the format of its site."""
-    mobile = F.when(F.col("mobile_sitemap"), markup.mobile_url_element())
-    return entries.withColumn("element", mobile.otherwise(markup.url_element()))
+def render(entries: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """Add `element`, each entry's XML in the format of its site, and the `address` in it."""
+    label = F.col("changefreq")
+    if layout.on_invalid == "repair":
+        label = F.when(label.isin(*PROTOCOL_LABELS), label)
+    written = entries.withColumns({"address": layout.address("loc"), "label": label})
+    mobile = F.when(F.col("mobile_sitemap"), markup.mobile_url_element("address"))
+    element = mobile.otherwise(markup.url_element("address", "label"))
+    return written.withColumn("element", element).drop("label")
 
 
 def sitemap_documents(
@@ -70,21 +99,27 @@ def sitemap_documents(
 ) -> DataFrame:
     """One `document` per site in `sites` and shard; a site without entries gets an empty one.
 
-    `sites` needs `debug` and `mobile_sitemap`, and all its columns are passed on. Added are
-    `shard`, `n_shards`, `file_name`, `n_urls`, `first_loc`, `last_loc` and `lastmod`.
+    `sites` needs `debug` and `mobile_sitemap`, and may name a `release` of its own in place of the
+    layout's generator. All its columns are passed on. Added are `shard`, `n_shards`, `file_name`,
+    `n_urls`, `first_loc`, `last_loc` and `lastmod`.
 
     Spark's own string aggregates keep over a hundred groups on the heap, which is too many when
     each is a whole file. So Spark partitions and sorts the elements, and tasks join one shard at a
     time. A `sink` gets the documents in that same task, with the site's columns in the struct
     `file`, and returns its `sink_fields` in place of `document`.
     """
-    urls, split = _cut_into_shards(entries, layout.urls_per_file)
+    generator = F.col("release") if "release" in sites.columns else layout.generator
+    headed = sites.withColumn("head", markup.document_head(generator, layout.stylesheet))
+    urls = ready_for_numbering(_sortable(entries, *URL_FIELDS, "mobile_sitemap"))
+    if layout.bytes_per_file:
+        urls, split = _cut_by_size(urls, headed, layout)
+    else:
+        urls, split = _cut_by_count(urls, layout.urls_per_file)
     # Each shard's head sorts before its entries, which saves joining sites to documents.
     file_name = f"if(n_shards = 1, '{SITEMAP_FILE}', 'sitemap-' || shard || '.xml') AS file_name"
     heads = (
-        sites.join(split, "site_id", "left")
+        headed.join(split, "site_id", "left")
         .fillna({"n_shards": 1})
-        .withColumn("head", markup.document_head(layout.generator, layout.stylesheet))
         .selectExpr("*", "explode(sequence(1, n_shards)) AS shard")
         .selectExpr(
             "site_id",
@@ -98,16 +133,17 @@ def sitemap_documents(
     return (
         parts.repartition("site_id", "shard")
         .sortWithinPartitions("site_id", "shard", *_ORDER)
-        .transform(render)
-        .selectExpr("site_id", "shard", "file", "loc", "lastmod", "coalesce(head, element) element")
+        .transform(render, layout)
+        .withColumns({"loc": F.col("address"), "element": F.coalesce("head", "element")})
+        .select("site_id", "shard", "file", "loc", "lastmod", "element")
         .mapInArrow(lambda batches: map(sink, _fold(batches)), schema)
         .selectExpr("file.*", "* EXCEPT (file)")
     )
 
 
-def index_documents(shards: DataFrame) -> DataFrame:
+def index_documents(shards: DataFrame, layout: Layout) -> DataFrame:
     """The `file` and `document` of each split site's index, from rows with `base` and `folder`."""
-    element = markup.index_element(F.expr("concat(base, '/', file_name)"), F.col("lastmod"))
+    element = markup.index_element(layout.address("concat(base, '/', file_name)"), F.col("lastmod"))
     document = F.concat(
         F.lit(markup.XML_DECLARATION + markup.INDEX_START),
         F.expr("listagg(element) WITHIN GROUP (ORDER BY shard)"),
@@ -118,7 +154,8 @@ def index_documents(shards: DataFrame) -> DataFrame:
         .withColumn("element", element)
         .groupBy("site_id", "folder", "n_shards")
         .agg(document.alias("document"))
-        .selectExpr(f"struct(folder, '{SITEMAP_FILE}' AS file_name, n_shards) AS file", "document")
+        .withColumn("file_name", F.lit(SITEMAP_FILE))
+        .selectExpr("struct(site_id, folder, file_name, n_shards) AS file", "document")
     )
 
 
@@ -128,7 +165,7 @@ def _sortable(entries: DataFrame, *columns: str) -> DataFrame:
     return ranked.selectExpr(*dict.fromkeys(["site_id", *columns, *_ORDER]))
 
 
-def _cut_into_shards(entries: DataFrame, urls_per_file: int) -> tuple[DataFrame, DataFrame]:
+def _cut_by_count(urls: DataFrame, urls_per_file: int) -> tuple[DataFrame, DataFrame]:
     """Sortable entries with their `shard`, and the `n_shards` of the sites that have several.
 
     Only those sites' entries have to be numbered.
@@ -137,7 +174,6 @@ def _cut_into_shards(entries: DataFrame, urls_per_file: int) -> tuple[DataFrame,
     def shard_of(number: str) -> Column:
         return F.expr(f"CAST(({number} - 1) DIV {urls_per_file} + 1 AS INT)")
 
-    urls = ready_for_numbering(_sortable(entries, *URL_FIELDS, "mobile_sitemap"))
     split = urls.groupBy("site_id").agg(shard_of("count(*)").alias("n_shards"))
     split = materialize(split.where("n_shards > 1"), "sites")
     if split.isEmpty():
@@ -148,6 +184,27 @@ def _cut_into_shards(entries: DataFrame, urls_per_file: int) -> tuple[DataFrame,
     return union_all([whole, numbered.withColumn("shard", shard_of("url_no"))]), split
 
 
+def _cut_by_size(urls: DataFrame, sites: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """Like `_cut_by_count`, under both limits. A site's `head` takes up part of each file."""
+    sized = render(urls, layout).select(*urls.columns, F.octet_length("element").alias("size"))
+    room = F.lit(layout.max_bytes - len(markup.URLSET_END)) - F.octet_length("head")
+    too_large = materialize(
+        sized.groupBy("site_id")
+        .agg(F.expr("count(*) AS n_urls"), F.expr("sum(size) AS n_bytes"))
+        .join(sites.select("site_id", room.alias("room")), "site_id")
+        .where(f"n_urls > {layout.urls_per_file} OR n_bytes > room")
+        .select("site_id", "room"),
+        "sites",
+    )
+    if too_large.isEmpty():
+        return urls.withColumn("shard", F.lit(1)), too_large.selectExpr("site_id", "1 AS n_shards")
+    marked = join_sites(sized, too_large, "_row", how="left")
+    whole = marked.where("room IS NULL").withColumn("shard", F.lit(1))
+    numbered = number_rows(marked.where("room IS NOT NULL"), ["site_id"], _ORDER, "url_no")
+    sharded, split = cut_greedily(numbered, layout.urls_per_file)
+    return union_all([whole, sharded]), split
+
+
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join sorted elements into documents. A shard that goes on in the next batch is held back."""
     held = []
