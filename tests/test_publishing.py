@@ -22,7 +22,7 @@ from waymark.operators.documents import Layout
 from waymark.plans import publish
 from waymark.plans.build import build_sitemap
 from waymark.plans.rebuilds import rebuild_changed_sites
-from waymark.sinks.publication import Publication
+from waymark.sinks.publication import InvalidSitemapError, Publication
 from waymark.sources.published import VerificationError, read_published
 from waymark.storage.files import FileStore
 from waymark.storage.tables import Table
@@ -195,7 +195,8 @@ def test_a_nightly_rebuild_is_published_from_its_table(spark, tmp_path, output):
     manifest = publish.write_sitemaps(spark, source, output=output)
 
     found = read_published(manifest, Publication(spark, output).root)
-    assert found.where("site_id = 1 AND priority IS NOT NULL").count() == 5
+    assert found.where("site_id = 1 AND priority IS NOT NULL").count() == 6
+    assert "https://s1.example/feed/" in advertised(output, "s1.example")
     assert_same_rows(
         found.where("site_id = 2").select("loc", "priority"),
         [(f"https://s2.example/{path}", None) for path in ("", "p1/", "feed/")],
@@ -209,13 +210,13 @@ def test_a_partial_publication_keeps_the_manifests_true(spark, tmp_path, output)
 
     add_file(source, "posts", [post(1, 2), post(2, 2)])
     add_file(source, "save_events", [save(1, 2, 29 * 86_400)])
-    rebuild_changed_sites(spark, source, output=output, publish=True)
+    rebuild_changed_sites(spark, source, output=output, publish=True, layout=SMALL_FILES)
 
     manifest = Table(spark, f"{output}/manifest").read()
     found = read_published(manifest, Publication(spark, output).root)
     assert dict(found.groupBy("site_id").count().collect()) == {1: 5, 2: 6}
     files = Table(spark, f"{output}/file_manifest").read()
-    assert_same_rows(files.select("site_id", "n_urls"), [(1, 2), (1, 2), (1, 1), (2, 6)])
+    assert_same_rows(files.select("site_id", "n_urls"), [(1, 2), (1, 2), (1, 1), *[(2, 2)] * 3])
 
 
 def test_only_real_collisions_and_unstorable_names_are_refused(spark, tmp_path, output):
@@ -257,7 +258,7 @@ def test_sites_that_leave_move_or_are_refused_advertise_nothing(spark, tmp_path,
     assert b"<loc>" not in b"".join(files_in(f"{output}/www/s1.example").values())
 
 
-def test_an_invalid_document_replaces_no_file(spark, tmp_path, output, monkeypatch):
+def test_an_invalid_document_is_refused_or_reported(spark, tmp_path, output, monkeypatch):
     source = write_export(tmp_path / "source", sites=[site(1), site(2), site(3)])
     publish.publish_sitemaps(spark, source, output=output)
     good = files_in(f"{output}/www")
@@ -266,19 +267,20 @@ def test_an_invalid_document_replaces_no_file(spark, tmp_path, output, monkeypat
     locs = [(1, "a\x01"), (2, "a"), (2, "b"), (2, "c" * 2000), (3, "fine")]
     add_file(source, "extra_entries", [{"site_id": n, "loc": loc} for n, loc in locs])
     monkeypatch.setattr(defaults, "BYTES_PER_FILE", 2000)
-    publish.publish_sitemaps(spark, source, output=output, layout=SMALL_FILES)
-
-    files = files_in(f"{output}/www")
-    assert {name for name in good if files[name] != good[name]} == {
-        "s3.example/sitemap.xml",
-        "s3.example/sitemap.xml.gz",
-    }
+    strict = Layout(urls_per_file=2, on_invalid="fail")
+    with pytest.raises(InvalidSitemapError, match="site 1: forbidden.*; site 2: file_too_large"):
+        publish.publish_sitemaps(spark, source, output=output, layout=strict)
+    assert files_in(f"{output}/www") == good
+
+    with pytest.raises(VerificationError, match="site 1: sitemap.xml: malformed"):
+        publish.verify_published_sitemaps(spark, source, output=output, layout=SMALL_FILES)
+    assert advertised(output, "s2.example") == ["a", "b", "c" * 2000]
     assert_same_rows(
-        Publication(spark, output).manifest().select("site_id", "status", "reason"),
+        Publication(spark, output).manifest().select("site_id", "status", "n_urls", "reason"),
         [
-            (1, "invalid", "forbidden_character in sitemap.xml"),
-            (2, "invalid", "file_too_large in sitemap-2.xml"),
-            (3, "published", None),
+            (1, "published", 1, "forbidden_character in sitemap.xml"),
+            (2, "published", 3, "file_too_large in sitemap-2.xml"),
+            (3, "published", 1, None),
         ],
     )
 

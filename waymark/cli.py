@@ -79,8 +79,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind, default) -> N
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         return
+    if typing.get_origin(kind) in (types.UnionType, typing.Union):
+        kind = typing.get_args(kind)[0]
     is_list = typing.get_origin(kind) is Sequence
-    if is_list or isinstance(kind, types.UnionType):
+    if is_list:
         kind = typing.get_args(kind)[0]
     readers = {str: str, int: int, float: float, date: date.fromisoformat, datetime: _instant}
     # Output to a scratch folder would vanish with the process.

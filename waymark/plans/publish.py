@@ -9,8 +9,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.defaults import AS_OF, PING_ENDPOINT, REBUILD_DELAY_SECONDS
-from waymark.extensions.hooks import Extension
+from waymark.defaults import AS_OF, BYTES_PER_FILE, PING_ENDPOINT, REBUILD_DELAY_SECONDS
+from waymark.extensions.hooks import Extension, with_extensions
 from waymark.functions.urls import GZIPPED_SITEMAP_FILE
 from waymark.operators.batching import rebuild_batches
 from waymark.operators.documents import Layout
@@ -20,8 +20,8 @@ from waymark.operators.saves import content_changes, invalidations
 from waymark.plans.build import BuiltEntries, extended_entries, run_extension_hooks
 from waymark.sinks import notifications, publishing
 from waymark.sinks.notifications import Senders
-from waymark.sinks.publication import MANIFEST_COLUMNS, Publication
-from waymark.sinks.publishing import publishable_sites, site_folders
+from waymark.sinks.publication import MANIFEST_COLUMNS, SETUP, Publication
+from waymark.sinks.publishing import publishable_sites
 from waymark.sources.content import Content, read_content, read_settings
 from waymark.sources.export import read_table
 from waymark.sources.published import advertised_locs, read_published
@@ -29,14 +29,22 @@ from waymark.storage.scratch import materialize, output_folder, scratch_scope
 from waymark.storage.tables import Table
 
 # Why a site's files were replaced; of several reasons, the first counts.
-_SITE_CHANGE = """CASE
+_SETUP_CHANGE = """CASE
+    WHEN NOT was.release <=> now.release THEN 'upgraded'
+    WHEN NOT was.extensions <=> now.extensions THEN 'extensions_changed'
+    WHEN NOT was.layout <=> now.layout THEN 'layout_changed' END"""
+_SITE_CHANGE = f"""CASE
     WHEN now IS NULL THEN 'left'
     WHEN was IS NULL THEN 'joined'
     WHEN now.status <> 'published' THEN 'refused'
     WHEN was.blog_public <> now.blog_public THEN if(now.blog_public, 'made_public', 'made_private')
     WHEN was.permalink_structure <> now.permalink_structure THEN 'links_changed'
     WHEN NOT was.folder <=> now.folder THEN 'moved'
-    ELSE 'settings_changed' END"""
+    WHEN was.settings_digest <> now.settings_digest THEN 'settings_changed'
+    ELSE coalesce({_SETUP_CHANGE}, 'settings_changed') END"""
+_HANDLED_SAVES = {"site_id": "long", "n_changes": "long", "changes_digest": "long"}
+
+SMALL_FILE_BYTES = 32 << 10
 
 
 def publish_sitemaps(
@@ -55,10 +63,13 @@ def publish_sitemaps(
     """
     output = output_folder(spark, output)
     with scratch_scope():
-        content = read_content(spark, source, output)
+        content = with_extensions(read_content(spark, source, output), extensions)
+        publication, built = Publication(spark, output, layout), BuiltEntries(spark, output)
+        network = publication.network(content.settings)
         entries = extended_entries(content, as_of, extensions, output)
-        network = site_folders(content.settings)
-        return Publication(spark, output, layout).publish(entries, network).select(MANIFEST_COLUMNS)
+        if built.exists():
+            entries = built.replace(entries, content.settings)
+        return publication.publish(entries, network).select(MANIFEST_COLUMNS)
 
 
 def publish_split_sitemaps(
@@ -75,7 +86,33 @@ def publish_split_sitemaps(
     """
     output = output_folder(spark, output)
     publish_sitemaps(spark, source, as_of, output, layout, extensions)
-    return Publication(spark, output).files()
+    return Publication(spark, output).files().drop("n_bytes", "problem")
+
+
+def publish_within_limits(
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    output: str | None = None,
+    layout: Layout = Layout(bytes_per_file=BYTES_PER_FILE, on_invalid="repair"),
+    extensions: Sequence[Extension] = (),
+) -> DataFrame:
+    """Publish every URL in well-formed files of bounded size; return the manifest by file.
+
+    Each file in turn takes as many entries as fit both of the layout's limits. Addresses are
+    percent-encoded and unknown frequency labels left out, so no entry can spoil its file. One that
+    is too large even alone gets a file to itself, with a `problem` in `output/file_manifest`. Give
+    the same layout to the jobs that keep this output current.
+    """
+    output = output_folder(spark, output)
+    publish_sitemaps(spark, source, as_of, output, layout, extensions)
+    return Publication(spark, output).files().drop("last_loc", "lastmod", "problem")
+
+
+def publish_small_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Run `publish_within_limits` for files of at most 32 KiB."""
+    layout = Layout(bytes_per_file=SMALL_FILE_BYTES, on_invalid="repair")
+    return publish_within_limits(spark, source, output=output, layout=layout)
 
 
 def write_sitemaps(
@@ -84,28 +121,94 @@ def write_sitemaps(
     as_of: date = AS_OF,
     output: str | None = None,
     layout: Layout = Layout(),
-    extensions: Sequence[Extension] = (),
+    extensions: Sequence[Extension] | None = None,
 ) -> DataFrame:
     """Publish every site from the table `output/entries`, building only what that lacks.
 
     This is the step after `rebuild_changed_sites` or `run_extension_hooks`. The sites that the
-    table doesn't cover, or covers under other settings than they now have, are built into it first,
-    as of `as_of`. Returns the manifest by site.
+    table doesn't cover, or covers from before a save or under other settings, are built into it
+    first, as of `as_of`. If `extensions` are given, so are those built with others. Returns the
+    manifest by site.
     """
-    output = output_folder(spark, output)
+    output, in_use = output_folder(spark, output), extensions or ()
     with scratch_scope():
-        content, built = read_content(spark, source, output), BuiltEntries(spark, output)
+        content = with_extensions(read_content(spark, source, output), in_use)
+        publication, built = Publication(spark, output, layout), BuiltEntries(spark, output)
         if not built.exists():
-            run_extension_hooks(spark, source, as_of, output, extensions)
-        lacking = built.missing(content.settings).union(built.outdated(content.settings))
-        lacking = materialize(lacking, "sites")
+            run_extension_hooks(spark, source, as_of, output, in_use)
+        wanted = content.settings.drop("extensions") if extensions is None else content.settings
+        lacking = materialize(built.missing(wanted).union(built.outdated(wanted)), "sites")
         if not lacking.isEmpty():
             part = content.for_sites(lacking)
-            built.update(extended_entries(part, as_of, extensions, output), part.settings, lacking)
-        publication, network = Publication(spark, output, layout), site_folders(content.settings)
+            built.update(extended_entries(part, as_of, in_use, output), part.settings, lacking)
+        as_built = built.covered().select("site_id", "extensions")
+        network = publication.network(content.settings.drop("extensions").join(as_built, "site_id"))
         return publication.publish(built.read(), network).select(MANIFEST_COLUMNS)
 
 
+def invalidate_on_save(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    as_of: date = AS_OF,
+    saves: str | None = None,
+    layout: Layout = Layout(),
+    extensions: Sequence[Extension] = (),
+) -> DataFrame:
+    """Rebuild the stored entries and the files of the sites with new saves, and of no others.
+
+    `saves` is the folder that holds the log, if `source` does not. `output/handled_saves` keeps a
+    digest of each site's changes, so a late change is noticed and a repeated one is not. The sites'
+    entries are marked as outdated first: even if this job stops, no other will publish them again.
+    Returns the rebuilt sites' rows of the manifest, with `n_changes`.
+    """
+    publication = Publication(spark, output, layout)
+    handled = Table(spark, f"{output}/handled_saves", ["site_id"])
+    logged = (
+        content_changes(read_table(spark, saves or source, "save_events"))
+        .groupBy("site_id")
+        .agg(F.expr("count(*) AS n_changes"), F.expr("bit_xor(xxhash64(event_id)) changes_digest"))
+    )
+    saved = materialize(logged.subtract(handled.read(if_absent=_HANDLED_SAVES)), "sites")
+    has_news = not saved.isEmpty()
+    if has_news:
+        BuiltEntries(spark, output).invalidate(saved)
+    content = with_extensions(read_content(spark, source, output), extensions)
+    network = publication.network(content.settings)
+    manifest = publish_sites(publication, content, network, saved, as_of, extensions)
+    if has_news:
+        handled.upsert(saved)
+    return manifest.join(saved, "site_id").select(*MANIFEST_COLUMNS, "n_changes")
+
+
+def refresh_on_extension_change(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    as_of: date = AS_OF,
+    layout: Layout = Layout(),
+    extensions: Sequence[Extension] = (),
+) -> DataFrame:
+    """Republish just the sites that were published by another release, extensions or layout.
+
+    The release is the layout's `generator`, and `Installed` says which sites use an extension.
+    Stored entries are replaced along with the files. `output/setup_changes`, which is returned,
+    lists the published ones among these sites with a `reason`, their `n_urls` now, and the distinct
+    URLs that they gained and lost, `n_added` and `n_withdrawn`.
+    """
+    publication = Publication(spark, output, layout)
+    with scratch_scope():
+        content = with_extensions(read_content(spark, source, output), extensions)
+        network = publication.network(content.settings)
+        stayed = publication.manifest().join(network, "site_id", "left_semi")
+        changed = stayed.select("site_id", *SETUP).subtract(network.select("site_id", *SETUP))
+        changes = _republish(publication, content, network, changed, as_of, extensions)
+        changes = changes.where("now.status = 'published'").selectExpr(
+            "site_id", f"{_SETUP_CHANGE} AS reason", "now.n_urls", "n_added", "n_withdrawn"
+        )
+        return Table(spark, f"{output}/setup_changes").replace(changes)
+
+
 def withdraw_on_site_change(
     spark: SparkSession,
     source: str,
@@ -123,24 +226,12 @@ def withdraw_on_site_change(
     """
     publication = Publication(spark, output, layout)
     with scratch_scope():
-        content, before = read_content(spark, source, output), publication.manifest()
-        network = materialize(site_folders(content.settings), "sites")
-        joined = network.join(before, "site_id", "left_anti").select("site_id")
-        changed = materialize(publication.outdated(network).union(joined).distinct(), "sites")
-        before = before.join(changed, "site_id", "left_semi")
-        old_locs = advertised_locs(before, publication.root)
-        after = publish_sites(publication, content, network, changed, as_of, extensions)
-        withdrawn = old_locs.subtract(advertised_locs(after, publication.root))
-        changes = (
-            before.selectExpr("site_id", "struct(*) AS was")
-            .join(after.selectExpr("site_id", "struct(*) AS now"), "site_id", "full")
-            .join(withdrawn.groupBy("site_id").count(), "site_id", "left")
-            .selectExpr(
-                "site_id",
-                f"{_SITE_CHANGE} AS reason",
-                "coalesce(now.n_urls, 0) AS n_urls",
-                "coalesce(count, 0) AS n_withdrawn",
-            )
+        content = with_extensions(read_content(spark, source, output), extensions)
+        network = publication.network(content.settings)
+        joined = network.join(publication.manifest(), "site_id", "left_anti").select("site_id")
+        changed = publication.outdated(network).union(joined).distinct()
+        changes = _republish(publication, content, network, changed, as_of, extensions).selectExpr(
+            "site_id", f"{_SITE_CHANGE} AS reason", "nvl(now.n_urls, 0) AS n_urls", "n_withdrawn"
         )
         changes = Table(spark, f"{output}/site_changes").replace(changes)
     return changes.where(F.col("reason").isin("made_private", "made_public", "links_changed"))
@@ -176,8 +267,9 @@ def robots_sitemap_lines(
     The gzipped file is advertised where it exists. The lines replace `output/robots_lines`.
     """
     output = output_folder(spark, output)
-    content, publication = read_content(spark, source, output), Publication(spark, output, layout)
-    network = site_folders(content.settings)
+    content = with_extensions(read_content(spark, source, output), extensions)
+    publication = Publication(spark, output, layout)
+    network = publication.network(content.settings)
     public = network.where("status = 'published' AND blog_public")
     sites = publishing.with_advertised_file(public, publication.root)
     missing = sites.where("file_name IS NULL")
@@ -202,7 +294,7 @@ def rebuild_on_request(
     The result replaces `output/fetch_outcomes`.
     """
     output = output_folder(spark, output)
-    content = read_content(spark, source, output)
+    content = with_extensions(read_content(spark, source, output), extensions)
     fetches = sitemap_fetches(read_table(spark, source, "crawl_requests"), content.settings)
     saves = invalidations(
         read_table(spark, source, "save_events"), read_table(spark, source, "settings_saves")
@@ -210,8 +302,9 @@ def rebuild_on_request(
     outcomes = Table(spark, f"{output}/fetch_outcomes").replace(fetch_outcomes(fetches, saves))
 
     fetched = outcomes.where("outcome = 'first_build'")
-    network = site_folders(content.settings)
-    publish_sites(Publication(spark, output, layout), content, network, fetched, as_of, extensions)
+    publication = Publication(spark, output, layout)
+    network = publication.network(content.settings)
+    publish_sites(publication, content, network, fetched, as_of, extensions)
     return outcomes
 
 
@@ -254,9 +347,45 @@ def publish_sites(
     as_of: date,
     extensions: Sequence[Extension],
 ) -> DataFrame:
-    """Build only the `chosen` site ids, if there are any, and call `Publication.publish`."""
+    """Build only the `chosen` site ids, if there are any, and call `Publication.publish`.
+
+    If the output has stored entries, these sites' are replaced first.
+    """
     if chosen.isEmpty():
         return publication.manifest().limit(0)
     with scratch_scope():
-        entries = extended_entries(content.for_sites(chosen), as_of, extensions, publication.output)
+        part = content.for_sites(chosen)
+        entries = extended_entries(part, as_of, extensions, publication.output)
+        built = BuiltEntries(chosen.sparkSession, publication.output)
+        if built.exists():
+            entries = built.update(entries, part.settings, chosen)
         return publication.publish(entries, network, chosen)
+
+
+def _republish(
+    publication: Publication,
+    content: Content,
+    network: DataFrame,
+    chosen: DataFrame,
+    as_of: date,
+    extensions: Sequence[Extension],
+) -> DataFrame:
+    """`publish_sites`, and per site its manifest rows `was` and `now` and how its files differ."""
+    chosen = materialize(chosen.select("site_id"), "sites")
+    before = publication.manifest().join(chosen, "site_id", "left_semi")
+    old = advertised_locs(before, publication.root).withColumn("is_new", F.lit(False))
+    after = publish_sites(publication, content, network, chosen, as_of, extensions)
+    new = advertised_locs(after, publication.root).withColumn("is_new", F.lit(True))
+    moves = (
+        old.union(new)
+        .groupBy("site_id", "loc")
+        .agg(F.expr("every(is_new) AS added"), F.expr("NOT any(is_new) AS withdrawn"))
+        .groupBy("site_id")
+        .agg(F.expr("count_if(added) AS n_added"), F.expr("count_if(withdrawn) AS n_withdrawn"))
+    )
+    return (
+        before.selectExpr("site_id", "struct(*) AS was")
+        .join(after.selectExpr("site_id", "struct(*) AS now"), "site_id", "full")
+        .join(moves, "site_id", "left")
+        .fillna(0, ["n_added", "n_withdrawn"])
+    )

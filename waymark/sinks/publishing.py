@@ -1,13 +1,15 @@
 """Publishing sitemaps as files, each site's in its own folder under one document root.
 
-Executors write the files. All shards are written in one Spark job and all indexes in the next, so
-an index never names a shard that isn't complete. A repeated step gives the same bytes.
+Executors write the files, as drafts. The `stage` functions describe that work and return a row per
+document with its drafts; the caller computes those rows once, keeps them, and hands them to
+`promote` only when all are there. A repeated step gives the same bytes.
 """
 
 import gzip
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import count, takewhile
+from itertools import count, groupby, takewhile
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waymark import defaults
 from waymark.functions import markup
 from waymark.functions.urls import GZIPPED_SITEMAP_FILE, SITEMAP_FILE
 from waymark.operators.documents import Layout, index_documents, sitemap_documents
 from waymark.operators.joins import join_lookup
-from waymark.storage.files import FileStore
+from waymark.storage.files import FileStore, task_attempt
 from waymark.storage.scratch import materialize
 
 GZIP_LEVEL = 9
@@ -37,6 +38,7 @@ _FILE_OWNERS = r"""array_compact(transform(segments, (name, depth) -> if(
     substring_index(folder, '/', depth + 1),
     NULL)))"""
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_STAGED = "n_bytes long, problem string, drafts array<string>, attempt int"
 
 
 def site_folders(settings: DataFrame) -> DataFrame:
@@ -55,6 +57,7 @@ def site_folders(settings: DataFrame) -> DataFrame:
         "mobile_sitemap",
         "permalink_structure",
         "settings_digest",
+        "extensions",
         "if(subdomain_install, '/' || host, '') || home_path AS folder",
         "slice(split(folder, '/'), 2, length(folder)) AS segments",
         f"{_OWN_FAULT} AS fault",
@@ -88,35 +91,49 @@ def publishable_sites(settings: DataFrame) -> DataFrame:
     return site_folders(settings).where("status = 'published'")
 
 
-def write_sitemaps(
+def stage_sitemaps(
     entries: DataFrame, sites: DataFrame, store: FileStore, layout: Layout
 ) -> DataFrame:
-    """Write the sitemap of each of `sites`, rows of `publishable_sites`, plain and gzipped.
+    """Draft the sitemap of each of `sites`, rows of `publishable_sites`, plain and gzipped.
 
-    A site that fits one file gets `sitemap.xml`. A larger one gets `sitemap-N.xml` files, with
-    `sitemap.xml` as their index. Other sites' files are not touched. Returns a row per shard, like
-    `sitemap_documents` but with `n_bytes` and a `problem` in place of the document. A document that
-    crawlers would reject has a problem and replaces no file, and neither does its site's index.
+    A site that fits one file gets `sitemap.xml`, and a larger one `sitemap-N.xml` files. Gives a
+    row per shard, like `sitemap_documents` but with `n_bytes`, the `problem` for which crawlers
+    would reject the file, if any, and its drafts in place of the document.
     """
-    write = partial(_write_documents, store=store, max_bytes=defaults.BYTES_PER_FILE)
-    written = sitemap_documents(entries, sites, layout, write, "n_bytes long, problem string")
-    shards = materialize(written, "shards")
-    split = shards.where("n_shards > 1")
-    if not split.isEmpty():
-        sound = split.join(split.where("problem IS NOT NULL"), "site_id", "left_anti")
-        _for_each_batch(index_documents(sound), write)
-    return shards
+    stage = partial(_stage_documents, store=store, max_bytes=layout.max_bytes)
+    return sitemap_documents(entries, sites, layout, stage, _STAGED)
 
 
-def withdraw_sitemaps(folders: DataFrame, store: FileStore) -> None:
-    """Empty every sitemap file in each `folder`, so that it advertises nothing any more."""
+def stage_indexes(shards: DataFrame, store: FileStore, layout: Layout) -> DataFrame:
+    """Draft `sitemap.xml` as the index of each site that has several `shards`."""
+    return _stage(index_documents(shards, layout), store)
 
-    def withdraw(batch: pa.RecordBatch) -> None:
-        for folder in batch["folder"].to_pylist():
-            _put_twins(store, folder, SITEMAP_FILE, EMPTY_DOCUMENT)
-            _retire_shards(store, folder, n_shards=1)
 
-    _for_each_batch(folders, withdraw)
+def stage_withdrawals(folders: DataFrame, store: FileStore) -> DataFrame:
+    """Draft every sitemap file in each `folder` as empty, so that it will advertise nothing."""
+    file = F.expr(f"struct(folder, '{SITEMAP_FILE}' AS file_name, 1 AS n_shards) AS file")
+    return _stage(folders.select(file, F.lit(EMPTY_DOCUMENT.decode()).alias("document")), store)
+
+
+def promote(staged: DataFrame, store: FileStore) -> None:
+    """Put the drafts in place, each site's all or none: its shards first, and then their index.
+
+    One task does a site's renaming. It moves no data, and holds only the names of the files.
+    """
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = (document for batch in batches for document in batch.to_pylist())
+        for folder, own in groupby(documents, itemgetter("folder")):
+            store.promote(folder, [(name, row["attempt"]) for row in own for name in row["drafts"]])
+        return iter(())
+
+    cores = staged.sparkSession.sparkContext.defaultParallelism
+    in_order = (
+        staged.repartition(cores, "folder")
+        .sortWithinPartitions("folder", F.col("file_name") == SITEMAP_FILE, "file_name")
+        .select("folder", "drafts", "attempt")
+    )
+    in_order.mapInArrow(rename, "unused int").write.format("noop").mode("append").save()
 
 
 def with_advertised_file(sites: DataFrame, store: FileStore) -> DataFrame:
@@ -143,43 +160,46 @@ def compress(data: bytes) -> bytes:
     return gzip.compress(data, GZIP_LEVEL, mtime=0)
 
 
-def _for_each_batch(rows: DataFrame, act: Callable[[pa.RecordBatch], object]) -> None:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            act(batch)
-        return iter(())
+def _stage(documents: DataFrame, store: FileStore) -> DataFrame:
+    schema = StructType([documents.schema["file"], *StructType.fromDDL(_STAGED)])
+    stage = partial(_stage_documents, store=store, max_bytes=Layout().max_bytes)
+    staged = documents.mapInArrow(lambda batches: map(stage, batches), schema)
+    return staged.selectExpr("file.*", "* EXCEPT (file)")
 
-    rows.mapInArrow(run, "unused int").write.format("noop").mode("append").save()
 
+def _stage_documents(batch: pa.RecordBatch, store: FileStore, max_bytes: int) -> pa.RecordBatch:
+    """Draft each `document`, and give the fields of `_STAGED` in its place."""
+    drafts = []
+    for file, document in zip(batch["file"].to_pylist(), batch["document"]):
+        contents = {file["file_name"]: document.as_buffer().to_pybytes()}
+        if file["file_name"] == SITEMAP_FILE:
+            contents |= dict.fromkeys(_surplus_shards(store, file), EMPTY_DOCUMENT)
+        for name, data in contents.items():
+            store.stage(file["folder"], name, data)
+            store.stage(file["folder"], f"{name}.gz", compress(data))
+        drafts.append([twin for name in contents for twin in (name, f"{name}.gz")])
 
-def _write_documents(batch: pa.RecordBatch, store: FileStore, max_bytes: int) -> pa.RecordBatch:
-    """Write each valid `document`, and give its `n_bytes` and `problem` in its place."""
     sizes = pc.binary_length(batch["document"]).cast(pa.int64())
     problems = pc.if_else(
         pc.match_substring_regex(batch["document"], _FORBIDDEN_IN_XML),
         "forbidden_character",
         pc.if_else(pc.greater(sizes, max_bytes), "file_too_large", None),
     )
-    for file, document, problem in zip(batch["file"].to_pylist(), batch["document"], problems):
-        if not problem.is_valid:
-            _put_twins(store, file["folder"], file["file_name"], document.as_buffer().to_pybytes())
-            if file["file_name"] == SITEMAP_FILE:
-                _retire_shards(store, file["folder"], file["n_shards"])
-    sized = batch.drop_columns("document").append_column("n_bytes", sizes)
-    return sized.append_column("problem", problems)
-
-
-def _put_twins(store: FileStore, folder: str, name: str, data: bytes) -> None:
-    store.put(folder, name, data)
-    store.put(folder, f"{name}.gz", compress(data))
+    return (
+        batch.drop_columns("document")
+        .append_column("n_bytes", sizes)
+        .append_column("problem", problems)
+        .append_column("drafts", pa.array(drafts, pa.list_(pa.string())))
+        .append_column("attempt", pa.array([task_attempt()] * len(batch), pa.int32()))
+    )
 
 
-def _retire_shards(store: FileStore, folder: str, n_shards: int) -> None:
-    """Republish as empty the shards of a larger earlier build, which the sitemap no longer names.
+def _surplus_shards(store: FileStore, file: dict) -> Iterator[str]:
+    """The shards of a larger earlier build, which the sitemap no longer names.
 
-    They advertise nothing from then on, and a crawler that still holds the old index gets a valid
-    answer. Publishing never deletes a file from a site's folder.
+    They are republished as empty: they advertise nothing from then on, and a crawler that still
+    holds the old index gets a valid answer. Publishing never deletes a file from a site's folder.
     """
-    surplus = (f"sitemap-{shard}.xml" for shard in count(n_shards + 1 if n_shards > 1 else 1))
-    for name in takewhile(partial(store.has, folder), surplus):
-        _put_twins(store, folder, name, EMPTY_DOCUMENT)
+    first = file["n_shards"] + 1 if file["n_shards"] > 1 else 1
+    names = (f"sitemap-{shard}.xml" for shard in count(first))
+    return takewhile(partial(store.has, file["folder"]), names)

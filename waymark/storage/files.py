@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +13,11 @@ from pyspark.sql import SparkSession
 from waymark.storage.folders import absolute_uri
 
 
+def task_attempt() -> int:
+    """How often the running task has been tried before."""
+    return task.attemptNumber() if (task := TaskContext.get()) else 0
+
+
 @dataclass(frozen=True)
 class FileStore:
     """A root folder that all executors share. Folders below it are '' or start with '/'."""
@@ -24,20 +30,54 @@ class FileStore:
         return cls(re.sub("^s3[an]:", "s3:", absolute_uri(spark, path)))
 
     def put(self, folder: str, name: str, data: bytes) -> None:
-        """Create or replace a file, so that a reader sees either the old one or all of the new.
+        """Create or replace a file, so that a reader sees either the old one or all of the new."""
+        self.stage(folder, name, data)
+        self.promote(folder, [(name, task_attempt())])
+
+    def stage(self, folder: str, name: str, data: bytes) -> None:
+        """Write a file's draft, and make sure that nothing but a file is in its way.
 
-        The data goes to a draft in the folder ROOT.drafts, beside the root, and is then renamed. So
-        the root holds only finished files, however a run is stopped. Attempts at the same task have
-        drafts of their own, as they can overlap. Draft names repeat from run to run, so stopped
-        runs cannot pile them up.
+        Drafts lie in the folder ROOT.drafts, beside the root, so the root holds only finished files
+        however a run is stopped. Attempts at the same task have drafts of their own, as they can
+        overlap. Draft names repeat from run to run, so stopped runs cannot pile them up.
         """
         file_system, target = self._location[0], self._path(folder, name)
-        attempt = task.attemptNumber() if (task := TaskContext.get()) else 0
-        draft = f"{self._drafts}/{hashlib.sha256(target.encode()).hexdigest()}.{attempt}"
-        file_system.create_dir(self._path(folder))
+        draft = self._draft(target, task_attempt())
         with file_system.open_output_stream(draft, compression=None) as stream:
             stream.write(data)
-        file_system.move(draft, target)
+        file_system.create_dir(self._path(folder))
+        if file_system.get_file_info(target).type == fs.FileType.Directory:
+            raise IsADirectoryError(f"a folder is in the way of {target}")
+
+    def promote(self, folder: str, drafts: Iterable[tuple[str, int]]) -> None:
+        """Put a folder's drafts, given by name and `task_attempt`, in place: all in order, or none.
+
+        If one cannot be renamed, those before it become drafts again and the old files come back.
+        A draft that is gone has been promoted already, so this may be repeated.
+        """
+        file_system = self._location[0]
+        targets = ((self._path(folder, name), attempt) for name, attempt in drafts)
+        moves = {target: self._draft(target, attempt) for target, attempt in targets}
+        moves = {target: draft for target, draft in moves.items() if self._is_file(draft)}
+        copies, moved = {}, []
+        try:
+            for target in filter(self._is_file, moves):
+                copies[target] = f"{self._draft(target, task_attempt())}.old"
+                file_system.copy_file(target, copies[target])
+            for target, draft in moves.items():
+                if self._rename(draft, target):
+                    moved.append(target)
+        except OSError:
+            for target in reversed(moved):
+                if target in copies:
+                    file_system.copy_file(target, moves[target])
+                    file_system.move(copies[target], target)
+                else:
+                    file_system.move(target, moves[target])
+            raise
+        finally:
+            for copy in filter(self._is_file, copies.values()):
+                file_system.delete_file(copy)
 
     def get(self, folder: str, name: str) -> bytes:
         """A file's bytes as they are stored."""
@@ -56,7 +96,7 @@ class FileStore:
 
     def has(self, folder: str, name: str) -> bool:
         """Whether the file exists."""
-        return self._location[0].get_file_info(self._path(folder, name)).is_file
+        return self._is_file(self._path(folder, name))
 
     def children(self, folder: str) -> list[fs.FileInfo]:
         """The files and folders directly in a folder."""
@@ -72,6 +112,22 @@ class FileStore:
         self._location[0].create_dir(folder)
         return folder
 
+    def _draft(self, target: str, attempt: int) -> str:
+        return f"{self._drafts}/{hashlib.sha256(target.encode()).hexdigest()}.{attempt}"
+
+    def _is_file(self, path: str) -> bool:
+        return self._location[0].get_file_info(path).is_file
+
+    def _rename(self, draft: str, target: str) -> bool:
+        """False if an overlapping attempt at the same task was quicker."""
+        try:
+            self._location[0].move(draft, target)
+        except FileNotFoundError:
+            if self._is_file(draft):
+                raise
+            return False
+        return True
+
     def _path(self, folder: str, name: str = "") -> str:
         segments = [segment for segment in f"{folder}/{name}".split("/") if segment]
         if ".." in segments:
