@@ -5,16 +5,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_DOCUMENTS, document, frame, write_tables
 from waymark.llm import window_network as network
 from waymark.llm.jobs import score_fluency
-from waymark.llm.pseudo_likelihood import (
-    FrequencyClasses,
-    fit_masked_model,
-    hash_tokens,
-    score_documents,
-)
+from waymark.llm.pseudo_likelihood import FrequencyClasses, fit_masked_model, score_documents
 from waymark.llm.vocabulary import count_vocabulary
 
 
@@ -29,13 +25,13 @@ def walk(seed, n_words=200):
 def model(spark, tmp_path_factory):
     docs = [document(n, " ".join(walk(n))) for n in range(2500)] + ODD_DOCUMENTS[:4]
     folder = tmp_path_factory.mktemp("walks")
-    return fit_masked_model(hash_tokens(frame(spark, folder, documents=docs)))
+    return fit_masked_model(frame(spark, folder, documents=docs))
 
 
 @pytest.fixture
 def score(spark, tmp_path, model):
     def scored(docs):
-        return score_documents(hash_tokens(frame(spark, tmp_path, documents=docs)), model).collect()
+        return score_documents(frame(spark, tmp_path, documents=docs), model).collect()
 
     return scored
 
@@ -98,9 +94,9 @@ def test_every_word_of_a_large_vocabulary_has_its_own_count(spark, tmp_path):
 @pytest.mark.parametrize("head_size", [0, 10])
 def test_joined_words_score_like_those_that_tasks_hold(cluster_like, tmp_path, head_size):
     docs = [document(n, " ".join(walk(n))) for n in range(100)] + ODD_DOCUMENTS
-    known = hash_tokens(frame(cluster_like, tmp_path / "known", documents=docs))
+    known = frame(cluster_like, tmp_path / "known", documents=docs)
     docs.append(document(100, "w1 unseen w2 w3 unheard"))
-    asked = hash_tokens(frame(cluster_like, tmp_path / "asked", documents=docs))
+    asked = frame(cluster_like, tmp_path / "asked", documents=docs)
     held = fit_masked_model(known)
     joined = replace(held, vocabulary=count_vocabulary(known, head_size))
 
@@ -138,3 +134,28 @@ def test_odd_documents_are_scored_whole_and_on_their_own(score):
     assert by_id[9001][1:] == by_id[9003][1:] == (0, 0, None)
     assert by_id[1].log_likelihood == pytest.approx(by_id[2].log_likelihood, rel=1e-5)
     assert all(-math.inf < row.log_likelihood < 0 for row in scored if row.n_tokens)
+
+
+def test_a_trained_score_is_the_sum_over_single_tokens(model, score):
+    words, head = walk("one by one", 150), model.vocabulary.head
+    rank_of = dict(zip(head.tokens.view("<u8").tolist(), head.ranks.tolist()))
+    ranks = np.array([rank_of[xxh64_intdigest(word.encode())] for word in words])
+    inputs, total = np.pad(ranks + 1, network.WINDOW), 0
+    for at, (own_class, log_share) in enumerate(zip(*model.classes.classify(ranks))):
+        window = inputs[None, at : at + 2 * network.WINDOW + 1]
+        total += network.log_probabilities(model.parameters, window, np.array([[own_class]])).item()
+        total += log_share
+    assert score([document(1, " ".join(words))])[0].log_likelihood == pytest.approx(total, rel=1e-4)
+
+
+def test_the_model_learns_the_same_under_any_partitioning(spark, small_export):
+    docs = spark.read.parquet(f"{small_export}/documents.parquet")
+    training, held_out = docs.where("doc_id % 10 > 0"), docs.where("doc_id % 10 = 0")
+
+    def held_out_likelihood(n_partitions: int, epochs: int) -> float:
+        model = fit_masked_model(training.repartition(n_partitions), epochs)
+        return score_documents(held_out, model).selectExpr("sum(log_likelihood)").first()[0]
+
+    whole, scattered = held_out_likelihood(1, epochs=1), held_out_likelihood(211, epochs=1)
+    assert scattered == pytest.approx(whole, rel=1e-5)
+    assert whole > held_out_likelihood(1, epochs=0)

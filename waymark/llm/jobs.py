@@ -158,7 +158,7 @@ def search_embeddings(
 def score_fluency(spark: SparkSession, source: str, epochs: int = 1) -> DataFrame:
     """Train a masked language model on all documents, and score each by its pseudo-likelihood."""
     docs = corpus_table(spark, source, "documents")
-    return pseudo_likelihood.fit_and_score(pseudo_likelihood.hash_tokens(docs), epochs)
+    return pseudo_likelihood.fit_and_score(docs, epochs)
 
 
 def judge_documents(spark: SparkSession, source: str) -> DataFrame:

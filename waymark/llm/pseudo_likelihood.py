@@ -2,8 +2,8 @@
 
 Tokens are the words between white space, hashed to 64 bits. A token's probability is that of its
 frequency class, which the window network predicts, times its share of that class by the corpus's
-exact counts. The training covers every token too: each task trains a copy of the network on its
-documents, and the copies are averaged.
+exact counts. The training covers every token too: documents are dealt by their hash into groups of
+about `GROUP_TOKENS`, each group trains a copy of the network, and the copies are averaged.
 """
 
 import math
@@ -17,12 +17,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from waymark.llm import window_network as network
 from waymark.llm.adam import Adam
-from waymark.llm.batches import map_texts, split_words, text_bytes, text_slices
-from waymark.llm.rows import text_of, uniform_hash
+from waymark.llm.batches import map_texts, text_bytes, text_slices
+from waymark.llm.rows import uniform_hash
 from waymark.llm.vocabulary import HEAD_SIZE, Vocabulary, count_vocabulary, map_ranks, packed
 from waymark.llm.window_network import CLASSES, EMBEDDING, INPUTS, WINDOW
 from waymark.storage.scratch import materialize
@@ -30,6 +29,8 @@ from waymark.storage.scratch import materialize
 RUN_TOKENS = 64
 RUNS_PER_STEP = 64
 LEARNING_RATE = 0.01
+# Averaged copies have learned about as much as one of them, so each must see enough on its own.
+GROUP_TOKENS = 1_000_000
 # The shares of the corpus after which the copies are averaged: often at first, while they diverge.
 AVERAGING_POINTS = (0, 1 / 16, 1 / 4, 1)
 # A token that the corpus lacks is scored as one more word, rarer than any that it has.
@@ -87,43 +88,34 @@ class MaskedModel:
     parameters: np.ndarray
 
 
-def hash_tokens(docs: DataFrame) -> DataFrame:
-    """Each row's `doc_id` and the `tokens` of its whole text, as packed 64-bit numbers.
-
-    A null text has none. Null ids and repeated rows stay, and other columns are ignored.
-    """
-    texts = docs.select("doc_id", text_of().alias("text"))
-    return map_texts(texts, lambda batch: [_hash_words(batch)], "tokens binary")
-
-
 def fit_masked_model(
-    tokenized: DataFrame, epochs: int = 1, seed: int = 0, head_size: int = HEAD_SIZE
+    docs: DataFrame, epochs: int = 1, seed: int = 0, head_size: int = HEAD_SIZE
 ) -> MaskedModel:
-    """Count all `hash_tokens`, which are read three times, and train on each `epochs` times.
+    """Count the tokens of every `text`, which is read twice, and train `epochs` times on each.
 
-    The same rows in the same partitions give the same model. Repeated rows count each time. A
-    corpus without tokens gives a model to which all tokens are equally likely. Tasks hold the
+    The same rows give the same model, however they are partitioned. Repeated rows count each time.
+    A corpus without tokens gives a model to which all tokens are equally likely. Tasks hold the
     `head_size` most frequent tokens, and the others are joined.
     """
-    return _fit(tokenized, epochs, seed, head_size)[0]
+    return _fit(docs, epochs, seed, head_size)[0]
 
 
-def score_documents(tokenized: DataFrame, model: MaskedModel) -> DataFrame:
-    """For each row of `hash_tokens` its `doc_id`, `n_tokens`, `log_likelihood` and `perplexity`.
+def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """For each row its `doc_id`, `n_tokens`, `log_likelihood` and `perplexity`.
 
     The first score is the sum of all its tokens' conditional log-probabilities; the second is
     exp(-sum / n_tokens), which is lower for more predictable text. A null or empty text has sum 0
     and a null perplexity. Texts of any length are scored whole, and equal texts alike up to
-    rounding. No rows give no rows.
+    rounding. Null ids and repeated rows stay, other columns are ignored, and no rows give no rows.
     """
-    return _score_encoded(_encode(tokenized, model.vocabulary, model.classes), model.parameters)
+    return _score_encoded(_encode(docs, model.vocabulary, model.classes), model.parameters)
 
 
 def fit_and_score(
-    tokenized: DataFrame, epochs: int = 1, seed: int = 0, head_size: int = HEAD_SIZE
+    docs: DataFrame, epochs: int = 1, seed: int = 0, head_size: int = HEAD_SIZE
 ) -> DataFrame:
     """`score_documents` under `fit_masked_model` of the same rows, looking their tokens up once."""
-    model, encoded = _fit(tokenized, epochs, seed, head_size)
+    model, encoded = _fit(docs, epochs, seed, head_size)
     return _score_encoded(encoded, model.parameters)
 
 
@@ -154,30 +146,23 @@ class _Runs:
             yield self.inputs[chosen], self.targets[chosen], self.weights[chosen]
 
 
-def _hash_words(texts: pa.Array) -> list[bytes]:
-    words, owners = split_words(texts)
-    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh64_intdigest, distinct), "<u8", len(distinct))
-    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return packed(hashes[words.indices.to_numpy()], bounds)
-
-
-def _fit(
-    tokenized: DataFrame, epochs: int, seed: int, head_size: int
-) -> tuple[MaskedModel, DataFrame]:
+def _fit(docs: DataFrame, epochs: int, seed: int, head_size: int) -> tuple[MaskedModel, DataFrame]:
     """The model, and the encoded texts that it was trained on."""
-    vocabulary = count_vocabulary(tokenized, head_size)
+    vocabulary = count_vocabulary(docs, head_size)
     classes = FrequencyClasses.of(vocabulary.counts, vocabulary.n_tokens)
-    encoded = materialize(_encode(tokenized, vocabulary, classes), "tokens")
+    encoded = materialize(_encode(docs, vocabulary, classes), "tokens")
     parameters = network.initial_parameters(classes.log_class_shares(), seed)
-    turn = uniform_hash("doc_id", "tokens")
+    dealt = encoded.select(uniform_hash("doc_id", "tokens").alias("turn"), "tokens")
+    n_tokens = vocabulary.counts @ vocabulary.n_tokens
     for number, (low, high) in enumerate(epochs * list(pairwise(AVERAGING_POINTS))):
-        share = encoded.where((turn > low) & (turn <= high))
-        parameters = _train_and_average(share, parameters, (seed, number))
+        share = dealt.where((F.col("turn") > low) & (F.col("turn") <= high))
+        n_groups = max(1, round((high - low) * n_tokens / GROUP_TOKENS))
+        groups = share.repartition(n_groups, "turn").sortWithinPartitions("turn")
+        parameters = _train_and_average(groups, parameters, (seed, number))
     return MaskedModel(vocabulary, classes, parameters), encoded
 
 
-def _encode(tokenized: DataFrame, vocabulary: Vocabulary, classes: FrequencyClasses) -> DataFrame:
+def _encode(docs: DataFrame, vocabulary: Vocabulary, classes: FrequencyClasses) -> DataFrame:
     """Each row's `tokens` as network inputs and classes, and the sum of their `log_share`s.
 
     A frequent token has an input to itself and rare ones share inputs; input 0 stands for the edge
@@ -193,7 +178,7 @@ def _encode(tokenized: DataFrame, vocabulary: Vocabulary, classes: FrequencyClas
         sums = [log_shares[which[start:end]].sum() for start, end in pairwise(bounds)]
         return [pa.array(packed(codes.take(which), bounds)), pa.array(sums)]
 
-    return map_ranks(tokenized, vocabulary, encode, "tokens binary, log_share double")
+    return map_ranks(docs, vocabulary, encode, "tokens binary, log_share double")
 
 
 def _train_and_average(texts: DataFrame, start: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Exact counts of all tokens of a corpus, and each token's rank by them.
 
-The ranks are a table that grows with the corpus. Tasks hold its most frequent tokens, which
-therefore never crowd a join, and all others get their rank from the table.
+Tokens are the words between white space, hashed to 64 bits. The ranks are a table that grows with
+the corpus. Tasks hold its most frequent tokens, which therefore never crowd a join, and all others
+get their rank from the table. No stage has two Python steps, as each would take a worker's memory.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -14,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
-from waymark.llm.batches import map_texts, text_bytes, text_slices
-from waymark.llm.rows import join_spread
+from waymark.llm.batches import map_texts, split_words, text_bytes, text_slices
+from waymark.llm.rows import document_key, join_spread, text_of
 from waymark.operators.joins import hot_keys, join_lookup
 from waymark.operators.numbering import number_rows
 from waymark.storage.scratch import materialize
@@ -37,10 +39,10 @@ class Head:
 
     def split(self, texts: pa.Array) -> list[Sequence]:
         """Each text's packed ranks, -1 for the tokens that are not here, and those tokens."""
-        data, bounds = text_bytes(texts)
-        tokens, bounds = data.view(TOKEN), bounds // TOKEN.itemsize
-        distinct, which = np.unique(tokens, return_inverse=True)
-        places = np.searchsorted(self.tokens, distinct)
+        distinct, which, bounds = _tokens(texts)
+        # Looked up in ascending order, neighbouring searches share their way through the head.
+        order, places = np.argsort(distinct), np.empty(len(distinct), np.int64)
+        places[order] = np.searchsorted(self.tokens, distinct[order])
         found = places < len(self.tokens)
         found[found] = self.tokens[places[found]] == distinct[found]
         ranks = np.full(len(distinct), -1, _HEAD_RANK)
@@ -48,7 +50,7 @@ class Head:
         rare = np.flatnonzero(~found[which])
         return [
             packed(ranks[which], bounds),
-            pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens[rare]),
+            pa.ListArray.from_arrays(np.searchsorted(rare, bounds), distinct[which[rare]]),
         ]
 
 
@@ -71,16 +73,16 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [values[start:end].tobytes() for start, end in pairwise(bounds)]
 
 
-def count_vocabulary(tokenized: DataFrame, head_size: int = HEAD_SIZE) -> Vocabulary:
-    """Count and rank the packed `tokens` of all rows. Of equal counts the smaller token leads."""
+def count_vocabulary(docs: DataFrame, head_size: int = HEAD_SIZE) -> Vocabulary:
+    """Count and rank the tokens of every whole `text`. Of equal counts the smaller token leads."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "tokens"):
-            tokens = text_bytes(part["tokens"])[0].view(TOKEN)
-            yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "n"])
+        for part in text_slices(batches):
+            distinct, which, _ = _tokens(part["text"])
+            yield pa.record_batch({"token": distinct, "n": np.bincount(which)})
 
     counted = (
-        tokenized.select("tokens")
+        docs.select(text_of().alias("text"))
         .mapInArrow(count, "token long, n long")
         .groupBy("token")
         .agg(F.sum("n").alias("n"))
@@ -100,29 +102,25 @@ def count_vocabulary(tokenized: DataFrame, head_size: int = HEAD_SIZE) -> Vocabu
 
 
 def map_ranks(
-    tokenized: DataFrame,
+    docs: DataFrame,
     vocabulary: Vocabulary,
     measure: Callable[[np.ndarray, np.ndarray], Iterable[Sequence]],
     fields: str,
 ) -> DataFrame:
-    """Each row's `doc_id`, and the `fields` that `measure` gives for the ranks of its `tokens`.
+    """Each row's `doc_id`, and the `fields` that `measure` gives for the ranks of its tokens.
 
     `measure` takes the ranks of some texts in a row, and the offsets at which they start and end.
     A token that was never counted has the rank after the last.
     """
-    key = F.struct("doc_id", F.xxhash64("tokens").alias("digest")).alias("document")
-    split = map_texts(
-        tokenized.select(key, "tokens"),
-        vocabulary.head.split,
-        "ranks binary, rare array<long>",
-        column="tokens",
-    )
-    wanted = materialize(split.drop("ranks"), "rare-tokens")
+    keyed = docs.select(document_key(), text_of().alias("text"))
+    split = map_texts(keyed, vocabulary.head.split, "ranks binary, rare array<long>")
+    split = materialize(split, "head-ranks")
+    wanted = split.drop("ranks")
     found = _rank_rare(wanted, vocabulary)
     # A cast inside the join would hide its partitioning, and cost another shuffle.
     texts = split.select(F.col("document").cast(found.schema["document"].dataType), "ranks")
     joined = join_spread(texts, found, "document", hot=partial(hot_keys, wanted, ["document"]))
-    schema = StructType([tokenized.schema["doc_id"], *StructType.fromDDL(fields)])
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(fields)])
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "ranks"):
@@ -135,6 +133,14 @@ def map_ranks(
     return joined.select("document.doc_id", "ranks", "rare").mapInArrow(measured, schema)
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words' tokens, which of them each word is, and where each text begins."""
+    words, owners = split_words(texts)
+    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    tokens = np.fromiter(map(xxh64_intdigest, distinct), "<u8", len(distinct)).view(TOKEN)
+    return tokens, words.indices.to_numpy(), np.searchsorted(owners, np.arange(len(texts) + 1))
+
+
 def _rank_rare(wanted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each distinct `document`, the ranks in place of its `rare` tokens."""
     tokens = wanted.distinct().selectExpr("document", "posexplode(rare) AS (at, token)")
