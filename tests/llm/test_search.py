@@ -50,11 +50,24 @@ def test_ties_and_odd_vectors_across_blocks_and_batches(spark, tmp_path):
 
 
 def test_repeats_count_once_and_unusable_rows_not_at_all(spark, tmp_path):
-    rows = vectors((0, [1]), (0, [1]), (1, [0.5]), (1, [0.5]), (None, [1]), (2, [1e30]))
+    rows = vectors((0, [1]), (0, [1]), (1, [0.5]), (1, [0.5]), (None, [1]), (2, [np.inf]))
     found = search_embeddings(spark, write_tables(tmp_path, embeddings=rows))
     assert found.collect() == [(0, 1, 1, 256 * 128)]
 
 
+def test_a_very_long_vector_can_be_the_best_match(spark, tmp_path):
+    rows = vectors((0, [1, 1]), (1, [0.5, 0]), (2, [2e7, 0]), (3, [2.0**53, -(2.0**53)]))
+    found = search_embeddings(spark, write_tables(tmp_path, embeddings=rows))
+    assert_same_rows(found, [(0, 1, 2, 20_000_000 << 16), (0, 2, 1, 1 << 15), (0, 3, 3, 0)])
+
+
+@pytest.mark.parametrize(("component", "error"), [(1e15, "OverflowError"), (1e30, "fit 64 bits")])
+def test_a_real_overflow_is_an_error(spark, tmp_path, component, error):
+    source = write_tables(tmp_path, embeddings=vectors((0, [1]), (1, [component])))
+    with pytest.raises(Exception, match=error):
+        search_embeddings(spark, source).collect()
+
+
 def test_no_queries_give_no_rows(spark, tmp_path):
     quantised = search.quantise(frame(spark, tmp_path, embeddings=vectors((1, [1]))))
     assert search.top_k(search.build_index(quantised), quantised.limit(0), 5).isEmpty()

@@ -49,10 +49,11 @@ class SlicedBlock:
         place = tied_before - tied_before[np.searchsorted(query, query)]
         chosen = ~is_tied | (place < k - np.count_nonzero(certain, axis=1)[query])
         query, row = query[chosen], row[chosen]
-        # What was left out of the sums is the same for all rows. Intermediate overflows cancel.
-        top = (1 << len(self.slices)) - 1
-        constants = weights @ self.minima + top * np.minimum(weights, 0).sum(axis=1)
-        return query, self.ids[row], _values(sums, query, row) + constants[query]
+        # What was left out of the sums is the same for all rows. It is added in Python's integers,
+        # so that only a product that itself passes 64 bits raises OverflowError.
+        top, exact = (1 << len(self.slices)) - 1, weights.astype(object)
+        constants = exact @ self.minima.astype(object) + top * np.minimum(exact, 0).sum(axis=1)
+        return query, self.ids[row], (_values(sums, query, row) + constants[query]).astype(np.int64)
 
 
 def to_bitmaps(flags: np.ndarray) -> np.ndarray:
@@ -125,5 +126,5 @@ def _add_up(terms: np.ndarray) -> np.ndarray:
 
 
 def _values(sums: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
-    words = sums[:WORD_BITS, query, row // WORD_BITS].view(np.int64)
-    return ((words >> row % WORD_BITS & 1) << np.arange(len(words))[:, None]).sum(axis=0)
+    digits = sums[:, query, row // WORD_BITS].view(np.int64) >> row % WORD_BITS & 1
+    return (1 << np.arange(len(digits), dtype=object)) @ digits.astype(object)

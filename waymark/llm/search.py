@@ -29,16 +29,17 @@ _MATCH = "query_id long, query_digest long, vec_id long, score long"
 def quantise(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """Rows of `vec_id` and `vector`, which holds floor(scale * x) for each x of the `embedding`.
 
-    Left out are rows with a null id, a null vector, or a null or non-finite component, and vectors
-    so long that their product with themselves would not fit 64 bits. Repeated rows count once.
-    Other columns are ignored.
+    Left out are rows with a null id, a null vector, or a null or non-finite component. No vector is
+    too long to take part, but a component or a top score that 64 bits cannot hold is an error.
+    Repeated rows count once. Other columns are ignored.
     """
-    scaled = f"transform(CAST(embedding AS ARRAY<DOUBLE>), x -> {scale} * x)"
-    # Null, NaN and infinity all spoil this sum, and then fail the comparison.
-    squared_length = f"aggregate({scaled}, 0D, (total, x) -> total + pow(abs(x) + 1, 2))"
+    doubles, finite = "CAST(embedding AS ARRAY<DOUBLE>)", "abs(x) < double('inf')"
+    too_large = "raise_error('a component of vector ' || vec_id || ' does not fit 64 bits')"
+    # One bit is kept free, as the index stores differences between components.
+    quantised = f"if({finite} AND abs({scale} * x) >= {2**62}D, {too_large}, floor({scale} * x))"
     return (
-        embeddings.where(f"vec_id IS NOT NULL AND {squared_length} < 9.2e18")
-        .selectExpr("CAST(vec_id AS BIGINT)", f"transform({scaled}, x -> floor(x)) AS vector")
+        embeddings.where(f"vec_id IS NOT NULL AND forall({doubles}, x -> {finite})")
+        .selectExpr("CAST(vec_id AS BIGINT)", f"transform({doubles}, x -> {quantised}) AS vector")
         .distinct()
     )
 
