@@ -117,10 +117,13 @@ def _range_shards(paths: DataFrame, turns_per_shard: int) -> DataFrame:
     """The paths with a `shard`, and each shard's last path once more, `borrowed` by the next."""
     n_turns = paths.selectExpr("coalesce(sum(size(n_words) + 1), 0)").first()[0]
     cores = paths.sparkSession.sparkContext.defaultParallelism
-    ranges = paths.repartitionByRange(max(cores, n_turns // turns_per_shard), "path", "conv_id")
+    n_shards = max(cores, n_turns // turns_per_shard)
+    ranges = paths.repartitionByRange(n_shards, "path", "conv_id")
     # Written, because a repeated task could otherwise meet other range bounds.
     own = materialize(ranges.withColumn("shard", F.spark_partition_id()), "shards")
     # A range holds the row that bounds it, so no empty shard lies between two others.
     lasts = own.groupBy("shard").agg(F.expr("max(struct(path, conv_id, n_words)) AS last"))
     borrowed = lasts.selectExpr("last.*", "shard + 1 AS shard", "true AS borrowed")
-    return own.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
+    both = own.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
+    # Digests are small for the work that they make, so Spark must not size the tasks by them.
+    return both.repartition(n_shards, "shard")
