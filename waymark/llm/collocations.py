@@ -93,14 +93,7 @@ def mine_collocations(
     counts = frequent_phrases(dictionary, max_words, min_count)
     scored = _weakest_cuts(_not_nested(counts, nested_percent), counts)
     totals = dictionary.groupBy("lang").agg(F.expr("sum(frequency * n_owned) AS n"))
-
-    def best_of(rows: DataFrame, group: str) -> DataFrame:
-        rank = f"row_number() OVER (PARTITION BY {group} ORDER BY score DESC, a DESC, phrase)"
-        return rows.withColumn("rank", F.expr(rank).cast("long")).where(F.col("rank") <= top)
-
-    # One language may have most phrases, so they first compete in groups.
-    finalists = best_of(scored, f"lang, pmod(xxhash64(phrase), {_RANKING_GROUPS})")
-    ranked = best_of(finalists, "lang").join(totals, "lang")
+    ranked = _top_ranks(materialize(scored, "scores"), top).join(totals, "lang")
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
@@ -191,3 +184,23 @@ def _weakest_cuts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
         .agg(F.expr(f"min(struct({score}, cut, l, r)) AS weakest"))
         .select("lang", "phrase", "a", "weakest.score", "weakest.l", "weakest.r")
     )
+
+
+def _top_ranks(scored: DataFrame, top: int) -> DataFrame:
+    """Each language's `top` phrases with their `rank`, without sorting a language in one task.
+
+    The `top`-th best of any phrases is a bar that all the true top ones reach. Taken from the few
+    best of many groups, it is a bar that hardly any other phrase reaches.
+    """
+
+    def best(rows: DataFrame, group: str, n_rows: int) -> DataFrame:
+        rank = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY place)")
+        return rows.withColumn("rank", rank).where(F.col("rank") <= n_rows)
+
+    placed = scored.selectExpr("*", "struct(-score, -a, phrase) AS place")
+    groups = f"lang, pmod(xxhash64(phrase), {_RANKING_GROUPS})"
+    leaders = best(best(placed, groups, 2 * top // _RANKING_GROUPS + 1), "lang", top)
+    bars = materialize(leaders.where(f"rank = {top}").selectExpr("lang", "place AS bar"), "bars")
+    barred = join_lookup(placed, bars, ["lang"], ["phrase"], "left")
+    ranked = best(barred.where("bar IS NULL OR place <= bar"), "lang", top)
+    return ranked.withColumn("rank", F.col("rank").cast("long"))
