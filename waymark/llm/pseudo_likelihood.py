@@ -182,7 +182,10 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, classes: FrequencyClasses)
 
 
 def _train_and_average(texts: DataFrame, start: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
-    """Train one copy per task from `start`, and average them by the tokens that each saw."""
+    """Train one copy per task from `start`, and average them by the tokens that each saw.
+
+    A copy sends only the rows of parameters that it has moved, and the last row to count it by.
+    """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng((*seed, TaskContext.get().partitionId()))
@@ -194,14 +197,21 @@ def _train_and_average(texts: DataFrame, start: np.ndarray, seed: tuple[int, ...
             for step in runs.steps(random.permutation(len(runs.targets))):
                 optimizer.step(network.loss_gradient(parameters, *step))
         if n_tokens:
-            rows = pa.ListArray.from_arrays(range(0, len(parameters) + 1, EMBEDDING), parameters)
-            weight = np.full(len(rows), float(n_tokens))
-            yield pa.record_batch({"at": np.arange(len(rows)), "weight": weight, "row": rows})
-
-    means = [F.expr(f"sum(weight * row[{column}]) / sum(weight)") for column in range(EMBEDDING)]
-    copies = texts.mapInArrow(train, "at long, weight double, row array<float>")
-    averaged = copies.groupBy("at").agg(F.array(means).alias("row")).toArrow().sort_by("at")
-    return np.concatenate(averaged["row"].to_numpy(), dtype=np.float32) if averaged else start
+            moves = (parameters - start).reshape(-1, EMBEDDING)
+            at = np.union1d(np.flatnonzero(moves.any(axis=1)), len(moves) - 1)
+            rows = pa.ListArray.from_arrays(np.arange(len(at) + 1) * EMBEDDING, moves[at].ravel())
+            weight = np.full(len(at), float(n_tokens))
+            yield pa.record_batch({"at": at, "weight": weight, "move": rows})
+
+    sums = F.array([F.expr(f"sum(weight * move[{column}])") for column in range(EMBEDDING)])
+    # A task has each row once, so adding up before the shuffle would only widen the numbers.
+    copies = texts.mapInArrow(train, "at long, weight double, move array<float>").repartition("at")
+    totals = copies.groupBy("at").agg(sums.alias("move"), F.expr("sum(weight) AS weight")).toArrow()
+    averaged = start.reshape(-1, EMBEDDING).copy()
+    if totals:
+        n_tokens = totals["weight"].to_numpy().max()
+        averaged[totals["at"].to_numpy()] += np.stack(totals["move"].to_numpy()) / n_tokens
+    return averaged.ravel()
 
 
 def _score_encoded(encoded: DataFrame, parameters: np.ndarray) -> DataFrame:
