@@ -23,6 +23,7 @@ from waymark.operators.pagination import paginate, with_page_count
 from waymark.operators.permalinks import with_permalinks
 from waymark.operators.revisions import revision_cadence
 from waymark.operators.visibility import ITEM_KEY, ITEM_SECTIONS, listed_items, public_content
+from waymark.session import side_by_side
 from waymark.sources.content import NO_EXTENSIONS, Content
 from waymark.sources.export import conform
 
@@ -79,6 +80,7 @@ def build_entries(
     The optional arguments are those of `rewrite_locs`, `listed_items` and `with_page_count`.
     """
     pages = SitePages(content)
+    side_by_side(pages.rows.sparkSession, [lambda: pages.paths, lambda: pages.with_special])
     items = item_entries(content, as_of, ITEM_SECTIONS, pages, exclude_types)
     listings = listing_entries(content, as_of, LISTING_SECTIONS, pages, page_sizes)
     if rewrite is not None:

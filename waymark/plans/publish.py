@@ -5,6 +5,7 @@ They share one `Publication` in `output`, and all use the settings that sites ha
 
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from waymark.operators.joins import join_sites
 from waymark.operators.requests import fetch_outcomes, sitemap_fetches
 from waymark.operators.saves import content_changes, invalidations
 from waymark.plans.build import BuiltEntries, extended_entries, run_extension_hooks
+from waymark.session import side_by_side
 from waymark.sinks import notifications, publishing
 from waymark.sinks.notifications import Senders
 from waymark.sinks.publication import MANIFEST_COLUMNS, SETUP, Publication
@@ -65,8 +67,9 @@ def publish_sitemaps(
     with scratch_scope():
         content = with_extensions(read_content(spark, source, output), extensions)
         publication, built = Publication(spark, output, layout), BuiltEntries(spark, output)
-        network = publication.network(content.settings)
-        entries = extended_entries(content, as_of, extensions, output)
+        place = partial(publication.network, content.settings)
+        build = partial(extended_entries, content, as_of, extensions, output)
+        network, entries = side_by_side(spark, [place, build])
         if built.exists():
             entries = built.replace(entries, content.settings)
         return publication.publish(entries, network).select(MANIFEST_COLUMNS)
