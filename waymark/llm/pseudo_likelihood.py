@@ -14,7 +14,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,8 +156,7 @@ def _fit(docs: DataFrame, epochs: int, seed: int, head_size: int) -> tuple[Maske
     for number, (low, high) in enumerate(epochs * list(pairwise(AVERAGING_POINTS))):
         share = dealt.where((F.col("turn") > low) & (F.col("turn") <= high))
         n_groups = max(1, round((high - low) * n_tokens / GROUP_TOKENS))
-        groups = share.repartition(n_groups, "turn").sortWithinPartitions("turn")
-        parameters = _train_and_average(groups, parameters, (seed, number))
+        parameters = _train_and_average(share, n_groups, parameters, (seed, number))
     return MaskedModel(vocabulary, classes, parameters), encoded
 
 
@@ -181,14 +179,18 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, classes: FrequencyClasses)
     return map_ranks(docs, vocabulary, encode, "tokens binary, log_share double")
 
 
-def _train_and_average(texts: DataFrame, start: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
-    """Train one copy per task from `start`, and average them by the tokens that each saw.
+def _train_and_average(
+    texts: DataFrame, n_groups: int, start: np.ndarray, seed: tuple[int, ...]
+) -> np.ndarray:
+    """Train one copy per group from `start`, and average them by the tokens that each saw.
 
     A copy sends only the rows of parameters that it has moved, and the last row to count it by.
     """
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng((*seed, TaskContext.get().partitionId()))
+    def train(
+        group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng((*seed, group[0].as_py()))
         parameters, n_tokens = start.copy(), 0
         optimizer = Adam(parameters, LEARNING_RATE)
         for part in text_slices(batches, "tokens"):
@@ -204,8 +206,15 @@ def _train_and_average(texts: DataFrame, start: np.ndarray, seed: tuple[int, ...
             yield pa.record_batch({"at": at, "weight": weight, "move": rows})
 
     sums = F.array([F.expr(f"sum(weight * move[{column}])") for column in range(EMBEDDING)])
-    # A task has each row once, so adding up before the shuffle would only widen the numbers.
-    copies = texts.mapInArrow(train, "at long, weight double, move array<float>").repartition("at")
+    copies = (
+        texts.withColumn("group", F.pmod(F.xxhash64("turn"), n_groups))
+        .repartition(n_groups, "group")
+        .sortWithinPartitions("group", "turn")
+        .groupBy("group")
+        .applyInArrow(train, "at long, weight double, move array<float>")
+        # A copy has each row once, so adding up before the shuffle would only widen the numbers.
+        .repartition("at")
+    )
     totals = copies.groupBy("at").agg(sums.alias("move"), F.expr("sum(weight) AS weight")).toArrow()
     averaged = start.reshape(-1, EMBEDDING).copy()
     if totals:
