@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and ways to run work in it."""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor

@@ -1,4 +1,4 @@
-"""Tables stored in folders by site, so that work on a few sites reads only a few folders.
+"""Streams' lookups, stored in folders by site, so that a small batch reads only a few folders.
 
 The folders come from a column named `site_mod_N`, which tells a reader their number as well.
 """
