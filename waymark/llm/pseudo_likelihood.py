@@ -23,7 +23,8 @@ from waymark.llm.batches import map_texts, text_bytes, text_slices
 from waymark.llm.rows import uniform_hash
 from waymark.llm.vocabulary import HEAD_SIZE, Vocabulary, count_vocabulary, map_ranks, packed
 from waymark.llm.window_network import CLASSES, EMBEDDING, INPUTS, WINDOW
-from waymark.storage.scratch import materialize
+from waymark.storage.scratch import scratch_folder, scratch_scope
+from waymark.storage.tables import Table
 
 RUN_TOKENS = 64
 RUNS_PER_STEP = 64
@@ -149,7 +150,10 @@ def _fit(docs: DataFrame, epochs: int, seed: int, head_size: int) -> tuple[Maske
     """The model, and the encoded texts that it was trained on."""
     vocabulary = count_vocabulary(docs, head_size)
     classes = FrequencyClasses.of(vocabulary.counts, vocabulary.n_tokens)
-    encoded = materialize(_encode(docs, vocabulary, classes), "tokens")
+    table = Table(docs.sparkSession, scratch_folder(docs.sparkSession, "tokens"))
+    # The lookups take more disk than their result, and are freed before the training starts.
+    with scratch_scope():
+        encoded = table.replace(_encode(docs, vocabulary, classes))
     parameters = network.initial_parameters(classes.log_class_shares(), seed)
     dealt = encoded.select(uniform_hash("doc_id", "tokens").alias("turn"), "tokens")
     n_tokens = vocabulary.counts @ vocabulary.n_tokens
