@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -7,11 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_DOCUMENTS, document, frame, prose
+from tests.llm.corpus import ODD_DOCUMENTS, document, frame, prose, write_tables
 from tests.support import assert_same_rows
 from waymark.llm.jobs import corpus_table, judge_documents
 from waymark.llm.quality import judge_quality
-from waymark.llm.robust import fit_mcd
+from waymark.llm.robust import fit_mcd, shrink
 from waymark.llm.text_statistics import STATISTICS, measure_texts
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -48,19 +49,58 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     rows = [{"group": name, "vector": row} for name, own in groups.items() for row in own]
     vectors = spark.createDataFrame(pa.Table.from_pylist(rows))
 
-    estimates = {row.group: row for row in fit_mcd(vectors, [0.01, 0.01], 10).collect()}
+    estimates = {row.group: row for row in fit_mcd(vectors, [0.01, 0.01]).collect()}
 
     def distances(name, points):
         whitening = np.reshape(estimates[name].whitening, (2, 2))
         return np.linalg.norm((points - estimates[name].center) @ whitening.T, axis=1)
 
-    assert estimates.keys() == {"clean", "spoilt", "constant"}
+    assert estimates.keys() == groups.keys()
     assert np.mean(distances("clean", clean) ** 2) == pytest.approx(2, rel=0.1)
     assert estimates["spoilt"].center == pytest.approx([5, -5], abs=0.1)
     assert np.quantile(distances("spoilt", clean), 0.99) < distances("spoilt", outliers).min()
     assert distances("constant", np.array([[1, 1.01]])) == pytest.approx([1])
 
 
+def test_the_estimate_is_that_of_the_best_of_all_subsets(spark):
+    dice = np.random.default_rng(0)
+    clean = dice.multivariate_normal([0, 0], [[1, 0.8], [0.8, 1]], (5, 12))
+    groups = np.concatenate([clean, dice.normal([6, -6], 1.5, (5, 4, 2))], axis=1)
+    rows = [{"group": str(n), "vector": row} for n, own in enumerate(groups) for row in own]
+
+    estimates = fit_mcd(spark.createDataFrame(pa.Table.from_pylist(rows)), [1e-3, 1e-3]).collect()
+
+    assert len(estimates) == len(groups)
+    for estimate in estimates:
+        points = groups[int(estimate.group)]
+        subsets = map(np.array, combinations(points, 12))
+        best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        offsets = points - best.mean(axis=0)
+        expected = np.sum(offsets @ np.linalg.inv(np.cov(best.T, bias=True)) * offsets, axis=1)
+        found = np.sum((offsets @ np.reshape(estimate.whitening, (2, 2)).T) ** 2, axis=1)
+        # In two dimensions, the inner three quarters of a normal sample have this much variance.
+        narrowing = 1 - np.log(4) / 3
+        assert estimate.center == pytest.approx(best.mean(axis=0))
+        assert found == pytest.approx(narrowing * expected, rel=0.03)
+
+
+def test_a_group_gains_its_own_estimate_gradually():
+    wide = {"n": 1000, "center": [0.0], "whitening": [1.0]}
+    sizes = np.array([0, 1, 8, 49, 50, 10**9])
+    shrunk = [shrink([wide, {"n": n, "center": [10.0], "whitening": [1.0]}], 8) for n in sizes]
+    assert [own["center"][0] for own in shrunk] == pytest.approx(10 * sizes / (sizes + 8))
+    blown_up = shrink([wide, {"n": 2, "center": [1e6], "whitening": [1e-6]}], 8)
+    assert [*blown_up["center"], *blown_up["whitening"]] == pytest.approx([0, 0.8**0.5], abs=1e-5)
+
+
+@pytest.mark.parametrize("n_clean", [6, 48, 49])
+def test_junk_is_rejected_in_a_corpus_of_any_size(spark, tmp_path, n_clean):
+    docs = [document(n, prose(n, 100 + 5 * n)) for n in range(n_clean)]
+    source = write_tables(tmp_path, documents=[*docs, document(-1, table_like("junk"))])
+    rejected = judge_documents(spark, source).where("NOT kept").select("doc_id", "base_failed")
+    assert rejected.collect() == [(-1, False)]
+
+
 def test_documents_are_judged_against_their_own_source(spark, tmp_path):
     clean = [document(n, prose(n, 60 + 5 * n)) for n in range(100)]
     clean += [document(n, table_like(n, n), source="tables") for n in range(100, 130)]
@@ -76,7 +116,7 @@ def test_documents_are_judged_against_their_own_source(spark, tmp_path):
     ]
     docs = clean + junk + ODD_DOCUMENTS
 
-    judged = judge_quality(frame(spark, tmp_path, documents=docs), min_group_size=30)
+    judged = judge_quality(frame(spark, tmp_path, documents=docs))
 
     assert_same_rows(
         judged.select("document.doc_id", *BASE, "kept"),

@@ -4,11 +4,14 @@ Fixed limits that suit one language or source fail another. Here each has a robu
 usual statistics and of how they vary together, and a document is judged by its distance from that.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.batches import map_texts
-from waymark.llm.robust import chi_square_quantile, fit_mcd, squared_distance
+from waymark.llm.robust import chi_square_quantile, fit_mcd, shrink, squared_distance
 from waymark.llm.rows import document_key, join_spread, repeat_rows, text_of
 from waymark.llm.text_statistics import STATISTICS, measure_texts
 from waymark.operators.joins import join_lookup
@@ -16,7 +19,6 @@ from waymark.storage.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MIN_GROUP_SIZE = 50
 FALSE_ALARM_RATE = 1e-6
 
 # Each transformed statistic, and a standard deviation that is ordinary even in a uniform source.
@@ -31,6 +33,9 @@ FEATURES = {
     "asin(sqrt(n_dup_lines / n_lines))": 0.14,
     "asin(sqrt(n_repeat_words / n_words))": 0.2,
 }
+# A wider group has the say of the fewest vectors that determine a covariance.
+PRIOR_ROWS = len(FEATURES) + 1
+
 _ATTRIBUTES = ("lang", "source")
 # A document's language and source, its language, and the whole corpus.
 _PEER_GROUPS = "transform(array(2, 1, 0), kept -> to_json(slice(origin, 1, kept)))"
@@ -38,7 +43,7 @@ _PEER_GROUPS = "transform(array(2, 1, 0), kept -> to_json(slice(origin, 1, kept)
 
 def judge_quality(
     docs: DataFrame,
-    min_group_size: int = MIN_GROUP_SIZE,
+    prior_rows: float = PRIOR_ROWS,
     false_alarm_rate: float = FALSE_ALARM_RATE,
 ) -> DataFrame:
     """For each row of `docs` (doc_id, text, lang, source), its statistics and the verdict.
@@ -48,9 +53,9 @@ def judge_quality(
     Mahalanobis `distance` is one that a normal sample reaches only at `false_alarm_rate`.
 
     Estimates come from all documents that pass the base rules, with equal statistics counted once,
-    so that copies cannot make their text the norm. Where a language and source have fewer than
-    `min_group_size` of these, the language's estimate is used, and then the corpus's. If the corpus
-    has too few as well, `distance` is null and the base rules alone decide.
+    so that copies cannot make their text the norm. A source's estimate is shrunk towards its
+    language's, and that towards the corpus's, each counting as `prior_rows` documents. So a source
+    gains its own norm gradually as it grows, and a corpus of any size is judged the same way.
 
     Null and empty texts have no words and fail. Length beyond that does not matter. A null language
     or source is a value of its own. Null ids stay, repeated rows get the same verdict, a distance
@@ -69,14 +74,14 @@ def judge_quality(
     )
     limit = chi_square_quantile(1 - false_alarm_rate, len(FEATURES)) ** 0.5
     return (
-        join_spread(measured, _norms(measured, min_group_size), "origin")
+        join_spread(measured, _norms(measured, prior_rows), "origin")
         .withColumn("distance", F.sqrt(squared_distance(len(FEATURES))))
         .selectExpr(
             "document",
             *STATISTICS,
             "base_failed",
             "distance",
-            f"NOT base_failed AND coalesce(distance <= {limit}, true) AS kept",
+            f"NOT base_failed AND distance <= {limit} AS kept",
         )
     )
 
@@ -87,22 +92,32 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
     return repeat_rows(docs, verdicts, *_ATTRIBUTES)
 
 
-def _norms(measured: DataFrame, min_group_size: int) -> DataFrame:
-    """For each `origin`, the estimate of the narrowest of its peer groups that is large enough."""
+def _norms(measured: DataFrame, prior_rows: float) -> DataFrame:
+    """For each `origin`, its estimate shrunk towards those of its wider peer groups."""
     vectors = (
         measured.where("NOT base_failed")
         .selectExpr(f"explode({_PEER_GROUPS}) AS group", "vector")
         .distinct()
     )
-    estimates = fit_mcd(materialize(vectors, "vectors"), list(FEATURES.values()), min_group_size)
-    norms = (
+    estimates = fit_mcd(materialize(vectors, "vectors"), list(FEATURES.values()))
+    peers = (
         measured.select("origin")
         .distinct()
         .selectExpr("origin", f"posexplode({_PEER_GROUPS}) AS (breadth, group)")
     )
-    narrowest = (
-        join_lookup(norms, estimates, ["group"], ["origin"])
+    widest_first = "sort_array(collect_list(struct(breadth, n, center, whitening)), false)"
+    nested = (
+        join_lookup(peers, estimates, ["group"], ["origin"])
         .groupBy("origin")
-        .agg(F.expr("min_by(struct(center, whitening), breadth) AS norm"))
+        .agg(F.expr(f"{widest_first} AS nested"))
     )
-    return materialize(narrowest.select("origin", "norm.*"), "norms")
+
+    def shrunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doubles = pa.list_(pa.float64())
+        kind = pa.struct({"center": doubles, "whitening": doubles})
+        for batch in batches:
+            norms = pa.array([shrink(own, prior_rows) for own in batch["nested"].to_pylist()], kind)
+            yield pa.record_batch([batch["origin"], *norms.flatten()], ["origin", *kind.names])
+
+    fields = "origin array<string>, center array<double>, whitening array<double>"
+    return materialize(nested.mapInArrow(shrunk, fields), "norms")

@@ -7,7 +7,7 @@ reaches its task as a few hundred rows.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from statistics import NormalDist
 
@@ -33,11 +33,10 @@ _ESTIMATE = (
 def fit_mcd(
     vectors: DataFrame,
     min_spreads: Sequence[float],
-    min_group_size: int,
     support: float = SUPPORT,
     max_steps: int = MAX_STEPS,
 ) -> DataFrame:
-    """The `center` and `whitening` of each `group` that has `min_group_size` rows of `vector`.
+    """The `center` and `whitening` of the `n` rows of `vector` in each `group`, however few.
 
     Every vector takes part in every step, starting from the group's medians and quartiles.
     `min_spreads` are standard deviations added to the estimate, one per component. They keep it
@@ -50,7 +49,7 @@ def fit_mcd(
     distance_bin = F.floor(F.log(squared_distance(size) + 1e-3) * BINS_PER_LOG_UNIT)
     concentrate = partial(_concentrate, min_spreads=np.array(min_spreads), support=support)
 
-    estimates = materialize(_start(vectors, min_spreads, min_group_size), "estimates")
+    estimates = materialize(_start(vectors, min_spreads), "estimates")
     for _ in range(max_steps):
         bins = (
             join_lookup(vectors, estimates, ["group"], ["vector"])
@@ -68,6 +67,25 @@ def fit_mcd(
     return estimates.select("group", "n", "center", "whitening")
 
 
+def shrink(nested: Sequence[Mapping], prior_rows: float) -> dict[str, np.ndarray]:
+    """The `center` and `whitening` of the last of some `nested` groups' estimates, widest first.
+
+    Each estimate is pooled with that of the group around it, which counts as `prior_rows` vectors.
+    Precisions are pooled and not covariances, as an outlier can blow up the covariance of a tiny
+    group without bound, but takes away no more than that group's share of the precision.
+    """
+    precision = weighted_center = 0
+    for level, estimate in enumerate(nested):
+        whitening = np.reshape(estimate["whitening"], (len(estimate["center"]), -1))
+        share = estimate["n"] / (estimate["n"] + prior_rows) if level else 1
+        own = share * whitening.T @ whitening
+        precision = own + (1 - share) * precision
+        weighted_center = own @ estimate["center"] + (1 - share) * weighted_center
+    covariance = np.linalg.inv(precision)
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+    return {"center": covariance @ weighted_center, "whitening": whitening.ravel()}
+
+
 def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of `vector` from the estimate in the same row."""
 
@@ -87,7 +105,7 @@ def _cube_root(degrees: int) -> NormalDist:
     return NormalDist(1 - 2 / (9 * degrees), math.sqrt(2 / (9 * degrees)))
 
 
-def _start(vectors: DataFrame, min_spreads: Sequence[float], min_group_size: int) -> DataFrame:
+def _start(vectors: DataFrame, min_spreads: Sequence[float]) -> DataFrame:
     """Medians and quartile ranges. Rounding bounds the values that exact quartiles must hold."""
     components = range(len(min_spreads))
     quartiles = [
@@ -104,7 +122,6 @@ def _start(vectors: DataFrame, min_spreads: Sequence[float], min_group_size: int
     return (
         vectors.groupBy("group")
         .agg(F.count("*").alias("n"), *quartiles)
-        .where(F.col("n") >= min_group_size)
         .selectExpr(
             "group",
             "n",
