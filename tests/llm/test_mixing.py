@@ -1,12 +1,14 @@
 import re
 from collections import Counter
+from itertools import product
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_DOCUMENTS, document, frame, prose
+from tests.llm.corpus import ODD_DOCUMENTS, document, frame, prose, write_tables
 from waymark.llm.domains import fit_classifier
+from waymark.llm.jobs import LANGUAGE_TARGETS, mix_domains
 from waymark.llm.mixing import draw_mix, plan_mix
 
 LANGUAGES = ["en"] * 7 + ["de"] * 2 + ["fr"]
@@ -38,6 +40,18 @@ def given_posteriors(spark, tokens, posteriors):
     return Mock(domains=tuple("abc"[: posteriors.shape[1]]), posteriors=lambda _: table)
 
 
+def least_squares_by_trying_all_bounds(loads, goals, max_rate):
+    """The best domain totals over every way to hold each rate at a bound or leave it free."""
+    scale, reachable = loads.sum(axis=0) ** -0.5, []
+    for rates in map(np.array, product([0, max_rate, np.nan], repeat=len(loads))):
+        free = np.isnan(rates)
+        wanted = (goals - np.nan_to_num(rates) @ loads) * scale
+        rates[free] = np.linalg.lstsq((loads[free] * scale).T, wanted)[0]
+        if np.all((rates >= 0) & (rates <= max_rate)):
+            reachable.append(rates @ loads)
+    return min(reachable, key=lambda totals: np.linalg.norm((totals - goals) * scale))
+
+
 def test_held_out_documents_are_classified_without_python(docs, classifier, plan_of):
     posteriors = classifier.posteriors(docs)
     assert not re.search("Python|Arrow|Pandas|RDD", plan_of(posteriors))
@@ -99,3 +113,40 @@ def test_the_mix_grows_while_the_targets_can_be_met(spark, docs, tokens, each):
 def test_without_labels_all_rates_are_equal(docs):
     unlabelled = fit_classifier(docs, docs.selectExpr("doc_id", "lang AS domain").limit(0), ["en"])
     assert {row.rate for row in plan_mix(docs, unlabelled, {"en": 1}, 0.5).collect()} == {0.5}
+
+
+def test_targets_out_of_reach_get_the_least_squares_optimum(spark, docs):
+    dice = np.random.default_rng(0)
+    tokens = dice.integers(20, 100, 6)
+    posteriors = 0.8 * np.eye(3)[[0, 0, 0, 1, 1, 2]] + 0.2 * dice.dirichlet([1, 1, 1], 6)
+    posteriors[[1, 2, 4]] = posteriors[[0, 0, 3]]
+    classifier, targets = given_posteriors(spark, tokens, posteriors), {"a": 2, "b": 3, "c": 5}
+
+    rows = plan_mix(docs, classifier, targets, max_rate=1.5, max_steps=None).collect()
+
+    goals = np.array([0.2, 0.3, 0.5]) * tokens.sum()
+    best = least_squares_by_trying_all_bounds(tokens[:, None] * posteriors, goals, 1.5)
+    assert expected_tokens(rows) == pytest.approx(dict(zip(targets, best)), rel=1e-3)
+    assert rows[0].converged and rows[0].residual > 0.1
+    assert rows[0].residual == pytest.approx(np.abs(best - goals).max() / tokens.sum(), rel=1e-3)
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, docs):
+    classifier = given_posteriors(spark, [50, 50], np.array([[0.7, 0.3], [0.3, 0.7]]))
+    with pytest.warns(RuntimeWarning, match="not converged in 2 steps"):
+        plan = plan_mix(docs, classifier, {"a": 0.6, "b": 0.4}, max_steps=2)
+    assert plan.select("converged", "residual").first() == (False, pytest.approx(0.1 * 0.84**2))
+
+
+def test_the_job_meets_its_targets_with_odd_rows(spark, tmp_path):
+    docs = DOCUMENTS + ODD_DOCUMENTS
+    labels = [{"doc_id": n, "quality": 1} for n in (*range(100), 9001, None)]
+
+    rows = mix_domains(spark, write_tables(tmp_path, documents=docs, labels=labels)).collect()
+
+    assert Counter(row.doc_id for row in rows) == Counter(doc["doc_id"] for doc in docs)
+    per_weight = sum(row.n_tokens for row in rows) / (1 - LANGUAGE_TARGETS["es"])
+    for lang in set(LANGUAGES):
+        total = sum(row.rate * row.n_tokens * row[f"share_{lang}"] for row in rows)
+        assert total == pytest.approx(LANGUAGE_TARGETS[lang] * per_weight, rel=1e-3)
+    assert all(row.converged and row.residual < 1e-4 for row in rows)

@@ -72,7 +72,11 @@ def test_small_problems_are_solved_optimally():
         possible = range(dice.choice([1, 5]), dice.choice([13, 31]))
         lengths = dice.choices(possible, k=dice.randrange(11))
         counts = Counter(lengths)
-        plan, greedy = plan_bins(counts, 30), best_fit(counts, 30)
+        (plan, gap), greedy = plan_bins(counts, 30), best_fit(counts, 30)
+        assert (plan, gap) == (plan_bins(counts, 30, max_steps=None).bins, 0)
+        for max_steps in range(4):
+            early = plan_bins(counts, 30, max_steps)
+            assert early.bins.total() - early.gap <= plan.total() <= early.bins.total()
         assert_holds_exactly(plan, counts, 30)
         assert_holds_exactly(greedy, counts, 30)
         assert lower_bound(counts, 30) <= plan.total() == fewest_bins(lengths, 30)
@@ -83,8 +87,17 @@ def test_small_problems_are_solved_optimally():
 def test_the_search_costs_the_same_for_billions_of_items():
     counts = {51: 6 * 10**9, 27: 6 * 10**9, 26: 6 * 10**9, 23: 12 * 10**9}
     assert best_fit(counts, 100).total() == 11 * 10**9
-    assert plan_bins(counts, 100, max_steps=0).total() == 11 * 10**9
-    assert plan_bins(counts, 100, max_steps=10).total() == 9 * 10**9
+    assert plan_bins(counts, 100, max_steps=0).bins.total() == 11 * 10**9
+    assert plan_bins(counts, 100, max_steps=10).bins.total() == 9 * 10**9
+
+
+@pytest.mark.parametrize(("exact", "n_sequences", "gap"), [(False, 11, 2), (True, 9, 0)])
+def test_the_job_reports_its_gap_and_can_close_it(spark, tmp_path, exact, n_sequences, gap):
+    lengths = [516, 264, 260, 248, 248] * 6
+    docs = [document(n, " a" * (length - 1)) for n, length in enumerate(lengths)]
+    packed = pack_documents(spark, write_tables(tmp_path, documents=docs), max_steps=0, exact=exact)
+    sequences = packed.select("sequence_id", "optimality_gap").distinct()
+    assert_same_rows(sequences, [(n, gap) for n in range(n_sequences)])
 
 
 def test_every_token_is_placed_once_and_without_gaps(spark, tmp_path):

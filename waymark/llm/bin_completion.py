@@ -4,9 +4,11 @@ Items of equal length are interchangeable, so the search works on counts, and on
 any number of bins alike. Its cost depends on the capacity and not on the number of items.
 """
 
+import itertools
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 # What one bin holds: pairs of a length and how many items of it, longest first.
 Filling = tuple[tuple[int, int], ...]
@@ -14,20 +16,29 @@ Filling = tuple[tuple[int, int], ...]
 MAX_STEPS = 5_000
 
 
+class BinPlan(NamedTuple):
+    """How many bins get each filling, and at most how many fewer any other plan could need."""
+
+    bins: Counter[Filling]
+    gap: int
+
+
 def plan_bins(
-    counts: Mapping[int, int], capacity: int, max_steps: int = MAX_STEPS
-) -> Counter[Filling]:
-    """How many bins get each filling, so that they hold `counts[length]` items of every length.
+    counts: Mapping[int, int], capacity: int, max_steps: int | None = MAX_STEPS
+) -> BinPlan:
+    """Fill as few bins as possible with `counts[length]` items of every length.
 
     Best fit gives the first incumbent. The search then fills the bin of the largest remaining item
     in each undominated way, and leaves a branch once its waste rules out beating the incumbent. The
-    result is optimal if the search ends within `max_steps`, and is never worse than best fit.
+    result is never worse than best fit. If the search ends within `max_steps`, it is optimal and
+    its `gap` is 0; otherwise the gap is that to the lower bound. With None, the search always runs
+    to its end, which can take exponential time.
     """
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"every length must be between 1 and {capacity}")
     left = dict(sorted(counts.items()))
     best, fewest_possible = best_fit(left, capacity), lower_bound(left, capacity)
-    steps = iter(range(max_steps))
+    steps = itertools.islice(itertools.count(), max_steps)
     n_best, n_used = best.total(), 0
     path: list[tuple[Filling, int]] = []
     stack = [_branches(left, capacity, steps)]
@@ -50,7 +61,8 @@ def plan_bins(
             stack.append(_branches(left, capacity, steps))
         else:
             best, n_best = _tally(path), n_used
-    return best
+    was_cut_short = next(steps, None) is None
+    return BinPlan(best, n_best - fewest_possible if was_cut_short else 0)
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> Counter[Filling]:

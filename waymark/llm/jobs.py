@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from waymark.defaults import AS_OF
 from waymark.llm import (
+    bin_completion,
     byte_pairs,
     collocations,
     domains,
@@ -79,17 +80,24 @@ def scan_licenses(spark: SparkSession, source: str) -> DataFrame:
 
 
 def mix_domains(
-    spark: SparkSession, source: str, budget_share: float = 1.0, max_rate: float = 4.0
+    spark: SparkSession,
+    source: str,
+    budget_share: float = 1.0,
+    max_rate: float = 4.0,
+    max_steps: int = mixing.MAX_STEPS,
 ) -> DataFrame:
     """Give every document the sampling rate and copies that bring languages to their targets."""
     docs = corpus_table(spark, source, "documents")
     classifier = language_classifier(docs, corpus_table(spark, source, "labels"))
-    return mixing.plan_mix(docs, classifier, LANGUAGE_TARGETS, budget_share, max_rate).selectExpr(
+    plan = mixing.plan_mix(docs, classifier, LANGUAGE_TARGETS, budget_share, max_rate, max_steps)
+    return plan.selectExpr(
         "document.doc_id",
         "n_tokens",
         *(f"coalesce(posteriors['{name}'], 0D) AS share_{name}" for name in LANGUAGE_TARGETS),
         "rate",
         "copies",
+        "residual",
+        "converged",
     )
 
 
@@ -187,20 +195,35 @@ def group_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def pack_documents(
-    spark: SparkSession, source: str, tokenizer_file: str | None = None
+    spark: SparkSession,
+    source: str,
+    tokenizer_file: str | None = None,
+    max_steps: int = bin_completion.MAX_STEPS,
+    exact: bool = False,
 ) -> DataFrame:
-    """Pack all documents into sequences of 1,024 tokens, and say where each piece lies."""
-    return packing_layout(corpus_table(spark, source, "documents"), tokenizer_file)
+    """Pack all documents into sequences of 1,024 tokens, and say where each piece lies.
 
+    The search for fewer sequences stops after `max_steps`, and `optimality_gap` says how many more
+    it might have saved. An `exact` search runs until that is 0, however long it takes.
+    """
+    docs = corpus_table(spark, source, "documents")
+    return packing_layout(docs, tokenizer_file, None if exact else max_steps)
 
-def packing_layout(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The packed pieces of `docs`, with a checksum in place of their ids.
+
+def packing_layout(
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    max_steps: int | None = bin_completion.MAX_STEPS,
+    keep_ids: bool = False,
+) -> DataFrame:
+    """The packed pieces of `docs`, with a checksum of their ids and, if wanted, the `ids` too.
 
     The tokenizer is by default `TOKENIZER_NAME` in the folder that TOKENIZER_DIR names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = packing.cut_pieces(tokens.tokenize(docs, tokenizer_file, END_OF_DOCUMENT))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(pieces if keep_ids else pieces.drop("ids"), max_steps=max_steps)
 
 
 def build_conversation_trie(spark: SparkSession, source: str) -> DataFrame:

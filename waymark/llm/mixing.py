@@ -5,6 +5,9 @@ tokens over the domains, and every document gets a sampling rate of its own, suc
 tokens of each domain meet its target. Everything runs in DataFrame operations.
 """
 
+import itertools
+import math
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,7 @@ from waymark.llm.rows import repeat_rows, uniform_hash
 from waymark.storage.scratch import materialize
 
 TOLERANCE = 1e-5
+MAX_STEPS = 200
 STEPS_BETWEEN_WRITES = 10
 # A domain's last tokens lie thinly in other domains' documents, so a growing mix leaves them out.
 USABLE_SUPPLY = 0.97
@@ -26,14 +30,17 @@ def plan_mix(
     targets: Mapping[str, float],
     budget_share: float = 1.0,
     max_rate: float = 4.0,
-    max_steps: int = 200,
+    max_steps: int | None = MAX_STEPS,
     seed: int = 0,
     max_budget_share: float | None = None,
 ) -> DataFrame:
     """Decide how often each row of `docs` goes into a mix of `budget_share` times their tokens.
 
     Returns per row `document`, `n_tokens`, `posteriors` by domain, `rate` (from 0 to `max_rate`)
-    and `copies`, which is the rate rounded up or down by a repeatable draw.
+    and `copies`, which is the rate rounded up or down by a repeatable draw. Two more columns
+    describe the whole fit: `residual`, the largest miss of a domain's target as a share of the
+    corpus's tokens, and `converged`, whether no other rates come nearer. A fit that `max_steps`
+    cuts short also gives a warning; with None, it runs until it has converged.
 
     `targets` are relative weights. A domain of the classifier that they omit has weight 0, and one
     without any token leaves its weight to the others. A domain too scarce for its target gets as
@@ -49,19 +56,24 @@ def plan_mix(
     if min(targets.values(), default=0) < 0 or budget_share < 0 or max_rate <= 0:
         raise ValueError("weights and the budget must not be negative, nor max_rate zero")
     rated = materialize(classifier.posteriors(docs), "posteriors")
-    supply = _domain_tokens(rated, len(classifier.domains), F.lit(1.0))
+    totals = _domain_tokens(len(classifier.domains), F.lit(1.0))
+    supply = rated.agg(*totals).first() if totals else ()
     weights = [
         targets.get(domain, 0.0) if tokens else 0.0
         for domain, tokens in zip(classifier.domains, supply)
     ]
     rated = rated.withColumn("rate", F.lit(float(min(budget_share, max_rate))))
+    residual, converged = 0.0, True
     if sum(weights):
         shares = [weight / sum(weights) for weight in weights]
         scarcest = min(tokens / share for tokens, share in zip(supply, shares) if share)
         grown = min(USABLE_SUPPLY * max_rate * scarcest, (max_budget_share or 0) * sum(supply))
         budget = max(budget_share * sum(supply), grown)
         goals = [budget * share for share in shares]
-        rated = _fit_rates(rated, supply, goals, max_rate, max_steps)
+        rated, residual, converged = _fit_rates(rated, supply, goals, max_rate, max_steps)
+    if not converged:
+        message = f"the mix has not converged in {max_steps} steps; its residual is {residual:.2g}"
+        warnings.warn(message, RuntimeWarning, stacklevel=2)
     domains = F.array([F.lit(domain) for domain in classifier.domains]).cast("array<string>")
     return rated.select(
         "document",
@@ -69,11 +81,18 @@ def plan_mix(
         F.map_from_arrays(domains, "posteriors").alias("posteriors"),
         "rate",
         F.floor(F.col("rate") + uniform_hash("document", F.lit(seed))).cast("int").alias("copies"),
+        F.lit(residual).alias("residual"),
+        F.lit(converged).alias("converged"),
     )
 
 
 def draw_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of `docs` with all their columns, each as many times as `plan_mix` decided."""
+    """The rows of `docs` with all their columns, each as many times as `plan_mix` decided.
+
+    Rows are matched by id and text, null ones too, and texts of any length pass through whole.
+    Repeated rows each get the same copies; rows with equal rates are drawn independently. Columns
+    may have any names, and no rows give no rows.
+    """
     return repeat_rows(docs, plan)
 
 
@@ -82,35 +101,36 @@ def _fit_rates(
     supply: Sequence[float],
     goals: Sequence[float],
     max_rate: float,
-    max_steps: int,
-) -> DataFrame:
+    max_steps: int | None,
+) -> tuple[DataFrame, float, bool]:
     """Minimize the sum of (expected tokens - goal)^2 / supply by projected gradient descent.
 
     With documents weighted by their tokens the curvature is at most 1, so a step of 1 always
-    descends. Each step is one aggregation, which brings one number per domain back.
+    descends. How far it moves the rates is then the projected gradient, which vanishes only at the
+    minimum. Each step is one aggregation, which brings back its norm and one number per domain.
+
+    Returns the rated rows, the residual, and whether that norm fell to `TOLERANCE`.
     """
-    before = None
-    for step in range(1, max_steps + 1):
-        expected = _domain_tokens(rated, len(goals), F.col("rate"))
-        if _close(expected, goals) or before and _close(expected, before):
-            break
-        before = expected
+    totals = _domain_tokens(len(goals), F.col("rate"))
+    movement = F.sum(F.col("n_tokens") * F.pow(F.col("rate") - F.col("last_rate"), 2))
+    expected, converged = rated.agg(*totals).first(), False
+    for step in itertools.islice(itertools.count(1), max_steps):
         gradient = sum(
             F.col("posteriors")[at] * ((expected[at] - goals[at]) / tokens)
             for at, tokens in enumerate(supply)
             if tokens
         )
         projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate))
-        rated = rated.withColumn("rate", projected)
+        rated = rated.withColumns({"last_rate": F.col("rate"), "rate": projected})
         if step % STEPS_BETWEEN_WRITES == 0:
             rated = materialize(rated, "rates")
-    return rated
-
-
-def _domain_tokens(rated: DataFrame, n_domains: int, rate: Column) -> list[float]:
-    tokens = [F.sum(rate * F.col("n_tokens") * F.col("posteriors")[at]) for at in range(n_domains)]
-    return [total or 0.0 for total in rated.agg(*tokens).first()] if tokens else []
+        moved, *expected = rated.agg(movement, *totals).first()
+        if converged := math.sqrt(moved / sum(supply)) <= TOLERANCE:
+            break
+    residual = max(abs(tokens - goal) for tokens, goal in zip(expected, goals)) / sum(supply)
+    return rated, residual, converged
 
 
-def _close(totals: Sequence[float], others: Sequence[float]) -> bool:
-    return all(abs(a - b) <= TOLERANCE * sum(others) for a, b in zip(totals, others))
+def _domain_tokens(n_domains: int, rate: Column) -> list[Column]:
+    weighted = (rate * F.col("n_tokens") * F.col("posteriors")[at] for at in range(n_domains))
+    return [F.coalesce(F.sum(tokens), F.lit(0.0)) for tokens in weighted]

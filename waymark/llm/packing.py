@@ -44,16 +44,19 @@ def cut_pieces(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFra
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_steps: int = MAX_STEPS
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_steps: int | None = MAX_STEPS
 ) -> DataFrame:
     """Add to each of `pieces` (doc_id, piece, length) its `sequence_id` and gapless `offset`.
 
-    `max_steps` limits only the search for fewer sequences; every piece is always placed. Pieces of
-    equal length take their places in the order of a hash of id and piece. Null ids and repeated
-    rows are packed like any other. Other columns pass through, except that `sequence_id` and
-    `offset` are replaced. No rows give no rows. A length outside 1 to `capacity` is an error.
+    `max_steps` limits only the search for fewer sequences, and None lifts the limit; every piece is
+    always placed. Each row also gets the whole packing's `optimality_gap`: at most so many
+    sequences could be saved by searching on, and 0 proves that none can.
+
+    Pieces of equal length take their places in the order of a hash of id and piece. Null ids and
+    repeated rows are packed like any other. Other columns pass through, unless they have the name
+    of an added one. No rows give no rows. A length outside 1 to `capacity` is an error.
     """
-    keyed = pieces.drop("sequence_id", "offset").select(
+    keyed = pieces.drop("sequence_id", "offset", "optimality_gap").select(
         F.struct("*").alias("row"),
         F.coalesce("length", F.lit(0)).alias("length"),
         F.xxhash64("doc_id", "piece").alias("order"),
@@ -62,7 +65,7 @@ def pack_pieces(
     in_range = F.least(F.greatest("length", F.lit(0)), F.lit(capacity + 1))
     counts = dict(ranked.groupBy(in_range).count().collect())
     plan = plan_bins(counts, capacity, max_steps)
-    places = literal_table(pieces.sparkSession, _places(plan), _PLACE_FIELDS)
+    places = literal_table(pieces.sparkSession, _places(plan.bins), _PLACE_FIELDS)
     return (
         ranked.join(F.broadcast(places), "length")
         .where("rank BETWEEN first AND last")
@@ -70,6 +73,7 @@ def pack_pieces(
             "row.*",
             "sequence + (rank - first) DIV each AS sequence_id",
             "offset + (rank - first) % each * length AS offset",
+            f"{plan.gap}L AS optimality_gap",
         )
     )
 
