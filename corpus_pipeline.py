@@ -6,7 +6,7 @@ again by the next, so the loss of an executor never costs more than part of one
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.llm import jobs, mixing, quality, simhash
+from waymark.llm import jobs, mixing, packing, quality, simhash
 from waymark.storage.scratch import output_folder, scratch_scope
 from waymark.storage.tables import Table
 
@@ -45,12 +45,14 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return mixing.draw_mix(docs, plan)
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences, and return each piece's place.
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, keep_ids: bool = False) -> DataFrame:
+    """Pack the documents into sequences, and return each piece's place and, if wanted, its ids.
 
-    A null or empty text is one end-of-document token. Every row is packed, repeated or not.
+    A null or empty text is one end-of-document token, and a long one is cut into pieces. Every row
+    is packed, repeated or not, and pieces of equal length are placed in the order of a hash.
+    Columns other than `doc_id` and `text` are ignored, and no rows give no rows.
     """
-    return jobs.packing_layout(docs)
+    return jobs.packing_layout(docs, keep_ids=keep_ids)
 
 
 STAGES = [
@@ -61,14 +63,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, write_sequences: bool = False
+) -> DataFrame:
     """Apply `STAGES` to the documents in `sf_dir`, keeping each result as a table in `output`.
 
     All stages but the last return their input's columns, and an empty input gives empty tables.
+    With `write_sequences`, the packed pieces keep their token ids, and the table `sequences` gets
+    one row per training sequence. That shuffles all token ids twice.
     """
     folder = output_folder(spark, output)
     docs = jobs.corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        options = {"keep_ids": write_sequences} if stage is pack else {}
         with scratch_scope():
-            docs = Table(spark, f"{folder}/{name}").replace(stage(spark, docs, sf_dir))
+            docs = Table(spark, f"{folder}/{name}").replace(stage(spark, docs, sf_dir, **options))
+    if write_sequences:
+        Table(spark, f"{folder}/sequences").replace(packing.build_sequences(docs))
     return docs

@@ -4,25 +4,35 @@ import sys
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_DOCUMENTS, SCHEMAS, document, prose, write_tables
+from tests.llm.test_packing import ids_of_whole_texts
 from waymark.llm import jobs
 from waymark.llm.__main__ import CORPUS_JOBS, main
+from waymark.llm.mixing import USABLE_SUPPLY
 from waymark.storage.tables import Table
 
 LANGUAGES = ["en"] * 5 + ["de", "fr", "es"]
 
 
 def draw_by_hand(doc):
-    digest, hashed = xxh64_intdigest(doc["text"].encode(), 42), 42
+    digest = 42 if doc["text"] is None else xxh64_intdigest(doc["text"].encode(), 42)
+    hashed = 42
     for value, size in ((doc["doc_id"], 8), (digest, 8), (0, 4)):
-        hashed = xxh64_intdigest(value.to_bytes(size, "little"), hashed)
+        if value is not None:
+            hashed = xxh64_intdigest((value % 2**64).to_bytes(size, "little"), hashed)
     return hashed / 2**64
 
 
+def is_drawn(doc):
+    """Whether a document stays in a mix of a single language."""
+    return USABLE_SUPPLY + draw_by_hand(doc) >= 1
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output):
     clean = [document(n, prose(n, 100, LANGUAGES[n % 8]), LANGUAGES[n % 8]) for n in range(1600)]
     long = prose("original", 3000)
@@ -48,13 +58,40 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output):
     assert Counter(row.doc_id for row in packed.where("piece = 0").collect()) == mixed
 
 
-@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
-def test_each_stage_takes_odd_rows(cluster_like, tmp_path, stage):
-    labels = [{"doc_id": 9001, "quality": 1}]
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.filter_quality, [9005, 9007, None, 9008, 9008, 9009, 9009]),
+        (corpus_pipeline.deduplicate, [9001, *range(9004, 9010), 9009, None, -(2**63)]),
+        (corpus_pipeline.mix_languages, [doc["doc_id"] for doc in ODD_DOCUMENTS if is_drawn(doc)]),
+        (corpus_pipeline.pack, [doc["doc_id"] for doc in ODD_DOCUMENTS]),
+    ],
+)
+def test_each_stage_takes_odd_rows(cluster_like, tmp_path, stage, expected):
+    labels = [{"doc_id": doc_id, "quality": 1} for doc_id in (9001, 9008)]
     source = write_tables(tmp_path, documents=ODD_DOCUMENTS, labels=labels)
     docs = jobs.corpus_table(cluster_like, source, "documents")
-    kept = {row.doc_id for row in stage(cluster_like, docs, source).collect()}
-    assert set() < kept <= {doc["doc_id"] for doc in ODD_DOCUMENTS}
+    rows = [row.asDict() for row in stage(cluster_like, docs, source).collect()]
+    assert Counter(row["doc_id"] for row in rows if not row.get("piece")) == Counter(expected)
+
+
+def test_the_same_run_can_write_the_training_sequences(spark, tmp_path, output):
+    docs = [document(n, prose(n, 60 + 9 * n)) for n in range(60)] + ODD_DOCUMENTS
+    source = write_tables(tmp_path, documents=docs, labels=[{"doc_id": 1, "quality": 1}])
+
+    packed = corpus_pipeline.run(spark, source, output, write_sequences=True)
+
+    mixed, expected = Table(spark, f"{output}/mixing").read().collect(), Counter()
+    for doc, ids in zip(mixed, ids_of_whole_texts(doc.text for doc in mixed)):
+        for end in range(len(ids) + 1, 0, -1024):
+            expected[doc.doc_id, *[*ids, 2][max(end - 1024, 0) : end]] += 1
+    sequences, found = Table(spark, f"{output}/sequences").read().collect(), Counter()
+    for row in sequences:
+        pieces = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)[:-1])
+        found.update((doc_id, *ids.tolist()) for doc_id, ids in zip(row.doc_ids, pieces))
+    assert len(mixed) > 50 and found == expected
+    assert max(sum(row.lengths) for row in sequences) == 1024
+    assert len(sequences) == packed.select("sequence_id").distinct().count()
 
 
 @pytest.mark.parametrize("job", [*CORPUS_JOBS.values(), corpus_pipeline.run])
