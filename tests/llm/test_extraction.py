@@ -5,10 +5,11 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tests.llm.corpus import frame
+from tests.llm.corpus import frame, write_tables
 from tests.support import assert_same_rows
 from waymark.llm.dom import parse_page
 from waymark.llm.extraction import Extractor, extract_main_text, fit_extractor
+from waymark.llm.jobs import extract_pages
 from waymark.llm.starter_pages import starter_pages
 from waymark.llm.tree_model import Forest, sum_product
 
@@ -35,6 +36,21 @@ LAYOUTS = {
     "drowned in comments": f"""<article>{ARTICLE}<form><p>Tell us more<input></form></article>
         <div class="comments">{f"<div><p>{CHATTER}</p></div>" * 3000}</div>""",
     "deep": "<div>" * 300 + f"<nav>{LINKS}</nav><article>{ARTICLE}",
+    "plain comments": f"<article>{ARTICLE}</article>{f'<div><p>{CHATTER}</p></div>' * 3}",
+    "loose comments": f"<main><article>{ARTICLE}</article>{f'<div>Jo: {CHATTER}</div>' * 2}</main>",
+    "plain thread": f"<div>{ARTICLE}</div><div>{f'<div><b>Jo</b><p>{CHATTER}</div>' * 4}</div>",
+    "thread inside": f"""<article>{ARTICLE}<section id="discussion"><h2>Discussion</h2>
+        {f"<div><b>Jo</b><p>{CHATTER}</p></div>" * 3}</section></article>""",
+    "foreign thread inside": f"""<article>{ARTICLE}<section id="comments"><h2>Leserbriefe</h2>
+        <p>{CHATTER}</p></section></article>""",
+    "links inside": f"<article>{ARTICLE}<section id=popular><h2>Popular</h2>{LINKS}</article>",
+}
+# Parts of an article, by their heading, with ids that elsewhere name no content.
+CHAPTERS = {
+    "Discussion": '<section id="discussion"><h2>{}</h2><p>{}</p></section>',
+    "What the law says": '<section id="legal"><h2>{}</h2><p>{}</p></section>',
+    "Social impact": '<h2 id="social-impact">{}</h2><p>{}</p>',
+    "Sharing the cost": '<div class="part" id="sharing-the-cost"><h3>{}</h3><p>{}</p></div>',
 }
 
 
@@ -104,3 +120,19 @@ def test_odd_pages(spark, tmp_path, extractor):
     extracted = extract_main_text(frame(spark, tmp_path, pages=pages), extractor)
 
     assert_same_rows(extracted.drop("confidence"), [(*case[:2], case[3]) for case in cases])
+
+
+def test_the_job_keeps_named_sections_and_drops_unmarked_comments(spark, tmp_path):
+    sections = {f"{title}\n{FIRST} é😀": part for title, part in CHAPTERS.items()}
+    sections = {text: part.format(*text.split("\n")) for text, part in sections.items()}
+    sections["\n".join(sections)] = "".join(sections.values())
+    cases = [(None, ""), *((layout, MAIN_TEXT) for layout in LAYOUTS.values())]
+    for text, markup in sections.items():
+        page = f"<nav>{LINKS}</nav><article>{ARTICLE}{markup}</article><div><p>{CHATTER}</div>"
+        cases.append((page, f"{MAIN_TEXT}\n{text}"))
+    pages = [{"page_id": n, "html": markup} for n, (markup, _) in enumerate(cases)]
+
+    extracted = extract_pages(spark, write_tables(tmp_path, pages=pages))
+
+    expected = [(n, None, text, len(text)) for n, (_, text) in enumerate(cases)]
+    assert_same_rows(extracted.drop("confidence"), expected)

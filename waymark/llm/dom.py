@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 TEXT = "#text"
+# Stands before an element's id, which is the last of its names.
+ID_MARK = "#"
 
 # HTML's element categories.
 BLOCKS = frozenset(
@@ -42,7 +44,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
+_NAMING_ATTRIBUTES = ("class", "role", "itemprop", "aria-label", "id")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -188,6 +190,8 @@ class _TreeBuilder:
 def _read_attributes(attributes: str) -> tuple[str, bool]:
     """What the author calls an element, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    if "id" in values:
+        values["id"] = ID_MARK + values["id"]
     names = " ".join([values[name] for name in _NAMING_ATTRIBUTES if name in values])
     return names, "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
 

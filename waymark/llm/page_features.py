@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from waymark.llm.dom import TEXT, Page
+from waymark.llm.dom import ID_MARK, TEXT, Node, Page
 from waymark.llm.tree_model import Forest
 
 # Tags that play the same part in a page.
@@ -32,6 +32,7 @@ NAME_HINTS = {
         tags toolbar copyright legal contentinfo complementary widgets? skip""",
     "frame": """nav navbar navigation menu menubar topnav topbar sidebar side aside rail footer foot
         banner masthead""",
+    "insert": "comments? commentlist disqus reply replies respond ads? newsletter signup",
     "heading": "header head top",
     "content": r"article\w* content post entry story main body text prose blog",
     "layout": "layout wrap wrapper container page site",
@@ -44,6 +45,8 @@ NOTICE = re.compile(
 )
 NOTICE_CHARS = 300
 PROSE_CHARS = 80
+# A few words that are no sentence, alone or before a colon.
+BYLINE = re.compile(r"[^.!?:]{1,40}(?::|$)")
 
 _KIND_OF_TAG = {tag: kind for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _HINTS = [re.compile(rf"\b(?:{'|'.join(words.split())})\b") for words in NAME_HINTS.values()]
@@ -56,14 +59,24 @@ def page_forest(pages: Sequence[Page]) -> Forest:
     """The trees of one or more pages, one after another, with a row of features per node."""
     trees = _Trees(pages)
     is_headline = _headlines(trees)
-    is_aside = _asides(trees, is_headline)
+    posts = _posts(trees)
+    is_marked = _asides(trees, is_headline)
+    is_thread = trees.share_in_children(posts["signed"]) >= 0.5
+    is_chapter, echoes_heading = _chapters(trees, is_marked & ~is_thread)
+    is_aside = is_marked & ~is_chapter
     # What is set aside doesn't count towards the containers around it.
     in_flow = ~(is_aside | trees.inside(is_aside))
     features = [
         np.ones(len(is_aside)),
         *trees.is_kind.values(),
-        *trees.named.values(),
+        *(named & ~is_chapter for named in trees.named.values()),
         is_aside,
+        is_chapter,
+        echoes_heading,
+        is_chapter & trees.named["insert"],
+        is_chapter * _share(trees.below(trees.link_chars), trees.below(trees.chars)),
+        *(is_post & in_flow for is_post in posts.values()),
+        *(trees.share_in_children(is_post & in_flow) for is_post in posts.values()),
         *_text_features(trees, in_flow, is_headline),
         *_place_features(trees, in_flow, is_headline),
     ]
@@ -76,7 +89,7 @@ class _Trees:
     """Arrays with one value per node of many pages. In document order, a subtree is a range."""
 
     def __init__(self, pages: Sequence[Page]):
-        nodes = [node for page in pages for node in page.nodes]
+        self.nodes = nodes = [node for page in pages for node in page.nodes]
         self._sizes = [len(page.nodes) for page in pages]
         self._starts = np.cumsum(self._sizes) - self._sizes
         self.root = np.repeat(self._starts, self._sizes)
@@ -110,11 +123,20 @@ class _Trees:
         """The sum over each node's children."""
         return np.bincount(self.parent, values * (self.depth > 0), len(values))
 
+    def share_in_children(self, flags: np.ndarray) -> np.ndarray:
+        """The share of each node's blocks of text that lie in its flagged children."""
+        return _share(self.over_children(self.n_blocks * flags), self.n_blocks)
+
     def inside(self, flags: np.ndarray) -> np.ndarray:
         """Whether an ancestor is flagged."""
         closed = np.bincount(self._end[flags], minlength=len(flags) + 1)[:-1]
         return np.cumsum(flags - closed) > flags
 
+    def first_block(self) -> np.ndarray:
+        """The first block of text in each node's subtree, or the node itself if there is none."""
+        blocks, own = np.append(np.flatnonzero(self.chars), 0), np.arange(len(self.chars))
+        return np.where(self.n_blocks > 0, blocks[np.searchsorted(blocks[:-1], own)], own)
+
     def page_max(self, values: np.ndarray) -> np.ndarray:
         """The largest value on each node's page."""
         return np.repeat(np.maximum.reduceat(values, self._starts), self._sizes)
@@ -144,6 +166,44 @@ def _asides(trees: _Trees, is_headline: np.ndarray) -> np.ndarray:
     return (is_furniture | is_banner | named["frame"] | kind["form"]) & ~frames_article
 
 
+def _chapters(trees: _Trees, is_marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parts of an article whose name may tell their subject, not their role; and if it is echoed.
+
+    Authors give a section or heading an id to link to, such as "legal" or "social-impact". Such a
+    part opens with a heading, which often echoes the id.
+    """
+    kind, first = trees.is_kind, trees.first_block()
+    is_titled = kind["heading"][trees.parent[first]] & (trees.n_blocks > 0)
+    in_article = trees.inside(trees.is_article) | ~trees.page_max(trees.is_article)
+    is_chapter, echoes_heading = np.zeros((2, len(first)), bool)
+    may_be = is_marked & is_titled & in_article & (kind["container"] | kind["heading"])
+    for at in np.flatnonzero(may_be):
+        node = trees.nodes[at]
+        echoes_heading[at] = _echoes(node, trees.nodes[first[at]].text)
+        is_chapter[at] = echoes_heading[at] or (node.tag != "div" and node.names[:1] == ID_MARK)
+    return is_chapter, echoes_heading
+
+
+def _echoes(node: Node, heading: str) -> bool:
+    words = {word.lower() for word in _NAME_WORD.findall(node.names.partition(ID_MARK)[2])}
+    return bool(words) and words <= set(_NAME_WORD.findall(heading.lower()))
+
+
+def _posts(trees: _Trees) -> dict[str, np.ndarray]:
+    """Signs of a post in a thread: it has no heading, and siblings like it, a byline, or both."""
+    kind, size = trees.is_kind, trees.below(np.ones_like(trees.depth))
+    is_untitled = trees.below(kind["heading"] | kind["headline"]) == 0
+    boxes = np.flatnonzero((kind["container"] | kind["article"]) & is_untitled & (size > 2))
+    makes = np.stack([trees.parent, trees.n_blocks], axis=1)[boxes]
+    _, make, n_alike = np.unique(makes, axis=0, return_inverse=True, return_counts=True)
+    is_repeated = np.zeros(len(size), bool)
+    is_repeated[boxes] = n_alike[make] > 1
+    is_signed = kind["container"] & is_untitled & np.isin(trees.n_blocks, (1, 2, 3, 4))
+    openings = (trees.nodes[at].text for at in trees.first_block()[is_signed])
+    is_signed[np.flatnonzero(is_signed)] = [bool(BYLINE.match(text)) for text in openings]
+    return {"repeated": is_repeated, "signed": is_signed, "both": is_repeated & is_signed}
+
+
 def _text_features(trees: _Trees, in_flow: np.ndarray, is_headline: np.ndarray) -> list[np.ndarray]:
     """How much the text below a node looks like prose, links, notices, a form or a thread."""
 
@@ -186,7 +246,14 @@ def _place_features(
     is_densest = (own_prose > 0) & (own_prose == trees.page_max(own_prose))
     is_headed = trees.over_children(holds_headline & (trees.n_blocks <= 3)) > 0
     is_article = trees.is_article & in_flow
+
+    def follows(flags: np.ndarray) -> np.ndarray:
+        return (trees.before(flags) > 0) & ~trees.inside(flags)
+
     return [
+        follows(joins_both),
+        follows(joins_both & is_article),
+        follows(joins_both & is_densest),
         holds_headline,
         holds_headline[trees.root] & ~holds_headline & ~follows_headline,
         holds_lead,

@@ -2,6 +2,7 @@
 
 The wording is made up, as the model looks only at structure. A page marks its parts with semantic
 tags, with class names, or not at all, and may be in a language whose stock phrases are unknown.
+Even a marked page may leave its comments unmarked, and name its sections by their subjects.
 """
 
 import html
@@ -26,6 +27,9 @@ PARTS = {
     "main": ("main", "main content primary page-body"),
     "wrapper": ("div", "wrapper container page row has-sidebar layout-with-menu site"),
 }
+# Subjects of an article's sections, most of which also name parts that are no content.
+SUBJECTS = """discussion legal social-impact related-work consent responses copyright side-effects
+    popular-culture rail-links methods history results""".split()
 NOTICES = (
     "We use cookies to improve this site.",
     "Advertisement",
@@ -33,6 +37,12 @@ NOTICES = (
     "Subscribe to our newsletter.",
     "Read our privacy policy.",
 )
+SIGNED_POSTS = (
+    "<p>{author}</p><p>{text}</p>",
+    "<b>{author}</b><p>{text}</p>",
+    "<div>{author}</div><div>{text}</div>",
+    "{author}: {text}",
+)
 
 
 def starter_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
@@ -80,10 +90,15 @@ class _PageWriter:
         sections = [self._section(paragraph) for _ in range(n_sections)]
         if self._chance(0.4):
             sections = [self._part("article body", section) for section in sections]
-        foot = self._some(0.12, self._article_foot, self._related, self._comments)
+        if self._chance(0.25):
+            sections += [self._chapter(paragraph) for _ in range(self._draws.randint(1, 3))]
+        foot = self._some(0.2, self._false_chapter)
+        foot += self._some(0.12, self._article_foot, self._related, self._comments)
         article = head + "".join(sections) + foot + self._some(0.05, self._imprint)
         is_bare = self._chance(0.6 if self._in_table else 0.1)
-        return article if is_bare else self._part("article", article)
+        if is_bare:
+            return article
+        return self._part("article", article) + self._some(0.25, self._unmarked_comments)
 
     def _section(self, paragraph: str) -> str:
         n_blocks = self._draws.choice([0, 1, 2, 3, 5, 8, 12])
@@ -93,6 +108,24 @@ class _PageWriter:
             for _ in range(n_blocks)
         )
 
+    def _chapter(self, paragraph: str) -> str:
+        subject = self._draws.choice(SUBJECTS)
+        heading, body = self._content("h2", self._title(subject)), self._section(paragraph)
+        if self._chance(0.4):
+            return heading.replace("<h2>", f'<h2 id="{subject}">') + body
+        return f'<section id="{subject}">{heading}{body}</section>'
+
+    def _false_chapter(self) -> str:
+        subject = self._draws.choice(SUBJECTS)
+        subject, body = self._draws.choice(
+            [(subject, self._links(8)), (subject, self._posts(SIGNED_POSTS))]
+            + [("comments", f"<p>{self._prose()}</p>")]
+        )
+        return f'<section id="{subject}"><h2>{self._title(subject)}</h2>{body}</section>'
+
+    def _title(self, subject: str) -> str:
+        return subject.replace("-", " ").capitalize() if self._chance(0.7) else self._words(1, 5)
+
     def _block(self, paragraph: str) -> str:
         def items(tag: str, most_words: int) -> str:
             count = self._draws.randint(2, 4)
@@ -180,6 +213,15 @@ class _PageWriter:
         thread = "".join(comment() for _ in range(count))
         return self._part("comments", heading + thread + self._some(0.3, self._form))
 
+    def _unmarked_comments(self) -> str:
+        thread = self._some(0.2, self._label) + self._posts((*SIGNED_POSTS, "<p>{text}</p>"))
+        return f"<div>{thread}</div>" if self._chance(0.6) else thread
+
+    def _posts(self, forms: tuple[str, ...]) -> str:
+        form, count = self._draws.choice(forms), self._draws.choice([1, 2, 2, 3, 6])
+        posts = (form.format(author=self._words(1, 3), text=self._prose()) for _ in range(count))
+        return "".join(f"<div>{post}</div>" for post in posts)
+
     def _links(self, most_words: int) -> str:
         count = self._draws.randint(2, 5)
         links = [f'<a href="/">{self._words(1, most_words)}</a>' for _ in range(count)]
@@ -196,7 +238,8 @@ class _PageWriter:
             tag = "div"
         elif (tag not in ("div", "section") or part == "article body") and self._chance(0.6):
             name = ""
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        attribute = "id" if name and self._chance(0.3) else "class"
+        return f'<{tag} {attribute}="{name}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
         return self._part("wrapper", self._wrapped(inner)) if self._chance(0.35) else inner
