@@ -1,6 +1,7 @@
 """Web archives. The pages, the hostile URL and the damage are made up for the tests."""
 
 import gzip
+import hashlib
 import re
 from datetime import datetime, timezone
 from pathlib import Path
@@ -21,6 +22,15 @@ def page(page_id, html, url="https://example.org/"):
     return {"page_id": page_id, "url": url, "html": html}
 
 
+def records_by_loop(pages):
+    first_ids = {}
+    for page_id, html in sorted((row["page_id"], row["html"] or "") for row in pages):
+        payload = html.encode()
+        first = first_ids.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        yield page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind
+
+
 @pytest.mark.parametrize("session", ["spark", "cluster_like"])
 def test_the_job_matches_its_definition(request, tmp_path, session):
     bodies = [None, "", "x" * 99, "é" * 50, LOOKS_LIKE_A_RECORD, *[prose("popular")] * 5]
@@ -28,6 +38,7 @@ def test_the_job_matches_its_definition(request, tmp_path, session):
     source = write_tables(tmp_path, pages=pages)
     archived = archive_pages(request.getfixturevalue(session), source)
     assert_same_rows(archived, by_sql(source, "pages", "archive_pages"))
+    assert_same_rows(archived, list(records_by_loop(pages)))
 
 
 def test_odd_rows_make_the_round_trip(spark, tmp_path, output):
@@ -65,6 +76,15 @@ def test_only_the_selected_ranges_are_read(spark, tmp_path, output):
         warc.read_archive(spark, output, "page_id = 4").collect()
 
 
+def test_readers_follow_the_selected_bytes(spark, tmp_path, output):
+    n_readers = 3 * spark.sparkContext.defaultParallelism
+    pages = [page(n, f"{n:05}" * 2000) for n in range(8 * n_readers)]
+    warc.write_archive(frame(spark, tmp_path, pages=pages), output, NOON)
+    records = warc.read_archive(spark, output, "page_id % 2 = 0", task_bytes=40_000)
+    loads = records.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert_same_rows(loads, [(task, 4) for task in range(n_readers)])
+
+
 def test_near_ranges_of_one_file_become_one_read():
     places = [("a", 0, 10), ("a", 15, 5), ("a", 26, 4), ("a", 30, 97), ("b", 127, 1)]
     ranges = [ByteRange(*place) for place in places]

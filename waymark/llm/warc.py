@@ -6,6 +6,7 @@ attempt at a task writes files of its own, and only the index makes them count,
 leaves at worst a file that nothing points at.
 """
 
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -31,6 +32,8 @@ FILE_BYTES = 1 << 30
 # Reading over a gap this short is cheaper than another request to an object store.
 MAX_GAP_BYTES = 256 << 10
 READ_BYTES = 8 << 20
+TASK_BYTES = 128 << 20
+MAX_READERS = 100_000
 
 _FOLDER = "/warcs"
 _INDEX_ROWS_PER_BATCH = 10_000
@@ -122,12 +125,17 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return Table(spark, f"{folder}/index").read()
 
 
-def read_archive(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
+def read_archive(
+    spark: SparkSession, folder: str, where: Column | str = "true", task_bytes: int = TASK_BYTES
+) -> DataFrame:
     """The records whose index rows satisfy `where`, read from the archive files.
 
     Returns `page_id`, `url`, `record_type`, `refers_to` (for a revisit, the page that it revisits)
     and the whole `payload`, which for a revisit comes from that page's record, selected or not.
     A payload that fails its digest fails the job. An empty selection gives no rows.
+
+    Each task reads neighbouring records with about `task_bytes` of payload, or less if cores would
+    be idle. Left to itself, Spark would size the tasks by the small index rows.
     """
     store = FileStore.at(spark, folder)
     index = read_index(spark, folder)
@@ -141,10 +149,12 @@ def read_archive(spark: SparkSession, folder: str, where: Column | str = "true")
         .join(revisited, "digest", "left_semi"),
         "holders",
     )
+    n_bytes = selected.agg(F.sum(F.greatest("payload_bytes", "length"))).first()[0] or 0
+    n_readers = max(math.ceil(n_bytes / task_bytes), spark.sparkContext.defaultParallelism)
     requests = (
         join_spread(selected, holders, "digest", "offset")
         .select("url", "payload_bytes", place.alias("place"), "holder")
-        .repartition("place.file", F.expr(f"place.offset DIV {READ_BYTES}"))
+        .repartitionByRange(min(n_readers, MAX_READERS), "place")
         .sortWithinPartitions("place")
     )
 
