@@ -49,6 +49,23 @@ def test_ties_and_odd_vectors_across_blocks_and_batches(spark, tmp_path):
     assert_same_rows(found, by_sql(source, "embeddings", "search_embeddings"))
 
 
+def test_a_large_index_is_not_copied_for_more_queries(spark, tmp_path, capsys):
+    n_rows = 20 * spark.sparkContext.defaultParallelism
+    rows = np.random.default_rng(2).integers(-3, 4, (n_rows, 4))
+    table = frame(spark, tmp_path, embeddings=vectors(*enumerate((rows / 256).tolist())))
+    quantised = search.quantise(table)
+
+    found = search.top_k(search.build_index(quantised, 20), quantised, 3, batch_queries=16)
+
+    expected = []
+    for query, scores in enumerate((rows @ rows.T).tolist()):
+        best = sorted(set(range(n_rows)) - {query}, key=lambda other: (-scores[other], other))
+        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best[:3], 1)]
+    assert_same_rows(found, expected)
+    found.explain("extended")
+    assert "explode(sequence(0, 0," in capsys.readouterr().out
+
+
 def test_repeats_count_once_and_unusable_rows_not_at_all(spark, tmp_path):
     rows = vectors((0, [1]), (0, [1]), (1, [0.5]), (1, [0.5]), (None, [1]), (2, [np.inf]))
     found = search_embeddings(spark, write_tables(tmp_path, embeddings=rows))

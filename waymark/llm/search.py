@@ -1,7 +1,8 @@
 """Exact top-k search by inner product over a bit-sliced index of quantised vectors.
 
-The index is a table of blocks. Every batch of queries meets every block in a task of its own, so
-neither side has to fit anywhere whole, and only k rows per query and block are merged afterwards.
+The index is a table of blocks. A task holds one block and streams the queries past it from shared
+storage, so neither side has to fit anywhere whole, and more queries cost no more copies of the
+index. Only k rows per query and block are merged afterwards.
 """
 
 import math
@@ -9,11 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.llm.bit_slices import WORD_BITS, SlicedBlock
-from waymark.storage.scratch import materialize
+from waymark.storage.files import FileStore
+from waymark.storage.scratch import materialize, scratch_folder
 
 SCALE = 256
 BLOCK_ROWS = 16_384
@@ -62,34 +65,50 @@ def top_k(
     Vectors with the query's own id are no candidates. Ties go to the smaller id, and fewer than k
     candidates are all returned. A shorter vector counts as filled up with zeros. Different vectors
     under one id are ranked separately. An empty index or no queries give no rows.
+
+    The queries are stored in the checkpoint folder, which executors must reach through PyArrow.
     """
     n_stripes = index.agg(F.max("stripe") + 1).first()[0] or 1
     n_batches = max(1, math.ceil(queries.count() / batch_queries))
-    batches = queries.groupBy(_dealt(n_batches).alias("batch")).agg(
-        F.expr("collect_list(struct(vec_id, xxhash64(vector) AS digest, vector)) AS queries")
-    )
-
-    def tiled(side: DataFrame, other: str, count: int) -> DataFrame:
-        copies = side.withColumn(other, F.expr(f"explode(sequence(0L, {count - 1}))"))
-        return copies.repartition(min(n_stripes * n_batches, MAX_TASKS), "stripe", "batch")
-
-    tiles = tiled(index, "batch", n_batches).join(
-        tiled(batches, "stripe", n_stripes).hint("merge"), ["stripe", "batch"]
-    )
+    store = _store_queries(queries, min(n_batches, MAX_TASKS))
+    # With fewer blocks than cores, several tasks hold the same block and share out the queries.
+    n_cores = index.sparkSession.sparkContext.defaultParallelism
+    n_lanes = min(n_batches, math.ceil(n_cores / n_stripes))
+    n_tasks = min(n_stripes * n_lanes, MAX_TASKS)
+    tiles = index.withColumn("lane", F.expr(f"explode(sequence(0, {n_lanes - 1}))"))
+    task = F.expr(f"CAST((stripe * {n_lanes} + lane) % {n_tasks} AS INT)")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in batch.to_struct_array():
-                yield from _search(_block(tile), tile["queries"].values, k)
+                block, lane = _block(tile), slice(tile["lane"].as_py(), None, n_lanes)
+                for some in _stream_queries(store, lane):
+                    yield from _search(block, some, k)
 
     best_first = Window.partitionBy("query_id", "query_digest").orderBy(F.desc("score"), "vec_id")
     return (
-        tiles.mapInArrow(search, _MATCH)
+        tiles.repartitionById(n_tasks, task)
+        .mapInArrow(search, _MATCH)
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
+def _store_queries(queries: DataFrame, n_batches: int) -> FileStore:
+    folder = scratch_folder(queries.sparkSession, "queries")
+    keyed = queries.selectExpr("vec_id", "xxhash64(vector) AS digest", "vector")
+    keyed.repartition(n_batches, "vec_id", "digest").write.mode("append").parquet(folder)
+    return FileStore.at(queries.sparkSession, folder)
+
+
+def _stream_queries(store: FileStore, lane: slice) -> Iterator[pa.StructArray]:
+    names = sorted(file.base_name for file in store.children("") if file.extension == "parquet")
+    for name in names[lane]:
+        with store.open("", name) as file:
+            for batch in pq.ParquetFile(file).iter_batches(BATCH_QUERIES, use_threads=False):
+                yield batch.to_struct_array()
+
+
 def _dealt(n_groups: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "vector"), max(1, n_groups))
 
