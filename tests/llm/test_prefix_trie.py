@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import frame, write_tables
 from tests.support import assert_same_rows, records
-from waymark.llm import jobs, turn_matrices
+from waymark.llm import jobs, prefix_trie, turn_matrices
 from waymark.llm.prefix_trie import build_trie
 
 
@@ -105,6 +105,52 @@ def test_any_shards_and_bands_give_the_same_trie(
     assert_is_trie_of(trie, dict.fromkeys(range(290, 330), ()) | conversations_of(rows))
 
 
+def test_conversations_cut_into_sections_give_the_same_trie(cluster_like, tmp_path):
+    # These two have the same sections in another order, and so share no node below them.
+    swapped = {2000: "abcde", 2001: "cdabe"}
+    rows = [turn(c, n, text) for c, texts in swapped.items() for n, text in enumerate(texts)]
+    rows += random_turns(300) + ODD_TURNS
+    turns = frame(cluster_like, tmp_path, conversations=rows)
+    listed = cluster_like.range(290, 330).toDF("conv_id")
+    trie = build_trie(turns, listed, turns_per_shard=300, turns_per_section=2)
+    assert_is_trie_of(trie, dict.fromkeys(range(290, 330), ()) | conversations_of(rows))
+
+
+def test_a_huge_conversation_is_spread_over_shards(spark, monkeypatch):
+    def noting_shards(*arguments):
+        sharded.append(range_shards(*arguments))
+        return sharded[-1]
+
+    sharded, range_shards = [], prefix_trie._range_shards
+    monkeypatch.setattr(prefix_trie, "_range_shards", noting_shards)
+    length, shared = 50_000, 30_000
+    turns = spark.range(2 * length).selectExpr(
+        "id % 2 AS conv_id",
+        "id DIV 2 AS turn",
+        "'user' AS role",
+        f"if(id = {2 * shared}, 'other words', 'same words') AS text",
+    )
+
+    nodes = build_trie(turns, turns_per_shard=10_000).nodes
+
+    assert_same_rows(
+        nodes,
+        [
+            (0, 0, None, 2, 1, 2, 2 * shared, 0),
+            *((0, d, 0, 2, 1, 2, 2 * (shared - d + 1), 2) for d in range(1, shared)),
+            (0, shared, 0, 2, 2, 2, 2, 2),
+            *(
+                (c, d, c if d > shared + 1 else 0, 1, int(d < length), 1, 0, 2)
+                for c in (0, 1)
+                for d in range(shared + 1, length + 1)
+            ),
+        ],
+    )
+    for paths in sharded:
+        held = paths.selectExpr("shard", "size(n_words) AS n").groupBy("shard").sum("n").collect()
+        assert max(n_turns for _, n_turns in held) < 15_000
+
+
 def test_copies_of_one_conversation_are_spread_over_shards(spark, tmp_path):
     rows = [turn(conv_id, 0, "the same") for conv_id in range(2000)]
     trie = build_trie(frame(spark, tmp_path, conversations=rows), turns_per_shard=250)

@@ -3,6 +3,9 @@
 Turns travel as 128-bit digests, not as texts. Spark cuts the digested conversations into ranges,
 `turn_matrices` finds the nodes of each range, and only the nodes along a range's two edges are
 summed across ranges. Copies of one conversation span as many ranges as they fill.
+
+A very long conversation is cut by depth as well, into the sections of `turn_paths`. Later sections
+form small tries of their own, side by side, whose totals are handed up to the nodes above them.
 """
 
 from dataclasses import dataclass
@@ -10,13 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.rows import SPACED_WORD, text_of
-from waymark.llm.turn_matrices import NODE_PARTS, TURN_ID_BYTES, node_parts
+from waymark.llm.turn_matrices import NODE_PARTS, TOTALS_BELOW, node_parts
+from waymark.llm.turn_paths import SECTION_KEY, section_paths
 from waymark.operators.joins import union_all
+from waymark.session import conf_unless_set
 from waymark.storage.scratch import materialize
 
 NODE_KEY = ["conv_id", "depth"]
 TURNS_PER_SHARD = 500_000
+TURNS_PER_SECTION = 1_024
+# Spark chooses range bounds from whole sampled paths, so it is given fewer where they are long.
+_SAMPLED_TURNS = 2_000_000
+_SAMPLED_PATHS_PER_SHARD = 100
 _ADDITIVE = ["n_convs", "n_children", "n_forks", "saved_tokens"]
 
 
@@ -37,7 +45,10 @@ class PrefixTrie:
 
 
 def build_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, turns_per_shard: int = TURNS_PER_SHARD
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    turns_per_shard: int = TURNS_PER_SHARD,
+    turns_per_section: int = TURNS_PER_SECTION,
 ) -> PrefixTrie:
     """The trie of `turns`, rows of an integer `conv_id`, `turn`, `role` and `text`.
 
@@ -45,15 +56,29 @@ def build_trie(
     first, ties go by role and then text, and a repeated row is a further turn. Rows without a
     `conv_id` belong to no conversation, and other columns are ignored. `conversations` may list
     more ids; those without turns end at the root. Without any conversation there is no root.
-    A conversation is held as one record, of 20 bytes a turn.
+    The two sizes bound what a task and a record hold, and do not change the result.
     """
-    paths = materialize(_paths(turns, conversations), "paths")
+    paths = materialize(section_paths(turns, conversations, turns_per_section), "paths")
+    apart = paths.withColumns(dict.fromkeys(TOTALS_BELOW, F.expr("0L")))
+    if paths.where("section > 0").isEmpty():
+        trie = _trie_of_paths(apart, turns_per_shard)
+    else:
+        tops = _trie_of_paths(apart.where("section > 0"), turns_per_shard).nodes.where("depth = 1")
+        paths = materialize(_with_totals_below(paths, tops), "paths")
+        first = _trie_of_paths(paths.where("section = 0"), turns_per_shard)
+        later = _trie_of_paths(paths.where("section > 0"), turns_per_shard)
+        trie = _stack(first, later, turns_per_section)
+    return PrefixTrie(trie.nodes.drop("section"), trie.endings.drop("section"))
+
+
+def _trie_of_paths(paths: DataFrame, turns_per_shard: int) -> PrefixTrie:
+    """The trie of some paths as they stand, with the `section` of every node."""
     shards = _range_shards(paths, turns_per_shard).groupBy("shard")
     parts = materialize(shards.applyInArrow(node_parts, NODE_PARTS), "nodes")
 
     inside, on_seam = parts.where("seam IS NULL"), parts.where("seam IS NOT NULL")
     joined = on_seam.groupBy("seam", "parent_seam", "depth", "n_words").agg(
-        *(F.min(name).alias(name) for name in ("shard", "conv_id")),
+        *(F.min(name).alias(name) for name in ("shard", *SECTION_KEY)),
         *(F.sum(name).alias(name) for name in _ADDITIVE),
     )
     joined = materialize(joined, "seams")
@@ -71,58 +96,66 @@ def build_trie(
         "n_forks + 1 AS n_leaves",
         "saved_tokens",
         "n_words",
+        "section",
     )
     endings = inside.unionByName(on_seam.drop("conv_id").join(names, ["shard", "seam"]))
-    return PrefixTrie(nodes, endings.where("size(ended) > 0").select(*NODE_KEY, "ended"))
+    endings = endings.where("size(ended) > 0").select(*NODE_KEY, "ended", "section")
+    return PrefixTrie(nodes, endings)
+
 
+def _with_totals_below(paths: DataFrame, tops: DataFrame) -> DataFrame:
+    """Add the `TOTALS_BELOW`. Only a top's smallest member carries its totals, so they count once.
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each conversation's `path`, the digests of its turns in a row, and their `n_words`."""
-    turns = turns.where("conv_id IS NOT NULL").select(
-        F.col("conv_id").cast("long"),
-        F.struct("turn").alias("place"),
-        text_of("role").alias("role"),
-        text_of("text").alias("text"),
+    The window holds two numbers a section.
+    """
+    deeper = """OVER (PARTITION BY conv_id ORDER BY section DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    owned = paths.select(SECTION_KEY).join(tops, SECTION_KEY, "left")
+    totals = owned.selectExpr(
+        *SECTION_KEY,
+        f"coalesce(sum(saved_tokens) {deeper}, 0) AS saved_below",
+        f"coalesce(sum(n_leaves - 1) {deeper}, 0) AS forks_below",
     )
-    # Only tied turns need their texts for ordering, and only theirs are shuffled.
-    tied = turns.groupBy("conv_id", "place").count().where("count > 1")
-    tied = materialize(tied.drop("count"), "ties")
-    digest = f"substring(unhex(sha2(length(role) || ':' || role || text, 256)), 1, {TURN_ID_BYTES})"
-    turns = turns.withColumn("digest", F.expr(digest))
-    n_words = F.regexp_count("text", F.lit(SPACED_WORD)).alias("n_words")
-    key = ["conv_id", "place", "digest"]
-    steps = turns.select(*key, n_words)
-    if tied.isEmpty():
-        steps = steps.withColumn("tie", F.lit(0))
-    else:
-        rank = "dense_rank() OVER (PARTITION BY conv_id, place ORDER BY role, text) AS tie"
-        ties = turns.join(tied, key[:2], "left_semi").distinct().selectExpr(*key, rank)
-        steps = steps.join(ties, key, "left")
-
-    steps = steps.selectExpr("conv_id", "struct(place, tie, digest, n_words) AS step")
-    if conversations is not None:
-        steps = union_all([steps, conversations.select(F.col("conv_id").cast("long")).dropna()])
-    return (
-        steps.groupBy("conv_id")
-        .agg(F.expr("sort_array(collect_list(step)) AS steps"))
-        .selectExpr(
-            "conv_id",
-            "unhex(array_join(transform(steps, step -> hex(step.digest)), '')) AS path",
-            "steps.n_words AS n_words",
-        )
+    return paths.join(totals, SECTION_KEY)
+
+
+def _stack(first: PrefixTrie, later: PrefixTrie, turns_per_section: int) -> PrefixTrie:
+    """Put the nodes of the `later` sections at their true depths, below those of the `first`.
+
+    A node on a cut is there twice. The section above knows its parent and its words, and the one
+    below its children and the members that really end at it.
+    """
+
+    def lowered(rows: DataFrame) -> DataFrame:
+        true_depth = F.expr(f"section * {turns_per_section} + depth - 1")
+        return rows.where("depth > 0").withColumn("depth", true_depth)
+
+    below = later.nodes.withColumn("parent_conv_id", F.expr("if(depth > 1, parent_conv_id, NULL)"))
+    nodes = first.nodes.unionByName(lowered(below))
+    on_cut = F.col("depth") % turns_per_section == 0
+    figures = (F.max(name).alias(name) for name in nodes.drop(*NODE_KEY).columns)
+    merged = nodes.where(on_cut).groupBy(NODE_KEY).agg(*figures)
+    endings = first.endings.unionByName(lowered(later.endings))
+    return PrefixTrie(
+        nodes.where(~on_cut).unionByName(merged),
+        endings.where(f"depth < (section + 1) * {turns_per_section}"),
     )
 
 
 def _range_shards(paths: DataFrame, turns_per_shard: int) -> DataFrame:
     """The paths with a `shard`, and each shard's last path once more, `borrowed` by the next."""
-    n_turns = paths.selectExpr("coalesce(sum(size(n_words) + 1), 0)").first()[0]
-    cores = paths.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(cores, n_turns // turns_per_shard)
+    spark = paths.sparkSession
+    n_paths, n_turns = paths.selectExpr("count(*)", "coalesce(sum(size(n_words) + 1), 1)").first()
+    n_shards = max(spark.sparkContext.defaultParallelism, n_turns // turns_per_shard)
+    n_sampled = min(_SAMPLED_PATHS_PER_SHARD, 1 + _SAMPLED_TURNS * n_paths // (n_turns * n_shards))
+    sampling = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": str(n_sampled)}
     ranges = paths.repartitionByRange(n_shards, "path", "conv_id")
-    # Written, because a repeated task could otherwise meet other range bounds.
-    own = materialize(ranges.withColumn("shard", F.spark_partition_id()), "shards")
+    with conf_unless_set(spark, sampling):
+        # Written, because a repeated task could otherwise meet other range bounds.
+        own = materialize(ranges.withColumn("shard", F.spark_partition_id()), "shards")
     # A range holds the row that bounds it, so no empty shard lies between two others.
-    lasts = own.groupBy("shard").agg(F.expr("max(struct(path, conv_id, n_words)) AS last"))
+    last = F.max(F.struct("path", *SECTION_KEY, "n_words", *TOTALS_BELOW))
+    lasts = own.groupBy("shard").agg(last.alias("last"))
     borrowed = lasts.selectExpr("last.*", "shard + 1 AS shard", "true AS borrowed")
     both = own.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
     # Digests are small for the work that they make, so Spark must not size the tasks by them.

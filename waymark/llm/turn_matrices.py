@@ -24,7 +24,9 @@ MAX_BAND_WIDTH = 256
 
 NODE_PARTS = """shard int, depth long, conv_id long, parent_conv_id long, n_words long,
     n_convs long, n_children long, n_forks long, saved_tokens long, ended array<long>,
-    seam binary, parent_seam binary"""
+    seam binary, parent_seam binary, section long"""
+# What hangs below a path's last node, in sections that are worked out apart.
+TOTALS_BELOW = ("saved_below", "forks_below")
 
 # Which of a shard's two outermost rows a node holds, if any.
 _INSIDE, _BORROWED, _LAST = range(3)
@@ -42,8 +44,9 @@ class Band:
 
 
 def node_parts(shard: pa.Table) -> pa.Table:
-    """`NODE_PARTS` for a shard's rows of `conv_id`, `path`, `n_words` and `borrowed`.
+    """`NODE_PARTS` for a shard's paths.
 
+    Each has `conv_id`, `section`, `path`, `n_words`, the `TOTALS_BELOW` and `borrowed`.
     `n_forks` counts the children beyond each node's first in the subtree, and `ended` lists the
     members that go no further. A node that may go on in another shard has a `seam`, a digest of its
     turns, which is the same in each of them.
@@ -56,7 +59,7 @@ def node_parts(shard: pa.Table) -> pa.Table:
     edges[last] = _LAST
 
     bands = list(_sorted_bands(paths, pc.list_flatten(shard["n_words"]).to_numpy()))
-    nodes = _aggregate(bands, conv_ids, counted, edges)
+    nodes = _aggregate(bands, shard, counted, edges)
     parents, last_nodes = _link(bands)
 
     along = [_prefix_digests(paths[row]) for row in (0, last)]
@@ -103,10 +106,11 @@ def _sorted_bands(paths: list[bytes], n_words: np.ndarray) -> Iterator[Band]:
 
 
 def _aggregate(
-    bands: list[Band], conv_ids: np.ndarray, counted: np.ndarray, edges: np.ndarray
+    bands: list[Band], shard: pa.Table, counted: np.ndarray, edges: np.ndarray
 ) -> dict[str, np.ndarray]:
     """The figures of all runs of equal cells, depth by depth. Runs of padding have no members."""
-    saved_below, forks_below = np.zeros((2, len(conv_ids)), np.int64)
+    conv_ids, sections = shard["conv_id"].to_numpy(), shard["section"].to_numpy()
+    saved_below, forks_below = (shard[name].to_numpy() * counted for name in TOTALS_BELOW)
     found = []
     for band in reversed(bands):
         starts, next_starts = band.starts[:, :-1], band.starts[:, 1:]
@@ -117,6 +121,7 @@ def _aggregate(
         ids = np.where(counted, conv_ids, np.iinfo(np.int64).max)[band.rows, None]
         cells = {
             "conv_id": (np.minimum, ids),
+            "section": (np.minimum, sections[band.rows, None]),
             "edge": (np.maximum, edges[band.rows, None] * band.present[:, :-1]),
             "n_words": (np.maximum, band.n_words[:, :-1]),
             "n_convs": (np.add, members[:, :-1]),
