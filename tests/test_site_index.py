@@ -59,7 +59,23 @@ def test_inside_large_files_only_the_sites_pages_are_decoded(spark, output):
     assert scan.metrics().apply("numOutputRows").value() < 0.05 * 10 * N_SITES
 
 
-@pytest.mark.parametrize("max_listed", [0, 256])
+def test_pages_are_skipped_for_more_sites_than_one_scan_can_list(spark, output):
+    version = land_posts(spark, output, per_site=10, clustering=Clustering(rows_per_page=100))
+    SiteIndex(spark, version).build()
+    changed = random.Random(1).sample(range(N_SITES), 1_000)
+
+    posts = read_table(spark, output, "posts", ids(spark, changed * 2))
+
+    assert sorted(row.site_id for row in posts.collect()) == sorted(changed * 10)
+    leaves = posts._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n).metrics() for n in range(leaves.size())]
+    assert len(scans) == 4
+    assert sum(scan.apply("numOutputRows").value() for scan in scans) < 0.12 * 10 * N_SITES
+    n_files = len(list(Path(version).glob("*.parquet")))
+    assert sum(scan.apply("numFiles").value() for scan in scans) < n_files + len(scans)
+
+
+@pytest.mark.parametrize("max_listed", [0, 1, 256])
 def test_every_table_gives_all_rows_of_the_chosen_sites(
     spark, odd_export, landed, monkeypatch, max_listed
 ):

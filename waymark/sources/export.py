@@ -22,7 +22,9 @@ def read_table(
     or `catalog:DATABASE`. Given `sites`, files and pages that hold none of them are skipped where
     the storage can tell. Other sites' rows may remain.
     """
-    rows = _scan(spark, str(source), table, sites)
+    if sites is not None and (index := _site_index(spark, str(source), table)):
+        return index.read(ddl(table), sites)
+    rows = _scan(spark, str(source), table)
     return rows if sites is None else skip_other_sites(rows, sites)
 
 
@@ -64,16 +66,20 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, source: str, table: str, sites: DataFrame | None) -> DataFrame:
+def _site_index(spark: SparkSession, source: str, table: str) -> SiteIndex | None:
+    if source.startswith(CATALOG_SOURCE) or folders.exists(spark, f"{source}/{table}.parquet"):
+        return None
+    version = TableSet(spark, source).committed(table)
+    return index if version and (index := SiteIndex(spark, version)).exists() else None
+
+
+def _scan(spark: SparkSession, source: str, table: str) -> DataFrame:
     if source.startswith(CATALOG_SOURCE):
         return conform(Catalog(spark, source.removeprefix(CATALOG_SOURCE)).read(table), table)
-    path, reader = f"{source}/{table}.parquet", spark.read.schema(ddl(table))
+    path = f"{source}/{table}.parquet"
     if folders.exists(spark, path):
-        return reader.parquet(path)
-    landing = TableSet(spark, source)
-    if sites is not None and (version := landing.committed(table)):
-        return reader.parquet(*SiteIndex(spark, version).files_of(sites))
-    landed = landing.read(table, ddl(table))
+        return spark.read.schema(ddl(table)).parquet(path)
+    landed = TableSet(spark, source).read(table, ddl(table))
     if landed is None:
         raise FileNotFoundError(f"neither {path} nor {source}/{table} holds a table")
     return conform(landed, table)

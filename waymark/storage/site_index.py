@@ -2,17 +2,22 @@
 
 Two things are skipped. An index says which files hold which site, so the others are not even
 listed. And inside a file the rows are sorted by site, so Parquet's own statistics rule out most
-pages for a short list of sites.
+pages for a short list of sites. A longer list is cut into runs of neighbouring sites, each with a
+scan of its own files.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.operators.joins import union_all
 from waymark.storage import folders
 
 MAX_LISTED_SITES = 256
+MAX_SCANS = 64
 # Spark hands Parquet only the range of a longer list, which rules out next to nothing.
 PUSH_SITE_LISTS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED_SITES)}
 
@@ -52,13 +57,29 @@ class SiteIndex:
         writer = index.sortWithinPartitions("site_id").write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._index)
 
-    def files_of(self, sites: DataFrame) -> list[str]:
-        """The paths to read for `sites`: their files or, without a finished index, the folder."""
-        if not folders.exists(self._spark, f"{self._index}/_SUCCESS"):
-            return [self._path]
+    def exists(self) -> bool:
+        """Whether the folder has a finished index."""
+        return folders.exists(self._spark, f"{self._index}/_SUCCESS")
+
+    def read(self, schema: str, sites: DataFrame) -> DataFrame:
+        """All rows of `sites`. If they are too many to list, the rest of their files comes too."""
+
+        def scan(names: Iterable[str]) -> DataFrame:
+            paths = sorted({f"{self._path}/{name}" for name in names})
+            return self._spark.read.schema(schema).parquet(*paths)
+
         index = self._spark.read.schema("site_id long, file_name string").parquet(self._index)
-        names = index.join(sites, "site_id", "left_semi").select("file_name").distinct()
-        return sorted(f"{self._path}/{name}" for (name,) in names.collect())
+        placed = index.join(sites, "site_id", "left_semi")
+        most = MAX_SCANS * MAX_LISTED_SITES
+        files = dict(placed.groupBy("site_id").agg(F.collect_list("file_name")).take(most + 1))
+        if not files:
+            return scan([])
+        if len(files) > most:
+            return scan(name for (name,) in placed.select("file_name").distinct().collect())
+        return union_all(
+            scan(chain(*map(files.get, run))).where(f"site_id IN ({', '.join(map(str, run))})")
+            for run in batched(sorted(files), MAX_LISTED_SITES)
+        )
 
 
 def skip_other_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
