@@ -128,6 +128,36 @@ def test_a_burst_of_edits_is_read_again_slice_by_slice(spark, tmp_path, output):
     )
 
 
+def test_a_site_with_history_is_read_once_however_fast_it_changes(spark, tmp_path, output):
+    tables = {"sites": [site(1)], "posts": [post(1, n, post_author=0) for n in range(600)]}
+
+    def rewrite_every_post(_, database):
+        database.execute("CREATE TABLE IF NOT EXISTS history AS SELECT * FROM posts")
+        database.execute("UPDATE posts SET post_author = post_author + 1")
+        database.execute("INSERT INTO history SELECT * FROM posts")
+
+    versioned = sqlite(
+        rewrite_every_post,
+        rows_per_slice=100,
+        current_instant="SELECT max(post_author) FROM posts",
+        begin_as_of="CREATE TEMP VIEW posts AS SELECT * FROM history WHERE post_author = {instant}",
+    )
+    report = snapshot_live_databases(spark, host_sites(tmp_path, tables), versioned, output)
+
+    assert_same_rows(report, [(1, "copied", 7, 601, 601, None)])
+    copied = read_table(spark, output, "posts").select("post_id", "post_author")
+    assert_same_rows(copied, [(n, 1) for n in range(600)])
+    with closing(sqlite3.connect(tmp_path / "1.db")) as database:
+        n_transactions = database.execute("SELECT max(post_author) FROM posts").fetchone()
+    assert n_transactions == (1 + 7,)
+
+
+@pytest.mark.parametrize("half", [{"current_instant": "SELECT 1"}, {"begin_as_of": "{instant}"}])
+def test_reading_history_needs_both_statements(half):
+    with pytest.raises(ValueError, match="goes together"):
+        sqlite(**half)
+
+
 def test_an_unreadable_site_keeps_its_last_snapshot(spark, tmp_path, output):
     posts = [post(1, 1), post(1, 2), post(2, 1), post(3, 1)]
     source = host_sites(tmp_path, {"sites": [site(n) for n in (1, 2, 3)], "posts": posts})

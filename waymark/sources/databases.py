@@ -8,7 +8,8 @@ Every copy shows its site at one instant. A small site is read in one transactio
 cut into slices for many tasks, and a slice's rows fall by their hash into leaves, each with a
 checksum. One transaction then has the database add up all leaves again, and only those that have
 moved are read anew: in that same transaction if they are few, which settles the copy, or else by
-many tasks before the next comparison.
+many tasks before the next comparison. A database that can be read as of a past instant needs none
+of that: all slices are read as of the same one, once each, however fast the site changes.
 """
 
 import json
@@ -41,7 +42,7 @@ _OWN_COLUMNS = {
 # `leaves`, of which the null ones wait to be read; or a chunk of some thousand rows that one `step`
 # fetched, in the column that is named after their table.
 _PROGRESS = """site_id long, dsn string, error string, slice int, reads map<string,string>,
-    leaves array<struct<checksum long, n_rows long, step int>>"""
+    leaves array<struct<checksum long, n_rows long, step int>>, instant string"""
 _RESULTS = f"{_PROGRESS}, step int, n_rows long, " + ", ".join(
     f"{table} array<struct<{', '.join(map(' '.join, columns.items()))}, leaf int>>"
     for table, columns in _OWN_COLUMNS.items()
@@ -61,6 +62,9 @@ class Databases:
     and `{site_id}` is filled in. `row_hash` is SQL for a non-negative hash of `{columns}`. A site
     that fails, or moves by more than `rows_per_slice` while it is read, is tried up to `attempts`
     times; the last comparison reads whatever has moved.
+
+    For databases that keep their history, `current_instant` is a query for the present instant,
+    and `begin_as_of` the statement after which a connection sees `{instant}`. Give both or neither.
     """
 
     connect: Callable[[str], Any]
@@ -70,6 +74,12 @@ class Databases:
     rows_per_slice: int = 500_000
     leaves_per_slice: int = 251
     attempts: int = 3
+    current_instant: str | None = None
+    begin_as_of: str | None = None
+
+    def __post_init__(self) -> None:
+        if bool(self.current_instant) != ("{instant}" in (self.begin_as_of or "")):
+            raise ValueError("current_instant goes together with a begin_as_of that has {instant}")
 
     def relation(self, table: str, site_id: int) -> str:
         """The SQL that names one site's table."""
@@ -187,11 +197,15 @@ def _plan_site(databases: Databases, site: dict) -> Iterator[dict]:
     """Slice 0 reads all the site's small tables; each further slice one part of a large one."""
     with _transaction(databases, site) as cursor:
         cuts = {table: _cut(databases, site, table, cursor) for table in CONTENT_TABLES}
+        parts = [{table: condition} for table in cuts for condition in cuts[table]]
+        instant = None
+        if parts and databases.current_instant:
+            cursor.execute(databases.current_instant)
+            instant = str(cursor.fetchall()[0][0])
     small = {table: _ALL_ROWS for table in cuts if not cuts[table]}
-    parts = [{table: condition} for table in cuts for condition in cuts[table]]
-    unread = [None] * (databases.leaves_per_slice if parts else 1)
+    unread = [None] * (databases.leaves_per_slice if parts and instant is None else 1)
     for number, reads in enumerate([small, *parts]):
-        yield {"slice": number, "reads": reads, "leaves": unread}
+        yield {"slice": number, "reads": reads, "leaves": unread, "instant": instant}
 
 
 def _cut(databases: Databases, site: dict, table: str, cursor) -> list[str]:
@@ -227,7 +241,7 @@ def _read_slice(reading: _Reading, part: dict) -> Iterator[dict]:
 def _compare(reading: _Reading, must_settle: bool, site: dict) -> Iterator[dict]:
     """Find the leaves that now differ from the database and, if they are few, read them at once."""
     databases, site_id, slices = reading.databases, site["site_id"], site["slices"]
-    if len(slices) == 1:
+    if len(slices) == 1 or databases.current_instant:
         yield from slices
         return
     with _transaction(databases, site) as cursor:
@@ -260,7 +274,7 @@ def _read_leaves(reading: _Reading, site_id: int, part: dict, cursor) -> Iterato
         return (*row[:-1], row_hash % n_leaves)
 
     for table, condition in part["reads"]:
-        # A site that is read in one transaction is never compared, and needs no hashes.
+        # A site that is read at one instant is never compared, and needs no hashes.
         row_hash = databases.hash_of(table) if n_leaves > 1 else "0"
         cursor.execute(
             f"""SELECT {", ".join(_OWN_COLUMNS[table])}, {row_hash}
@@ -314,5 +328,8 @@ def _add_up(databases: Databases, site_id: int, part: dict, cursor) -> list[list
 def _transaction(databases: Databases, site: dict) -> Iterator[Any]:
     with closing(databases.connect(site["dsn"])) as connection:
         cursor = connection.cursor()
-        cursor.execute(databases.begin)
+        if site.get("instant") is None:
+            cursor.execute(databases.begin)
+        else:
+            cursor.execute(databases.begin_as_of.format(instant=site["instant"]))
         yield cursor
