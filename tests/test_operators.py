@@ -12,6 +12,7 @@ from waymark.operators.batching import rebuild_batches
 from waymark.operators.joins import join_lookup
 from waymark.operators.numbering import number_rows
 from waymark.operators.overlap import overlapping_pairs
+from waymark.operators.running import Extreme, running_extremes
 from waymark.operators.timeline import latest_before, next_event
 from waymark.operators.walks import cycle_members, cycles, follow_links, reachable
 from waymark.storage.scratch import materialize
@@ -46,6 +47,29 @@ def test_rows_are_numbered_across_ranges(spark, dice):
     assert_same_rows(numbered, expected)
 
 
+def test_running_extremes_are_carried_across_ranges(spark, dice):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Values are rare, so some ranges have none and must pass on what they were given.
+    values = {n: dice.randrange(100) for n in dice.sample(range(600), 15)}
+    rows = [(dice.choice([1, 1, 1, 2, 3]), n, values.get(n)) for n in range(600)]
+    wanted = {"high": Extreme("max", "v", "before"), "low": Extreme("min", "v", "after")}
+
+    def values_of(key, some):
+        return [v for k, _, v in some if k == key and v is not None]
+
+    frame = session.createDataFrame(dice.sample(rows, len(rows)), "k long, n long, v long")
+    assert_same_rows(
+        running_extremes(frame, ["k"], ["n"], wanted),
+        [
+            (k, n, v, max(before, default=None), min(after, default=None))
+            for k, n, v in rows
+            for before, after in [(values_of(k, rows[:n]), values_of(k, rows[n + 1 :]))]
+        ],
+    )
+    assert running_extremes(frame.limit(0), ["k"], ["n"], wanted).isEmpty()
+
+
 def test_as_of_lookups_cross_hours_and_respect_ties(spark, dice):
     def some_rows():
         seconds = [-86400 * 365 * 60, -1, 0, 1, 3599, 3600, 3601, 7200, 90_000, 90_000.5]

@@ -16,30 +16,40 @@ def ready_for_numbering(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "unsorted")
 
 
-def number_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    drop: Sequence[str] = (),
+def in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop: Sequence[str] = ()
 ) -> DataFrame:
-    """Number each group's rows from 1 in `order`, as column `name`, and add `group_size`.
+    """The rows sorted into ranges of equal size, so that a large group spans many of them.
 
-    A window would sort a whole group in one task. Here the rows are sorted in ranges of equal size,
-    so a large group spans many of them, and each range adds the count of the ranges before it.
+    Adds the number of the `_range`, and `_at`, which grows by one from row to row within it.
     `drop` names columns that are needed only for sorting. `rows` may be a selection from the result
     of `ready_for_numbering`.
     """
-    kept = rows.drop(*drop, "_row").columns
     unsorted = rows if "_row" in rows.columns else ready_for_numbering(rows)
-    # Written again, because the counts and the rows must see the same ranges.
-    ranged = materialize(
+    # Written again, because summaries of the ranges must see the same ranges as the rows do.
+    return materialize(
         unsorted.repartitionByRange(*keys, *order, "_row")
         .sortWithinPartitions(*keys, *order)
-        .select(kept)
+        .drop(*drop, "_row")
         .withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}),
         "sorted",
     )
+
+
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    drop: Sequence[str] = (),
+) -> DataFrame:
+    """Number each group's rows from 1 in `order`, as column `name`, and add `group_size`.
+
+    A window would sort a whole group in one task. Here the rows are put `in_ranges`, and each range
+    adds the count of the ranges before it.
+    """
+    kept = rows.drop(*drop, "_row").columns
+    ranged = in_ranges(rows, keys, order, drop)
     group = f"PARTITION BY {', '.join(keys)}"
     offsets = (
         ranged.groupBy(*keys, "_range")

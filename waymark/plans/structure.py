@@ -1,5 +1,6 @@
 """Jobs over the graphs within a site: page trees, category trees, redirects and term links."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from waymark.operators.joins import join_lookup, join_sites
 from waymark.operators.listings import LISTING_KEY, listing_stats, term_posts, with_posting_rate
 from waymark.operators.overlap import overlapping_pairs
 from waymark.operators.permalinks import item_permalinks
+from waymark.operators.running import Extreme, running_extremes
 from waymark.operators.visibility import ITEM_KEY, REDIRECT_KEY, listed_items, visible_items
 from waymark.operators.walks import cycle_members, cycles, follow_links, reachable, roll_up
 from waymark.sources.content import read_content
@@ -56,25 +58,30 @@ def page_subtree_stats(spark: SparkSession, source: str) -> DataFrame:
     forest = nodes.join(looped, _NODE, "left").withColumn(
         "next_id", F.expr("if(cycle_id IS NULL, next_id, NULL)")
     )
-    merge = {"n_pages": "sum", "n_visible": "sum", "height": "max", "lastmod": "max"}
-    subtrees = roll_up(forest, merge, distance="height")
-    cycle = "PARTITION BY site_id, cycle_id"
-    around = {name: f"{function}({name}) OVER ({cycle})" for name, function in merge.items()} | {
-        "height": f"""place + greatest(
-            max(height - place) OVER ({cycle} ORDER BY place),
-            cycle_length + max(height - place) OVER (
-                {cycle} ORDER BY place DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
-    }
-    on_cycles = subtrees.join(looped, _NODE).select(
-        *_NODE, *(F.expr(sql).alias(name) for name, sql in around.items())
-    )
+    totals = {"n_pages": "sum", "n_visible": "sum", "lastmod": "max"}
+    subtrees = roll_up(forest, totals | {"height": "max"}, distance="height")
     return (
         subtrees.join(looped, _NODE, "left_anti")
-        .unionByName(on_cycles)
+        .unionByName(_shared_around_cycles(subtrees.join(looped, _NODE), totals))
         .selectExpr("site_id", "id AS post_id", "n_pages", "n_visible", "INT(height)", "lastmod")
     )
 
 
+def _shared_around_cycles(members: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+    """Give each page of a cycle the `totals` of them all, and the longest way up to it."""
+    cycle = ["site_id", "cycle_id"]
+    sides = {f"lead_{side}": Extreme("max", "height - place", side) for side in ("before", "after")}
+    heights = running_extremes(members, cycle, ["place"], sides).selectExpr(
+        *cycle,
+        "id",
+        "greatest(height, place + lead_before, place + cycle_length + lead_after) AS height",
+    )
+    summed = members.groupBy(cycle).agg(
+        *(F.expr(f"{function}({name}) AS {name}") for name, function in totals.items())
+    )
+    return join_lookup(heights, materialize(summed, "cycles"), cycle, ["id"]).drop("cycle_id")
+
+
 def pages_under_hidden_ancestors(spark: SparkSession, source: str) -> DataFrame:
     """Find listed pages whose URL gives away the slug of a draft, trashed or protected ancestor."""
     content = read_content(spark, source)
