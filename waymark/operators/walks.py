@@ -1,21 +1,24 @@
 """Following links of any length, loops included: page parents, category parents and redirects.
 
 The operators multiply the distance covered in every pass, so the number of shuffles grows with the
-logarithm of the longest chain. Their joins have plain shuffles on both sides, which lets adaptive
-execution split a node that very many others link to.
+logarithm of the longest chain. A node that very many walks run through is salted, even where they
+reach it only after several links.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.operators.joins import union_all
+from waymark.operators.joins import HotKeys, hot_keys, join_lookup, union_all
 from waymark.session import SPLIT_HOT_JOINS, conf_unless_set
 from waymark.storage.scratch import materialize
 
 # With 5 hops, one pass covers chains of 6 nodes, two cover 36 and three 216.
 HOPS_PER_PASS = 5
+_HOP_KEY = ["site_id", "hop_id", "is_open"]
+_VIA_KEY = ["site_id", "via"]
 
 
 def follow_links(nodes: DataFrame, combine: Mapping[str, str]) -> DataFrame:
@@ -39,14 +42,27 @@ def follow_links(nodes: DataFrame, combine: Mapping[str, str]) -> DataFrame:
         )
         finished.append(walks.where("ending IS NOT NULL"))
         walks = walks.where("ending IS NULL")
+        busy = cache(partial(_busy_nodes, walks, ahead))
         for _ in range(HOPS_PER_PASS):
-            walks = _hop(walks, ahead, combine)
+            walks = _hop(walks, ahead, combine, busy)
         walks = _run_pass(walks)
         if walks.where("ending IS NULL").isEmpty():
             return union_all([*finished, walks]).drop("next_id")
 
 
-def _hop(walks: DataFrame, ahead: DataFrame, combine: Mapping[str, str]) -> DataFrame:
+def _busy_nodes(walks: DataFrame, ahead: DataFrame) -> HotKeys:
+    """The hot keys of all hops of a pass. Only a count per node is sent along the links."""
+    onward, stops = ahead.where("ahead_ending IS NULL"), []
+    arriving = walks.selectExpr("site_id", "next_id AS hop_id", "true AS is_open", "1L AS n_walks")
+    for _ in range(HOPS_PER_PASS):
+        stops.append(arriving.groupBy(_HOP_KEY).agg(F.expr("sum(n_walks) AS n_walks")))
+        arriving = stops[-1].join(onward, _HOP_KEY).withColumn("hop_id", F.col("ahead_next_id"))
+    return hot_keys(union_all(stops), _HOP_KEY, "n_walks")
+
+
+def _hop(
+    walks: DataFrame, ahead: DataFrame, combine: Mapping[str, str], busy: Callable[[], HotKeys]
+) -> DataFrame:
     """Extend each open walk by the walk that starts where it stopped.
 
     If both have the same smallest id, that node has come up twice. So a cycle is found, and named,
@@ -60,10 +76,9 @@ def _hop(walks: DataFrame, ahead: DataFrame, combine: Mapping[str, str]) -> Data
                           ELSE ahead_ending END""",
     } | {name: f"if(ahead_low_id IS NULL, {name}, {sql})" for name, sql in combine.items()}
     # A finished walk matches nothing. Under a null key, all of them would meet in one partition.
-    return (
-        walks.selectExpr("*", "coalesce(next_id, id) AS hop_id", "ending IS NULL AS is_open")
-        .join(ahead, ["site_id", "hop_id", "is_open"], "left")
-        .selectExpr(*(f"{changed.get(name, name)} AS {name}" for name in walks.columns))
+    keyed = walks.selectExpr("*", "coalesce(next_id, id) AS hop_id", "ending IS NULL AS is_open")
+    return join_lookup(keyed, ahead, _HOP_KEY, ["id"], "left", busy).selectExpr(
+        *(f"{changed.get(name, name)} AS {name}" for name in walks.columns)
     )
 
 
@@ -122,9 +137,8 @@ def roll_up(nodes: DataFrame, merge: Mapping[str, str], distance: str) -> DataFr
             "next_id AS id",
             *(f"{name} + {reach} AS {name}" if name == distance else name for name in merge),
         )
-        skips = linked.selectExpr(*node, "next_id AS via").join(
-            linked.selectExpr("site_id", "id AS via", "next_id"), ["site_id", "via"]
-        )
+        onward = linked.selectExpr("site_id", "id AS via", "next_id")
+        skips = join_lookup(linked.selectExpr(*node, "next_id AS via"), onward, _VIA_KEY, ["id"])
         own = nodes.selectExpr(*node, *merge, "true AS is_node")
         gathered = (
             union_all([own, handed_on, skips.drop("via")])
@@ -149,7 +163,8 @@ def reachable(links: DataFrame) -> DataFrame:
     reach = 1
     while True:
         farthest = pairs.where(f"steps = {reach}").selectExpr("site_id", "id", "next_id AS via")
-        beyond = farthest.join(pairs.withColumnRenamed("id", "via"), ["site_id", "via"]).selectExpr(
+        onward = pairs.withColumnRenamed("id", "via")
+        beyond = join_lookup(farthest, onward, _VIA_KEY, ["id"]).selectExpr(
             "site_id", "id", "next_id", f"steps + {reach} AS steps"
         )
         shortest = (
