@@ -40,7 +40,7 @@ class Layout:
     With `bytes_per_file`, a file also ends before the entry that would take it past that size.
     `on_invalid` says what becomes of a document that crawlers would reject: 'publish' it as it is
     and note the problem; 'repair' it, by percent-encoding addresses and leaving out unknown
-    frequency labels; or 'fail' before any file is replaced.
+    frequency labels; 'hold' back all files of its site; or 'fail' before any file is replaced.
     """
 
     urls_per_file: int = defaults.URLS_PER_FILE
@@ -54,8 +54,8 @@ class Layout:
             raise ValueError(f"a sitemap file holds 1 to {defaults.URLS_PER_FILE} URLs")
         if not 1 <= self.max_bytes <= defaults.BYTES_PER_FILE:
             raise ValueError(f"a sitemap file holds 1 to {defaults.BYTES_PER_FILE} bytes")
-        if self.on_invalid not in ("publish", "repair", "fail"):
-            raise ValueError("on_invalid must be 'publish', 'repair' or 'fail'")
+        if self.on_invalid not in ("publish", "repair", "hold", "fail"):
+            raise ValueError("on_invalid must be 'publish', 'repair', 'hold' or 'fail'")
         markup.comment_text(self.generator)
 
     @property

@@ -180,7 +180,7 @@ def invalidate_on_save(
     network = publication.network(content.settings)
     manifest = publish_sites(publication, content, network, saved, as_of, extensions)
     if has_news:
-        handled.upsert(saved)
+        handled.upsert(saved.join(publication.held(), "site_id", "left_anti"))
     return manifest.join(saved, "site_id").select(*MANIFEST_COLUMNS, "n_changes")
 
 
@@ -279,7 +279,9 @@ def robots_sitemap_lines(
     publish_sites(publication, content, network, missing, as_of, extensions)
 
     line = f"concat('Sitemap: ', base, '/', coalesce(file_name, '{GZIPPED_SITEMAP_FILE}'))"
-    lines = sites.selectExpr("site_id", f"{line} AS robots_line")
+    unserved = missing.join(publication.held(), "site_id", "left_semi")
+    served = sites.join(unserved, "site_id", "left_anti")
+    lines = served.selectExpr("site_id", f"{line} AS robots_line")
     return Table(spark, f"{output}/robots_lines").replace(lines)
 
 
@@ -389,6 +391,7 @@ def _republish(
     return (
         before.selectExpr("site_id", "struct(*) AS was")
         .join(after.selectExpr("site_id", "struct(*) AS now"), "site_id", "full")
+        .join(publication.held(), "site_id", "left_anti")
         .join(moves, "site_id", "left")
         .fillna(0, ["n_added", "n_withdrawn"])
     )
