@@ -288,3 +288,20 @@ def test_an_invalid_document_is_refused_or_reported(spark, tmp_path, output, mon
 def test_a_file_cannot_hold_more_urls_than_the_protocol_allows():
     with pytest.raises(ValueError, match="50000"):
         Layout(urls_per_file=50_001)
+
+
+def test_publishing_again_writes_only_the_files_that_differ(spark, source, output):
+    publish.publish_sitemaps(spark, source, output=output, layout=SMALL_FILES)
+    root = Path(output, "www")
+    complete = files_in(root)
+    inodes = {name: (root / name).stat().st_ino for name in complete}
+    # The damage is made up for the test.
+    altered, cut_off = "s1.example/sitemap-1.xml", "s1.example/sitemap-2.xml"
+    (root / altered).write_bytes(complete[altered].replace(b"/p1/", b"/p9/"))
+    (root / f"{cut_off}.gz").write_bytes(complete[f"{cut_off}.gz"][:-9])
+
+    publish.publish_sitemaps(spark, source, output=output, layout=SMALL_FILES)
+
+    assert files_in(root) == complete
+    rewritten = {name for name in complete if (root / name).stat().st_ino != inodes[name]}
+    assert rewritten == {altered, f"{altered}.gz", cut_off, f"{cut_off}.gz"}
