@@ -1,5 +1,6 @@
 """What one job has withdrawn, no later job on the same output brings back."""
 
+import gzip
 from functools import partial
 from pathlib import Path
 
@@ -25,6 +26,8 @@ from waymark.plans import audits, publish
 from waymark.plans.build import BuiltEntries
 from waymark.plans.ingest import apply_settings_saves
 from waymark.plans.stored import merge_url_table
+from waymark.sources.published import advertised_runs, count_moves
+from waymark.storage.files import FileStore
 from waymark.storage.tables import Table
 from waymark.streaming.rebuilds import refresh_and_flush, refresh_on_save
 
@@ -133,3 +136,21 @@ def test_a_site_with_a_forbidden_character_is_still_served_and_announced(spark,
     closed = write_export(tmp_path / "closed", sites=[site(1, blog_public=False)], **tables)
     changes = publish.withdraw_on_site_change(spark, closed, output)
     assert_same_rows(changes, [(1, "made_private", 0, 1)])
+
+
+def test_moves_are_counted_from_runs_for_small_and_large_sites(cluster_like, tmp_path):
+    def runs(name, locs_by_site):
+        store = FileStore((tmp_path / name).as_uri())
+        for site_id, locs in locs_by_site.items():
+            data = "".join(f"<url>\n<loc>{loc}</loc></url>" for loc in locs).encode()
+            store.put(f"/{site_id}", "sitemap.xml", data)
+            store.put(f"/{site_id}", "sitemap.xml.gz", gzip.compress(data))
+        sites = [(site_id, f"/{site_id}", "published") for site_id in locs_by_site]
+        manifest = cluster_like.createDataFrame(sites, "site_id long, folder string, status string")
+        return advertised_runs(manifest, store)
+
+    old = runs("old", {1: [*range(8000), 0], 2: "aabc", 3: "a", 5: range(600)})
+    new = runs("new", {1: range(3, 8007), 2: "cdd", 4: "ab", 5: range(599, 0, -1)})
+
+    assert old.count() == 33 + 1 + 1 + 3
+    assert_same_rows(count_moves(old, new), [(1, 7, 3), (2, 1, 2), (3, 0, 1), (4, 2, 0), (5, 0, 1)])
