@@ -200,3 +200,37 @@ def test_a_stopped_snapshot_exposes_none_of_its_tables(spark, tmp_path, output,
 
     assert Table(spark, f"{output}/posts").read().first().post_name == "new"
     assert read_table(spark, output, "posts").first().post_name == "p1"
+
+
+def test_only_large_tables_are_cut_and_one_scan_adds_up_hashed_parts(spark, tmp_path, output):
+    extras = [{"site_id": 1, "loc": str(n)} for n in range(100)]
+    tables = {"sites": [site(1), site(2)], "posts": [post(2, 1)], "extra_entries": extras}
+
+    def log_statements(dsn, database):
+        def log(statement):
+            with open(f"{dsn}.log", "a") as file:
+                file.write(" ".join(statement.split()) + "\n")
+
+        database.set_trace_callback(log)
+
+    logged = sqlite(log_statements, rows_per_slice=10)
+    report = snapshot_live_databases(spark, host_sites(tmp_path, tables), logged, output)
+
+    assert_same_rows(report, [(1, "copied", 11, 101, 101, None), (2, "copied", 1, 2, 2, None)])
+    large, small = ((tmp_path / f"{n}.db.log").read_text().splitlines() for n in (1, 2))
+    assert not any("row_number" in statement for statement in small)
+    assert sum("sum(row_hash)" in each and "extra_entries" in each for each in large) == 1
+
+
+def test_sites_that_are_read_together_keep_their_own_values_and_faults(spark, tmp_path, output):
+    # Made up: names that some databases hand over as bytes, and one author that is no number.
+    ids = range(1, 41)
+    posts = [post(n, 1, post_name=b"p" if n % 2 else "p", post_author=n) for n in ids]
+    posts[6]["post_author"] = "nobody"
+    source = host_sites(tmp_path, {"sites": [site(n) for n in ids], "posts": posts})
+
+    report = snapshot_live_databases(spark, source, sqlite(attempts=1), output)
+
+    assert_same_rows(report.where("status <> 'copied'").select("site_id"), [(7,)])
+    copied = read_table(spark, output, "posts").select("site_id", "post_name", "post_author")
+    assert_same_rows(copied, [(n, "p", n) for n in ids if n != 7])

@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, chain, pairwise
 from types import NoneType
 from typing import Any
 
@@ -99,13 +99,12 @@ def copy_sites(catalog: DataFrame, databases: Databases) -> tuple[Content, DataF
     """
     if databases.attempts < 1 or databases.leaves_per_slice < 2:
         raise ValueError("a snapshot needs at least one attempt, and a slice at least two leaves")
-    schema = to_arrow_schema(StructType.fromDDL(_RESULTS))
     unplanned, moved, results, ended = catalog.select("site_id", "dsn"), [], [], []
     for attempts_left in reversed(range(databases.attempts)):
         planned = _for_each(unplanned, ["site_id"], partial(_plan_site, databases))
-        read = partial(_read_slice, _Reading(databases, schema, len(results)))
+        read = partial(_read_slice, _Reading(databases, len(results)))
         results.append(_for_each(union_all([planned, *moved]), ["site_id", "slice"], read))
-        compare = partial(_compare, _Reading(databases, schema, len(results)), not attempts_left)
+        compare = partial(_compare, _Reading(databases, len(results)), not attempts_left)
         results.append(_for_each(_by_site(results[-1]), ["site_id"], compare))
 
         sites = materialize(_by_site(results[-1]), "sites")
@@ -125,7 +124,6 @@ class _Reading:
     """One pass over the databases. `step` tells its rows from those that other passes fetched."""
 
     databases: Databases
-    schema: pa.Schema
     step: int
 
 
@@ -179,24 +177,81 @@ def _for_each(
             yield site | {"error": repr(error)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for result in (r for batch in batches for task in batch.to_pylist() for r in results(task)):
-            held.append(result)
-            size += result.get("n_rows", 1)
-            if size >= _FETCH_ROWS:
-                yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, arrow_schema)
+        tasks = (task for batch in batches for task in batch.to_pylist())
+        return _as_batches(map(results, tasks), arrow_schema)
 
     cores = work.sparkSession.sparkContext.defaultParallelism
     tasks = work.drop("step", "n_rows", *CONTENT_TABLES).repartition(cores, *spread_by)
     return materialize(tasks.mapInArrow(run, schema), "database")
 
 
+def _as_batches(tasks: Iterable[Iterable[dict]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The results of many tasks, converted together: most sites have few rows in each table.
+
+    A value that doesn't fit its column ends the results of its own task with an `error`.
+    """
+
+    def bundles() -> Iterator[list[tuple[int, dict]]]:
+        held, size = [], 0
+        for task, results in enumerate(tasks):
+            for result in results:
+                if task == failed:
+                    break
+                held.append((task, result))
+                size += result.get("n_rows", 1)
+                if size >= _FETCH_ROWS:
+                    yield held
+                    held, size = [], 0
+        yield held
+
+    failed = None
+    for bundle in bundles():
+        try:
+            yield _as_batch([result for _, result in bundle], schema)
+        except Exception:
+            for task, result in bundle:
+                try:
+                    if task != failed:
+                        yield _as_batch([result], schema)
+                except Exception as error:
+                    failed, site = task, {"site_id": result["site_id"], "dsn": result["dsn"]}
+                    yield _as_batch([site | {"error": repr(error)}], schema)
+
+
+def _as_batch(results: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    def typed(column: pa.Field) -> pa.Array:
+        values = [result.get(column.name) for result in results]
+        if column.name in _OWN_COLUMNS and any(values):
+            return _typed_chunks(column, values)
+        return pa.array(values, column.type)
+
+    return pa.RecordBatch.from_arrays(list(map(typed, schema)), schema=schema)
+
+
+def _typed_chunks(table: pa.Field, chunks: list[Sequence | None]) -> pa.Array:
+    """Fetched rows in their declared types. What one chunk becomes never depends on another."""
+    fields = list(table.type.value_type)
+    offsets = [0, *accumulate(len(chunk or ()) for chunk in chunks)]
+
+    def typed(column: pa.Field, values: Sequence) -> pa.Array:
+        bounds = sorted(set(offsets)) if _is_mixed(values) else (0, len(values))
+        parts = (values[start:end] for start, end in pairwise(bounds))
+        return pa.concat_arrays([_typed(table.name, column, part) for part in parts])
+
+    columns = list(map(typed, fields, zip(*chain.from_iterable(filter(None, chunks)))))
+    records = pa.StructArray.from_arrays(columns, fields=fields)
+    absent = pa.array([chunk is None for chunk in chunks])
+    return pa.ListArray.from_arrays(offsets, records, table.type, mask=absent)
+
+
 def _plan_site(databases: Databases, site: dict) -> Iterator[dict]:
     """Slice 0 reads all the site's small tables; each further slice one part of a large one."""
     with _transaction(databases, site) as cursor:
-        cuts = {table: _cut(databases, site, table, cursor) for table in CONTENT_TABLES}
+        relations = (databases.relation(table, site["site_id"]) for table in CONTENT_TABLES)
+        counts = ", ".join(f"(SELECT count(*) FROM {relation} t)" for relation in relations)
+        cursor.execute(f"SELECT {counts}")
+        sizes = zip(CONTENT_TABLES, cursor.fetchall()[0])
+        cuts = {table: _cut(databases, site, table, n_rows, cursor) for table, n_rows in sizes}
         parts = [{table: condition} for table in cuts for condition in cuts[table]]
         instant = None
         if parts and databases.current_instant:
@@ -208,14 +263,15 @@ def _plan_site(databases: Databases, site: dict) -> Iterator[dict]:
         yield {"slice": number, "reads": reads, "leaves": unread, "instant": instant}
 
 
-def _cut(databases: Databases, site: dict, table: str, cursor) -> list[str]:
+def _cut(databases: Databases, site: dict, table: str, n_rows: int, cursor) -> list[str]:
     """Conditions that cut a table into equal parts, however uneven its ids; none if it is small."""
+    if n_rows <= databases.rows_per_slice:
+        return []
     column, relation = SPREAD_COLUMN.get(table), databases.relation(table, site["site_id"])
-    if COLUMNS[table].get(column) != "bigint":
-        cursor.execute(f"SELECT count(*) FROM {relation} t")
-        n_parts = math.ceil(cursor.fetchall()[0][0] / databases.rows_per_slice)
+    if not _has_ranges(table):
+        n_parts = math.ceil(n_rows / databases.rows_per_slice)
         part_of_row = f"{databases.hash_of(table)} % {n_parts}"
-        return [f"{part_of_row} = {part}" for part in range(n_parts) if n_parts > 1]
+        return [f"{part_of_row} = {part}" for part in range(n_parts)]
     cursor.execute(
         f"""SELECT DISTINCT id
             FROM (SELECT {column} AS id, row_number() OVER (ORDER BY {column}) - 1 AS n
@@ -230,6 +286,11 @@ def _cut(databases: Databases, site: dict, table: str, cursor) -> list[str]:
     return [f"{column} IS NULL OR {column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
 
 
+def _has_ranges(table: str) -> bool:
+    """Whether the table is cut into ranges of an id. Any other is cut by the hash of its rows."""
+    return COLUMNS[table].get(SPREAD_COLUMN.get(table)) == "bigint"
+
+
 def _read_slice(reading: _Reading, part: dict) -> Iterator[dict]:
     if all(part["leaves"]):
         yield part
@@ -245,9 +306,9 @@ def _compare(reading: _Reading, must_settle: bool, site: dict) -> Iterator[dict]
         yield from slices
         return
     with _transaction(databases, site) as cursor:
-        n_moved = 0
+        n_moved, sums = 0, _add_up(databases, site_id, slices, cursor)
         for part in slices:
-            for number, (checksum, n_rows) in enumerate(_add_up(databases, site_id, part, cursor)):
+            for number, (checksum, n_rows) in enumerate(sums[part["slice"]]):
                 held = part["leaves"][number]
                 if (held["checksum"], held["n_rows"]) != (checksum % _CHECKSUMS, n_rows):
                     part["leaves"][number] = None
@@ -276,18 +337,18 @@ def _read_leaves(reading: _Reading, site_id: int, part: dict, cursor) -> Iterato
     for table, condition in part["reads"]:
         # A site that is read at one instant is never compared, and needs no hashes.
         row_hash = databases.hash_of(table) if n_leaves > 1 else "0"
+        if any(part["leaves"]):
+            condition = f"({condition}) AND ({row_hash}) % {n_leaves} IN ({unread})"
         cursor.execute(
             f"""SELECT {", ".join(_OWN_COLUMNS[table])}, {row_hash}
-                FROM {databases.relation(table, site_id)} t
-                WHERE ({condition}) AND ({row_hash}) % {n_leaves} IN ({unread})"""
+                FROM {databases.relation(table, site_id)} t WHERE {condition}"""
         )
-        kind = reading.schema.field(table).type
-        fields = list(kind.value_type)
         while rows := cursor.fetchmany(_FETCH_ROWS):
-            typed = [_typed(table, *column) for column in zip(fields, zip(*map(filed, rows)))]
-            records = pa.StructArray.from_arrays(typed, fields=fields)
-            (chunk,) = pa.ListArray.from_arrays([0, len(rows)], records, kind)
-            yield {"slice": part["slice"], "step": reading.step, "n_rows": len(rows), table: chunk}
+            if n_leaves > 1:
+                rows = list(map(filed, rows))
+            else:
+                leaves[0]["n_rows"] += len(rows)
+            yield {"slice": part["slice"], "step": reading.step, "n_rows": len(rows), table: rows}
     yield part | {"leaves": leaves}
 
 
@@ -298,7 +359,7 @@ def _typed(table: str, column: pa.Field, values: Sequence) -> pa.Array:
             lists = (json.loads(each) if isinstance(each, str | bytes) else each for each in values)
             return pa.array(lists, column.type)
         # Database clients hand over as text what they cannot convert, such as a date of all zeros.
-        if len(set(map(type, values)) - {NoneType}) > 1:
+        if _is_mixed(values):
             values = [None if value is None else str(value) for value in values]
         given = pa.array(values)
         if pa.types.is_temporal(column.type) and pa.types.is_string(given.type):
@@ -308,19 +369,35 @@ def _typed(table: str, column: pa.Field, values: Sequence) -> pa.Array:
         raise ValueError(f"{table}.{column.name}: {error}") from None
 
 
-def _add_up(databases: Databases, site_id: int, part: dict, cursor) -> list[list[int]]:
-    """Each leaf's sum of hashes and number of rows, worked out by the database."""
-    sums = [[0, 0] for _ in part["leaves"]]
-    for table, condition in part["reads"]:
+def _is_mixed(values: Sequence) -> bool:
+    return len(set(map(type, values)) - {NoneType}) > 1
+
+
+def _add_up(databases: Databases, site_id: int, slices: list[dict], cursor) -> dict[int, list]:
+    """By slice, each leaf's sum of hashes and number of rows, worked out by the database.
+
+    No index finds the rows of a part that was cut by hash, so one scan adds up all such parts.
+    """
+    n_leaves, scans, by_hash = len(slices[0]["leaves"]), [], {}
+    sums = {part["slice"]: [[0, 0] for _ in range(n_leaves)] for part in slices}
+    for part in slices:
+        for table, condition in part["reads"]:
+            if _has_ranges(table):
+                scans.append((table, condition, [part["slice"]]))
+            else:
+                by_hash.setdefault(table, []).append(part["slice"])
+    scans += ((table, _ALL_ROWS, sorted(numbers)) for table, numbers in by_hash.items())
+    for table, condition, numbers in scans:
         cursor.execute(
-            f"""SELECT row_hash % {len(sums)}, sum(row_hash), count(*)
+            f"""SELECT row_hash % {len(numbers) * n_leaves}, sum(row_hash), count(*)
                 FROM (SELECT {databases.hash_of(table)} AS row_hash
                       FROM {databases.relation(table, site_id)} t WHERE {condition}) hashed
                 GROUP BY 1"""
         )
-        for leaf, checksum, n_rows in cursor.fetchall():
-            sums[int(leaf)][0] += int(checksum)
-            sums[int(leaf)][1] += n_rows
+        for rest, checksum, n_rows in cursor.fetchall():
+            leaf = sums[numbers[int(rest) % len(numbers)]][int(rest) % n_leaves]
+            leaf[0] += int(checksum)
+            leaf[1] += n_rows
     return sums
 
 
