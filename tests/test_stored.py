@@ -244,3 +244,22 @@ def test_only_valid_files_are_kept(spark, small_export, output):
         Table(spark, f"{output}/withdrawn_files").read(),
         [v for v in verdicts if v.file_id not in valid],
     )
+
+
+def test_large_bodies_reach_python_a_few_at_a_time(spark, tmp_path, output, monkeypatch):
+    def restore_small_batches(batches, store):
+        for batch in batches:
+            if batch.nbytes > 4 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from restore([batch], store)
+
+    body = f"<urlset><url><loc>é</loc></url>{' ' * (1 << 20)}</urlset>"
+    file = {"site_id": 1, "stored_on": AS_OF, "file_name": "sitemap.xml.gz", "body": body}
+    files = [file | {"file_id": n} for n in range(12)]
+    source, restore = write_export(tmp_path / "source", sitemap_files=files), stored._restore_files
+    monkeypatch.setattr(stored, "over_all_cores", lambda rows: rows.coalesce(1))
+    monkeypatch.setattr(stored, "_restore_files", restore_small_batches)
+
+    urls = stored.read_sitemaps(spark, source, output)
+
+    assert_same_rows(urls.select("file_id", "loc"), [(n, "é") for n in range(12)])

@@ -266,8 +266,8 @@ def _restore_files(batches: Iterator[pa.RecordBatch], store: FileStore) -> Itera
     """Write each body as DATE/FILE_ID.xml or .xml.gz; stored names are neither unique nor safe."""
     for batch in batches:
         places = {"folder": [], "name": []}
-        for file in batch.to_pylist():
-            name, data = f"{file['file_id']}.xml", (file["body"] or "").encode()
+        for file, body in zip(batch.drop_columns("body").to_pylist(), batch["body"]):
+            name, data = f"{file['file_id']}.xml", body.as_buffer() if body.is_valid else b""
             if file["file_name"].endswith(".gz"):
                 name, data = f"{name}.gz", compress(data)
             places["folder"].append(f"/{file['stored_on']}")
