@@ -23,6 +23,7 @@ from waymark.plans import publish
 from waymark.plans.build import build_sitemap
 from waymark.plans.rebuilds import rebuild_changed_sites
 from waymark.sinks.publication import InvalidSitemapError, Publication
+from waymark.sources.content import read_content
 from waymark.sources.published import VerificationError, read_published
 from waymark.storage.files import FileStore
 from waymark.storage.tables import Table
@@ -305,3 +306,14 @@ def test_publishing_again_writes_only_the_files_that_differ(spark, source, outpu
     assert files_in(root) == complete
     rewritten = {name for name in complete if (root / name).stat().st_ino != inodes[name]}
     assert rewritten == {altered, f"{altered}.gz", cut_off, f"{cut_off}.gz"}
+
+
+def test_few_sites_picked_from_a_long_log_shuffle_no_content(spark, source, tmp_path, plan_of):
+    session, log = spark.newSession(), str(tmp_path / "log")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    session.range(100_000).selectExpr("id AS site_id", "id = 2 AS fetched").write.parquet(log)
+
+    part = read_content(session, source).for_sites(session.read.parquet(log).where("fetched"))
+
+    assert "hashpartitioning" not in plan_of(part.postmeta)
+    assert_same_rows(part.posts.select("site_id", "post_id"), [(2, 1)])
