@@ -22,6 +22,7 @@ from tests.support import (
     write_export,
 )
 from waymark.functions.frequency import PROTOCOL_LABELS
+from waymark.operators import documents
 from waymark.operators.cutting import cut_greedily
 from waymark.operators.documents import Layout
 from waymark.plans import publish
@@ -129,3 +130,25 @@ def test_every_url_of_a_site_with_very_long_and_odd_ones_is_published(spark, tmp
 def test_an_impossible_layout_is_refused(wrong):
     with pytest.raises(ValueError):
         Layout(**wrong)
+
+
+def test_only_very_large_sites_are_cut_in_blocks_and_alike(spark, tmp_path, output, monkeypatch):
+    def note_sites(rows, max_rows):
+        in_blocks.extend(row.site_id for row in rows.select("site_id").distinct().collect())
+        return cut_greedily(rows, max_rows)
+
+    locs, in_blocks = [f"{n:02d}{'x' * (n * n % 7 * 400 // (1 + n // 8))}" for n in range(41)], []
+    extras = [{"site_id": n, "loc": loc} for n in (1, 2) for loc in locs[: 39 + n]]
+    source = write_export(tmp_path / "source", sites=[site(1), site(2)], extra_entries=extras)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    monkeypatch.setattr(documents, "ONE_PASS_ROWS", 40)
+    monkeypatch.setattr(documents, "cut_greedily", note_sites)
+
+    layout = Layout(urls_per_file=5, bytes_per_file=1500)
+    files = publish.publish_within_limits(session, source, output=output, layout=layout)
+
+    assert in_blocks == [2]
+    openers = files.where(F.col("first_loc") != locs[-1])
+    assert_same_rows(*(openers.where(f"site_id = {n}")["shard", "first_loc"] for n in (1, 2)))
+    assert sorted(advertised(output, "s1.example")) == locs[:40]
