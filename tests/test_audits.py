@@ -1,8 +1,9 @@
 """The tables that the audits write, and their parameters."""
 
+import re
 from datetime import date
 
-from tests.support import assert_same_rows, post, site, write_export
+from tests.support import assert_same_rows, defined, post, site, write_export
 from waymark.plans import audits
 from waymark.storage.tables import Table
 
@@ -33,3 +34,14 @@ def test_a_migration_to_another_structure(spark, tmp_path, output):
         Table(spark, f"{output}/redirects").read(),
         [(1, 1, "h/p1/", "h/1/", False), (1, 2, "h/p2/", "h/2/", True)],
     )
+
+
+def test_the_summary_does_not_copy_urls_for_each_grain(spark, tmp_path, plan_of):
+    shared = [{"site_id": n, "loc": "https://s1.example/p1/"} for n in (1, 1, 2)]
+    tables = {"sites": [site(1), site(2)], "posts": [post(1, 1), post(2, 1)]}
+    source = write_export(tmp_path / "source", extra_entries=shared, **tables)
+
+    summary = audits.sitemap_summary(spark, source)
+
+    assert not re.search(r"\) Expand.*\nInput .*\bloc#", plan_of(summary))
+    assert_same_rows(summary, defined(source, "sitemap_summary"))

@@ -10,7 +10,13 @@ from waymark.functions.frequency import PROTOCOL_LABELS
 from waymark.functions.links import HAS_UNKNOWN_TOKEN, link_shape, post_loc
 from waymark.functions.predicates import IS_ITEM, IS_PAGE, IS_REVISION, names_that_apply
 from waymark.functions.times import sql_date
-from waymark.operators.entries import ENTRY_COLUMNS, build_entries, listing_entries
+from waymark.operators.entries import (
+    ENTRY_COLUMNS,
+    SECTIONS,
+    URL_FIELDS,
+    build_entries,
+    listing_entries,
+)
 from waymark.operators.joins import join_sites, union_all
 from waymark.operators.listings import IS_LISTED_TAXONOMY, LISTING_KEY, listing_posts
 from waymark.operators.pages import page_paths
@@ -86,19 +92,48 @@ def sitemap_summary(spark: SparkSession, source: str, as_of: date = AS_OF) -> Da
     grains = "array('site_section', 'site', 'section', 'total')"
     labels = ["daily", "weekly", "monthly", "yearly"]
     age = f"datediff({sql_date(as_of)}, lastmod)"
-    summary = (
-        build_entries(read_content(spark, source), as_of)
+    built = build_entries(read_content(spark, source), as_of)
+    entries = materialize(built.select("site_id", "section", *URL_FIELDS), "entries")
+    weight = "if(priority BETWEEN 0 AND 1, priority, NULL)"
+    counts = {f"n_{label}": f"count_if(changefreq = '{label}')" for label in labels}
+    counts["n_recent"] = f"count_if({age} >= 0 AND {age} < {RECENT_DAYS})"
+    sums = counts | {"n_urls": "count(*)", "weight": f"sum({weight})", "n": f"count({weight})"}
+    totals = (
+        entries.groupBy("site_id", "section")
+        .agg(*(F.expr(sql).alias(name) for name, sql in sums.items()))
         .cube("site_id", "section")
-        .agg(
-            F.expr(f"{grains}[grouping_id()] AS grain"),
-            F.expr("count(*) AS n_urls"),
-            F.expr("count(DISTINCT loc) AS n_distinct_urls"),
-            *(F.expr(f"count_if(changefreq = '{label}') AS n_{label}") for label in labels),
-            F.expr(f"count_if({age} >= 0 AND {age} < {RECENT_DAYS}) AS n_recent"),
-            F.expr("avg(if(priority BETWEEN 0 AND 1, priority, NULL)) AS mean_priority"),
-        )
+        .agg(F.expr(f"{grains}[grouping_id()] AS grain"), *(F.sum(n).alias(n) for n in sums))
+    )
+    by_site = _distinct_urls(entries, "site_id").withColumn(
+        "grain", F.expr("nvl2(section, 'site_section', 'site')")
+    )
+    overall = _distinct_urls(entries).selectExpr("*", "nvl2(section, 'section', 'total') AS grain")
+    key = ["grain", "site_id", "section"]
+    return (
+        union_all([totals, by_site, overall])
+        .groupBy(key)
+        .agg(*(F.sum(name).alias(name) for name in (*sums, "n_distinct_urls")))
+        .fillna({"site_id": 0, "section": "all"})
+        .withColumn("mean_priority", F.try_divide("weight", "n"))
+        .select(*key, "n_urls", "n_distinct_urls", *counts, "mean_priority")
+    )
+
+
+def _distinct_urls(entries: DataFrame, *keys: str) -> DataFrame:
+    """Parts that add up to the `n_distinct_urls` by `keys` and `section`; a null one is for all.
+
+    A URL is shuffled once, with a bit for each section that lists it.
+    """
+    sections = f"array{SECTIONS}"
+    bit = f"shiftleft(1, CAST(array_position({sections}, section) AS INT) - 1)"
+    listing = f"filter({sections}, (name, place) -> getbit(listed_in, place) = 1)"
+    return (
+        entries.groupBy(*keys, "loc")
+        .agg(F.expr(f"bit_or({bit}) AS listed_in"))
+        .groupBy(*keys, "listed_in")
+        .agg(F.expr("count(loc) AS n_distinct_urls"))
+        .selectExpr(*keys, f"explode({listing} || array(NULL)) AS section", "n_distinct_urls")
     )
-    return summary.fillna({"site_id": 0, "section": "all"}).selectExpr("grain", "* EXCEPT (grain)")
 
 
 def permalink_migration_map(
