@@ -317,3 +317,25 @@ def test_few_sites_picked_from_a_long_log_shuffle_no_content(spark, source, tmp_
 
     assert "hashpartitioning" not in plan_of(part.postmeta)
     assert_same_rows(part.posts.select("site_id", "post_id"), [(2, 1)])
+
+
+def test_long_files_and_indexes_are_numbered_in_order(cluster_like, tmp_path, plan_of):
+    def put(folder, name, root, child, locs):
+        elements = "".join(f"<{child}><loc>{loc}</loc></{child}>" for loc in locs)
+        data = f"<{root}>{elements}</{root}>".encode()
+        store.put(folder, name, data)
+        store.put(folder, f"{name}.gz", gzip.compress(data))
+
+    store, shards = FileStore((tmp_path / "www").as_uri()), range(1, 301)
+    put("/1", "sitemap.xml", "urlset", "url", range(1, 601))
+    put("/2", "sitemap.xml", "sitemapindex", "sitemap", (f"/sitemap-{n}.xml" for n in shards))
+    for n in shards:
+        put("/2", f"sitemap-{n}.xml", "urlset", "url", [2 * n - 1, 2 * n])
+    manifest = cluster_like.range(1, 3).selectExpr(
+        "id AS site_id", "'/' || id AS folder", "'published' AS status", "600 AS n_urls"
+    )
+
+    found = read_published(manifest, store).select("site_id", "url_no", "loc")
+
+    assert "GreaterThan(shard,0)" in plan_of(found), "only split sites are joined to offsets"
+    assert_same_rows(found, [(site_id, n, str(n)) for site_id in (1, 2) for n in range(1, 601)])
